@@ -1,11 +1,14 @@
-"""Checks of parsed JSON (a VARIANT) against a declared schema.
+"""Check JSON against a declared schema, and read it once it is known to fit.
 
-Spark's readers are lenient: a number passes for text and ``"12"`` passes for a number. These
-expressions look at the JSON type of every declared field instead, so that nothing is coerced.
+Spark's readers are lenient: a number passes for text and ``"12"`` passes for a number. The checks
+here look at the JSON types in a parsed VARIANT instead, so that nothing is coerced. Dates and
+timestamps may be declared in objects, but not inside arrays or maps.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import types as T
 
 from kiosklens.functions.text import literal
@@ -14,6 +17,18 @@ from kiosklens.functions.times import parse_date, parse_timestamp
 # Types that JSON carries as text, with the function that reads that text.
 _TEXT_READERS = {T.TimestampType: parse_timestamp, T.DateType: parse_date}
 
+# Patterns for what ``schema_of_variant`` says of a value that surely has the declared type.
+_NUMBER_SHAPE = r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)"
+_SCALAR_SHAPES = {
+    T.StringType: "STRING",
+    T.TimestampType: "STRING",
+    T.DateType: "STRING",
+    T.BooleanType: "BOOLEAN",
+    T.LongType: "BIGINT",
+    T.DoubleType: _NUMBER_SHAPE,
+}
+_ANY_SHALLOW_SHAPE = r"\w++(?:\(\d+,\d+\)|<(?:[^<>`]++|<[^<>`]*+>)*+>)?"
+
 
 def is_object(variant: str, path: str) -> str:
     """Whether the value at ``path`` is a JSON object."""
@@ -27,63 +42,111 @@ def has_unknown_field(variant: str, path: str, schema: T.StructType) -> str:
     return f"exists({present}, name -> name NOT IN ({declared}))"
 
 
-def fits(variant: str, path: str, declared: T.DataType) -> str:
+def has_types(variant: str, path: str, declared: T.DataType) -> str:
     """Whether the value at ``path`` is absent, null or of the ``declared`` type, at any depth.
 
-    A whole number fits a bigint however it is written, so ``35000.0`` does and ``27500.5`` does
-    not. Dates and timestamps must be readable ISO 8601 text.
+    A whole number is a bigint however it is written, so ``35000.0`` is and ``27500.5`` is not.
     """
     is_nothing = f"{_get(variant, path, 'string')} IS NULL"
     match declared:
         case T.StructType():
-            fields = [fits(variant, f"{path}.{field.name}", field.dataType) for field in declared]
+            fields = [has_types(variant, f"{path}.{each.name}", each.dataType) for each in declared]
             return f"IF({is_object(variant, path)}, {' AND '.join(fields)}, {is_nothing})"
         case T.ArrayType(elementType=item_type):
             items = _get(variant, path, "array<variant>")
         case T.MapType(valueType=item_type):
             items = f"map_values({_get(variant, path, 'map<string,variant>')})"
         case _:
-            return f"(({_scalar_fits(variant, path, declared)}) IS NOT FALSE)"
-    return f"coalesce(forall({items}, item -> {fits('item', '$', item_type)}), {is_nothing})"
+            return f"(({_is_scalar(variant, path, declared)}) IS NOT FALSE)"
+    return f"coalesce(forall({items}, item -> {has_types('item', '$', item_type)}), {is_nothing})"
+
+
+def surely_has_types(variant: str, declared: T.DataType) -> str:
+    """A shortcut that is several times cheaper than ``has_types``, and implies it.
+
+    It judges the merged schema of the whole value. Anything unusual gives false, such as a whole
+    number written with a point or a deeply nested unknown field.
+    """
+    return f"schema_of_variant({variant}) RLIKE r'^{_shape(declared)}$'"
 
 
-def typed_value(variant: str, path: str, declared: T.DataType) -> str:
-    """The value at ``path`` as the ``declared`` type, given that it fits."""
+def has_readable_times(variant: str, path: str, schema: T.StructType) -> str:
+    """Whether all dates and timestamps in the object at ``path`` are absent, null or ISO 8601."""
+    texts = {_get(variant, f"{path}.{name}", "string"): kind for name, kind in _times(schema)}
+    checks = [
+        f"({text} IS NULL OR {_TEXT_READERS[type(kind)](text)} IS NOT NULL)"
+        for text, kind in texts.items()
+    ]
+    return f"({' AND '.join(checks) or 'true'})"
+
+
+def read_object(text: str, schema: T.StructType) -> str:
+    """JSON ``text`` that fits ``schema`` as a struct, for ``with_declared_types`` to finish."""
+    return f"from_json({text}, '{_as_written(schema).simpleString()}')"
+
+
+def with_declared_types(value: str, declared: T.DataType) -> str:
+    """The result of ``read_object`` with its times parsed and its whole numbers as bigints."""
     if type(declared) in _TEXT_READERS:
-        return _TEXT_READERS[type(declared)](_get(variant, path, "string"))
-    if isinstance(declared, T.StructType) and _has_time_fields(declared):
+        return _TEXT_READERS[type(declared)](value)
+    if isinstance(declared, T.StructType) and any(_times(declared)):
         fields = ", ".join(
-            f"{literal(field.name)}, {typed_value(variant, f'{path}.{field.name}', field.dataType)}"
+            f"{with_declared_types(f'{value}.{field.name}', field.dataType)} AS {field.name}"
             for field in declared
         )
-        return f"IF({is_object(variant, path)}, named_struct({fields}), NULL)"
-    return _get(variant, path, declared.simpleString())
+        return f"nvl2({value}, struct({fields}), NULL)"
+    return f"CAST({value} AS {declared.simpleString()})"
 
 
 def _get(variant: str, path: str, type_name: str) -> str:
     return f"try_variant_get({variant}, '{path}', '{type_name}')"
 
 
-def _has_time_fields(declared: T.DataType) -> bool:
-    if isinstance(declared, T.StructType):
-        return any(_has_time_fields(field.dataType) for field in declared)
-    return type(declared) in _TEXT_READERS
-
-
-def _scalar_fits(variant: str, path: str, declared: T.DataType) -> str:
+def _is_scalar(variant: str, path: str, declared: T.DataType) -> str:
     """True or false for a value that is present, and null for one that is absent."""
     kind = f"schema_of_variant({_get(variant, path, 'variant')})"
-    is_number = f"{kind} RLIKE '^(VOID|BIGINT|DECIMAL|DOUBLE)'"
+    plainly = f"{kind} RLIKE r'^{_shape(declared)}$'"
+    if not isinstance(declared, T.LongType):
+        return plainly
+    is_whole = f"{_get(variant, path, 'bigint')} = {_get(variant, path, 'decimal(38,18)')}"
+    return f"{plainly} OR ({kind} RLIKE r'^({_NUMBER_SHAPE})$' AND ({is_whole}) IS TRUE)"
+
+
+def _shape(declared: T.DataType) -> str:
     match declared:
-        case T.StringType():
-            return f"{kind} IN ('STRING', 'VOID')"
-        case T.BooleanType():
-            return f"{kind} IN ('BOOLEAN', 'VOID')"
-        case T.DoubleType():
-            return is_number
+        case T.StructType():
+            known = "|".join(f"{field.name}: {_shape(field.dataType)}" for field in declared)
+            unknown = rf"(?!(?i:{'|'.join(declared.names)}):)\w+: {_ANY_SHALLOW_SHAPE}"
+            present = f"OBJECT<(?:(?:{known}|{unknown})(?:, )?)*+>"
+        case T.MapType():
+            present = rf"OBJECT<(?:\w+: {_shape(declared.valueType)}(?:, )?)*+>"
+        case T.ArrayType():
+            present = f"ARRAY<{_shape(declared.elementType)}>"
+        case _:
+            present = _SCALAR_SHAPES[type(declared)]
+    return f"(?:VOID|{present})"
+
+
+def _times(schema: T.StructType) -> Iterator[tuple[str, T.DataType]]:
+    """The dotted names and the types of the date and timestamp fields."""
+    for field in schema:
+        if isinstance(field.dataType, T.StructType):
+            yield from ((f"{field.name}.{name}", kind) for name, kind in _times(field.dataType))
+        elif type(field.dataType) in _TEXT_READERS:
+            yield field.name, field.dataType
+
+
+def _as_written(declared: T.DataType) -> T.DataType:
+    """The type under which Spark's JSON reader takes every accepted spelling of a value."""
+    match declared:
+        case T.StructType():
+            return T.StructType([T.StructField(f.name, _as_written(f.dataType)) for f in declared])
+        case T.ArrayType():
+            return T.ArrayType(_as_written(declared.elementType))
+        case T.MapType():
+            return T.MapType(declared.keyType, _as_written(declared.valueType))
         case T.LongType():
-            is_whole = f"{_get(variant, path, 'bigint')} = {_get(variant, path, 'decimal(38,18)')}"
-            return f"{kind} IN ('BIGINT', 'VOID') OR ({is_number} AND ({is_whole}) IS TRUE)"
+            return T.DecimalType(19, 0)
         case T.TimestampType() | T.DateType():
-            return f"{typed_value(variant, path, declared)} IS NOT NULL OR {kind} = 'VOID'"
-    raise TypeError(f"JSON has no value of type {declared.simpleString()}")
+            return T.StringType()
+    return declared

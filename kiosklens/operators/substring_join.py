@@ -12,6 +12,7 @@ how long they are or how many of them start alike. Matching is literal and case-
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kiosklens import schemas
 from kiosklens.functions.text import session_key
@@ -19,6 +20,9 @@ from kiosklens.operators.prefix_join import IMAGE_AGGREGATES
 from kiosklens.operators.relational import aggregate, skew_safe_join
 from kiosklens.operators.sessions import paid_sessions
 
+# The hashed end of an anchor. It has at most 2**20 values, so their set can always be broadcast.
+_ENDING = f"pmod(hash(right(_anchor, 3)), {2**20})"
+
 
 def paid_codes(sessions: DataFrame) -> DataFrame:
     """The distinct non-empty codes of paid sessions, as ``session_id``."""
@@ -41,26 +45,20 @@ def candidate_codes(named: DataFrame, codes: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(1, length(public_id) - _width + 1)) AS _at")
         .selectExpr("* EXCEPT (_width)", "substring(public_id, _at, _width) AS _anchor")
     )
+    # Most pieces end as no anchor does, and are dropped here instead of being shuffled.
+    endings = anchors.selectExpr(f"{_ENDING} AS _ending").distinct()
+    likely = pieces.join(F.broadcast(endings), F.expr(f"{_ENDING} = _ending"), "left_semi")
     return (
-        skew_safe_join(pieces, anchors.distinct(), ["_anchor"], "inner")
+        skew_safe_join(likely, anchors.distinct(), ["_anchor"], "inner")
         .selectExpr("*", "substring(public_id, _at, _length) AS session_id")
         .where("length(session_id) = _length AND instr(public_id, session_id) = _at")
         .drop("_anchor", "_length", "_at")
     )
 
 
-def codes_in_names(images: DataFrame, codes: DataFrame) -> DataFrame:
-    """Every distinct pair of an image name (``public_id``) and a code that it contains."""
-    candidates = candidate_codes(images.select("public_id").distinct(), codes)
-    return skew_safe_join(candidates, codes, ["session_id"], "left_semi")
-
-
 def images_by_code(images: DataFrame, codes: DataFrame) -> DataFrame:
-    """Each image row once per code that its name contains.
-
-    The search runs on bare names; the wide records are shuffled only once, after it.
-    """
-    return skew_safe_join(images, codes_in_names(images, codes), ["public_id"], "inner")
+    """Each image row once per code that its name contains."""
+    return skew_safe_join(candidate_codes(images, codes), codes, ["session_id"], "left_semi")
 
 
 def matched_image_stats(images: DataFrame, codes: DataFrame) -> DataFrame:
@@ -80,9 +78,9 @@ def match_images(sessions: DataFrame, images: DataFrame) -> DataFrame:
     """
     owners = paid_sessions(sessions).selectExpr("_id AS id", "id AS session_id")
     sizes = images.selectExpr("asset_id", "public_id", "bytes", "pixels")
-    codes = paid_codes(sessions)
-    pairs = skew_safe_join(owners, images_by_code(sizes, codes), ["session_id"], "inner")
-    found = codes_in_names(sizes, codes).select("session_id").distinct()
+    candidates = candidate_codes(sizes, paid_codes(sessions))
+    pairs = skew_safe_join(owners, candidates, ["session_id"], "inner")
+    found = candidates.select("session_id").distinct()
     unmatched = skew_safe_join(owners, found, ["session_id"], "left_anti")
     return pairs.unionByName(unmatched, allowMissingColumns=True).selectExpr(
         *owners.columns, *sizes.columns
@@ -91,6 +89,6 @@ def match_images(sessions: DataFrame, images: DataFrame) -> DataFrame:
 
 def referenced_images(sessions: DataFrame, images: DataFrame) -> DataFrame:
     """The image records that at least one paid session claims, each as often as it is stored."""
-    claimed = codes_in_names(images, paid_codes(sessions)).select("public_id")
+    claimed = images_by_code(images.select("public_id").distinct(), paid_codes(sessions))
     kept = skew_safe_join(images, claimed, ["public_id"], "left_semi")
     return kept.selectExpr(*schemas.IMAGE_RECORD.names)

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from kiosklens.functions.json_types import fits, has_unknown_field, is_object, typed_value
-
-_ROOT = "$[0]"
+from kiosklens.functions import json_types
 
 
 def parse_json_column(
@@ -23,18 +21,30 @@ def parse_json_column(
 
     # Spark stops reading after the first value and would miss trailing text. Inside an array that
     # ends with the text's own hash, anything but a single value breaks the array or moves the hash.
-    seal = f"string(xxhash64({text}))"
-    is_sealed = f"try_variant_get(_json, '$[1]', 'string') <=> {seal}"
-    faults = {"malformed": f"NOT ({is_object('_json', _ROOT)} AND {is_sealed})"}
-    if not allow_unknown_fields:
-        faults["unknown_field"] = has_unknown_field("_json", _ROOT, schema)
-    faults["wrong_type"] = f"NOT {fits('_json', _ROOT, schema)}"
-    fault = " ".join(f"WHEN {applies} THEN '{name}'" for name, applies in faults.items())
-
-    parsed = _evaluate_once(rows, f"try_parse_json('[' || {text} || ',' || {seal} || ']')", "_json")
-    return _evaluate_once(parsed, f"CASE {fault} END", "fault").selectExpr(
-        "* EXCEPT (_json)",
-        f"IF(fault IS NULL, {typed_value('_json', _ROOT, schema)}, NULL) AS content",
+    seal = f"xxhash64({text})"
+    sealed = f"""'[' || {text} || ',{{"_seal":' || {seal} || '}}]'"""
+    is_whole = f"try_variant_get(_json, '$[1]._seal', 'bigint') <=> {seal}"
+
+    root = ("_json", "$[0]")
+    is_typed = (
+        f"{json_types.surely_has_types('_json', ArrayType(schema))}"
+        f" OR {json_types.has_types(*root, schema)}"
+    )
+    has_extras = "false" if allow_unknown_fields else json_types.has_unknown_field(*root, schema)
+    fault = f"""CASE
+        WHEN NOT ({json_types.is_object(*root)} AND {is_whole}) THEN 'malformed'
+        WHEN {has_extras} THEN 'unknown_field'
+        WHEN NOT (({is_typed}) AND {json_types.has_readable_times(*root, schema)}) THEN 'wrong_type'
+    END"""
+
+    parsed = _evaluate_once(rows, f"try_parse_json({sealed})", "_json")
+    sound_text = f"IF(fault IS NULL, {text}, NULL)"
+    return (
+        _evaluate_once(parsed, fault, "fault")
+        .selectExpr("* EXCEPT (_json)", f"{json_types.read_object(sound_text, schema)} AS _read")
+        .selectExpr(
+            "* EXCEPT (_read)", f"{json_types.with_declared_types('_read', schema)} AS content"
+        )
     )
 
 
