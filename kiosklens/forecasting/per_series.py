@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kiosklens.forecasting.forests import ForestSettings
 from kiosklens.operators.relational import aggregate
 from kiosklens.operators.series import FEATURES, TARGETS
+from kiosklens.runtime import parallelism
 
 _TREE_ROWS_PER_PASS = 4096
 
@@ -49,11 +50,10 @@ def forecast_each_series(
     fits = past.join(ahead, list(keys)).selectExpr(
         *keys, "ahead", "past.features", f"explode(map({each_target})) AS (target, labels)"
     )
-    # A fit is heavy for its few bytes, so the tasks are sized by cores and not by shuffle size.
-    cores = table.sparkSession.sparkContext.defaultParallelism
+    # A fit is heavy for its few bytes, so Spark must not size these tasks by their input.
     return (
         fits.where("array_max(labels) IS NOT NULL")
-        .repartition(cores, *keys, "target")
+        .repartition(parallelism(table.sparkSession), *keys, "target")
         .withColumn("predictions", fit_and_score("features", "labels", "ahead.features"))
         .selectExpr("*", "posexplode(ahead.date) AS (at, date)")
         .selectExpr(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,18 @@ class Feeds(NamedTuple):
         """Each feed with its name."""
         return list(zip(self._fields, self))
 
+    def where(self, condition: str) -> Feeds:
+        """The rows of both feeds that meet ``condition``."""
+        return Feeds(self.sessions.where(condition), self.images.where(condition))
+
+    def landed_before(self, day: date) -> Feeds:
+        """The rows that had landed when the UTC ``day`` began."""
+        return self.where(f"fetched_at < TIMESTAMP '{day}T00:00:00Z'")
+
+    def landed_since(self, day: date) -> Feeds:
+        """The rows that landed on the UTC ``day`` or later."""
+        return self.where(f"fetched_at >= TIMESTAMP '{day}T00:00:00Z'")
+
 
 def date_window(sessions: DataFrame, images: DataFrame, days: DayRange) -> Feeds:
     """The sessions started and the images created on ``days``, however late they landed."""
@@ -69,19 +82,16 @@ def with_weekly_runs(sessions: DataFrame, images: DataFrame) -> Feeds:
     return Feeds(assign(sessions, START_DAY), assign(images, UPLOAD_DAY))
 
 
-def split_by_landing(
-    tables: Sequence[DataFrame], batches: int, landed: str = "fetched_at"
-) -> list[list[DataFrame]]:
-    """Cut ``tables`` at the same instants into ``batches`` equally long spans of landing time.
+def landing_spans(tables: Sequence[DataFrame], spans: int, landed: str = "fetched_at") -> list[str]:
+    """Conditions that cut ``tables`` into equally long spans of landing time, oldest first.
 
-    Returns one list per span, oldest first, with each table's rows. Every row is in one span.
+    Every row meets exactly one of them.
     """
     times = reduce(DataFrame.union, [rows.selectExpr(f"{landed} AS at") for rows in tables])
     first, last = times.selectExpr("unix_micros(min(at))", "unix_micros(max(at))").first()
     first, last = first or 0, last or 0
-    cuts = [first + (last + 1 - first) * number // batches for number in range(batches + 1)]
-    spans = [
+    cuts = [first + (last + 1 - first) * number // spans for number in range(spans + 1)]
+    return [
         f"{landed} >= timestamp_micros({start}) AND {landed} < timestamp_micros({end})"
-        for start, end in zip(cuts, cuts[1:])
+        for start, end in pairwise(cuts)
     ]
-    return [[rows.where(span) for rows in tables] for span in spans]

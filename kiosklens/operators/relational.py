@@ -44,6 +44,9 @@ def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
     Only inner joins are split on both sides, so for the others ``right`` should be unique by key.
     """
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if differing := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"the two sides have different types for {', '.join(differing)}")
     key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
     left, right = left.selectExpr("*", key_hash), right.selectExpr("*", key_hash)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")

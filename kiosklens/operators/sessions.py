@@ -29,13 +29,13 @@ def flatten_sessions(
     missing retry mode reads as false, or stays null without ``default_retry_mode``.
     """
     retry_mode = "options.useRetryMode"
-    return sessions.selectExpr(
+    # All nested fields are taken in this first step, or Spark would read the whole structs.
+    fields = sessions.selectExpr(
         "_id AS id",
         "id AS session_id",
         "progress['appStartTime'] AS app_start_time",
         f"{parse_timestamp(START_TEXT)} AS start_time",
         f"{parse_timestamp(END_TEXT)} AS end_time",
-        f"{duration_seconds('start_time', 'end_time')} AS duration",
         "options.lang",
         "options.copies",
         "options.filterFn AS filter_fn",
@@ -48,6 +48,9 @@ def flatten_sessions(
         "coalesce(result.uploadedImageUrls, array()) AS uploaded_images",
         *keep,
     )
+    leading = ("id", "session_id", "app_start_time", "start_time", "end_time")
+    duration = f"{duration_seconds('start_time', 'end_time')} AS duration"
+    return fields.selectExpr(*leading, duration, f"* EXCEPT ({', '.join(leading)})")
 
 
 def flat_paid_sessions(sessions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

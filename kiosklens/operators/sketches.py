@@ -1,8 +1,4 @@
-"""Estimates from mergeable sketches: one scan, and only sketches of bounded size are shuffled.
-
-Sketches are merged in two levels. With one level, the task for a busy day would have to merge a
-sketch from every input split.
-"""
+"""Estimates from mergeable sketches: one scan, and only sketches of bounded size are shuffled."""
 
 from __future__ import annotations
 
@@ -10,12 +6,13 @@ import math
 
 from pyspark.sql import DataFrame
 
-from kiosklens.functions.times import utc_date
 from kiosklens.operators.feeds import UPLOAD_DAY
 from kiosklens.operators.prefix_join import PREFIX
 from kiosklens.operators.profiling import QUARTILES
 from kiosklens.operators.relational import aggregate, stack_columns
+from kiosklens.operators.summaries import by_day
 
+# Merging in two levels spares the last task a sketch from every single input split.
 _MERGE_GROUP = "spark_partition_id() % 256 AS _merge_group"
 
 
@@ -25,18 +22,18 @@ def daily_quartiles(
     rank_error: float = 0.001,
 ) -> DataFrame:
     """Per day and column: exact count and extremes, and quartiles within ``rank_error``."""
-    dated = joined.selectExpr(f"{utc_date('start_time')} AS date", *columns)
-    values = stack_columns(dated.where("date IS NOT NULL"), ["date"], columns, "column_name", "value")
+    values = stack_columns(joined, ["start_time"], columns, "column_name", "value")
     fractions = ", ".join(map(str, QUARTILES.values()))
-    return aggregate(
+    return by_day(
         values,
-        ["date", "column_name"],
+        ["column_name"],
         "count(value) AS value_count",
         "min(value) AS min_value",
         f"percentile_approx(value, array({fractions}), {math.ceil(1 / rank_error)}) AS quartiles",
         "max(value) AS max_value",
     ).selectExpr(
-        "* EXCEPT (quartiles, max_value)",
+        "date",
+        "* EXCEPT (date, quartiles, max_value)",
         *[f"quartiles[{at}] AS {name}" for at, name in enumerate(QUARTILES)],
         "max_value",
     )

@@ -18,7 +18,7 @@ from kiosklens.operators.sessions import paid_sessions
 from kiosklens.operators.summaries import SUMMARY, by_day, daily_metrics
 from kiosklens.periods import DayRange
 from kiosklens.sources.batch_tables import BatchTable
-from kiosklens.sources.tables import replace_days
+from kiosklens.sources.tables import empty_table, replace_days
 
 DAYS_PER_STEP = 92
 
@@ -77,14 +77,14 @@ class DailyBackfill:
         """The rows of all finished days, with their ``date``."""
         finished = self.finished_days()
         if not finished:
-            return self.spark.createDataFrame([], _DATED_ROW)
+            return empty_table(self.spark, _DATED_ROW)
         rows = self.spark.read.schema(_DATED_ROW).parquet(self.warehouse_path)
         return rows.where(is_one_of("date", finished))
 
     def _load(self, sessions: DataFrame, images: DataFrame, days: Sequence[date]) -> None:
         in_step = is_one_of("date", days)
         dated = with_dates(*date_window(sessions, images, DayRange(days[0], days[-1])))
-        joined = joined_sessions(*[rows.where(in_step) for rows in dated], ["date"])
+        joined = joined_sessions(*dated.where(in_step), ["date"])
         written = replace_days(joined, self.warehouse_path)
         self.summaries.append(summarise_loaded(written.where(in_step)))
 
@@ -102,7 +102,7 @@ def backfill_weekly_reports(
     if mondays:
         history = DayRange(DayRange.before(min(mondays)).start, DayRange.before(max(mondays)).end)
         runs = with_weekly_runs(*date_window(sessions, images, history))
-        runs = [rows.where(is_one_of("run_date", mondays)) for rows in runs]
+        runs = runs.where(is_one_of("run_date", mondays))
     else:
         runs = with_weekly_runs(sessions, images)
     daily = daily_metrics(joined_sessions(*runs, keys), keys)

@@ -1,8 +1,8 @@
 """Keep a warehouse of current truth while corrections, refunds and late images land in batches.
 
-Every table stores only the keys that a batch changes, and each step reads what the step before it
-published. Batch numbers must increase and always name the same rows. After a stop, applying the
-same batch again skips the steps that were finished and does the rest.
+Every table stores only the keys that a batch changes. A record counts only if it is newer than the
+stored one, so batches may overlap, repeat or come out of order. Each step takes up all that the
+step before it has published since its own last batch, so nothing is lost when a run stops midway.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from kiosklens.runtime import run_together
 from kiosklens.schemas import FLAG, INSTANT, TEXT, WHOLE
 from kiosklens.sources.batch_tables import KeyedTable
 
-_ASSET = schemas.record(asset_id=TEXT, session_id=TEXT, bytes=WHOLE, pixels=WHOLE, fetched_at=INSTANT)
+_ASSET = schemas.record(
+    asset_id=TEXT, session_id=TEXT, bytes=WHOLE, pixels=WHOLE, fetched_at=INSTANT
+)
 _DOCUMENT = schemas.record(schemas.FLAT_SESSION, completed=FLAG, fetched_at=INSTANT)
 
 # What one asset adds to the running totals of its prefix.
@@ -58,7 +60,7 @@ class LatestRecords(KeyedTable):
     def apply(self, records: DataFrame, batch: int) -> None:
         """Store the ``records`` that are newer than anything known about their key."""
         columns = [self.key, *self._values]
-        known = self.versions(records, before=batch).selectExpr(*columns, "true AS is_known")
+        known = self.versions_of(records).selectExpr(*columns, "true AS is_known")
         compared = aggregate(
             known.union(records.selectExpr(*columns, "false")),
             [self.key],
@@ -86,7 +88,7 @@ class CurrentImageStats:
     def apply(self, images: DataFrame, batch: int) -> None:
         """Bring the statistics up to date with one batch of image records."""
         self.assets.apply(images.selectExpr("*", f"{PREFIX} AS session_id"), batch)
-        moves = self.assets.changed_by(batch).selectExpr(
+        moves = self.assets.versions.added_since(self.totals.next_batch()).selectExpr(
             "stack(2, 1, session_id, bytes, pixels,"
             " -1, replaced.session_id, replaced.bytes, replaced.pixels)"
             " AS (sign, session_id, bytes, pixels)"
@@ -95,7 +97,7 @@ class CurrentImageStats:
             "session_id", *[f"sign * {value} AS {name}" for name, value in _CONTRIBUTION.items()]
         )
         updated = aggregate(
-            self.totals.lookup(changes, before=batch).unionByName(changes),
+            self.totals.lookup(changes).unionByName(changes),
             ["session_id"],
             *[f"{total(name)} AS {name}" for name in _CONTRIBUTION],
         )
@@ -123,9 +125,15 @@ class CurrentWarehouse:
         self.documents = LatestRecords(spark, f"{folder}/documents", _DOCUMENT, "id", ["completed"])
         self.rows = KeyedTable(spark, f"{folder}/warehouse", schemas.WAREHOUSE_ROW, "id")
 
-    def apply(self, sessions: DataFrame, images: DataFrame, batch: int) -> None:
-        """Insert, update and delete the warehouse rows that one batch of both feeds affects."""
-        if self.rows.has(batch):
+    def apply(self, sessions: DataFrame, images: DataFrame, batch: int | None = None) -> None:
+        """Insert, update and delete the warehouse rows that one batch of both feeds affects.
+
+        A ``batch`` number, which must always name the same rows, lets finished work be skipped.
+        """
+        unfinished = self.rows.next_batch()
+        if batch is None:
+            batch = max(self.documents.next_batch(), self.image_stats.assets.next_batch())
+        elif batch < unfinished:
             return
         states = flatten_sessions(sessions, [f"{IS_COMPLETED} AS completed", "fetched_at"])
         run_together(
@@ -133,10 +141,11 @@ class CurrentWarehouse:
             partial(self.documents.apply, states, batch),
             partial(self.image_stats.apply, images, batch),
         )
-        redelivered = self.documents.changed_by(batch).where("completed OR replaced.completed")
+        documents = self.documents.versions
+        redelivered = documents.added_since(unfinished).where("completed OR replaced.completed")
         recounted = skew_safe_join(
-            self.documents.log.read().where("completed"),
-            self.image_stats.totals.changed_by(batch),
+            documents.read().where("completed"),
+            self.image_stats.totals.versions.added_since(unfinished),
             ["session_id"],
             "left_semi",
         )

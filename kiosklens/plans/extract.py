@@ -88,10 +88,9 @@ def load_daily_pulls(
     keys = ["pull_id"]
     table = open_warehouse(spark, warehouse, pull_id=schemas.WHOLE)
     with _pulls(responses, pages) as pulls:
-        one_day = [rows.where("start_date = end_date") for rows in pulls.feeds]
-        batch = table.append(joined_sessions(*one_day, keys))
+        batch = table.append(joined_sessions(*pulls.feeds.where("start_date = end_date"), keys))
     failed = pulls.outcomes.where("outcome <> 'landed'").select("pull_id", "outcome")
-    summary = daily_summary(table.added_by(batch), keys)
+    summary = daily_summary(table.added_since(batch), keys)
     run_together(
         spark,
         partial(write_json_records, failed, f"{output}/failed_pulls"),

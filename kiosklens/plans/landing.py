@@ -24,7 +24,8 @@ def write_snapshot(sessions: DataFrame, images: DataFrame, days: DayRange, outpu
     """Write the rows of ``days``, tagged with that range, as the fixed input of one run."""
     tags = (f"DATE '{days.start}' AS range_start", f"DATE '{days.end}' AS range_end")
     taken = [rows.selectExpr("*", *tags) for rows in date_window(sessions, images, days)]
-    return write_feeds(Feeds(*taken), output)
+    written = write_feeds(Feeds(*taken), output)
+    return Feeds(*[rows.drop("range_start", "range_end") for rows in written])
 
 
 def land_by_day(sessions: DataFrame, images: DataFrame, zone: str) -> Feeds:

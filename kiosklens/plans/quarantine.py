@@ -6,10 +6,12 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from kiosklens import schemas
 from kiosklens.operators.validation import Checked, apply_checks
 from kiosklens.runtime import cached, run_together
-from kiosklens.sources.responses import parse_image_pages, parse_session_responses, unusable_answers
+from kiosklens.sources.responses import judge_answers, unusable_answers
 from kiosklens.sources.tables import write_table
 
 
@@ -26,10 +28,15 @@ def validate_feed(rows: DataFrame, checks: Mapping[str, str], output: str) -> Ch
 
 def quarantine_responses(responses: DataFrame, pages: DataFrame, path: str) -> DataFrame:
     """Write and return the unusable answers of both services, with their bodies."""
+
+    def judge(answers: DataFrame, body: StructType) -> DataFrame:
+        faulty_body = "nvl2(fault, body, NULL) AS body"
+        return judge_answers(answers, body).selectExpr("* EXCEPT (body)", faulty_body)
+
     with (
-        cached(parse_session_responses(responses).drop("content")) as answers,
-        cached(parse_image_pages(pages).drop("content", "next_cursor")) as parsed_pages,
+        cached(judge(responses, schemas.SESSION_BODY)) as judged_responses,
+        cached(judge(pages, schemas.PAGE_BODY)) as judged_pages,
     ):
-        sessions = unusable_answers(answers, "sessions", ["pull_id"])
-        images = unusable_answers(parsed_pages, "images", ["pull_id", "request_cursor"])
+        sessions = unusable_answers(judged_responses, "sessions", ["pull_id"])
+        images = unusable_answers(judged_pages, "images", ["pull_id", "request_cursor"])
         return write_table(sessions.union(images), path)

@@ -23,7 +23,7 @@ class StoredDailySummary:
     def store(self, sessions: DataFrame, images: DataFrame) -> None:
         """Summarise whole days of ``sessions`` and store those dates."""
         summary = daily_summary(joined_sessions(sessions, images))
-        self.table.merge(summary, self.table.log.next_batch())
+        self.table.merge(summary, self.table.next_batch())
 
     def refresh(self, everything: Feeds, new: Feeds) -> DataFrame:
         """Redo the dates that the ``new`` rows touch, from ``everything`` (old and new rows).

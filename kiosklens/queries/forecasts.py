@@ -13,6 +13,7 @@ from kiosklens.operators.feeds import date_window
 from kiosklens.operators.series import SEGMENT, segment_training_table, training_table
 from kiosklens.periods import DayRange
 from kiosklens.plans import weekly
+from kiosklens.plans.landing import write_snapshot
 from kiosklens.plans.snapshots import forecast_weekly_snapshots
 from kiosklens.queries import DEFAULT_RUN_DATE
 from kiosklens.queries import sql_parts as sql
@@ -29,8 +30,10 @@ def weekly_training_table(
     spark: SparkSession, tables: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Write and return the training table of the last 14 days, with row and null counts."""
-    feeds = date_window(*read_feeds(spark, tables), DayRange.before(run_date))
-    return weekly.write_training_table(feeds, scratch_folder(spark, "training-table"))
+    output = scratch_folder(spark, "training-table")
+    history = DayRange.before(run_date)
+    snapshot = write_snapshot(*read_feeds(spark, tables), history, f"{output}/snapshot")
+    return weekly.write_training_table(snapshot, output)
 
 
 WEEKLY_TRAINING_TABLE_SQL = f"SELECT * FROM {sql.training_table(sql.joined(*sql.FORTNIGHT))}"

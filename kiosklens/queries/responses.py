@@ -11,7 +11,7 @@ from kiosklens.queries import sql_json
 from kiosklens.queries import sql_parts as sql
 from kiosklens.runtime import scratch_folder
 from kiosklens.sources import responses
-from kiosklens.sources.tables import read_table, write_table
+from kiosklens.sources.tables import read_answers, read_table, write_table
 
 _ANSWERS = sql_json.parsed("session_responses", "body", schemas.SESSION_BODY)
 _PAGES = sql_json.parsed("image_pages", "body", schemas.PAGE_BODY)
@@ -19,10 +19,6 @@ _GOOD_ANSWERS = f"(FROM {_ANSWERS} WHERE status_code = 200 AND fault IS NULL)"
 _GOOD_PAGES = f"(FROM {_PAGES} WHERE status_code = 200 AND fault IS NULL)"
 
 
-def _answers(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, tables, "session_responses"), read_table(spark, tables, "image_pages")
-
-
 def read_session_responses(spark: SparkSession, tables: str) -> DataFrame:
     """Write the documents of all usable session answers as a table, and list their main fields."""
     parsed = responses.parse_session_responses(read_table(spark, tables, "session_responses"))
@@ -65,7 +61,7 @@ READ_IMAGE_PAGES_SQL = f"""
 def response_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Set aside the unusable answers, each with its reason and whether a retry made up for it."""
     path = scratch_folder(spark, "response-quarantine")
-    return quarantine_responses(*_answers(spark, tables), path).drop("body")
+    return quarantine_responses(*read_answers(spark, tables), path).drop("body")
 
 
 RESPONSE_QUARANTINE_SQL = f"""
@@ -119,7 +115,7 @@ FOLLOW_IMAGE_CURSORS_SQL = f"""{_WALK}
 
 def extract_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """Land a raw snapshot for every pull that both services answered in full; list all pulls."""
-    return extract.extract_snapshots(*_answers(spark, tables), scratch_folder(spark, "extract"))
+    return extract.extract_snapshots(*read_answers(spark, tables), scratch_folder(spark, "extract"))
 
 
 _PULLS = f"""{_WALK},
@@ -148,7 +144,7 @@ EXTRACT_SNAPSHOTS_SQL = f"""{_PULLS}
 def daily_etl_from_responses(spark: SparkSession, tables: str) -> DataFrame:
     """Load every venue's one-day pull from its raw answers into a new warehouse, and return it."""
     output = scratch_folder(spark, "daily-pulls")
-    return extract.load_daily_pulls(*_answers(spark, tables), f"{output}/warehouse", output)
+    return extract.load_daily_pulls(*read_answers(spark, tables), f"{output}/warehouse", output)
 
 
 _ONE_DAY_PULLS = "(FROM landed WHERE start_date = end_date)"

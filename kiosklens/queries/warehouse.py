@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kiosklens import schemas
-from kiosklens.operators.feeds import Feeds, split_by_landing
+from kiosklens.operators.feeds import landing_spans
 from kiosklens.plans import loading
 from kiosklens.plans.backfill import DailyBackfill, backfill_weekly_reports, summarise_loaded
 from kiosklens.plans.current_state import CurrentWarehouse
@@ -143,7 +143,8 @@ WAREHOUSE_DROP_RERUNS_SQL = f"""
 def warehouse_upsert(spark: SparkSession, tables: str, batches: int = 3) -> DataFrame:
     """Apply both feeds batch by batch to a warehouse with one current row per paid session."""
     warehouse = CurrentWarehouse(spark, scratch_folder(spark, "upsert"))
-    warehouse.apply_all(split_by_landing(read_feeds(spark, tables), batches))
+    feeds = read_feeds(spark, tables)
+    warehouse.apply_all(feeds.where(span) for span in landing_spans(feeds, batches))
     return warehouse.read()
 
 
@@ -156,10 +157,9 @@ def daily_summary_refresh(
 ) -> DataFrame:
     """Store the summary of what landed before ``run_date``, then refresh it with the rest."""
     feeds = read_feeds(spark, tables)
-    is_new = f"fetched_at >= TIMESTAMP '{run_date}T00:00:00Z'"
     summary = StoredDailySummary(spark, scratch_folder(spark, "daily-summary"))
-    summary.store(*[rows.where(f"NOT {is_new}") for rows in feeds])
-    return summary.refresh(feeds, Feeds(*[rows.where(is_new) for rows in feeds]))
+    summary.store(*feeds.landed_before(run_date))
+    return summary.refresh(feeds, feeds.landed_since(run_date))
 
 
 _IS_NEW = "fetched_at >= TIMESTAMPTZ '2024-11-18 00:00:00Z'"

@@ -8,8 +8,8 @@ writer at a time.
 
 from __future__ import annotations
 
+import re
 import uuid
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +17,17 @@ from pyspark.sql.types import StructType
 
 from kiosklens import schemas
 from kiosklens.operators.relational import latest, require_columns, skew_safe_join
+from kiosklens.sources.files import Folder
+from kiosklens.sources.tables import empty_table
+
+COMPACT_AFTER = 16
 
 _ADDED = "added"
 _WHOLE = "whole"
+_MARKER = re.compile(rf"_published/((\d+)-({_ADDED}|{_WHOLE})-[0-9a-f]+)")
 
 
-class _Folder(NamedTuple):
+class _Part(NamedTuple):
     """A published folder: the rows ``added`` by a batch, or the ``whole`` table after it."""
 
     batch: int
@@ -37,14 +42,11 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._markers = Folder(spark, f"{path}/_published")
 
     def next_batch(self) -> int:
         """The number after the last published batch; 0 for a new table."""
-        return max((folder.batch for folder in self._published()), default=-1) + 1
-
-    def has(self, batch: int) -> bool:
-        """Whether ``batch`` is published."""
-        return any(folder.batch == batch for folder in self._published())
+        return max((part.batch for part in self._published()), default=-1) + 1
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
         """Add ``rows`` under the declared schema, as ``batch`` or the next one; returns which."""
@@ -58,61 +60,50 @@ class BatchTable:
         """The table as it is now, or as it was just ``before`` that batch."""
         return self._scan(self._live(before))
 
-    def added_by(self, batch: int) -> DataFrame:
-        """The rows that one batch appended."""
-        return self._scan([each for each in self._published() if each[:2] == (batch, _ADDED)])
+    def added_since(self, batch: int) -> DataFrame:
+        """The rows that ``batch`` and all later batches appended."""
+        parts = [part for part in self._published() if part.batch >= batch and part.kind == _ADDED]
+        return self._scan(parts)
 
     def appends_since_replace(self) -> int:
         """How many appended folders a reader has to open."""
-        return sum(folder.kind == _ADDED for folder in self._live(None))
-
-    def live_folders(self) -> list[str]:
-        """The folders that make up the table now. Housekeeping may expire all others."""
-        return [f"{self.path}/{folder.name}" for folder in self._live(None)]
-
-    @cached_property
-    def _markers(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_published")
-
-    @cached_property
-    def _file_system(self):
-        return self._markers.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-
-    def _published(self) -> list[_Folder]:
-        if not self._file_system.exists(self._markers):
-            return []
-        folders = []
-        for marker in self._file_system.listStatus(self._markers):
-            name = marker.getPath().getName()
-            batch, kind, _ = name.split("-")
-            folders.append(_Folder(int(batch), kind, name))
-        return sorted(folders)
-
-    def _live(self, before: int | None) -> list[_Folder]:
-        folders = [each for each in self._published() if before is None or each.batch < before]
-        start = max((at for at, each in enumerate(folders) if each.kind == _WHOLE), default=0)
-        return folders[start:]
-
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
-        if not folders:
-            return self.spark.sql("SELECT NULL LIMIT 0").to(self.schema)
-        paths = [f"{self.path}/{folder.name}" for folder in folders]
+        return sum(part.kind == _ADDED for part in self._live())
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that neither readers nor a resumed batch need, for housekeeping to expire."""
+        parts = self._published()
+        needed = self._live(before=self.next_batch() - 1)
+        return [f"{self.path}/{part.name}" for part in parts if needed and part < needed[0]]
+
+    def _published(self) -> list[_Part]:
+        markers = _MARKER.findall(self._markers.listing())
+        return sorted(_Part(int(batch), kind, name) for name, batch, kind in markers)
+
+    def _live(self, before: int | None = None) -> list[_Part]:
+        parts = [part for part in self._published() if before is None or part.batch < before]
+        start = max((at for at, part in enumerate(parts) if part.kind == _WHOLE), default=0)
+        return parts[start:]
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        if not parts:
+            return empty_table(self.spark, self.schema)
+        paths = [f"{self.path}/{part.name}" for part in parts]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _publish(self, rows: DataFrame, batch: int | None, kind: str) -> int:
         require_columns(rows, self.schema.names, f"the input for {self.path}")
         seen = self._published()
-        if batch is None:
-            batch = seen[-1].batch + 1 if seen else 0
-        if any(folder[:2] == (batch, kind) for folder in seen):
+        last = seen[-1].batch if seen else -1
+        batch = last + 1 if batch is None else batch
+        if any((part.batch, part.kind) == (batch, kind) for part in seen):
             return batch
-        if seen and batch < seen[-1].batch:
-            raise ValueError(f"batch {batch} comes after batch {seen[-1].batch} of {self.path}")
+        if seen and (batch, kind) < (last, seen[-1].kind):
+            raise ValueError(f"batch {batch} comes too late: {self.path} is at batch {last}")
         name = f"{batch:010d}-{kind}-{uuid.uuid4().hex}"
         rows.to(self.schema).write.parquet(f"{self.path}/{name}")
         if self._published() != seen:
             raise RuntimeError(f"another writer changed {self.path}; this batch is not published")
-        self._file_system.create(self._markers.suffix(f"/{name}")).close()
+        self._markers.touch(name)
         return batch
 
 
@@ -124,41 +115,41 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: str, compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str,
+        compact_after: int = COMPACT_AFTER,
     ) -> None:
-        self.schema = schema
         self.key = key
         self.compact_after = compact_after
         versioned = schemas.record(schema, _batch=schemas.WHOLE, _deleted=schemas.FLAG)
-        self.log = BatchTable(spark, path, versioned)
+        self.versions = BatchTable(spark, path, versioned)
 
-    def has(self, batch: int) -> bool:
-        """Whether ``batch`` is published."""
-        return self.log.has(batch)
+    def next_batch(self) -> int:
+        """The number after the last published batch; 0 for a new table."""
+        return self.versions.next_batch()
 
     def merge(self, changes: DataFrame, batch: int, delete_where: str = "false") -> None:
         """Insert or update one row per key, or delete its key where ``delete_where`` holds."""
         marks = (f"{batch} AS _batch", f"({delete_where}) IS TRUE AS _deleted")
-        self.log.append(changes.selectExpr("*", *marks), batch)
-        if self.log.appends_since_replace() >= self.compact_after:
-            self.log.replace(self._current(self.log.read()), self.log.next_batch() - 1)
+        self.versions.append(changes.selectExpr("*", *marks), batch)
+        if self.versions.appends_since_replace() >= self.compact_after:
+            self.versions.replace(self._current(self.versions.read()), self.next_batch() - 1)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self.log.read()).drop("_batch", "_deleted")
+        return self._current(self.versions.read()).drop("_batch", "_deleted")
 
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of the keys in ``wanted``, now or just ``before`` that batch."""
-        return self._current(self.versions(wanted, before)).drop("_batch", "_deleted")
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``."""
+        return self._current(self.versions_of(wanted)).drop("_batch", "_deleted")
 
-    def versions(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+    def versions_of(self, wanted: DataFrame) -> DataFrame:
         """Every stored version of the keys in ``wanted``."""
         keys = wanted.select(self.key).distinct()
-        return skew_safe_join(self.log.read(before), keys, [self.key], "left_semi")
-
-    def changed_by(self, batch: int) -> DataFrame:
-        """The rows that one batch wrote, deleted ones included."""
-        return self.log.added_by(batch)
+        return skew_safe_join(self.versions.read(), keys, [self.key], "left_semi")
 
     def _current(self, versions: DataFrame) -> DataFrame:
         return latest(versions, [self.key], "_batch").where("NOT _deleted")

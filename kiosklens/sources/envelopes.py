@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kiosklens import schemas
 from kiosklens.operators.feeds import Feeds
-from kiosklens.sources.json_bodies import keep_faulty_text, parse_json_column, read_json_files
+from kiosklens.sources.json_bodies import parse_json_column, read_json_files
 
 IS_DAILY = "content.date IS NOT NULL"
 IS_WEEKLY = "content.date_range IS NOT NULL"
@@ -21,7 +21,7 @@ UNSOUND_ENVELOPE = schemas.record(schemas.TABLES["feed_snapshots"], reason=schem
 
 def parse_envelopes(snapshots: DataFrame) -> DataFrame:
     """Add each envelope's ``fault``, null if it is sound, and its typed ``content``."""
-    return keep_faulty_text(parse_json_column(snapshots, "body", schemas.ENVELOPE_BODY), "body")
+    return parse_json_column(snapshots, "body", schemas.ENVELOPE_BODY)
 
 
 def envelope_feeds(parsed: DataFrame, keep: Sequence[str] = ()) -> Feeds:

@@ -8,10 +8,10 @@ from pyspark.sql.types import ArrayType, StructType
 from kiosklens.functions import json_types
 
 
-def parse_json_column(
+def with_fault(
     rows: DataFrame, text: str, schema: StructType, *, allow_unknown_fields: bool = True
 ) -> DataFrame:
-    """Add the ``fault`` of the column ``text`` and, where that is null, its typed ``content``.
+    """Add the ``fault`` of the column ``text``, which is null if the text is sound.
 
     The fault is the first that applies: ``malformed`` unless the text is exactly one well-formed
     JSON object, ``unknown_field`` if those are not allowed, or ``wrong_type``.
@@ -38,16 +38,27 @@ def parse_json_column(
     END"""
 
     parsed = _evaluate_once(rows, f"try_parse_json({sealed})", "_json")
-    sound_text = f"IF(fault IS NULL, {text}, NULL)"
-    return (
-        _evaluate_once(parsed, fault, "fault")
-        .selectExpr("* EXCEPT (_json)", f"{json_types.read_object(sound_text, schema)} AS _read")
-        .selectExpr(
-            "* EXCEPT (_read)", f"{json_types.with_declared_types('_read', schema)} AS content"
-        )
+    return _evaluate_once(parsed, fault, "fault").drop("_json")
+
+
+def with_content(judged: DataFrame, text: str, schema: StructType) -> DataFrame:
+    """Give rows without a ``fault`` their typed ``content`` in place of the raw ``text``.
+
+    Faulty rows keep their text for quarantine, and their content is null.
+    """
+    read = json_types.read_object(f"IF(fault IS NULL, {text}, NULL)", schema)
+    return _evaluate_once(judged, read, "_read").selectExpr(
+        f"* EXCEPT (_read, {text})",
+        f"nvl2(fault, {text}, NULL) AS {text}",
+        f"{json_types.with_declared_types('_read', schema)} AS content",
     )
 
 
+def parse_json_column(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
+    """Turn the column ``text`` into typed ``content``, or else keep it and name its ``fault``."""
+    return with_content(with_fault(rows, text, schema), text, schema)
+
+
 def read_json_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The ``content`` of files that hold one JSON object each. An unsound file fails the read."""
     files = spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path", "value")
@@ -57,11 +68,6 @@ def read_json_files(spark: SparkSession, path: str, schema: StructType) -> DataF
     )
 
 
-def keep_faulty_text(parsed: DataFrame, text: str) -> DataFrame:
-    """Blank the raw ``text`` of sound rows, so that caching them does not hold everything twice."""
-    return parsed.selectExpr(f"* EXCEPT ({text})", f"nvl2(fault, {text}, NULL) AS {text}")
-
-
 def _evaluate_once(rows: DataFrame, expression: str, name: str) -> DataFrame:
     """Add a column that Spark will not copy, as an expression, into every filter that uses it."""
     return rows.selectExpr("*", f"explode(array({expression})) AS {name}")

@@ -10,17 +10,26 @@ from pyspark.sql.types import StructType
 
 from kiosklens import schemas
 from kiosklens.operators.relational import aggregate, skew_safe_join
-from kiosklens.sources.json_bodies import keep_faulty_text, parse_json_column, read_json_files
+from kiosklens.sources.json_bodies import read_json_files, with_content, with_fault
+
+
+def judge_answers(answers: DataFrame, body: StructType) -> DataFrame:
+    """Add each answer's ``fault``: ``http_error``, a fault of its body, or null if it is usable."""
+    return with_fault(answers, "body", body).selectExpr(
+        "* EXCEPT (fault)", "IF(status_code = 200, fault, 'http_error') AS fault"
+    )
 
 
 def parse_session_responses(responses: DataFrame) -> DataFrame:
-    """Add each answer's ``fault``, null if it is usable, and its typed ``content``."""
-    return _parse_answers(responses, schemas.SESSION_BODY)
+    """Add each answer's ``fault`` or, if it is usable, its typed ``content``."""
+    judged = judge_answers(responses, schemas.SESSION_BODY)
+    return with_content(judged, "body", schemas.SESSION_BODY)
 
 
 def parse_image_pages(pages: DataFrame) -> DataFrame:
-    """Add each page's ``fault``, null if it is usable, its ``content`` and its ``next_cursor``."""
-    return _parse_answers(pages, schemas.PAGE_BODY).selectExpr("*", "content.next_cursor")
+    """Add each page's ``fault`` or, if it is usable, its ``content`` and ``next_cursor``."""
+    judged = judge_answers(pages, schemas.PAGE_BODY)
+    return with_content(judged, "body", schemas.PAGE_BODY).selectExpr("*", "content.next_cursor")
 
 
 def session_documents(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -33,12 +42,12 @@ def image_records(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _unwrap(parsed, keep, "content.resources")
 
 
-def unusable_answers(parsed: DataFrame, feed: str, request: Sequence[str]) -> DataFrame:
+def unusable_answers(judged: DataFrame, feed: str, request: Sequence[str]) -> DataFrame:
     """The faulty answers with ``reason`` and ``body``.
 
     One is ``recovered`` if a usable answer agrees with it in the ``request`` columns, nulls too.
     """
-    answers = parsed.selectExpr("*", f"struct({', '.join(request)}) AS request")
+    answers = judged.selectExpr("*", f"struct({', '.join(request)}) AS request")
     answered = aggregate(answers.where("fault IS NULL"), ["request"], "true AS answered")
     faulty = skew_safe_join(answers.where("fault IS NOT NULL"), answered, ["request"], "left")
     return faulty.selectExpr(
@@ -67,15 +76,6 @@ def union_pages(*pages: DataFrame) -> DataFrame:
     return reduce(lambda read, page: read.unionByName(page, allowMissingColumns=True), pages)
 
 
-def _parse_answers(answers: DataFrame, schema: StructType) -> DataFrame:
-    parsed = parse_json_column(answers, "body", schema).selectExpr(
-        "* EXCEPT (fault, content)",
-        "IF(status_code = 200, fault, 'http_error') AS fault",
-        "IF(status_code = 200, content, NULL) AS content",
-    )
-    return keep_faulty_text(parsed, "body")
-
-
 def _unwrap(parsed: DataFrame, keep: Sequence[str], items: str) -> DataFrame:
     numbered = parsed.selectExpr(*keep, f"posexplode({items}) AS (position, item)")
     return numbered.selectExpr("* EXCEPT (item)", "item.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kiosklens import schemas
 from kiosklens.operators.feeds import Feeds
@@ -18,6 +19,16 @@ def read_feeds(spark: SparkSession, folder: str) -> Feeds:
     return Feeds(read_table(spark, folder, "app_states"), read_table(spark, folder, "image_assets"))
 
 
+def read_answers(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The landed session answers and image pages in ``folder``."""
+    return read_table(spark, folder, "session_responses"), read_table(spark, folder, "image_pages")
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows under ``schema``, in a form that lets the optimizer drop joins with it."""
+    return spark.sql("SELECT NULL LIMIT 0").to(schema)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a ``path`` that does not exist yet, and return them as read from there."""
     rows.write.parquet(path)

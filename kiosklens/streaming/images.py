@@ -75,7 +75,7 @@ class SessionImagesStream(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.arrivals.append(rows.where("date IS NOT NULL").sortWithinPartitions("date"), batch)
-        new = self.arrivals.added_by(batch)
+        new = self.arrivals.added_since(batch)
         old = self.arrivals.read(before=batch).where(is_one_of("date", distinct_days(new)))
         self.table.append(_pair(new, old.union(new)).union(_pair(old, new)), batch)
 

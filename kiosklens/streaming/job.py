@@ -5,14 +5,17 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kiosklens import schemas
-from kiosklens.operators.feeds import split_by_landing
+from kiosklens.operators.feeds import landing_spans
+from kiosklens.runtime import parallelism, run_together
 from kiosklens.sources.batch_tables import BatchTable, KeyedTable
+from kiosklens.sources.files import Folder
 
 MAX_BATCH_BYTES = 256 * 1024**3
 
@@ -20,9 +23,15 @@ MAX_BATCH_BYTES = 256 * 1024**3
 def read_arrivals(
     spark: SparkSession, inbox: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Stream the Parquet files that appear in ``<inbox>/<table>``; a backlog comes in portions."""
-    reader = spark.readStream.schema(schemas.TABLES[table])
-    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(f"{inbox}/{table}")
+    """Stream the Parquet files that appear below ``<inbox>/<table>``, a backlog in portions."""
+    return (
+        spark.readStream.schema(schemas.TABLES[table])
+        .option("recursiveFileLookup", True)
+        .option("maxBytesPerTrigger", max_batch_bytes)
+        # By default Spark skips a file whose timestamp is a week older than the newest one's.
+        .option("maxFileAge", "36500d")
+        .parquet(f"{inbox}/{table}")
+    )
 
 
 class StreamJob(ABC):
@@ -70,25 +79,38 @@ class StreamJob(ABC):
         with _default_settings(self.spark):
             return writer.start()
 
-    def catch_up(self, inbox: str) -> None:
-        """Work off the files that are in ``inbox`` now, then stop."""
+    def follow(self, inbox: str, interval: str | None = None) -> None:
+        """Run over the files in ``inbox``; without an ``interval``, return once caught up."""
         streams = [read_arrivals(self.spark, inbox, table) for table in self.inputs]
-        self.start(*streams).awaitTermination()
+        self.start(*streams, interval=interval).awaitTermination()
 
     def replay(self, history: Sequence[DataFrame], deliveries: int = 3) -> DataFrame:
         """Build a new job's tables from stored inputs, delivered in landing order.
 
         The stream stops after each delivery and resumes from its recorded progress for the next.
         """
-        inbox = f"{self.folder}/inbox"
-        for delivery in split_by_landing(history, deliveries, self.landing_time):
-            for table, rows in zip(self.inputs, delivery, strict=True):
-                rows.write.mode("append").parquet(f"{inbox}/{table}")
-            self.catch_up(inbox)
+        spans = landing_spans(history, deliveries, self.landing_time)
+        cases = " ".join(f"WHEN {span} THEN {number}" for number, span in enumerate(spans))
+
+        def queue(table: str, rows: DataFrame) -> None:
+            numbered = rows.selectExpr("*", f"CASE {cases} END AS delivery")
+            numbered.write.partitionBy("delivery").parquet(f"{self.folder}/queued/{table}")
+
+        inputs = zip(self.inputs, history, strict=True)
+        run_together(self.spark, *[partial(queue, table, rows) for table, rows in inputs])
+
+        folder = Folder(self.spark, self.folder)
+        for table in self.inputs:
+            folder.make(f"inbox/{table}")
+        for number in range(deliveries):
+            for delivery in (f"{table}/delivery={number}" for table in self.inputs):
+                if folder.has(f"queued/{delivery}"):
+                    folder.move(f"queued/{delivery}", f"inbox/{delivery}")
+            self.follow(f"{self.folder}/inbox")
         return self.result()
 
     def _store_once(self, rows: DataFrame, batch: int) -> None:
-        if self.table.has(batch):
+        if batch < self.table.next_batch():
             # Spark saves a batch's streaming state only when its rows are read.
             rows.write.format("noop").mode("append").save()
         else:
@@ -104,7 +126,7 @@ def _default_settings(spark: SparkSession) -> Iterator[None]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         f"{state_store}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(parallelism(spark)),
     }
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:

@@ -12,7 +12,7 @@ from kiosklens.operators.prefix_join import PREFIX
 from kiosklens.operators.relational import aggregate, skew_safe_join
 from kiosklens.operators.sessions import flat_paid_sessions
 from kiosklens.schemas import DAY, TEXT, WHOLE
-from kiosklens.sources.batch_tables import BatchTable
+from kiosklens.sources.batch_tables import COMPACT_AFTER, BatchTable
 from kiosklens.streaming.job import StreamJob
 
 # Sums that a date gets from its sessions alone.
@@ -59,7 +59,9 @@ class DailySummaryStream(StreamJob):
 
     inputs = ("app_states", "image_assets")
 
-    def __init__(self, spark: SparkSession, folder: str, compact_after: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, compact_after: int = COMPACT_AFTER
+    ) -> None:
         super().__init__(spark, folder)
         self.compact_after = compact_after
         self.activity = BatchTable(spark, f"{folder}/activity", _ACTIVITY)
@@ -85,7 +87,7 @@ class DailySummaryStream(StreamJob):
         measures = [f"{measure} AS {name}" for name, measure in sums.items()]
         self.activity.append(aggregate(rows, keys, *measures), batch)
 
-        new = self.activity.added_by(batch)
+        new = self.activity.added_since(batch)
         earlier = self.activity.read(before=batch)
         touched = skew_safe_join(earlier, new.select("session_id"), ["session_id"], "left_semi")
         signed = touched.selectExpr("*", "explode(array(1, -1)) AS sign").unionByName(

@@ -17,7 +17,8 @@ from tests.building import write_tables
 def spark() -> SparkSession:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that tests can fail a task and see it retried.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC on purpose: no result may depend on the session's time zone.
