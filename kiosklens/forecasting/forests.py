@@ -177,4 +177,5 @@ def _regressor(target: str, settings: ForestSettings) -> RandomForestRegressor:
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy="all",
+        cacheNodeIds=True,
     )

@@ -6,10 +6,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from kiosklens.operators.feeds import date_window
 from kiosklens.operators.star import dim_sessions, fact_sessions
 from kiosklens.operators.summaries import daily_summary
 from kiosklens.periods import DayRange
+from kiosklens.plans.landing import write_snapshot
 from kiosklens.runtime import run_together
 from kiosklens.sources.tables import write_table
 
@@ -27,9 +27,10 @@ def build_star_schema(
 ) -> StarSchema:
     """Write ``fact_sessions``, ``dim_sessions`` and ``combined_summary`` from the rows of ``days``.
 
-    The sales, behaviour and operations measures all come from one pass over the fact table.
+    The feeds are read once, into a ``snapshot`` of those days. The sales, behaviour and operations
+    measures all come from one pass over the fact table.
     """
-    feeds = date_window(sessions, images, days)
+    feeds = write_snapshot(sessions, images, days, f"{output}/snapshot")
 
     def write_measures() -> tuple[DataFrame, DataFrame]:
         facts = write_table(fact_sessions(*feeds), f"{output}/fact_sessions")
