@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kiosklens.operators.feeds import Feeds
 from kiosklens.operators.validation import IMAGE_CHECKS, SESSION_CHECKS
 from kiosklens.periods import LAG_DAYS, DayRange
-from kiosklens.plans import extract, landing, loading, snapshots
+from kiosklens.plans import extract, forecasts, landing, loading, snapshots
 from kiosklens.plans.backfill import DailyBackfill, backfill_weekly_reports
 from kiosklens.plans.current_state import CurrentWarehouse
 from kiosklens.plans.daily import run_daily
@@ -114,6 +114,18 @@ def forecast(
     return write_forecast(spark, models, run_date or _today(), output).orderBy("date")
 
 
+def forecast_segments(
+    spark: SparkSession, tables: str, output: str, run_date: date | None = None
+) -> DataFrame:
+    """Forecast the week for every language and photo filter with shared forests."""
+    return forecasts.forecast_segments(*read_feeds(spark, tables), run_date or _today(), output)
+
+
+def backtest(spark: SparkSession, tables: str, output: str) -> DataFrame:
+    """Replay the weekly forecast on past Mondays and compare it with a last-week baseline."""
+    return forecasts.run_backtest(*read_feeds(spark, tables), output).errors
+
+
 def star(
     spark: SparkSession,
     start: date,
@@ -189,12 +201,18 @@ def check_feeds(spark: SparkSession, tables: str, output: str) -> None:
     validate_feed(images, IMAGE_CHECKS, f"{output}/images")
 
 
-def check_answers(spark: SparkSession, tables: str, output: str) -> DataFrame:
+def check_responses(spark: SparkSession, tables: str, output: str) -> DataFrame:
     """Quarantine the service answers that cannot be used."""
     unusable = quarantine_responses(*read_answers(spark, tables), output)
     return unusable.groupBy("feed", "reason").count()
 
 
+def check_lines(spark: SparkSession, tables: str, output: str) -> DataFrame:
+    """Quarantine the waiting lines that the warehouse's schema refuses."""
+    refused = loading.quarantine_lines(read_table(spark, tables, "load_lines"), output)
+    return refused.groupBy("reason").count()
+
+
 def follow(
     spark: SparkSession, stream: str, inbox: str, store: str, interval: str | None = None
 ) -> None:
@@ -213,6 +231,8 @@ COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
     daily,
     weekly,
     forecast,
+    forecast_segments,
+    backtest,
     star,
     backfill,
     backfill_weekly,
@@ -224,7 +244,8 @@ COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
     load_files,
     drop_reruns,
     check_feeds,
-    check_answers,
+    check_responses,
+    check_lines,
     follow,
     query,
 )

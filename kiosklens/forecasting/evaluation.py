@@ -26,7 +26,7 @@ from kiosklens.runtime import checkpoint
 
 
 def fitted_values(bundle: ForestBundle, table: DataFrame) -> DataFrame:
-    """Per training ``date`` and target: the ``actual`` value, mean-filled, and the ``fitted`` one."""
+    """Per training ``date`` and target: the mean-filled ``actual`` and the ``fitted`` value."""
     scored = bundle.predict(impute_means(table, TARGETS))
     return by_target(scored, ["date"], actual="{}", fitted="predicted_{}")
 

@@ -72,57 +72,45 @@ def forest_predictions(
     known: np.ndarray, labels: np.ndarray, wanted: np.ndarray, trees: int, seed: int
 ) -> np.ndarray:
     """What a forest of fully grown, bagged regression trees predicts for the rows ``wanted``."""
-    random = np.random.default_rng(seed)
     low, high = np.nanmin(labels), np.nanmax(labels)
     mean = np.nanmean(labels)
     centred = np.nan_to_num(labels - mean)
     rows = len(labels)
-    samples = random.multinomial(rows, np.full(rows, 1 / rows), size=trees)
+    samples = np.random.default_rng(seed).multinomial(rows, np.full(rows, 1 / rows), size=trees)
     passes = np.array_split(samples, min(trees, 1 + trees * rows // _TREE_ROWS_PER_PASS))
-    leaves = np.concatenate([_leaf_means(known, centred, wanted, each, random) for each in passes])
+    leaves = np.concatenate([_leaf_means(known, centred, wanted, each) for each in passes])
     return np.clip(mean + leaves.mean(axis=0), low, high)
 
 
 def _leaf_means(
-    known: np.ndarray,
-    labels: np.ndarray,
-    wanted: np.ndarray,
-    samples: np.ndarray,
-    random: np.random.Generator,
+    known: np.ndarray, labels: np.ndarray, wanted: np.ndarray, samples: np.ndarray
 ) -> np.ndarray:
     """The mean label of the leaf that each wanted row reaches in each bootstrap sample's tree.
 
     Only the branches that a wanted row takes are grown, all of them one level at a time. A path
-    is a (tree, wanted row) pair, and ``weights`` holds the sampled rows still in its node.
+    is a (tree, wanted row) pair, and ``weights`` holds the sampled rows still in its node. As in
+    MLlib, cuts lie midway between a feature's distinct values and the first of equal cuts wins.
     """
     weights = np.repeat(samples, len(wanted), axis=0).astype(float)
     points = np.tile(wanted, (len(samples), 1))
     order = np.argsort(known, axis=0, kind="stable").T
     ranked = np.take_along_axis(known.T, order, axis=1)
-    paths = np.arange(len(weights) if len(labels) > 1 else 0)
+    cuts = (ranked[:, :-1] + ranked[:, 1:]) / 2
+    separates = cuts < ranked[:, 1:]
+    paths = np.arange(len(weights) if cuts.size else 0)
     while paths.size:
         # Axes: path, feature, and the place in that feature's order after which to cut.
         present = weights[paths][:, order]
         counts, sums = present.cumsum(axis=2), (present * labels[order]).cumsum(axis=2)
-        left, right = counts[..., :-1], counts[..., -1:] - counts[..., :-1]
-        upcoming = np.where(present > 0, ranked, np.inf)[..., :0:-1]
-        above = np.minimum.accumulate(upcoming, axis=2)[..., ::-1]
-        can_cut = (present[..., :-1] > 0) & (right > 0) & (above > ranked[:, :-1])
-        shift = sums[..., :-1] * counts[..., -1:] - sums[..., -1:] * left
-        gain = np.where(can_cut, shift**2 / np.maximum(left * right, 1), -1.0)
-
-        # Features that cut equally well are common in short series; each tree picks one by lot.
-        best = gain.max(axis=2)
-        top = best.max(axis=1, keepdims=True)
-        lots = random.random((len(samples), known.shape[1]))[paths // len(wanted)]
-        feature = np.where(best >= top * (1 - 1e-9), lots, -1.0).argmax(axis=1)
-        each = np.arange(paths.size)
-        place = gain[each, feature].argmax(axis=1)
-        threshold = (ranked[feature, place] + above[each, feature, place]) / 2
-
-        rows_left = known.T[feature] <= ranked[feature, place][:, None]
-        same_side = rows_left == (points[paths, feature] <= threshold)[:, None]
-        splits = top[:, 0] >= 0
-        paths = paths[splits]
-        weights[paths] *= same_side[splits]
+        balance = counts[..., :-1] * (counts[..., -1:] - counts[..., :-1])
+        shift = sums[..., :-1] * counts[..., -1:] - sums[..., -1:] * counts[..., :-1]
+        gain = np.where(separates & (balance > 0), shift**2 / np.maximum(balance, 1), -1.0)
+
+        gain = gain.reshape(paths.size, -1)
+        best = gain.max(axis=1, keepdims=True)
+        splits = best[:, 0] >= 0
+        paths, chosen = paths[splits], (gain >= best * (1 - 1e-9)).argmax(axis=1)[splits]
+        feature, place = np.unravel_index(chosen, cuts.shape)
+        goes_left = points[paths, feature] <= cuts[feature, place]
+        weights[paths] *= ((known[:, feature] <= cuts[feature, place]) == goes_left).T
     return ((weights * labels).sum(axis=1) / weights.sum(axis=1)).reshape(len(samples), -1)

@@ -64,7 +64,7 @@ def has_types(variant: str, path: str, declared: T.DataType) -> str:
 def surely_has_types(variant: str, declared: T.DataType) -> str:
     """A shortcut that is several times cheaper than ``has_types``, and implies it.
 
-    It judges the merged schema of the whole value. Anything unusual gives false, such as a whole
+    It matches the merged schema of the whole value. Anything unusual gives false, such as a whole
     number written with a point or a deeply nested unknown field.
     """
     return f"schema_of_variant({variant}) RLIKE r'^{_shape(declared)}$'"

@@ -69,7 +69,7 @@ def _link_pages(pages: DataFrame) -> DataFrame:
 
 
 def _walk_in_row(links: DataFrame) -> DataFrame:
-    """Take as many steps as the pull has pages, then drop those past the end or round a loop."""
+    """Take as many steps as the pull has pages, then drop those past the end or seen before."""
     pulls = aggregate(
         links,
         ["pull_id"],

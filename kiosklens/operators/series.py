@@ -11,11 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from kiosklens.functions.measures import total
+from kiosklens.functions.measures import mean_seconds, total
 from kiosklens.functions.times import calendar_features
 from kiosklens.operators.prefix_join import joined_sessions
 from kiosklens.operators.relational import aggregate, stack_columns
-from kiosklens.operators.summaries import daily_metrics
+from kiosklens.operators.summaries import by_day, daily_metrics
 
 WEEK = 7
 SEGMENT = ("lang", "filter_fn")
@@ -87,6 +87,17 @@ def impute_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def imputed_segment_means(flat: DataFrame) -> DataFrame:
+    """The three daily segment metrics that can be null, filled with their means over all rows."""
+    means = {
+        "avg_transaction_amount": "avg(transaction_amount)",
+        "avg_duration": mean_seconds("duration"),
+        "avg_copies": "avg(copies)",
+    }
+    measures = [f"{mean} AS {name}" for name, mean in means.items()]
+    return impute_means(by_day(in_a_segment(flat), SEGMENT, *measures), list(means))
+
+
 def last_days(daily: DataFrame, keys: Sequence[str] = (), days: int = WEEK) -> DataFrame:
     """The rows with the latest ``days`` dates of each series."""
     recency = f"row_number() OVER ({series_window(keys, 'date DESC')}) AS _recency"

@@ -122,9 +122,9 @@ def _pulls(responses: DataFrame, pages: DataFrame) -> Iterator[_Pulls]:
             WHEN ending <> 'complete' THEN 'images_failed'
             ELSE 'landed'
         END"""
-        judged = walk_endings(every_pull, walked).join(chosen, "pull_id", "left")
+        pulls = walk_endings(every_pull, walked).join(chosen, "pull_id", "left")
         outcomes = checkpoint(
-            judged.selectExpr(
+            pulls.selectExpr(
                 "pull_id",
                 "response_id",
                 f"{outcome} AS outcome",

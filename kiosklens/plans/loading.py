@@ -9,7 +9,7 @@ from kiosklens.operators.relational import aggregate, skew_safe_join
 from kiosklens.runtime import cached
 from kiosklens.sources.batch_tables import BatchTable
 from kiosklens.sources.json_bodies import with_content, with_fault
-from kiosklens.sources.tables import write_table
+from kiosklens.sources.tables import write_sparse_table, write_table
 from kiosklens.sources.warehouse import open_warehouse
 
 
@@ -25,7 +25,7 @@ def open_loaded_warehouse(spark: SparkSession, path: str) -> BatchTable:
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not blank, each with its ``fault`` under the warehouse's schema."""
     filled = lines.where(r"line_text RLIKE r'(?U)\S'")
     return with_fault(filled, "line_text", schemas.WAREHOUSE_ROW, allow_unknown_fields=False)
@@ -33,12 +33,12 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
     """Write and return the refused lines, with ``reason``, text and the size of their file."""
-    refused = judge_lines(lines).where("fault IS NOT NULL")
+    refused = check_lines(lines).where("fault IS NOT NULL")
     sizes = aggregate(lines, ["file_id"], "count(*) AS file_lines")
     rejects = skew_safe_join(refused, sizes, ["file_id"], "inner").selectExpr(
         "line_id", "file_id", "fault AS reason", "file_lines", "line_text"
     )
-    return write_table(rejects, path)
+    return write_sparse_table(rejects, path)
 
 
 def load_files(lines: DataFrame, warehouse: str, output: str) -> DataFrame:
@@ -47,7 +47,7 @@ def load_files(lines: DataFrame, warehouse: str, output: str) -> DataFrame:
     The other files are listed in ``refused_files`` in ``output`` and add no row at all.
     """
     table = open_loaded_warehouse(lines.sparkSession, warehouse)
-    with cached(with_content(judge_lines(lines), "line_text", schemas.WAREHOUSE_ROW)) as parsed:
+    with cached(with_content(check_lines(lines), "line_text", schemas.WAREHOUSE_ROW)) as parsed:
         faults = aggregate(
             parsed.where("fault IS NOT NULL"),
             ["file_id"],

@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 from kiosklens import schemas
 from kiosklens.operators.validation import Checked, apply_checks
 from kiosklens.runtime import cached, run_together
-from kiosklens.sources.responses import judge_answers, unusable_answers
-from kiosklens.sources.tables import write_table
+from kiosklens.sources.responses import check_answers, unusable_answers
+from kiosklens.sources.tables import write_sparse_table, write_table
 
 
 def validate_feed(rows: DataFrame, checks: Mapping[str, str], output: str) -> Checked:
@@ -21,7 +21,7 @@ def validate_feed(rows: DataFrame, checks: Mapping[str, str], output: str) -> Ch
     written = run_together(
         rows.sparkSession,
         partial(write_table, checked.clean, f"{output}/clean"),
-        partial(write_table, checked.failing, f"{output}/quarantine"),
+        partial(write_sparse_table, checked.failing, f"{output}/quarantine"),
     )
     return Checked(*written)
 
@@ -29,14 +29,14 @@ def validate_feed(rows: DataFrame, checks: Mapping[str, str], output: str) -> Ch
 def quarantine_responses(responses: DataFrame, pages: DataFrame, path: str) -> DataFrame:
     """Write and return the unusable answers of both services, with their bodies."""
 
-    def judge(answers: DataFrame, body: StructType) -> DataFrame:
+    def check(answers: DataFrame, body: StructType) -> DataFrame:
         faulty_body = "nvl2(fault, body, NULL) AS body"
-        return judge_answers(answers, body).selectExpr("* EXCEPT (body)", faulty_body)
+        return check_answers(answers, body).selectExpr("* EXCEPT (body)", faulty_body)
 
     with (
-        cached(judge(responses, schemas.SESSION_BODY)) as judged_responses,
-        cached(judge(pages, schemas.PAGE_BODY)) as judged_pages,
+        cached(check(responses, schemas.SESSION_BODY)) as checked_responses,
+        cached(check(pages, schemas.PAGE_BODY)) as checked_pages,
     ):
-        sessions = unusable_answers(judged_responses, "sessions", ["pull_id"])
-        images = unusable_answers(judged_pages, "images", ["pull_id", "request_cursor"])
-        return write_table(sessions.union(images), path)
+        sessions = unusable_answers(checked_responses, "sessions", ["pull_id"])
+        images = unusable_answers(checked_pages, "images", ["pull_id", "request_cursor"])
+        return write_sparse_table(sessions.union(images), path)

@@ -28,7 +28,7 @@ from kiosklens.sources.envelopes import (
     unsound_envelopes,
 )
 from kiosklens.sources.json_records import write_json_records
-from kiosklens.sources.tables import write_table
+from kiosklens.sources.tables import write_sparse_table, write_table
 
 _KEYS = ("snapshot_id",)
 
@@ -84,5 +84,5 @@ def forecast_weekly_snapshots(snapshots: DataFrame, output: str) -> DataFrame:
 def _envelopes(snapshots: DataFrame, output: str) -> Iterator[DataFrame]:
     """Parse every envelope once, and set the unsound ones aside."""
     with cached(parse_envelopes(snapshots)) as parsed:
-        unsound_envelopes(parsed).write.parquet(f"{output}/unsound")
+        write_sparse_table(unsound_envelopes(parsed), f"{output}/unsound")
         yield parsed

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kiosklens.forecasting import evaluation, forests, horizon
 from kiosklens.operators import reports
 from kiosklens.operators.feeds import date_window
-from kiosklens.operators.series import SEGMENT, segment_training_table, training_table
+from kiosklens.operators.series import training_table
 from kiosklens.periods import DayRange
 from kiosklens.plans import weekly
+from kiosklens.plans.forecasts import forecast_segments, run_backtest
 from kiosklens.plans.landing import write_snapshot
 from kiosklens.plans.snapshots import forecast_weekly_snapshots
 from kiosklens.queries import DEFAULT_RUN_DATE
 from kiosklens.queries import sql_parts as sql
-from kiosklens.runtime import checkpoint, run_together, scratch_folder
+from kiosklens.runtime import checkpoint, scratch_folder
 from kiosklens.sources.json_records import write_json_records
-from kiosklens.sources.tables import read_feeds, read_table, write_table
+from kiosklens.sources.tables import read_feeds, read_table
 
 
 def _whole_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -91,17 +91,8 @@ def segment_forecast(
     spark: SparkSession, tables: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Forecast the week for every language and filter with forests that all series share."""
-    table = checkpoint(segment_training_table(*read_feeds(spark, tables)))
-    history = table.where(f"date < DATE '{run_date}'")
-    bundle = forests.train_forests(history, settings=forests.POOLED_SETTINGS)
-    forecast = evaluation.held_out_week(bundle, table, SEGMENT, run_date)
     output = scratch_folder(spark, "segment-forecast")
-    written, _ = run_together(
-        spark,
-        partial(write_table, forecast, f"{output}/forecast"),
-        partial(bundle.save, spark, f"{output}/models"),
-    )
-    return written
+    return forecast_segments(*read_feeds(spark, tables), run_date, output)
 
 
 def weekly_forecast_per_snapshot(spark: SparkSession, tables: str) -> DataFrame:
@@ -112,7 +103,4 @@ def weekly_forecast_per_snapshot(spark: SparkSession, tables: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the weekly forecast on past Mondays, and write its errors beside a baseline's."""
-    output = scratch_folder(spark, "backtest")
-    replayed = write_table(evaluation.backtest(*read_feeds(spark, tables)), f"{output}/forecasts")
-    write_json_records(evaluation.mean_absolute_errors(replayed), f"{output}/errors")
-    return replayed
+    return run_backtest(*read_feeds(spark, tables), scratch_folder(spark, "backtest")).forecasts

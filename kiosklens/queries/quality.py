@@ -168,8 +168,8 @@ DAY_WINDOW_MISSED_IMAGES_SQL = f"""
         count(public_id) AS matched_images, count(*) FILTER (missed) AS missed_images,
         {sql.total("if(missed, bytes, 0)")} AS missed_bytes
     FROM (
-        SELECT *,
-            public_id IS NOT NULL AND {sql.CREATED}::DATE IS DISTINCT FROM start_time::DATE AS missed
+        SELECT *, public_id IS NOT NULL
+            AND {sql.CREATED}::DATE IS DISTINCT FROM start_time::DATE AS missed
         FROM (SELECT *, row_number() OVER () AS row_id FROM {sql.flat()})
         LEFT JOIN image_assets ON left(public_id, 6) = session_id
     )
@@ -178,7 +178,7 @@ DAY_WINDOW_MISSED_IMAGES_SQL = f"""
 
 
 def late_arrival_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """How many days records take to land, to judge the daily job's lag."""
+    """How many days records take to land, to weigh the daily job's lag."""
     return audits.late_arrival_profile(*read_feeds(spark, tables))
 
 

@@ -1,4 +1,4 @@
-"""DuckDB SQL that judges and reads JSON text under a declared schema."""
+"""DuckDB SQL that checks and reads JSON text under a declared schema."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ _RULES = {
 
 
 def parsed(table: str, text: str, schema: T.StructType, *, closed: bool = False) -> str:
-    """``table`` with the ``fault`` of ``text`` and its ``content``. ``closed`` bars extra fields."""
+    """``table`` with the ``fault`` of ``text`` and its ``content``. ``closed`` bars extras."""
     rules = " ".join(
         f"WHEN regexp_full_match(node.fullkey, '{path}') THEN ({fits}) IS NOT TRUE"
         for path, fits in _node_rules(r"\$", schema)
@@ -46,8 +46,9 @@ def parsed(table: str, text: str, schema: T.StructType, *, closed: bool = False)
                 WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
                 WHEN {closed} AND NOT list_has_all({schema.names}, json_keys(doc))
                     THEN 'unknown_field'
-                WHEN EXISTS (FROM json_tree(doc) node WHERE node.type <> 'NULL' AND CASE {rules} END)
-                    THEN 'wrong_type'
+                WHEN EXISTS (
+                    FROM json_tree(doc) node WHERE node.type <> 'NULL' AND CASE {rules} END
+                ) THEN 'wrong_type'
             END AS fault
             FROM (SELECT *, if({is_json}, {text}, 'null') AS doc FROM {table})
         )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kiosklens.functions.measures import mean_seconds
 from kiosklens.operators import reports, series, summaries
 from kiosklens.operators.series import SEGMENT
 from kiosklens.queries import sql_parts as sql
@@ -166,14 +165,7 @@ SEGMENT_LAST_WEEK_TOTALS_SQL = f"""
 
 def segment_imputed_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """The three segment metrics that can be null, with their gaps filled by column means."""
-    means = {
-        "avg_transaction_amount": "avg(transaction_amount)",
-        "avg_duration": mean_seconds("duration"),
-        "avg_copies": "avg(copies)",
-    }
-    flat = series.in_a_segment(paid_sessions_flat(spark, tables))
-    daily = summaries.by_day(flat, SEGMENT, *[f"{mean} AS {name}" for name, mean in means.items()])
-    return series.impute_means(daily, list(means))
+    return series.imputed_segment_means(paid_sessions_flat(spark, tables))
 
 
 SEGMENT_IMPUTED_METRICS_SQL = f"""

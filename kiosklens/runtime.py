@@ -33,7 +33,7 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """Tasks for work that Spark cannot size itself: the shuffle setting if given, else all cores."""
+    """Tasks for work that Spark cannot size: the shuffle setting if given, else all cores."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     return int(configured or spark.sparkContext.defaultParallelism)
 

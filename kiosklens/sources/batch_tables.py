@@ -60,6 +60,11 @@ class BatchTable:
         """The table as it is now, or as it was just ``before`` that batch."""
         return self._scan(self._live(before))
 
+    def base_and_rest(self) -> tuple[DataFrame, DataFrame]:
+        """The table in two parts: the rows of its oldest batch, and those appended after it."""
+        parts = self._live()
+        return self._scan(parts[:1]), self._scan(parts[1:])
+
     def added_since(self, batch: int) -> DataFrame:
         """The rows that ``batch`` and all later batches appended."""
         parts = [part for part in self._published() if part.batch >= batch and part.kind == _ADDED]
@@ -136,11 +141,11 @@ class KeyedTable:
         marks = (f"{batch} AS _batch", f"({delete_where}) IS TRUE AS _deleted")
         self.versions.append(changes.selectExpr("*", *marks), batch)
         if self.versions.appends_since_replace() >= self.compact_after:
-            self.versions.replace(self._current(self.versions.read()), self.next_batch() - 1)
+            self.versions.replace(self._all_current(), self.next_batch() - 1)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self.versions.read()).drop("_batch", "_deleted")
+        return self._all_current().drop("_batch", "_deleted")
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in ``wanted``."""
@@ -151,5 +156,11 @@ class KeyedTable:
         keys = wanted.select(self.key).distinct()
         return skew_safe_join(self.versions.read(), keys, [self.key], "left_semi")
 
+    def _all_current(self) -> DataFrame:
+        """The base, most of a compacted table, is unique by key and needs no aggregation."""
+        base, changes = self.versions.base_and_rest()
+        unchanged = base.where("NOT _deleted").join(changes, self.key, "left_anti")
+        return unchanged.unionByName(self._current(changes))
+
     def _current(self, versions: DataFrame) -> DataFrame:
         return latest(versions, [self.key], "_batch").where("NOT _deleted")

@@ -41,13 +41,13 @@ def with_fault(
     return _evaluate_once(parsed, fault, "fault").drop("_json")
 
 
-def with_content(judged: DataFrame, text: str, schema: StructType) -> DataFrame:
+def with_content(checked: DataFrame, text: str, schema: StructType) -> DataFrame:
     """Give rows without a ``fault`` their typed ``content`` in place of the raw ``text``.
 
     Faulty rows keep their text for quarantine, and their content is null.
     """
     read = json_types.read_object(f"IF(fault IS NULL, {text}, NULL)", schema)
-    return _evaluate_once(judged, read, "_read").selectExpr(
+    return _evaluate_once(checked, read, "_read").selectExpr(
         f"* EXCEPT (_read, {text})",
         f"nvl2(fault, {text}, NULL) AS {text}",
         f"{json_types.with_declared_types('_read', schema)} AS content",

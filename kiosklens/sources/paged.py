@@ -57,8 +57,8 @@ def read_paged(
     """All records of ``days``, fetched by the executors through the picklable ``fetch``.
 
     ``fetch`` signals a failed request by raising. That fails the read, unless ``on_error`` is
-    ``"stop"``: the slice then ends with the pages it already has. A cursor that comes round again
-    is a failure too. Raise ``slices_per_day`` to spread a busy day over more tasks.
+    ``"stop"``: the slice then ends with the pages it already has. A cursor that comes again is a
+    failure too. Raise ``slices_per_day`` to spread a busy day over more tasks.
     """
     if on_error not in ("raise", "stop"):
         raise ValueError(f"on_error must be 'raise' or 'stop', not {on_error!r}")

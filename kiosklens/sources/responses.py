@@ -13,7 +13,7 @@ from kiosklens.operators.relational import aggregate, skew_safe_join
 from kiosklens.sources.json_bodies import read_json_files, with_content, with_fault
 
 
-def judge_answers(answers: DataFrame, body: StructType) -> DataFrame:
+def check_answers(answers: DataFrame, body: StructType) -> DataFrame:
     """Add each answer's ``fault``: ``http_error``, a fault of its body, or null if it is usable."""
     return with_fault(answers, "body", body).selectExpr(
         "* EXCEPT (fault)", "IF(status_code = 200, fault, 'http_error') AS fault"
@@ -22,14 +22,14 @@ def judge_answers(answers: DataFrame, body: StructType) -> DataFrame:
 
 def parse_session_responses(responses: DataFrame) -> DataFrame:
     """Add each answer's ``fault`` or, if it is usable, its typed ``content``."""
-    judged = judge_answers(responses, schemas.SESSION_BODY)
-    return with_content(judged, "body", schemas.SESSION_BODY)
+    checked = check_answers(responses, schemas.SESSION_BODY)
+    return with_content(checked, "body", schemas.SESSION_BODY)
 
 
 def parse_image_pages(pages: DataFrame) -> DataFrame:
     """Add each page's ``fault`` or, if it is usable, its ``content`` and ``next_cursor``."""
-    judged = judge_answers(pages, schemas.PAGE_BODY)
-    return with_content(judged, "body", schemas.PAGE_BODY).selectExpr("*", "content.next_cursor")
+    checked = check_answers(pages, schemas.PAGE_BODY)
+    return with_content(checked, "body", schemas.PAGE_BODY).selectExpr("*", "content.next_cursor")
 
 
 def session_documents(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -42,12 +42,12 @@ def image_records(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _unwrap(parsed, keep, "content.resources")
 
 
-def unusable_answers(judged: DataFrame, feed: str, request: Sequence[str]) -> DataFrame:
+def unusable_answers(checked: DataFrame, feed: str, request: Sequence[str]) -> DataFrame:
     """The faulty answers with ``reason`` and ``body``.
 
     One is ``recovered`` if a usable answer agrees with it in the ``request`` columns, nulls too.
     """
-    answers = judged.selectExpr("*", f"struct({', '.join(request)}) AS request")
+    answers = checked.selectExpr("*", f"struct({', '.join(request)}) AS request")
     answered = aggregate(answers.where("fault IS NULL"), ["request"], "true AS answered")
     faulty = skew_safe_join(answers.where("fault IS NOT NULL"), answered, ["request"], "left")
     return faulty.selectExpr(

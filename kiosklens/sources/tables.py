@@ -35,6 +35,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_sparse_table(rows: DataFrame, path: str) -> DataFrame:
+    """``write_table`` for the few rows that a filter left, without a tiny file per input split."""
+    return write_table(rows.hint("rebalance"), path)
+
+
 def replace_days(rows: DataFrame, path: str, day: str = "date") -> DataFrame:
     """Write one folder per ``day``, replacing only the days in ``rows``; returns the whole table.
 

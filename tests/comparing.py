@@ -41,8 +41,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     got, wanted = _in_order(rows_of(actual)), _in_order(rows_of(expected))
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
     for row, other in zip(got, wanted):
-        differing = {name: (row[name], other[name]) for name in row if _differ(row[name], other[name])}
-        assert not differing, f"{differing} in {row}"
+        differing = {name: other[name] for name in row if _differ(row[name], other[name])}
+        assert not differing, f"expected {differing} in {row}"
 
 
 def _plain(value: object) -> object:

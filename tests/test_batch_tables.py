@@ -14,7 +14,8 @@ ROW = schemas.record(id=schemas.WHOLE, note=schemas.TEXT)
 
 
 def notes(spark, ids, note="'x'"):
-    return spark.range(ids.start, ids.stop).selectExpr(f"{note} AS note", "int(id) AS id", "1 extra")
+    rows = spark.range(ids.start, ids.stop)
+    return rows.selectExpr(f"{note} AS note", "int(id) AS id", "1 AS extra")
 
 
 def ids(rows):

@@ -134,7 +134,8 @@ def test_saved_models_predict_what_the_trained_ones_do(spark, sample_tables, bun
         assert (row["day_of_week"], row["month"], row["day"], row["is_weekend"]) == calendar
         assert row["predicted"] == row["predicted_before_save"] == own[day][f"predicted_{target}"]
         values = known(history, target)
-        assert min(values) == row["train_min"] <= row["predicted"] <= row["train_max"] == max(values)
+        assert (row["train_min"], row["train_max"]) == (min(values), max(values))
+        assert_in_training_range(row["predicted"], history, target)
 
 
 def test_weekly_job_retries_a_failed_stage_from_stored_outputs(
@@ -254,18 +255,27 @@ def test_backtest_replays_every_monday_with_a_week_of_history(spark, request, fo
     assert rows.keys() == expected
 
 
-def plain_tree(xs, labels, x):
-    """A textbook regression tree on one feature, asked about ``x``."""
-    values = np.unique(xs)
-    if len(values) == 1:
+def test_backtest_replays_the_weekly_forecast_up_to_sampling_noise(spark, sample_tables):
+    shipped = keyed(forecasts.forecast_report(spark, sample_tables), "date")
+    replayed = forecasts.forecast_backtest(spark, sample_tables).where(f"run_date = '{RUN_DATE}'")
+    for day, row in keyed(replayed.where("target = 'daily_revenue'"), "date").items():
+        expected = shipped.pop(str(day))["predicted_daily_revenue"]
+        assert row["predicted"] == pytest.approx(expected, rel=0.08)
+    assert not shipped
+
+
+def plain_tree(xs, labels, cuts, x):
+    """A textbook regression tree on one feature that may split at ``cuts``, asked about ``x``."""
+    inside = [cut for cut in cuts if xs.min() < cut < xs.max()]
+    if not inside:
         return labels.mean()
 
     def squared_error(cut):
         return sum(side.var() * len(side) for side in (labels[xs <= cut], labels[xs > cut]))
 
-    cut = min((values[1:] + values[:-1]) / 2, key=squared_error)
+    cut = min(inside, key=squared_error)
     same_side = (xs <= cut) == (x <= cut)
-    return plain_tree(xs[same_side], labels[same_side], x)
+    return plain_tree(xs[same_side], labels[same_side], inside, x)
 
 
 @pytest.mark.parametrize("rows", [1, 2, 14, 90])
@@ -274,8 +284,9 @@ def test_small_forest_equals_textbook_trees_on_the_same_samples(rows):
     xs, labels = chance.integers(0, rows, rows).astype(float), chance.normal(50, 9, rows)
     wanted = np.linspace(-1, rows + 1, 9)
     samples = np.random.default_rng(7).multinomial(rows, np.full(rows, 1 / rows), size=60)
+    cuts = (np.unique(xs)[1:] + np.unique(xs)[:-1]) / 2
     expected = [
-        fmean(plain_tree(xs.repeat(times), labels.repeat(times), x) for times in samples)
+        fmean(plain_tree(xs.repeat(times), labels.repeat(times), cuts, x) for times in samples)
         for x in wanted
     ]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from bisect import bisect_left, bisect_right
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -83,7 +84,8 @@ def test_nan_counts_as_null_but_empty_values_do_not(spark):
 
 def test_daily_quartiles_of_the_tables(spark, tables):
     values = {}
-    for row in rows_of(run_sql(tables, f"{SESSIONS_WITH_IMAGE_STATS_SQL} WHERE start_time NOTNULL")):
+    dated = f"{SESSIONS_WITH_IMAGE_STATS_SQL} WHERE start_time IS NOT NULL"
+    for row in rows_of(run_sql(tables, dated)):
         for column in ("duration", "transaction_amount", "total_bytes"):
             values.setdefault((row["start_time"].date(), column), []).append(row[column])
     estimates = keyed(insights.daily_quartiles_approx(spark, tables), "date", "column_name")
@@ -142,8 +144,8 @@ def assert_heavy_prefixes(reported, counts):
 
 
 def test_heavy_prefixes_of_the_tables(spark, tables):
-    exact = "SELECT left(public_id, 6) AS p, count(*) n FROM image_assets WHERE p NOTNULL GROUP BY p"
-    counts = {row["p"]: row["n"] for row in rows_of(run_sql(tables, exact))}
+    names = run_sql(tables, "FROM image_assets WHERE public_id IS NOT NULL")["public_id"]
+    counts = Counter(name[:6] for name in names.to_pylist())
     assert_heavy_prefixes(keyed(insights.heavy_upload_prefixes(spark, tables), "prefix"), counts)
 
 
@@ -155,7 +157,7 @@ def test_heavy_prefixes_among_far_more_prefixes_than_the_sketch_tracks(spark):
         ELSE string(id)
     END"""
     images = spark.range(600_000, numPartitions=20).selectExpr(f"{name} AS public_id")
-    counts = {row["public_id"]: row["count"] for row in rows_of(images.groupBy("public_id").count())}
+    counts = Counter(row["public_id"] for row in rows_of(images))
     reported = keyed(heavy_prefixes(images), "prefix")
     assert reported.keys() == {"DEMO00", "enough"}
     assert_heavy_prefixes(reported, counts)

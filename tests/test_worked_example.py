@@ -84,7 +84,8 @@ def values(result, key, columns):
 
 def test_warehouse_rows(feeds):
     columns = (
-        "duration discount retry_attempts total_images total_bytes avg_bytes total_pixels avg_pixels"
+        "duration discount retry_attempts total_images total_bytes avg_bytes total_pixels"
+        " avg_pixels"
     )
     assert values(joined_sessions(*feeds), "session_id", columns) == {
         "AAA111": (150.5, 5000, 2, 3, 400, 200, 6000, 2000),
@@ -188,7 +189,8 @@ def test_performance_report_cells(feeds):
 
 def test_report_cells_take_exact_halves_to_even_and_skip_absent_metrics(spark):
     daily = spark.sql(
-        """SELECT * FROM VALUES (DATE '2024-11-04', 2.675D, -1234567L), (DATE '2024-11-05', 2.675D, 0)
+        """SELECT * FROM
+        VALUES (DATE '2024-11-04', 2.675D, -1234567L), (DATE '2024-11-05', 2.675D, 0)
         AS days(date, total_duration, daily_revenue)"""
     )
     report = reports.performance_report(series.period_totals(daily))
