@@ -190,7 +190,7 @@ def load_files(spark: SparkSession, tables: str, warehouse: str, output: str) ->
 
 
 def drop_reruns(spark: SparkSession, warehouse: str) -> None:
-    """Rewrite a warehouse filled by load-files so that every session stands once."""
+    """Rewrite the warehouse so that every session stands once."""
     loading.drop_reruns(spark, warehouse)
 
 

@@ -14,7 +14,7 @@ from kiosklens.periods import LAG_DAYS, DayRange
 from kiosklens.plans.landing import write_snapshot
 from kiosklens.runtime import new_folder, run_together
 from kiosklens.sources.json_records import write_json_records
-from kiosklens.sources.warehouse import open_warehouse
+from kiosklens.sources.warehouse import Warehouse
 
 
 class DailyRun(NamedTuple):
@@ -43,7 +43,7 @@ def run_daily(
     spark = sessions.sparkSession
     day = DayRange.lagged_day(run_date, lag_days)
     folder = new_folder(output, f"daily-{day.start}")
-    table = open_warehouse(spark, warehouse)
+    table = Warehouse(spark, warehouse)
 
     snapshot = write_snapshot(sessions, images, day, f"{folder}/snapshot")
     joined = write_json_records(joined_sessions(*snapshot), f"{folder}/joined")
@@ -52,5 +52,5 @@ def run_daily(
         summary = write_json_records(daily_summary(joined), f"{folder}/summary")
         return summary, write_json_records(daily_report(summary), f"{folder}/report")
 
-    _, (summary, report) = run_together(spark, lambda: table.append(joined), summarise)
-    return DailyRun(folder, summary, report, table.read())
+    _, (summary, report) = run_together(spark, lambda: table.load(joined), summarise)
+    return DailyRun(folder, summary, report, table.sessions())

@@ -8,12 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from kiosklens import schemas
 from kiosklens.functions.measures import total
 from kiosklens.operators.cursors import walk_cursors, walk_endings
 from kiosklens.operators.feeds import Feeds
@@ -21,7 +19,7 @@ from kiosklens.operators.prefix_join import joined_sessions
 from kiosklens.operators.relational import aggregate, latest, skew_safe_join
 from kiosklens.operators.summaries import daily_summary
 from kiosklens.plans.landing import with_feed_totals, write_feeds
-from kiosklens.runtime import cached, checkpoint, run_together
+from kiosklens.runtime import cached, checkpoint
 from kiosklens.sources.json_records import write_json_records
 from kiosklens.sources.responses import (
     image_records,
@@ -30,7 +28,7 @@ from kiosklens.sources.responses import (
     session_documents,
 )
 from kiosklens.sources.tables import write_table
-from kiosklens.sources.warehouse import open_warehouse
+from kiosklens.sources.warehouse import Warehouse
 
 _PULL = ("pull_id", "start_date", "end_date")
 
@@ -84,19 +82,14 @@ def load_daily_pulls(
     A session gets only the images of its own pull. ``output`` receives the ``failed_pulls`` and
     each pull's daily ``summary``.
     """
-    spark = responses.sparkSession
     keys = ["pull_id"]
-    table = open_warehouse(spark, warehouse, pull_id=schemas.WHOLE)
+    table = Warehouse(responses.sparkSession, warehouse)
     with _pulls(responses, pages) as pulls:
-        batch = table.append(joined_sessions(*pulls.feeds.where("start_date = end_date"), keys))
-    failed = pulls.outcomes.where("outcome <> 'landed'").select("pull_id", "outcome")
-    summary = daily_summary(table.added_since(batch), keys)
-    run_together(
-        spark,
-        partial(write_json_records, failed, f"{output}/failed_pulls"),
-        partial(write_json_records, summary, f"{output}/summary"),
-    )
-    return table.read()
+        failed = pulls.outcomes.where("outcome <> 'landed'").select("pull_id", "outcome")
+        write_json_records(failed, f"{output}/failed_pulls")
+        batch = table.load(joined_sessions(*pulls.feeds.where("start_date = end_date"), keys))
+    write_json_records(daily_summary(table.added_since(batch), keys), f"{output}/summary")
+    return table.sessions(*keys)
 
 
 def _walk(parsed_pages: DataFrame) -> DataFrame:

@@ -7,22 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kiosklens import schemas
 from kiosklens.operators.relational import aggregate, skew_safe_join
 from kiosklens.runtime import cached
-from kiosklens.sources.batch_tables import BatchTable
 from kiosklens.sources.json_bodies import with_content, with_fault
 from kiosklens.sources.tables import write_sparse_table, write_table
-from kiosklens.sources.warehouse import open_warehouse
-
-
-def open_loaded_warehouse(spark: SparkSession, path: str) -> BatchTable:
-    """A warehouse whose rows remember their line and how many loaded rows they stand for."""
-    return open_warehouse(
-        spark,
-        path,
-        line_id=schemas.WHOLE,
-        file_id=schemas.WHOLE,
-        written_at=schemas.INSTANT,
-        times_loaded=schemas.WHOLE,
-    )
+from kiosklens.sources.warehouse import Warehouse
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -46,7 +33,7 @@ def load_files(lines: DataFrame, warehouse: str, output: str) -> DataFrame:
 
     The other files are listed in ``refused_files`` in ``output`` and add no row at all.
     """
-    table = open_loaded_warehouse(lines.sparkSession, warehouse)
+    table = Warehouse(lines.sparkSession, warehouse)
     with cached(with_content(check_lines(lines), "line_text", schemas.WAREHOUSE_ROW)) as parsed:
         faults = aggregate(
             parsed.where("fault IS NOT NULL"),
@@ -56,23 +43,25 @@ def load_files(lines: DataFrame, warehouse: str, output: str) -> DataFrame:
             "min_by(fault, line_id) AS first_reason",
         )
         refused = write_table(faults, f"{output}/refused_files")
-        rows = parsed.selectExpr("* EXCEPT (fault, content)", "1 AS times_loaded", "content.*")
-        table.append(skew_safe_join(rows, refused, ["file_id"], "left_anti"))
-    return table.read()
+        rows = parsed.selectExpr("line_id", "file_id", "written_at", "content.*")
+        table.load(skew_safe_join(rows, refused, ["file_id"], "left_anti"))
+    return table.sessions("line_id", "file_id")
 
 
 def drop_reruns(spark: SparkSession, warehouse: str) -> DataFrame:
     """Keep only the last written row of each ``id``, and return the rewritten warehouse.
 
-    Rows without an id all stay. The new contents replace the old ones in a single step.
+    ``times_loaded`` counts the rows that a kept row stands for. Rows without an id all stay. The
+    new contents replace the old ones in a single step.
     """
-    table = open_loaded_warehouse(spark, warehouse)
+    table = Warehouse(spark, warehouse)
     rows = table.read()
+    # Structs compare field by field, and these start with written_at and line_id.
     columns = ", ".join(name for name in rows.columns if name not in ("id", "times_loaded"))
     kept = aggregate(
         rows.where("id IS NOT NULL"),
         ["id"],
-        f"max_by(struct({columns}), struct(written_at, line_id)) AS last_written",
+        f"max(struct({columns})) AS last_written",
         "sum(times_loaded) AS times_loaded",
     ).selectExpr("id", "last_written.*", "times_loaded")
     table.replace(kept.unionByName(rows.where("id IS NULL")))

@@ -107,8 +107,7 @@ def warehouse_load(spark: SparkSession, tables: str) -> DataFrame:
     """Load the waiting JSON-lines files into a new warehouse, each whole or not at all."""
     output = scratch_folder(spark, "load")
     lines = read_table(spark, tables, "load_lines")
-    loaded = loading.load_files(lines, f"{output}/warehouse", output)
-    return loaded.drop("written_at", "times_loaded")
+    return loading.load_files(lines, f"{output}/warehouse", output)
 
 
 _LOADED_LINES = f"""(

@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import DataType
+from pyspark.sql import DataFrame, SparkSession
 
 from kiosklens import schemas
+from kiosklens.schemas import INSTANT, WHOLE
 from kiosklens.sources.batch_tables import BatchTable
 
+# Bookkeeping that is stored beside each row. A loader fills in the columns that it knows.
+_ORIGIN = schemas.record(
+    written_at=INSTANT,
+    line_id=WHOLE,
+    file_id=WHOLE,
+    pull_id=WHOLE,
+    snapshot_id=WHOLE,
+    times_loaded=WHOLE,
+)
+_ORIGIN_DEFAULTS = {"written_at": "current_timestamp()", "times_loaded": "1"}
 
-def open_warehouse(spark: SparkSession, path: str, **origin: DataType) -> BatchTable:
-    """The warehouse at ``path``, with the ``origin`` columns that say where each row came from.
 
-    Loading only appends, so a job that runs twice loads its rows twice.
-    """
-    return BatchTable(spark, path, schemas.record(schemas.record(**origin), schemas.WAREHOUSE_ROW))
+class Warehouse(BatchTable):
+    """One table that all loaders can share. Loading only appends, so a rerun loads rows twice."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, schemas.record(_ORIGIN, schemas.WAREHOUSE_ROW))
+
+    def load(self, rows: DataFrame, batch: int | None = None) -> int:
+        """Append ``rows``, which must have all 21 columns, and return the number of their batch."""
+        unknown = [name for name in _ORIGIN.names if name not in rows.columns]
+        defaults = [f"{_ORIGIN_DEFAULTS.get(name, 'NULL')} AS {name}" for name in unknown]
+        return self.append(rows.selectExpr("*", *defaults), batch)
+
+    def sessions(self, *origin: str) -> DataFrame:
+        """The 21 columns of every row, after the ``origin`` columns asked for."""
+        return self.read().selectExpr(*origin, *schemas.WAREHOUSE_ROW.names)

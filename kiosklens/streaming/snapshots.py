@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kiosklens import schemas
 from kiosklens.plans.snapshots import daily_envelope_rows
 from kiosklens.runtime import cached
 from kiosklens.sources.batch_tables import BatchTable
 from kiosklens.sources.envelopes import UNSOUND_ENVELOPE, parse_envelopes, unsound_envelopes
-from kiosklens.sources.warehouse import open_warehouse
+from kiosklens.sources.warehouse import Warehouse
 from kiosklens.streaming.job import StreamJob
 
 
@@ -25,7 +24,7 @@ class SnapshotLoadsStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.unsound = BatchTable(spark, f"{folder}/unsound", UNSOUND_ENVELOPE)
-        self.table = open_warehouse(spark, f"{folder}/warehouse", snapshot_id=schemas.WHOLE)
+        self.table = Warehouse(spark, f"{folder}/warehouse")
 
     def transform(self, snapshots: DataFrame) -> DataFrame:
         return parse_envelopes(snapshots)
@@ -33,4 +32,7 @@ class SnapshotLoadsStream(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
             self.unsound.append(unsound_envelopes(rows), batch)
-            self.table.append(daily_envelope_rows(rows), batch)
+            self.table.load(daily_envelope_rows(rows), batch)
+
+    def result(self) -> DataFrame:
+        return self.table.sessions("snapshot_id")

@@ -47,6 +47,22 @@ _SESSION_TOTALS = schemas.record(
 )
 _ACTIVITY = schemas.record(_SESSION_TOTALS, session_id=TEXT, **dict.fromkeys(_IMAGE_SUMS, WHOLE))
 _DAY_TOTALS = schemas.record(_SESSION_TOTALS, **dict.fromkeys(_IMAGE_SHARES, _SHARE))
+_STORED_DAY = schemas.record(schemas.DAILY_SUMMARY, totals=_DAY_TOTALS)
+
+# The summary's measures, from the totals of a day.
+_MEASURES = (
+    "amount AS transaction_amount",
+    "discount AS total_discount",
+    "with_amount AS total_transactions",
+    "micros / 1e6 AS total_duration",
+    "try_divide(micros / 1e6, with_duration) AS avg_duration",
+    "copies AS total_copies",
+    "try_divide(copies, with_copies) AS avg_copies",
+    "double(bytes) AS total_bytes",
+    "double(mean_bytes) / sessions AS avg_bytes",
+    "double(pixels) AS total_pixels",
+    "double(mean_pixels) / sessions AS avg_pixels",
+)
 
 
 class DailySummaryStream(StreamJob):
@@ -65,7 +81,7 @@ class DailySummaryStream(StreamJob):
         super().__init__(spark, folder)
         self.compact_after = compact_after
         self.activity = BatchTable(spark, f"{folder}/activity", _ACTIVITY)
-        self.table = BatchTable(spark, f"{folder}/daily_summary", _DAY_TOTALS)
+        self.table = BatchTable(spark, f"{folder}/daily_summary", _STORED_DAY)
 
     def transform(self, sessions: DataFrame, images: DataFrame) -> DataFrame:
         starts = flat_paid_sessions(sessions).selectExpr(
@@ -93,27 +109,15 @@ class DailySummaryStream(StreamJob):
         signed = touched.selectExpr("*", "explode(array(1, -1)) AS sign").unionByName(
             new.selectExpr("*", "1 AS sign")
         )
-        parts = self.table.read().unionByName(_shares(_add_up(signed, ["sign", *keys])))
-        self.table.replace(_add_up(parts, ["date"]), batch)
+        changes = _shares(_add_up(signed, ["sign", *keys]))
+        totals = _add_up(self.table.read().select("totals.*").unionByName(changes), ["date"])
+        self.table.replace(totals.selectExpr("date", *_MEASURES, "struct(*) AS totals"), batch)
 
         if self.activity.appends_since_replace() >= self.compact_after:
             self.activity.replace(_add_up(self.activity.read(), keys), batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().selectExpr(
-            "date",
-            "amount AS transaction_amount",
-            "discount AS total_discount",
-            "with_amount AS total_transactions",
-            "micros / 1e6 AS total_duration",
-            "try_divide(micros / 1e6, with_duration) AS avg_duration",
-            "copies AS total_copies",
-            "try_divide(copies, with_copies) AS avg_copies",
-            "double(bytes) AS total_bytes",
-            "double(mean_bytes) / sessions AS avg_bytes",
-            "double(pixels) AS total_pixels",
-            "double(mean_pixels) / sessions AS avg_pixels",
-        )
+        return self.table.read().drop("totals")
 
 
 def _add_up(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from kiosklens.cli import main
 from kiosklens.queries.warehouse import DAILY_ETL_RUN_SQL
-from kiosklens.sources.warehouse import open_warehouse
+from kiosklens.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -26,7 +26,7 @@ def test_daily_job_from_a_landing_zone(spark, run, awkward_tables, tmp_path):
         " --warehouse {tmp}/warehouse --output {tmp}/runs"
     )
     assert "2024-11-08" in shown
-    loaded = open_warehouse(spark, f"{tmp_path}/warehouse").read()
+    loaded = Warehouse(spark, f"{tmp_path}/warehouse").sessions()
     assert_same_rows(loaded, run_sql(awkward_tables, DAILY_ETL_RUN_SQL))
 
 
