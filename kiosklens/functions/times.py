@@ -8,24 +8,27 @@ from datetime import date, timedelta
 from kiosklens.periods import DayRange
 
 # The accepted ISO 8601 forms. Spark's own cast would also take "2024", "12:30" or padded text.
-_DAY = r"^\d{4}-\d\d-\d\d"
+_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"T\d\d:\d\d:\d\d(\.\d+)?"
 _OFFSET = r"(Z|[+-]\d\d:\d\d)"
 
+# Placeholder times at the ends of the calendar, which their offset could push off it.
+_OFF_CALENDAR = r"(0001-01-01T.*\+|9999-12-31T.*-)(?!00:00)"
+
 _SECONDS_PER_DAY = 86400
 
 
 def parse_timestamp(text: str) -> str:
     """The instant that ISO 8601 ``text`` names, or null. Text without an offset is UTC."""
     return rf"""try_cast(CASE
-        WHEN {text} RLIKE r'{_DAY}{_CLOCK}{_OFFSET}\z' THEN {text}
-        WHEN {text} RLIKE r'{_DAY}{_CLOCK}\z' THEN {text} || 'Z'
+        WHEN {text} RLIKE r'^(?!{_OFF_CALENDAR}){_DAY}{_CLOCK}{_OFFSET}\z' THEN {text}
+        WHEN {text} RLIKE r'^{_DAY}{_CLOCK}\z' THEN {text} || 'Z'
     END AS TIMESTAMP_LTZ)"""
 
 
 def parse_date(text: str) -> str:
     """The date that ``YYYY-MM-DD`` text names, or null."""
-    return rf"try_cast(IF({text} RLIKE r'{_DAY}\z', {text}, NULL) AS DATE)"
+    return rf"try_cast(IF({text} RLIKE r'^{_DAY}\z', {text}, NULL) AS DATE)"
 
 
 def duration_seconds(start: str, end: str) -> str:

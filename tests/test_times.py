@@ -20,6 +20,10 @@ READINGS = {
     "2024-11-08T23:59:59.9999999Z": datetime(2024, 11, 8, 23, 59, 59, 999999),
     "2024-02-29T00:00:00.5": datetime(2024, 2, 29, 0, 0, 0, 500000),
     "1969-12-31T23:59:59.5Z": datetime(1969, 12, 31, 23, 59, 59, 500000),
+    "0001-01-01T00:00:00+00:00": datetime(1, 1, 1),
+    "0001-01-01T00:00:00+07:00": None,
+    "9999-12-31T23:59:59-01:00": None,
+    "0000-01-01T00:00:00Z": None,
     "2023-02-29T00:00:00Z": None,
     "2024-11-08T10:00:60Z": None,
     "2024-11-08T10:00:00.Z": None,
