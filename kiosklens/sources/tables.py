@@ -8,10 +8,20 @@ from pyspark.sql.types import StructType
 from kiosklens import schemas
 from kiosklens.operators.feeds import Feeds
 
+_JSON_TABLES = ("session_responses", "image_pages", "feed_snapshots", "load_lines")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The input table ``<folder>/<name>.parquet`` under its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    """The input table ``<folder>/<name>.parquet`` under its declared schema.
+
+    JSON text is small on disk and costly to parse. Where its files give fewer splits than there
+    are cores, the rows are spread by their unique id first. Large inputs are never shuffled.
+    """
+    rows = spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if name in _JSON_TABLES and rows.rdd.getNumPartitions() * 2 <= cores:
+        return rows.repartition(cores, rows.columns[0])
+    return rows
 
 
 def read_feeds(spark: SparkSession, folder: str) -> Feeds:
