@@ -43,9 +43,8 @@ def forecast_each_series(
 
     features = f"array({', '.join(f'double({name})' for name in FEATURES)}) AS features"
     labels = ", ".join(f"double({target}) AS {target}" for target in TARGETS)
-    in_date_order = "sort_array(collect_list(struct(date, {})))".format
-    past = aggregate(table, keys, f"{in_date_order(f'{features}, {labels}')} AS past")
-    ahead = aggregate(future, keys, f"{in_date_order(features)} AS ahead")
+    past = aggregate(table, keys, f"{_in_date_order(features, labels)} AS past")
+    ahead = aggregate(future, keys, f"{_in_date_order(features)} AS ahead")
     each_target = ", ".join(f"'{target}', past.{target}" for target in TARGETS)
     fits = past.join(ahead, list(keys)).selectExpr(
         *keys, "ahead", "past.features", f"explode(map({each_target})) AS (target, labels)"
@@ -82,6 +81,10 @@ def forest_predictions(
     return np.clip(mean + leaves.mean(axis=0), low, high)
 
 
+def _in_date_order(*columns: str) -> str:
+    return f"sort_array(collect_list(struct(date, {', '.join(columns)})))"
+
+
 def _leaf_means(
     known: np.ndarray, labels: np.ndarray, wanted: np.ndarray, samples: np.ndarray
 ) -> np.ndarray:

@@ -19,13 +19,8 @@ def with_fault(
     # JSON allows a repeated key and its last value wins. Spark refuses it unless told otherwise.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-    # Spark stops reading after the first value and would miss trailing text. Inside an array that
-    # ends with the text's own hash, anything but a single value breaks the array or moves the hash.
-    seal = f"xxhash64({text})"
-    sealed = f"""'[' || {text} || ',{{"_seal":' || {seal} || '}}]'"""
-    is_whole = f"try_variant_get(_json, '$[1]._seal', 'bigint') <=> {seal}"
-
     root = ("_json", "$[0]")
+    is_whole = f"try_variant_get(_json, '$[1]._seal', 'bigint') <=> xxhash64({text})"
     is_typed = (
         f"{json_types.surely_has_types('_json', ArrayType(schema))}"
         f" OR {json_types.has_types(*root, schema)}"
@@ -37,7 +32,7 @@ def with_fault(
         WHEN NOT (({is_typed}) AND {json_types.has_readable_times(*root, schema)}) THEN 'wrong_type'
     END"""
 
-    parsed = _evaluate_once(rows, f"try_parse_json({sealed})", "_json")
+    parsed = _evaluate_once(rows, f"try_parse_json({_sealed(text)})", "_json")
     return _evaluate_once(parsed, fault, "fault").drop("_json")
 
 
@@ -68,6 +63,17 @@ def read_json_files(spark: SparkSession, path: str, schema: StructType) -> DataF
     )
 
 
+def _sealed(text: str) -> str:
+    """The JSON that is checked in place of ``text``: an array of the text and its own hash.
+
+    Spark stops reading after the first value and would miss trailing text. In the array, anything
+    but a single value breaks the syntax or moves the hash. Surrogate escapes are swapped for
+    private-use ones, because a single key with half a pair would fail the whole job.
+    """
+    defused = rf"replace(replace({text}, r'\ud', r'\ue'), r'\uD', r'\ue')"
+    return f"""'[' || {defused} || ',{{"_seal":' || xxhash64({text}) || '}}]'"""
+
+
 def _evaluate_once(rows: DataFrame, expression: str, name: str) -> DataFrame:
     """Add a column that Spark will not copy, as an expression, into every filter that uses it."""
     return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
