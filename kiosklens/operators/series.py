@@ -19,13 +19,28 @@ from kiosklens.operators.summaries import by_day, daily_metrics
 
 WEEK = 7
 SEGMENT = ("lang", "filter_fn")
-ROLLED_METRICS = ("daily_revenue", "total_transactions", "total_duration", "daily_images")
-REPORT_METRICS = (*ROLLED_METRICS, "total_discounts")
 
+# The metrics that get a rolling mean, and those that the weekly report totals.
+ROLLED_METRICS = ("daily_revenue", "total_transactions", "total_duration", "daily_images")
+REPORT_METRICS = (
+    "daily_revenue",
+    "total_transactions",
+    "daily_images",
+    "total_duration",
+    "total_discounts",
+)
+
+# What the forests read, in order, and what they predict.
 CALENDAR_FEATURES = ("day_of_week", "month", "day", "is_weekend")
 ROLLING_FEATURES = tuple(f"{metric}_{WEEK}day_avg" for metric in ROLLED_METRICS)
 FEATURES = (*CALENDAR_FEATURES, *ROLLING_FEATURES)
-TARGETS = (*ROLLED_METRICS, "avg_transaction_amount")
+TARGETS = (
+    "daily_revenue",
+    "total_transactions",
+    "total_duration",
+    "daily_images",
+    "avg_transaction_amount",
+)
 
 # Holds every report metric without loss: they are whole numbers or whole microseconds.
 EXACT_METRIC = "DECIMAL(26, 6)"

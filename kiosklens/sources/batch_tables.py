@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Collection
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kiosklens import schemas
+from kiosklens.functions.times import is_one_of
 from kiosklens.operators.relational import latest, require_columns, skew_safe_join
 from kiosklens.sources.files import Folder
 from kiosklens.sources.tables import empty_table
@@ -24,7 +27,7 @@ COMPACT_AFTER = 16
 
 _ADDED = "added"
 _WHOLE = "whole"
-_MARKER = re.compile(rf"_published/((\d+)-({_ADDED}|{_WHOLE})-[0-9a-f]+)")
+_MARKER = re.compile(r"_published/((\d+)-(added|whole)-(?:([\d-]{10})_([\d-]{10})-)?[0-9a-f]{32})")
 
 
 class _Part(NamedTuple):
@@ -33,6 +36,11 @@ class _Part(NamedTuple):
     batch: int
     kind: str
     name: str
+    first_day: str
+    last_day: str
+
+    def may_hold(self, days: Collection[date]) -> bool:
+        return not self.first_day or any(self.first_day <= str(d) <= self.last_day for d in days)
 
 
 class BatchTable:
@@ -48,9 +56,12 @@ class BatchTable:
         """The number after the last published batch; 0 for a new table."""
         return max((part.batch for part in self._published()), default=-1) + 1
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> int:
-        """Add ``rows`` under the declared schema, as ``batch`` or the next one; returns which."""
-        return self._publish(rows, batch, _ADDED)
+    def append(self, rows: DataFrame, batch: int | None = None, days: Collection[date] = ()) -> int:
+        """Add ``rows`` under the declared schema, as ``batch`` or the next one; returns which.
+
+        Naming the ``days`` that the rows belong to lets ``read_days`` pass the batch over.
+        """
+        return self._publish(rows, batch, _ADDED, days)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the table's contents. They may be computed from the table itself."""
@@ -60,6 +71,11 @@ class BatchTable:
         """The table as it is now, or as it was just ``before`` that batch."""
         return self._scan(self._live(before))
 
+    def read_days(self, day: str, days: Collection[date], before: int | None = None) -> DataFrame:
+        """The rows whose column ``day`` is among ``days``. Batches of other days are not listed."""
+        parts = [part for part in self._live(before) if part.may_hold(days)]
+        return self._scan(parts).where(is_one_of(day, days))
+
     def base_and_rest(self) -> tuple[DataFrame, DataFrame]:
         """The table in two parts: the rows of its oldest batch, and those appended after it."""
         parts = self._live()
@@ -82,7 +98,7 @@ class BatchTable:
 
     def _published(self) -> list[_Part]:
         markers = _MARKER.findall(self._markers.listing())
-        return sorted(_Part(int(batch), kind, name) for name, batch, kind in markers)
+        return sorted(_Part(int(batch), kind, name, *days) for name, batch, kind, *days in markers)
 
     def _live(self, before: int | None = None) -> list[_Part]:
         parts = [part for part in self._published() if before is None or part.batch < before]
@@ -95,7 +111,9 @@ class BatchTable:
         paths = [f"{self.path}/{part.name}" for part in parts]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _publish(self, rows: DataFrame, batch: int | None, kind: str) -> int:
+    def _publish(
+        self, rows: DataFrame, batch: int | None, kind: str, days: Collection[date] = ()
+    ) -> int:
         require_columns(rows, self.schema.names, f"the input for {self.path}")
         seen = self._published()
         last = seen[-1].batch if seen else -1
@@ -104,7 +122,8 @@ class BatchTable:
             return batch
         if seen and (batch, kind) < (last, seen[-1].kind):
             raise ValueError(f"batch {batch} comes too late: {self.path} is at batch {last}")
-        name = f"{batch:010d}-{kind}-{uuid.uuid4().hex}"
+        span = f"{min(days)}_{max(days)}-" if days else ""
+        name = f"{batch:010d}-{kind}-{span}{uuid.uuid4().hex}"
         rows.to(self.schema).write.parquet(f"{self.path}/{name}")
         if self._published() != seen:
             raise RuntimeError(f"another writer changed {self.path}; this batch is not published")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kiosklens import schemas
-from kiosklens.functions.times import duration_seconds, is_one_of, parse_timestamp, utc_date
+from kiosklens.functions.times import duration_seconds, parse_timestamp, utc_date
 from kiosklens.operators.feeds import START_TEXT, UPLOAD_TEXT, distinct_days
 from kiosklens.operators.prefix_join import PREFIX
 from kiosklens.operators.relational import skew_safe_join
 from kiosklens.operators.sessions import paid_sessions
 from kiosklens.plans.current_state import CurrentImageStats
+from kiosklens.runtime import cached
 from kiosklens.schemas import DAY, FLAG, INSTANT, REAL, TEXT, WHOLE
 from kiosklens.sources.batch_tables import BatchTable
 from kiosklens.streaming.job import StreamJob
@@ -74,9 +75,11 @@ class SessionImagesStream(StreamJob):
         return arrivals.selectExpr("*", f"{utc_date('happened_at')} AS date")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.arrivals.append(rows.where("date IS NOT NULL").sortWithinPartitions("date"), batch)
+        with cached(rows.where("date IS NOT NULL").sortWithinPartitions("date")) as dated:
+            days = distinct_days(dated)
+            self.arrivals.append(dated, batch, days)
         new = self.arrivals.added_since(batch)
-        old = self.arrivals.read(before=batch).where(is_one_of("date", distinct_days(new)))
+        old = self.arrivals.read_days("date", days, before=batch)
         self.table.append(_pair(new, old.union(new)).union(_pair(old, new)), batch)
 
     def result(self) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from kiosklens import schemas
-from kiosklens.functions.times import is_one_of, utc_date
+from kiosklens.functions.times import utc_date
 from kiosklens.operators.feeds import distinct_days
 from kiosklens.operators.relational import aggregate
 from kiosklens.operators.sessions import IS_COMPLETED, flat_paid_sessions
@@ -42,9 +42,10 @@ class PaidSessionsStream(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
-            same_days = is_one_of("landed_on", distinct_days(rows, "landed_on"))
-            stored = self.table.read().where(same_days)
-            self.table.append(rows.dropDuplicates(_DELIVERY).join(stored, _DELIVERY, "anti"), batch)
+            days = distinct_days(rows, "landed_on")
+            stored = self.table.read_days("landed_on", days)
+            unseen = rows.dropDuplicates(_DELIVERY).join(stored, _DELIVERY, "left_anti")
+            self.table.append(unseen, batch, days)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("landed_on")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -58,6 +59,16 @@ def test_a_table_can_be_replaced_from_itself(spark, table):
     assert (ids(before), ids(table.read())) == ([0, 1, 2, 3], [2, 3])
 
 
+def test_reading_days_opens_only_the_batches_that_may_hold_them(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), schemas.record(id=schemas.WHOLE, on=schemas.DAY))
+    days = [date(2024, 11, day) for day in (1, 2, 3)]
+    for number, day in enumerate(days):
+        table.append(spark.sql(f"SELECT {number} AS id, DATE '{day}' AS on"), days=[day])
+    table.append(spark.sql("SELECT 7 AS id, DATE '2024-11-02' AS on"))
+    second_day = table.read_days("on", days[1:2])
+    assert (ids(second_day), len(second_day.inputFiles())) == ([1, 7], 2)
+
+
 def test_a_missing_column_is_refused(spark, table):
     with pytest.raises(ValueError, match="lacks the columns note"):
         table.append(spark.range(1))
