@@ -72,48 +72,55 @@ def forest_predictions(
 ) -> np.ndarray:
     """What a forest of fully grown, bagged regression trees predicts for the rows ``wanted``."""
     low, high = np.nanmin(labels), np.nanmax(labels)
+    if low == high:
+        return np.full(len(wanted), low)
     mean = np.nanmean(labels)
     centred = np.nan_to_num(labels - mean)
     rows = len(labels)
     samples = np.random.default_rng(seed).multinomial(rows, np.full(rows, 1 / rows), size=trees)
     passes = np.array_split(samples, min(trees, 1 + trees * rows // _TREE_ROWS_PER_PASS))
-    leaves = np.concatenate([_leaf_means(known, centred, wanted, each) for each in passes])
-    return np.clip(mean + leaves.mean(axis=0), low, high)
+    votes = sum(_sum_of_trees(known, centred, wanted, each.astype(float)) for each in passes)
+    return np.clip(mean + votes / trees, low, high)
 
 
 def _in_date_order(*columns: str) -> str:
     return f"sort_array(collect_list(struct(date, {', '.join(columns)})))"
 
 
-def _leaf_means(
-    known: np.ndarray, labels: np.ndarray, wanted: np.ndarray, samples: np.ndarray
+def _sum_of_trees(
+    known: np.ndarray, labels: np.ndarray, wanted: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """The mean label of the leaf that each wanted row reaches in each bootstrap sample's tree.
+    """The summed predictions of one tree per row of bootstrap ``weights``.
 
-    Only the branches that a wanted row takes are grown, all of them one level at a time. A path
-    is a (tree, wanted row) pair, and ``weights`` holds the sampled rows still in its node. As in
+    All trees grow together, a level at a time, and only along the branches that a wanted row
+    takes. Per open node, ``weights`` holds its known rows and ``reached`` its wanted ones. As in
     MLlib, cuts lie midway between a feature's distinct values and the first of equal cuts wins.
     """
-    weights = np.repeat(samples, len(wanted), axis=0).astype(float)
-    points = np.tile(wanted, (len(samples), 1))
     order = np.argsort(known, axis=0, kind="stable").T
     ranked = np.take_along_axis(known.T, order, axis=1)
     cuts = (ranked[:, :-1] + ranked[:, 1:]) / 2
     separates = cuts < ranked[:, 1:]
-    paths = np.arange(len(weights) if cuts.size else 0)
-    while paths.size:
-        # Axes: path, feature, and the place in that feature's order after which to cut.
-        present = weights[paths][:, order]
+    reached = np.ones((len(weights), len(wanted)), dtype=bool)
+    votes = np.zeros(len(wanted))
+    while len(weights):
+        # Axes: node, feature, and the place in that feature's order after which to cut.
+        present = weights[:, order]
         counts, sums = present.cumsum(axis=2), (present * labels[order]).cumsum(axis=2)
         balance = counts[..., :-1] * (counts[..., -1:] - counts[..., :-1])
         shift = sums[..., :-1] * counts[..., -1:] - sums[..., -1:] * counts[..., :-1]
         gain = np.where(separates & (balance > 0), shift**2 / np.maximum(balance, 1), -1.0)
-
-        gain = gain.reshape(paths.size, -1)
+        gain = gain.reshape(len(weights), -1)
         best = gain.max(axis=1, keepdims=True)
-        splits = best[:, 0] >= 0
-        paths, chosen = paths[splits], (gain >= best * (1 - 1e-9)).argmax(axis=1)[splits]
-        feature, place = np.unravel_index(chosen, cuts.shape)
-        goes_left = points[paths, feature] <= cuts[feature, place]
-        weights[paths] *= ((known[:, feature] <= cuts[feature, place]) == goes_left).T
-    return ((weights * labels).sum(axis=1) / weights.sum(axis=1)).reshape(len(samples), -1)
+
+        is_leaf = best[:, 0] < 0
+        votes += (reached * sums[:, 0, -1:] / counts[:, 0, -1:])[is_leaf].sum(axis=0)
+
+        chosen = (gain >= best * (1 - 1e-9)).argmax(axis=1)[~is_leaf]
+        feature, cut = chosen // cuts.shape[1], cuts.flat[chosen]
+        known_left, wanted_left = (known[:, feature] <= cut).T, (wanted[:, feature] <= cut).T
+        weights, reached = weights[~is_leaf], reached[~is_leaf]
+        weights = np.concatenate([weights * known_left, weights * ~known_left])
+        reached = np.concatenate([reached & wanted_left, reached & ~wanted_left])
+        in_use = reached.any(axis=1)
+        weights, reached = weights[in_use], reached[in_use]
+    return votes

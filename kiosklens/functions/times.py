@@ -60,10 +60,14 @@ def falls_in(text: str, days: DayRange) -> str:
     one_day = timedelta(days=1)
     earliest = max(days.start, date.min + one_day) - one_day
     latest = min(days.end, date.max - one_day) + one_day
-    return (
-        f"({text} >= '{earliest}' AND {text} < '{latest}T24'"
-        f" AND {day_of(text)} BETWEEN DATE '{days.start}' AND DATE '{days.end}')"
-    )
+    # One comparison instead of BETWEEN, which would parse the text once for each bound.
+    is_within = f"floor(datediff({day_of(text)}, DATE '{days.start}') / {len(days)}) = 0"
+    return f"({text} >= '{earliest}' AND {text} < '{latest}T24' AND {is_within})"
+
+
+def is_between(day: str, days: DayRange) -> str:
+    """Whether the date ``day`` lies in the range ``days``."""
+    return f"({day} BETWEEN DATE '{days.start}' AND DATE '{days.end}')"
 
 
 def is_one_of(day: str, days: Collection[date]) -> str:

@@ -20,6 +20,12 @@ class DayRange:
         if self.end < self.start:
             raise ValueError(f"the range ends on {self.end}, before its start on {self.start}")
 
+    def __len__(self) -> int:
+        return (self.end - self.start).days + 1
+
+    def __contains__(self, day: date) -> bool:
+        return self.start <= day <= self.end
+
     @classmethod
     def lagged_day(cls, run_date: date, lag_days: int = LAG_DAYS) -> DayRange:
         """The one day that a daily run loads. The lag gives late records time to land."""

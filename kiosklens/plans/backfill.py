@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date
 from itertools import batched
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kiosklens import schemas
 from kiosklens.functions.measures import total
-from kiosklens.functions.times import is_one_of
+from kiosklens.functions.times import is_between, is_one_of
 from kiosklens.operators.feeds import date_window, distinct_days, with_dates, with_weekly_runs
 from kiosklens.operators.prefix_join import joined_sessions
 from kiosklens.operators.series import last_week_totals
@@ -68,9 +68,10 @@ class DailyBackfill:
         if days is not None:
             sessions, images = date_window(sessions, images, days)
         selling = distinct_days(with_dates(paid_sessions(sessions), images).sessions)
-        pending = sorted(set(selling) - set(self.finished_days()))[:max_days]
+        finished = set(self.finished_days())
+        pending = [day for day in selling if day not in finished][:max_days]
         for step in batched(pending, days_per_step):
-            self._load(sessions, images, step)
+            self._load(sessions, images, DayRange(step[0], step[-1]), finished)
         return pending
 
     def warehouse(self) -> DataFrame:
@@ -81,12 +82,14 @@ class DailyBackfill:
         rows = self.spark.read.schema(_DATED_ROW).parquet(self.warehouse_path)
         return rows.where(is_one_of("date", finished))
 
-    def _load(self, sessions: DataFrame, images: DataFrame, days: Sequence[date]) -> None:
-        in_step = is_one_of("date", days)
-        dated = with_dates(*date_window(sessions, images, DayRange(days[0], days[-1])))
-        joined = joined_sessions(*dated.where(in_step), ["date"])
-        written = replace_days(joined, self.warehouse_path)
-        self.summaries.append(summarise_loaded(written.where(in_step)))
+    def _load(
+        self, sessions: DataFrame, images: DataFrame, days: DayRange, finished: Collection[date]
+    ) -> None:
+        is_open = f"NOT {is_one_of('date', [day for day in finished if day in days])}"
+        feeds = with_dates(*date_window(sessions, images, days)).where(is_open)
+        stored = replace_days(joined_sessions(*feeds, ["date"]), self.warehouse_path)
+        written = stored.where(f"{is_between('date', days)} AND {is_open}")
+        self.summaries.append(summarise_loaded(written))
 
 
 def backfill_weekly_reports(

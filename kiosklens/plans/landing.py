@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from kiosklens import schemas
+from kiosklens.functions.times import is_between
 from kiosklens.operators.feeds import Feeds, date_window, with_dates
 from kiosklens.operators.relational import aggregate
 from kiosklens.periods import DayRange
@@ -44,8 +45,7 @@ def read_landed(spark: SparkSession, zone: str, days: DayRange) -> Feeds:
 
     def read(feed: str, table: str) -> DataFrame:
         dated = spark.read.schema(schemas.record(schemas.TABLES[table], date=schemas.DAY))
-        within = f"date BETWEEN DATE '{days.start}' AND DATE '{days.end}'"
-        return dated.parquet(f"{zone}/{feed}").where(within).drop("date")
+        return dated.parquet(f"{zone}/{feed}").where(is_between("date", days)).drop("date")
 
     return Feeds(read("sessions", "app_states"), read("images", "image_assets"))
 

@@ -65,7 +65,7 @@ def read_paged(
     if page_size < 1 or slices_per_day < 1:
         raise ValueError("page_size and slices_per_day must be at least 1")
     origin = datetime.combine(days.start, time(), UTC)
-    slices = ((days.end - days.start).days + 1) * slices_per_day
+    slices = len(days) * slices_per_day
     arrow_schema = to_arrow_schema(schema)
 
     def slice_start(number: int) -> datetime:
