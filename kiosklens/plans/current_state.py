@@ -149,8 +149,8 @@ class CurrentWarehouse:
             ["session_id"],
             "left_semi",
         )
-        affected = redelivered.unionByName(recounted)
-        rows = join_image_stats(self.documents.lookup(affected), self.image_stats.read(affected))
+        affected = self.documents.lookup(redelivered.unionByName(recounted))
+        rows = join_image_stats(affected, self.image_stats.read(affected))
         self.rows.merge(rows, batch, delete_where="NOT completed")
 
     def apply_all(self, batches: Iterable[Sequence[DataFrame]]) -> None:

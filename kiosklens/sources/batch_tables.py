@@ -27,7 +27,7 @@ COMPACT_AFTER = 16
 
 _ADDED = "added"
 _WHOLE = "whole"
-_MARKER = re.compile(r"_published/((\d+)-(added|whole)-(?:([\d-]{10})_([\d-]{10})-)?[0-9a-f]{32})")
+_MARKER = re.compile(r"_published/((\d+)-(added|whole)-(?:([\d-]{10})_([\d-]{10})-)?[0-9a-f-]+)")
 
 
 class _Part(NamedTuple):
@@ -63,6 +63,15 @@ class BatchTable:
         """
         return self._publish(rows, batch, _ADDED, days)
 
+    def append_once(self, rows: DataFrame, token: str) -> None:
+        """Add ``rows`` as the next batch, unless an earlier call with the same ``token`` did.
+
+        This is for a writer that takes turns with others, and so cannot choose batch numbers.
+        """
+        receipt = f"-{uuid.uuid5(uuid.NAMESPACE_OID, token).hex}"
+        if not any(part.name.endswith(receipt) for part in self._published()):
+            self._publish(rows, None, _ADDED, receipt=receipt)
+
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the table's contents. They may be computed from the table itself."""
         self._publish(rows, batch, _WHOLE)
@@ -112,7 +121,12 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _publish(
-        self, rows: DataFrame, batch: int | None, kind: str, days: Collection[date] = ()
+        self,
+        rows: DataFrame,
+        batch: int | None,
+        kind: str,
+        days: Collection[date] = (),
+        receipt: str = "",
     ) -> int:
         require_columns(rows, self.schema.names, f"the input for {self.path}")
         seen = self._published()
@@ -123,7 +137,7 @@ class BatchTable:
         if seen and (batch, kind) < (last, seen[-1].kind):
             raise ValueError(f"batch {batch} comes too late: {self.path} is at batch {last}")
         span = f"{min(days)}_{max(days)}-" if days else ""
-        name = f"{batch:010d}-{kind}-{span}{uuid.uuid4().hex}"
+        name = f"{batch:010d}-{kind}-{span}{uuid.uuid4().hex}{receipt}"
         rows.to(self.schema).write.parquet(f"{self.path}/{name}")
         if self._published() != seen:
             raise RuntimeError(f"another writer changed {self.path}; this batch is not published")

@@ -26,12 +26,20 @@ class Warehouse(BatchTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, schemas.record(_ORIGIN, schemas.WAREHOUSE_ROW))
 
-    def load(self, rows: DataFrame, batch: int | None = None) -> int:
+    def load(self, rows: DataFrame) -> int:
         """Append ``rows``, which must have all 21 columns, and return the number of their batch."""
-        unknown = [name for name in _ORIGIN.names if name not in rows.columns]
-        defaults = [f"{_ORIGIN_DEFAULTS.get(name, 'NULL')} AS {name}" for name in unknown]
-        return self.append(rows.selectExpr("*", *defaults), batch)
+        return self.append(_with_origin(rows))
+
+    def load_once(self, rows: DataFrame, token: str) -> None:
+        """Like ``load``, but a second call with the same ``token`` adds nothing."""
+        self.append_once(_with_origin(rows), token)
 
     def sessions(self, *origin: str) -> DataFrame:
         """The 21 columns of every row, after the ``origin`` columns asked for."""
         return self.read().selectExpr(*origin, *schemas.WAREHOUSE_ROW.names)
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    unknown = [name for name in _ORIGIN.names if name not in rows.columns]
+    defaults = [f"{_ORIGIN_DEFAULTS.get(name, 'NULL')} AS {name}" for name in unknown]
+    return rows.selectExpr("*", *defaults)

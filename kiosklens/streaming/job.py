@@ -62,6 +62,10 @@ class StreamJob(ABC):
     def store(self, rows: DataFrame, batch: int) -> None:
         """Apply one batch of the query's output to the job's tables."""
 
+    def is_stored(self, batch: int) -> bool:
+        """Whether ``store`` has finished ``batch`` and must not get it again."""
+        return batch < self.table.next_batch()
+
     def result(self) -> DataFrame:
         """The job's output after the last finished batch."""
         return self.table.read()
@@ -110,7 +114,7 @@ class StreamJob(ABC):
         return self.result()
 
     def _store_once(self, rows: DataFrame, batch: int) -> None:
-        if batch < self.table.next_batch():
+        if self.is_stored(batch):
             # Spark saves a batch's streaming state only when its rows are read.
             rows.write.format("noop").mode("append").save()
         else:

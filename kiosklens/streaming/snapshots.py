@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import UUID
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kiosklens.plans.snapshots import daily_envelope_rows
@@ -15,24 +17,30 @@ from kiosklens.streaming.job import StreamJob
 class SnapshotLoadsStream(StreamJob):
     """Append each one-day envelope's paid sessions exactly once, and set unsound envelopes aside.
 
-    An envelope holds its sessions and their images, so the stream needs no state.
+    An envelope holds its sessions and their images, so the stream needs no state. It can take turns
+    with other jobs on a shared ``warehouse``; by default it has one of its own in ``folder``.
     """
 
     inputs = ("feed_snapshots",)
     landing_time = "written_at"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, warehouse: str | None = None) -> None:
         super().__init__(spark, folder)
         self.unsound = BatchTable(spark, f"{folder}/unsound", UNSOUND_ENVELOPE)
-        self.table = Warehouse(spark, f"{folder}/warehouse")
+        self.table = Warehouse(spark, warehouse or f"{folder}/warehouse")
 
     def transform(self, snapshots: DataFrame) -> DataFrame:
         return parse_envelopes(snapshots)
 
     def store(self, rows: DataFrame, batch: int) -> None:
+        stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with cached(rows):
             self.unsound.append(unsound_envelopes(rows), batch)
-            self.table.load(daily_envelope_rows(rows), batch)
+            self.table.load_once(daily_envelope_rows(rows), token=f"{UUID(stream)} {batch}")
+
+    def is_stored(self, batch: int) -> bool:
+        """The warehouse numbers its batches itself, so ``store`` recognises a repeated one."""
+        return False
 
     def result(self) -> DataFrame:
         return self.table.sessions("snapshot_id")

@@ -10,6 +10,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from kiosklens.plans.loading import drop_reruns
 from kiosklens.queries import streams
 from kiosklens.streaming.images import ImageStatsStream, SessionImagesStream
 from kiosklens.streaming.sales import RevenueAlertsStream, SalesWithCutoffStream
@@ -17,7 +18,7 @@ from kiosklens.streaming.sessions import PaidSessionsStream, SessionStateStream
 from kiosklens.streaming.snapshots import SnapshotLoadsStream
 from kiosklens.streaming.summary import DailySummaryStream
 from tests import awkward
-from tests.building import arrow_table, image, session
+from tests.building import arrow_table, document, envelope, image, session
 from tests.comparing import assert_same_rows, keyed, rows_of, run_sql
 from tests.crashing import crash_when_publishing
 
@@ -92,6 +93,19 @@ def test_a_late_session_withdraws_an_alert_even_from_an_old_file(spark, tmp_path
     assert alerts() == []
 
 
+def test_envelopes_keep_loading_after_another_job_rewrote_the_warehouse(spark, tmp_path, inbox):
+    job = SnapshotLoadsStream(spark, f"{tmp_path}/job")
+    for number, name in enumerate("ab"):
+        body = {"mongodb_data": {"appStates": [document(name, "AAA111")] * 2}, "date": "2024-11-08"}
+        deliver(inbox, feed_snapshots=[envelope(number, body), envelope(10 + number, "{")])
+        with crash_when_publishing(2, just_after=True):
+            job.follow(str(inbox))
+        drop_reruns(spark, job.table.path)
+        job.follow(str(inbox))
+    assert keyed(job.result(), "id").keys() == {"a", "b"}
+    assert keyed(job.unsound.read(), "snapshot_id").keys() == {10, 11}
+
+
 def test_late_rows_go_to_the_side_table(spark, tmp_path, inbox):
     job = SalesWithCutoffStream(spark, f"{tmp_path}/job")
     in_time = session("in-time", "AAA111", landed="2024-11-17T23:59:59.999999")
