@@ -64,9 +64,9 @@ _OPTIONS = {
     "mondays": {**_DAY, "nargs": "+", "help": "run dates to rebuild; all if left out"},
     "lag_days": {"type": int, "help": "days between the loaded day and the run date"},
     "interval": {"help": "keep running with a batch this often, such as '5 minutes'"},
-    "stream": {"choices": STREAMS},
-    "step": {"choices": ENVELOPE_JOBS},
-    "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "stream": {"choices": STREAMS, "metavar": "STREAM", "help": "one of the streams below"},
+    "step": {"choices": ENVELOPE_JOBS, "metavar": "STEP", "help": "one of the steps below"},
+    "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of the queries below"},
 }
 
 
@@ -264,19 +264,30 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kiosklens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
+        _, *parameters = inspect.signature(command).parameters.values()
         options = commands.add_parser(
             command.__name__.replace("_", "-"),
             help=command.__doc__,
             description=command.__doc__,
+            epilog="".join(_describe_choices(parameter.name) for parameter in parameters),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
             argument_default=argparse.SUPPRESS,
         )
         options.set_defaults(command=command)
-        for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            required = parameter.default is inspect.Parameter.empty
-            options.add_argument(f"--{name.replace('_', '-')}", required=required, **_OPTIONS[name])
+        for parameter in parameters:
+            options.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                required=parameter.default is parameter.empty,
+                **_OPTIONS[parameter.name],
+            )
     return parser
 
 
+def _describe_choices(option: str) -> str:
+    choices = _OPTIONS[option].get("choices", {})
+    return "".join(f"{name}\n    {job.__doc__.splitlines()[0]}\n" for name, job in choices.items())
+
+
 def _today() -> date:
     return datetime.now(UTC).date()
 

@@ -37,6 +37,35 @@ def session_funnel(sessions: DataFrame) -> DataFrame:
     ).selectExpr("*", "sessions / sum(sessions) OVER (PARTITION BY date) AS day_share")
 
 
+def session_error_rates(sessions: DataFrame) -> DataFrame:
+    """Per day and kind of error: the documents that now report it, and what it cost.
+
+    An error is a progress entry with a message whose key contains ``error`` in any case.
+    ``stranded_sessions`` paid but never reached the result, and ``stranded_amount`` is their money.
+    """
+    is_error = "(name, message) -> contains(lower(name), 'error') AND message IS NOT NULL"
+    states = sessions.selectExpr(
+        "_id",
+        "fetched_at",
+        f"{START_DAY} AS date",
+        f"coalesce(map_keys(map_filter(progress, {is_error})), array()) AS errors",
+        f"{IS_PAID} AND NOT {IS_FINISHED} AS stranded",
+        "payment.amount",
+    )
+    # Every document also counts under a null key, which gives the day's total in the same pass.
+    reports = latest(states, ["_id"]).selectExpr("*", "explode(errors || array(NULL)) AS error_key")
+    day_total = "max(IF(error_key IS NULL, sessions, NULL)) OVER (PARTITION BY date)"
+    counts = aggregate(
+        reports.where("date IS NOT NULL"),
+        ["date", "error_key"],
+        "count(*) AS sessions",
+        "count_if(stranded) AS stranded_sessions",
+        f"{total('amount', where='stranded')} AS stranded_amount",
+    )
+    shares = counts.selectExpr("*", f"sessions / {day_total} AS day_share")
+    return shares.where("error_key IS NOT NULL")
+
+
 def revenue_by_weekday_hour(flat: DataFrame) -> DataFrame:
     """Revenue per UTC weekday and hour, per day on which that hour sold, and as a share."""
     hours = by_day(

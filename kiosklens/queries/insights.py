@@ -26,6 +26,26 @@ SESSION_FUNNEL_SQL = f"""
 """
 
 
+def session_error_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day, how often each kiosk error occurs and how much paid money it leaves stranded."""
+    return insights.session_error_rates(read_table(spark, tables, "app_states"))
+
+
+SESSION_ERROR_RATES_SQL = f"""
+    SELECT date, entry.key AS error_key, count(*) AS sessions,
+        count(*) FILTER (stranded) AS stranded_sessions,
+        {sql.total("if(stranded, payment.amount, 0)")} AS stranded_amount,
+        count(*) / any_value(day_sessions) AS day_share
+    FROM (
+        SELECT *, {sql.START}::DATE AS date, count(*) OVER (PARTITION BY date) AS day_sessions,
+            payment.paid AND page IS DISTINCT FROM 'Result' AS stranded
+        FROM {sql.latest("app_states", "_id")}
+    ), unnest(map_entries(progress)) entries(entry)
+    WHERE date IS NOT NULL AND entry.key ILIKE '%error%' AND entry.value IS NOT NULL
+    GROUP BY ALL
+"""
+
+
 def revenue_by_weekday_hour(spark: SparkSession, tables: str) -> DataFrame:
     """The revenue pattern over weekdays and hours of the day."""
     return insights.revenue_by_weekday_hour(paid_sessions_flat(spark, tables))

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from kiosklens.sources.files import Folder
 
 MAX_BATCH_BYTES = 256 * 1024**3
 
+# Starting a stream changes session settings for a moment, so streams start one at a time.
+_STARTING = Lock()
+
 
 def read_arrivals(
     spark: SparkSession, inbox: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
@@ -80,7 +84,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._store_once)
         )
-        with _default_settings(self.spark):
+        with _STARTING, _default_settings(self.spark):
             return writer.start()
 
     def follow(self, inbox: str, interval: str | None = None) -> None:
