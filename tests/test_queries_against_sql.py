@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kiosklens.queries.catalog import all_queries, sql_of
 from tests.comparing import assert_same_rows, run_sql
 
 EXACT_QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
+FOLDERS = ("sample_tables", "awkward_tables", "empty_tables")
+
+
+@pytest.fixture(scope="module", params=EXACT_QUERIES)
+def query(request):
+    return EXACT_QUERIES[request.param]
+
+
+@pytest.fixture(scope="module")
+def runs(spark, request, query):
+    """The query's outcome on each folder. The tables are tiny, so the runs share the cores."""
+
+    def run(tables):
+        return query(spark, tables).toArrow()
+
+    with ThreadPoolExecutor() as pool:
+        return {folder: pool.submit(run, request.getfixturevalue(folder)) for folder in FOLDERS}
 
 
-@pytest.mark.parametrize("folder", ["sample_tables", "awkward_tables", "empty_tables"])
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_matches_its_sql(spark, request, name, folder):
-    query, tables = EXACT_QUERIES[name], request.getfixturevalue(folder)
-    expected = run_sql(tables, sql_of(query))
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_query_matches_its_sql(request, query, runs, folder):
+    expected = run_sql(request.getfixturevalue(folder), sql_of(query))
     assert expected.num_rows > 0 or folder == "empty_tables"
-    assert_same_rows(query(spark, tables), expected)
+    assert_same_rows(runs[folder].result(), expected)

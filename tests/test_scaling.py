@@ -15,6 +15,7 @@ from kiosklens.periods import DayRange
 from kiosklens.queries import insights, quality, responses, sessions, star, summaries
 from kiosklens.sources.tables import read_feeds
 from tests.building import frame, image, session
+from tests.comparing import assert_same_rows
 
 READ_ONLY_QUERIES = [
     sessions.sessions_with_image_stats,
@@ -92,6 +93,18 @@ def test_a_code_in_a_third_of_the_image_names_is_split(spark, plan_of, large_clu
         assert re.search(rf"skew=true\) \[_key_hash#\w+, {key}#.*Inner", final_plan)
 
 
+@pytest.mark.parametrize("query", [quality.describe_sessions, responses.follow_image_cursors])
+def test_results_with_cut_lineage_outlive_all_that_executors_hold(spark, awkward_tables, query):
+    result = query(spark, awkward_tables)
+    before = result.toArrow()
+    cluster = spark._jvm.org.apache.spark.SparkEnv.get()
+    blocks = cluster.blockManager()
+    cluster.mapOutputTracker().removeOutputsOnHost(blocks.blockManagerId().host())
+    for cached in spark._jsc.getPersistentRDDs():
+        blocks.master().removeRdd(cached, True)
+    assert_same_rows(result, before)
+
+
 def test_scans_read_only_the_needed_fields(spark, awkward_tables, plan_of):
     plan = plan_of(summaries.daily_summary(spark, awkward_tables))
     assert "ReadSchema: struct<public_id:string,bytes:bigint,pixels:bigint>" in plan
