@@ -5,8 +5,8 @@ A code's *anchor* is its first six characters, or all of a shorter code. Names a
 pieces that could be an anchor, and a piece that is one tells how long the codes starting with it
 are. The text of that length at that place is then looked up among the codes.
 
-The work grows with the total length of the names. It does not depend on how many codes there are,
-how long they are or how many of them start alike. Matching is literal and case-sensitive.
+A name gives at most six pieces per character, and a piece meets one row per code length, however
+many codes share its anchor. Matching is literal and case-sensitive.
 """
 
 from __future__ import annotations

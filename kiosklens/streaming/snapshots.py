@@ -33,10 +33,11 @@ class SnapshotLoadsStream(StreamJob):
         return parse_envelopes(snapshots)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # A stream keeps its query id across restarts.
+        stream = UUID(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
         with cached(rows):
             self.unsound.append(unsound_envelopes(rows), batch)
-            self.table.load_once(daily_envelope_rows(rows), token=f"{UUID(stream)} {batch}")
+            self.table.load_once(daily_envelope_rows(rows), token=f"{stream} {batch}")
 
     def is_stored(self, batch: int) -> bool:
         """The warehouse numbers its batches itself, so ``store`` recognises a repeated one."""
