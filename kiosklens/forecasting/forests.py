@@ -32,10 +32,14 @@ class ForestSettings:
     max_depth: int = 30
     max_bins: int = 256
     min_leaf_rows: int = 1
+    features_per_split: str = "all"
 
 
 # For a table that holds many series, bounded trees keep the model's size independent of the data.
-POOLED_SETTINGS = ForestSettings(max_depth=7, max_bins=128, min_leaf_rows=3)
+# Sampling the features keeps them from just echoing the noisy rolling means of a rare series.
+POOLED_SETTINGS = ForestSettings(
+    max_depth=7, max_bins=128, min_leaf_rows=3, features_per_split="onethird"
+)
 
 
 @dataclass(frozen=True)
@@ -176,6 +180,6 @@ def _regressor(target: str, settings: ForestSettings) -> RandomForestRegressor:
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy="all",
+        featureSubsetStrategy=settings.features_per_split,
         cacheNodeIds=True,
     )

@@ -37,7 +37,7 @@ class StoredDailySummary:
             return paid_sessions(sessions).selectExpr("id AS session_id", f"{START_DAY} AS date")
 
         new_prefixes = new.images.selectExpr(f"{PREFIX} AS session_id").distinct()
-        all_paid = dated(everything.sessions)
+        all_paid = dated(everything.sessions).distinct()
         owners = skew_safe_join(all_paid, new_prefixes, ["session_id"], "left_semi")
         touched = distinct_days(owners.unionByName(dated(new.sessions)))
         stored = distinct_days(self.table.read())

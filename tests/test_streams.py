@@ -13,6 +13,7 @@ import pytest
 from kiosklens.plans.loading import drop_reruns
 from kiosklens.queries import streams
 from kiosklens.streaming.images import ImageStatsStream, SessionImagesStream
+from kiosklens.streaming.job import read_arrivals
 from kiosklens.streaming.sales import RevenueAlertsStream, SalesWithCutoffStream
 from kiosklens.streaming.sessions import PaidSessionsStream, SessionStateStream
 from kiosklens.streaming.snapshots import SnapshotLoadsStream
@@ -106,6 +107,21 @@ def test_envelopes_keep_loading_after_another_job_rewrote_the_warehouse(spark, t
     assert keyed(job.unsound.read(), "snapshot_id").keys() == {10, 11}
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, inbox):
+    job = PaidSessionsStream(spark, f"{tmp_path}/job")
+    deliver(inbox, app_states=[session("a", "AAA111")])
+    deliver(tmp_path / "on-its-way", app_states=[session("b", "BBB222")])
+    running = job.start(read_arrivals(spark, str(inbox), "app_states"), interval="1 second")
+    try:
+        running.processAllAvailable()
+        assert keyed(job.result(), "id").keys() == {"a"}
+        (tmp_path / "on-its-way" / "app_states").rename(inbox / "app_states" / "later")
+        running.processAllAvailable()
+        assert keyed(job.result(), "id").keys() == {"a", "b"}
+    finally:
+        running.stop()
+
+
 def test_late_rows_go_to_the_side_table(spark, tmp_path, inbox):
     job = SalesWithCutoffStream(spark, f"{tmp_path}/job")
     in_time = session("in-time", "AAA111", landed="2024-11-17T23:59:59.999999")
