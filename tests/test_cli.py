@@ -46,6 +46,27 @@ def test_a_query_result_can_be_stored(spark, run, tmp_path):
     assert "total_discount" in spark.read.parquet(f"{tmp_path}/sales").columns
 
 
+@pytest.mark.parametrize(
+    ("line", "written"),
+    [
+        ("star --start 2024-11-04 --end 2024-11-17 --output {tmp}", "dim_sessions"),
+        ("backtest --output {tmp}", "errors"),
+        ("backfill-weekly --mondays 2024-11-11 --store {tmp}", "run_date=2024-11-11"),
+        ("upsert --landed-since 2024-11-08 --store {tmp}", "warehouse"),
+        ("extract-pulls --output {tmp}", "images"),
+        ("load-pulls --warehouse {tmp}/shared --output {tmp}", "shared"),
+        ("load-files --warehouse {tmp}/shared --output {tmp}", "shared"),
+        ("envelopes --step weekly --output {tmp}", "metrics"),
+        ("check-feeds --output {tmp}", "images/quarantine"),
+        ("check-responses --output {tmp}/unusable", "unusable"),
+        ("check-lines --output {tmp}/refused", "refused"),
+    ],
+)
+def test_commands_write_where_they_are_told(run, tmp_path, line, written):
+    run(line + " --tables {tables}")
+    assert list((tmp_path / written).rglob("part-*"))
+
+
 @pytest.mark.parametrize("line", ["", "daily --output x", "weekly --output x", "query --name x"])
 def test_incomplete_commands_are_refused(run, line):
     with pytest.raises(SystemExit):

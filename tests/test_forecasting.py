@@ -124,6 +124,15 @@ def test_recursive_forecast_feeds_its_predictions_back(bundle, table, history, o
             series.append(row[f"predicted_{metric}"])
 
 
+def test_recursive_forecasts_of_several_series_do_not_mix(bundle, table):
+    venues = table.selectExpr("*", "month AS venue")
+    together = horizon.forecast_recursively(bundle, venues, ["venue"])
+    rows = keyed(together, "venue", "step")
+    assert rows.keys() == {(venue, step) for venue in (9, 10, 11) for step in range(1, 8)}
+    for row in rows_of(horizon.forecast_recursively(bundle, table.where("month = 10"))):
+        assert rows[10, row["step"]] == {"venue": 10, **row}
+
+
 def test_saved_models_predict_what_the_trained_ones_do(spark, sample_tables, bundle, history):
     rows = keyed(forecasts.forecast_from_saved_models(spark, sample_tables), "date", "target")
     week = week_from(history[-1]["date"] + timedelta(days=1))
