@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -39,21 +40,37 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def join_on_document(rows: DataFrame, facts: DataFrame, text_key: str, how: str) -> DataFrame:
-    """Join ``facts``, unique by ``DOCUMENT_KEY``, to ``rows``; null ids match each other.
+def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
+    """Add the columns of ``facts``, unique by ``DOCUMENT_KEY``, to the documents they describe.
 
-    ``text_key`` is the SQL expression for the text's hash in ``rows``.
+    Null ids match each other. The text is hashed before the join, so it is shuffled only if a
+    later step reads it.
     """
-    their_id, their_key = unused_name(rows, "fact_doc_id"), unused_name(rows, "fact_text_key")
-    facts = facts.withColumnsRenamed({"doc_id": their_id, "text_key": their_key})
-    same_document = F.expr(f"doc_id <=> {their_id} AND {text_key} = {their_key}")
-    return rows.join(facts, same_document, how).drop(their_id, their_key)
+    docs = docs.drop(*(column for column in facts.columns if column not in DOCUMENT_KEY))
+    key, fact_id, fact_key = (unused_name(docs, name) for name in ("key", "fact_id", "fact_key"))
+    facts = facts.withColumnsRenamed({"doc_id": fact_id, "text_key": fact_key})
+    same_document = F.expr(f"doc_id <=> {fact_id} AND {key} = {fact_key}")
+    joined = docs.withColumn(key, F.expr(TEXT_KEY)).join(facts, same_document, how)
+    return joined.drop(key, fact_id, fact_key)
 
 
-def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add the columns of ``facts`` to the documents they describe, and nulls to the others."""
-    added = [column for column in facts.columns if column not in DOCUMENT_KEY]
-    return join_on_document(docs.drop(*added), facts, TEXT_KEY, "left")
+def long_array(numbers: Iterable[int]) -> str:
+    """``numbers`` as a SQL array that stays one node of the plan, however long it is."""
+    return f"from_json('{[int(number) for number in numbers]}', 'array<long>')"
+
+
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
+    """Add ``name``, each row's place from 0 when sorted by the unique ``order``; also the count.
+
+    The rows are sorted into slices across the cluster, and only the slices' sizes are collected.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced = stored(ordered.withColumn(name, F.monotonically_increasing_id()), name)
+    slice_number, place = f"int(shiftright({name}, 33))", f"{name} % {1 << 33}"
+    sizes = dict(sliced.groupBy(F.expr(slice_number)).count().collect())
+    slices = range(max(sizes, default=0))
+    firsts = long_array(itertools.accumulate((sizes.get(s, 0) for s in slices), initial=0))
+    return sliced.withColumn(name, F.expr(f"{firsts}[{slice_number}] + {place}")), sum(sizes.values())
 
 
 def bounded_blocks(rows: DataFrame, size: str, max_size: int) -> Iterator[pa.Table]:

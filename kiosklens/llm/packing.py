@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiosklens.llm.arrays import binary_array, offsets_of, ranges, text_portions
-from kiosklens.llm.frames import TEXT_BYTES, stored
+from kiosklens.llm.frames import TEXT_BYTES, long_array, stored
 from kiosklens.llm.tokenizing import BatchEncoder
 from kiosklens.operators.relational import aggregate
 
@@ -159,7 +159,7 @@ def _ranked_by_length(
     """Each ``piece`` as a struct, with its gapless ``rank`` among the pieces of its length."""
     lengths = range(max(histogram, default=0) + 1)
     buckets = [1 + length * histogram.get(length, 0) // bucket_tokens for length in lengths]
-    bucket_count = f"from_json('{buckets}', 'array<long>')[int(length)]"
+    bucket_count = f"{long_array(buckets)}[int(length)]"
     bucketed = pieces.selectExpr(
         "struct(*) AS piece", "length", "xxhash64(*) AS draw", f"pmod(draw, {bucket_count}) AS bucket"
     )
