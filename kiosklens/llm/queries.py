@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, as ``query(spark, tables)``.
 
 ``tables`` is a folder with ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as Parquet.
-Each query runs over whole tables and reports digests in place of long texts.
+Each query runs over whole tables and whole texts.
 """
 
 from __future__ import annotations
@@ -13,11 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from kiosklens.llm.additive_model import AdditiveModel
 from kiosklens.llm.decontamination import find_contamination
 from kiosklens.llm.frames import TEXT_BYTES
+from kiosklens.llm.jaccard_join import group_near_duplicates
 from kiosklens.llm.license_scan import scan_licenses
+from kiosklens.llm.line_dedup import remove_repeated_lines
+from kiosklens.llm.neighbours import nearest_neighbours
 from kiosklens.llm.packing import cut_pieces, place_pieces
 from kiosklens.llm.quality import score_quality, train_quality_model
 from kiosklens.llm.secret_scan import PATTERNS, find_secrets
 from kiosklens.llm.sharding import assign_shards
+from kiosklens.llm.spans import covered
+from kiosklens.llm.substring_dedup import remove_repeated_substrings
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 2
@@ -41,6 +46,13 @@ def train_without_held_out(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
     return train_quality_model(docs, labels.where(f"NOT {_HELD_OUT}"))
 
 
+def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's text without the runs of lines, of 50 characters or more, seen before."""
+    return remove_repeated_lines(_texts(spark, tables), min_chars=50).selectExpr(
+        "doc_id", "clean_text AS text", "n_lines", "n_removed_lines", "removed_runs"
+    )
+
+
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's place in 16 shards of nearly equal bytes."""
     return assign_shards(_texts(spark, tables), shards=16).selectExpr(
@@ -77,6 +89,17 @@ def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, tables: str) -> DataFrame:
+    """What each document loses when every repeated string of 400 bytes is removed."""
+    return remove_repeated_substrings(_texts(spark, tables), window=400).selectExpr(
+        "doc_id",
+        f"bigint(length({TEXT_BYTES})) AS n_bytes",
+        f"{covered('removed_spans')} AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """How many of each document's words repeat ten consecutive words of a benchmark item."""
     benchmark = read_corpus_table(spark, tables, "benchmark")
@@ -90,6 +113,18 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.9 on shingles of three words."""
+    grouped = group_near_duplicates(_texts(spark, tables), width=3, percent=90)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest of all embeddings for each one whose id is divisible by 50."""
+    embeddings = read_corpus_table(spark, tables, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
+
+
 def packed_pieces(spark: SparkSession, tables: str, tokenizer_file: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
     tokenizer_file = tokenizer_file or default_tokenizer_file()
