@@ -20,8 +20,8 @@ from kiosklens.llm.spans import let
 
 UNKNOWN = "unknown"
 
-# A sentence ends at a stop before white space, except in "v. 2.0", or at a line without words.
-_SENTENCE_END = r"[.!?](?<!\b[vV]\.)\s|\n[ \t\r*#/;-]*+\n"
+# A sentence ends at a stop before white space, unless it abbreviates, or at a line without words.
+_SENTENCE_END = r"[.!?]\s(?<!\b(?:v|co|inc|ltd|corp)\.\s)|\n[ \t\r*#/;-]*+\n"
 # Stands for a sentence of ordinary prose, which no rule may reach across.
 _PROSE = "~"
 
