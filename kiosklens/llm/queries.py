@@ -1,12 +1,14 @@
 """The corpus operators with their production settings, as ``query(spark, tables)``.
 
 ``tables`` is a folder with ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as Parquet.
-Each query runs over whole tables and whole texts.
+Each query runs over whole tables and whole texts. Where plain SQL can state a result, that statement
+stands beside the query as ``<QUERY>_SQL``, in DuckDB's dialect, and the tests hold the query to it.
 """
 
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,8 @@ END_OF_DOCUMENT_ID = 2
 # A quarter of the ids is kept from training, so that accuracy can be measured on them.
 _HELD_OUT = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
 
+_LOWERED_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """The table ``<tables>/<name>.parquet``."""
@@ -113,6 +117,36 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+_WORDS_SQL = rf"regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+BENCHMARK_CONTAMINATION_SQL = f"""
+    WITH docs AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+    items AS (SELECT item_id, {_WORDS_SQL} AS words, least(len(words), 10) AS n FROM benchmark),
+    windows AS (
+        SELECT item_id::VARCHAR AS item, n,
+            unnest(list_transform(range(len(words) - n + 1), lambda i: words[i + 1:i + n])) phrase
+        FROM items WHERE n > 0
+    ),
+    phrases AS (
+        SELECT doc_id, unnest(range(len(words) - n + 1)) AS start,
+            unnest(list_transform(range(len(words) - n + 1), lambda i: words[i + 1:i + n])) phrase
+        FROM docs, (SELECT DISTINCT n FROM windows)
+    ),
+    hits AS (
+        SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+            string_agg(DISTINCT item, ',' ORDER BY item) AS listed
+        FROM (
+            SELECT doc_id, item, unnest(range(start, start + n)) AS word
+            FROM phrases JOIN windows USING (phrase)
+        )
+        GROUP BY doc_id
+    )
+    SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+        coalesce(n_items, 0) AS n_items, sha256(coalesce(listed, '')) AS items_sha256,
+        n_hit IS NOT NULL AS contaminated
+    FROM docs LEFT JOIN hits USING (doc_id)
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.9 on shingles of three words."""
     grouped = group_near_duplicates(_texts(spark, tables), width=3, percent=90)
