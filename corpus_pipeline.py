@@ -29,10 +29,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated runs of lines, and drop documents that lose all their words.
 
-    Null and empty texts have nothing to lose and stay.
+    A shortened text gets a new ``n_chars``. Null and empty texts have nothing to lose and stay.
     """
-    cut = remove_repeated_lines(_boxed(docs)).where(r"n_removed_lines = 0 OR clean_text RLIKE r'\S'")
+    cut = remove_repeated_lines(_boxed(docs), min_chars=50)
+    cut = cut.where(r"n_removed_lines = 0 OR clean_text RLIKE r'\S'")
     document = F.col("document").withField("text", F.col("clean_text"))
+    if kind := dict(docs.dtypes).get("n_chars"):
+        length = f"if(n_removed_lines = 0, document.n_chars, cast(length(clean_text) AS {kind}))"
+        document = document.withField("n_chars", F.expr(length))
     return cut.select(document.alias("document")).select("document.*")
 
 
