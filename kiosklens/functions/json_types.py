@@ -7,7 +7,7 @@ timestamps may be declared in objects, but not inside arrays or maps.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import types as T
 
@@ -70,23 +70,24 @@ def surely_has_types(variant: str, declared: T.DataType) -> str:
     return f"schema_of_variant({variant}) RLIKE r'^{_shape(declared)}$'"
 
 
-def has_readable_times(variant: str, path: str, schema: T.StructType) -> str:
-    """Whether all dates and timestamps in the object at ``path`` are absent, null or ISO 8601."""
-    texts = {_get(variant, f"{path}.{name}", "string"): kind for name, kind in _times(schema)}
+def has_readable_times(text_at: Callable[[str], str], schema: T.StructType) -> str:
+    """Whether all dates and timestamps are null or ISO 8601, given the text at a dotted path."""
     checks = [
-        f"({text} IS NULL OR {_TEXT_READERS[type(kind)](text)} IS NOT NULL)"
-        for text, kind in texts.items()
+        f"({text_at(path)} IS NULL OR {_TEXT_READERS[type(kind)](text_at(path))} IS NOT NULL)"
+        for path, kind in _times(schema)
     ]
     return f"({' AND '.join(checks) or 'true'})"
 
 
-def read_object(text: str, schema: T.StructType) -> str:
-    """JSON ``text`` that fits ``schema`` as a struct, for ``with_declared_types`` to finish."""
-    return f"from_json({text}, '{_as_written(schema).simpleString()}')"
+def as_written(declared: T.DataType) -> T.DataType:
+    """The type that JSON carries: dates and timestamps are text there."""
+    if isinstance(declared, T.StructType):
+        return T.StructType([T.StructField(f.name, as_written(f.dataType)) for f in declared])
+    return T.StringType() if type(declared) in _TEXT_READERS else declared
 
 
 def with_declared_types(value: str, declared: T.DataType) -> str:
-    """The result of ``read_object`` with its times parsed and its whole numbers as bigints."""
+    """A ``value`` of the type ``as_written``, with its dates and timestamps parsed."""
     if type(declared) in _TEXT_READERS:
         return _TEXT_READERS[type(declared)](value)
     if isinstance(declared, T.StructType) and any(_times(declared)):
@@ -95,7 +96,7 @@ def with_declared_types(value: str, declared: T.DataType) -> str:
             for field in declared
         )
         return f"nvl2({value}, struct({fields}), NULL)"
-    return f"CAST({value} AS {declared.simpleString()})"
+    return value
 
 
 def _get(variant: str, path: str, type_name: str) -> str:
@@ -134,19 +135,3 @@ def _times(schema: T.StructType) -> Iterator[tuple[str, T.DataType]]:
             yield from ((f"{field.name}.{name}", kind) for name, kind in _times(field.dataType))
         elif type(field.dataType) in _TEXT_READERS:
             yield field.name, field.dataType
-
-
-def _as_written(declared: T.DataType) -> T.DataType:
-    """The type under which Spark's JSON reader takes every accepted spelling of a value."""
-    match declared:
-        case T.StructType():
-            return T.StructType([T.StructField(f.name, _as_written(f.dataType)) for f in declared])
-        case T.ArrayType():
-            return T.ArrayType(_as_written(declared.elementType))
-        case T.MapType():
-            return T.MapType(declared.keyType, _as_written(declared.valueType))
-        case T.LongType():
-            return T.DecimalType(19, 0)
-        case T.TimestampType() | T.DateType():
-            return T.StringType()
-    return declared

@@ -7,20 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from kiosklens import schemas
 from kiosklens.operators.relational import aggregate, skew_safe_join
 from kiosklens.runtime import cached
-from kiosklens.sources.json_bodies import with_content, with_fault
+from kiosklens.sources.json_bodies import parse_json_column
 from kiosklens.sources.tables import write_sparse_table, write_table
 from kiosklens.sources.warehouse import Warehouse
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are not blank, each with its ``fault`` under the warehouse's schema."""
+def parse_lines(lines: DataFrame, *, read: bool = True) -> DataFrame:
+    """The lines that are not blank, each with its ``fault`` or its warehouse row as ``content``."""
     filled = lines.where(r"line_text RLIKE r'(?U)\S'")
-    return with_fault(filled, "line_text", schemas.WAREHOUSE_ROW, allow_unknown_fields=False)
+    return parse_json_column(
+        filled, "line_text", schemas.WAREHOUSE_ROW, allow_unknown_fields=False, read=read
+    )
 
 
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
     """Write and return the refused lines, with ``reason``, text and the size of their file."""
-    refused = check_lines(lines).where("fault IS NOT NULL")
+    refused = parse_lines(lines, read=False).where("fault IS NOT NULL")
     sizes = aggregate(lines, ["file_id"], "count(*) AS file_lines")
     rejects = skew_safe_join(refused, sizes, ["file_id"], "inner").selectExpr(
         "line_id", "file_id", "fault AS reason", "file_lines", "line_text"
@@ -34,7 +36,7 @@ def load_files(lines: DataFrame, warehouse: str, output: str) -> DataFrame:
     The other files are listed in ``refused_files`` in ``output`` and add no row at all.
     """
     table = Warehouse(lines.sparkSession, warehouse)
-    with cached(with_content(check_lines(lines), "line_text", schemas.WAREHOUSE_ROW)) as parsed:
+    with cached(parse_lines(lines)) as parsed:
         faults = aggregate(
             parsed.where("fault IS NOT NULL"),
             ["file_id"],

@@ -6,12 +6,11 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from kiosklens import schemas
 from kiosklens.operators.validation import Checked, apply_checks
 from kiosklens.runtime import cached, run_together
-from kiosklens.sources.responses import check_answers, unusable_answers
+from kiosklens.sources.responses import parse_answers, unusable_answers
 from kiosklens.sources.tables import write_sparse_table, write_table
 
 
@@ -28,14 +27,9 @@ def validate_feed(rows: DataFrame, checks: Mapping[str, str], output: str) -> Ch
 
 def quarantine_responses(responses: DataFrame, pages: DataFrame, path: str) -> DataFrame:
     """Write and return the unusable answers of both services, with their bodies."""
-
-    def check(answers: DataFrame, body: StructType) -> DataFrame:
-        faulty_body = "nvl2(fault, body, NULL) AS body"
-        return check_answers(answers, body).selectExpr("* EXCEPT (body)", faulty_body)
-
     with (
-        cached(check(responses, schemas.SESSION_BODY)) as checked_responses,
-        cached(check(pages, schemas.PAGE_BODY)) as checked_pages,
+        cached(parse_answers(responses, schemas.SESSION_BODY, read=False)) as checked_responses,
+        cached(parse_answers(pages, schemas.PAGE_BODY, read=False)) as checked_pages,
     ):
         sessions = unusable_answers(checked_responses, "sessions", ["pull_id"])
         images = unusable_answers(checked_pages, "images", ["pull_id", "request_cursor"])

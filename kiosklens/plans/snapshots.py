@@ -20,9 +20,9 @@ from kiosklens.operators.summaries import daily_summary
 from kiosklens.plans.landing import with_feed_totals, write_feeds
 from kiosklens.runtime import cached, run_together
 from kiosklens.sources.envelopes import (
-    IS_DAILY,
-    IS_WEEKLY,
+    DAILY,
     RANGE_COLUMNS,
+    WEEKLY,
     envelope_feeds,
     parse_envelopes,
     unsound_envelopes,
@@ -34,13 +34,13 @@ _KEYS = ("snapshot_id",)
 
 
 def daily_envelope_rows(parsed: DataFrame) -> DataFrame:
-    """The warehouse rows of the one-day envelopes, after their ``snapshot_id``."""
-    return joined_sessions(*envelope_feeds(parsed.where(IS_DAILY), _KEYS), _KEYS)
+    """The warehouse rows of envelopes parsed as ``DAILY``, after their ``snapshot_id``."""
+    return joined_sessions(*envelope_feeds(parsed, _KEYS), _KEYS)
 
 
 def weekly_envelope_tables(parsed: DataFrame) -> DataFrame:
-    """The training table of every date-range envelope, after its ``snapshot_id``."""
-    return training_table(*envelope_feeds(parsed.where(IS_WEEKLY), _KEYS), _KEYS)
+    """The training table of every envelope parsed as ``WEEKLY``, after its ``snapshot_id``."""
+    return training_table(*envelope_feeds(parsed, _KEYS), _KEYS)
 
 
 def split_snapshots(snapshots: DataFrame, output: str) -> DataFrame:
@@ -60,20 +60,20 @@ def split_snapshots(snapshots: DataFrame, output: str) -> DataFrame:
 
 def transform_daily_snapshots(snapshots: DataFrame, output: str) -> DataFrame:
     """Write the ``joined`` rows and the ``summary`` of each one-day envelope; return the latter."""
-    with _envelopes(snapshots, output) as parsed:
+    with _envelopes(snapshots, output, DAILY) as parsed:
         joined = write_json_records(daily_envelope_rows(parsed), f"{output}/joined")
     return write_json_records(daily_summary(joined, _KEYS), f"{output}/summary")
 
 
 def transform_weekly_snapshots(snapshots: DataFrame, output: str) -> DataFrame:
     """Write and return the daily ``metrics`` of each date-range envelope."""
-    with _envelopes(snapshots, output) as parsed:
+    with _envelopes(snapshots, output, WEEKLY) as parsed:
         return write_json_records(weekly_envelope_tables(parsed), f"{output}/metrics")
 
 
 def forecast_weekly_snapshots(snapshots: DataFrame, output: str) -> DataFrame:
     """Write and return a ``forecast`` of the week after each envelope's range, from it alone."""
-    with _envelopes(snapshots, output) as parsed:
+    with _envelopes(snapshots, output, WEEKLY) as parsed:
         ended = parsed.where("content.date_range.end IS NOT NULL")
         starts = ended.selectExpr(*_KEYS, f"{shift_date('content.date_range.end', 1)} AS run_date")
         forecast = forecast_each_series(weekly_envelope_tables(ended), future_frame(starts), _KEYS)
@@ -81,8 +81,8 @@ def forecast_weekly_snapshots(snapshots: DataFrame, output: str) -> DataFrame:
 
 
 @contextmanager
-def _envelopes(snapshots: DataFrame, output: str) -> Iterator[DataFrame]:
+def _envelopes(snapshots: DataFrame, output: str, kind: str | None = None) -> Iterator[DataFrame]:
     """Parse every envelope once, and set the unsound ones aside."""
-    with cached(parse_envelopes(snapshots)) as parsed:
+    with cached(parse_envelopes(snapshots, kind)) as parsed:
         write_sparse_table(unsound_envelopes(parsed), f"{output}/unsound")
         yield parsed

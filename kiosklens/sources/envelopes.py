@@ -10,8 +10,8 @@ from kiosklens import schemas
 from kiosklens.operators.feeds import Feeds
 from kiosklens.sources.json_bodies import parse_json_column, read_json_files
 
-IS_DAILY = "content.date IS NOT NULL"
-IS_WEEKLY = "content.date_range IS NOT NULL"
+# The field that only envelopes of each kind have.
+DAILY, WEEKLY = "date", "date_range"
 RANGE_COLUMNS = (
     "coalesce(content.date, content.date_range.start) AS range_start",
     "coalesce(content.date, content.date_range.end) AS range_end",
@@ -19,9 +19,9 @@ RANGE_COLUMNS = (
 UNSOUND_ENVELOPE = schemas.record(schemas.TABLES["feed_snapshots"], reason=schemas.TEXT)
 
 
-def parse_envelopes(snapshots: DataFrame) -> DataFrame:
-    """Add each envelope's ``fault``, null if it is sound, and its typed ``content``."""
-    return parse_json_column(snapshots, "body", schemas.ENVELOPE_BODY)
+def parse_envelopes(snapshots: DataFrame, kind: str | None = None) -> DataFrame:
+    """Add each envelope's ``fault``, and the typed ``content`` of all or of one ``kind`` only."""
+    return parse_json_column(snapshots, "body", schemas.ENVELOPE_BODY, read=kind or True)
 
 
 def envelope_feeds(parsed: DataFrame, keep: Sequence[str] = ()) -> Feeds:

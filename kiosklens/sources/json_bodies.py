@@ -1,59 +1,78 @@
-"""Parse JSON text under a declared schema, and say what is wrong instead of returning nulls."""
+"""Parse JSON text under a declared schema, and say what is wrong instead of returning nulls.
+
+Each text is parsed once, and its content comes from the very value that was checked. Texts that
+Spark's parser turns down get a second opinion in Python, which has none of its size limits.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
+from kiosklens import schemas
 from kiosklens.functions import json_types
+from kiosklens.sources.json_values import read_body
 
+# An escape for half a surrogate pair, or one that an escaped backslash makes hard to tell from it.
+_HIGH, _LOW = r"\\u[dD][89abAB]..", r"\\u[dD][c-fC-F].."
+_HALF_A_PAIR = rf"{_HIGH}(?!{_LOW})|{_LOW}(?<!{_HIGH}{_LOW})|\\\\u[dD]"
 
-def with_fault(
-    rows: DataFrame, text: str, schema: StructType, *, allow_unknown_fields: bool = True
-) -> DataFrame:
-    """Add the ``fault`` of the column ``text``, which is null if the text is sound.
-
-    The fault is the first that applies: ``malformed`` unless the text is exactly one well-formed
-    JSON object, ``unknown_field`` if those are not allowed, or ``wrong_type``.
-    """
-    # JSON allows a repeated key and its last value wins. Spark refuses it unless told otherwise.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-    root = ("_json", "$[0]")
-    is_whole = f"try_variant_get(_json, '$[1]._seal', 'bigint') <=> xxhash64({text})"
-    is_typed = (
-        f"{json_types.surely_has_types('_json', ArrayType(schema))}"
-        f" OR {json_types.has_types(*root, schema)}"
-    )
-    has_extras = "false" if allow_unknown_fields else json_types.has_unknown_field(*root, schema)
-    fault = f"""CASE
-        WHEN NOT ({json_types.is_object(*root)} AND {is_whole}) THEN 'malformed'
-        WHEN {has_extras} THEN 'unknown_field'
-        WHEN NOT (({is_typed}) AND {json_types.has_readable_times(*root, schema)}) THEN 'wrong_type'
-    END"""
-
-    parsed = _evaluate_once(rows, f"try_parse_json({_sealed(text)})", "_json")
-    return _evaluate_once(parsed, fault, "fault").drop("_json")
 
+def parse_json_column(
+    rows: DataFrame,
+    text: str,
+    schema: StructType,
+    *,
+    allow_unknown_fields: bool = True,
+    known_fault: str = "string(NULL)",
+    read: bool | str = True,
+) -> DataFrame:
+    """Turn the column ``text`` into typed ``content``, or else keep it and name its ``fault``.
 
-def with_content(checked: DataFrame, text: str, schema: StructType) -> DataFrame:
-    """Give rows without a ``fault`` their typed ``content`` in place of the raw ``text``.
+    The fault is the first that applies: the SQL expression ``known_fault`` unless it is null,
+    ``malformed`` unless the text is exactly one well-formed JSON object, ``unknown_field`` if those
+    are not allowed, or ``wrong_type``. Of a repeated key, the last value counts.
 
-    Faulty rows keep their text for quarantine, and their content is null.
+    Every text is checked. With ``read`` false no content is built, and with the name of a field
+    only that of the objects in which this field is not null.
     """
-    read = json_types.read_object(f"IF(fault IS NULL, {text}, NULL)", schema)
-    return _evaluate_once(checked, read, "_read").selectExpr(
-        f"* EXCEPT (_read, {text})",
+    # Spark stops reading after the first value and would miss trailing text. In an array that ends
+    # in an unguessable seal, anything but a single value breaks the syntax or moves the seal.
+    seal = uuid.uuid4().hex
+    sealed = f"""'[' || {text} || ',{{"_seal":"{seal}"}}]'"""
+    # A key with half a surrogate pair would fail the whole job, so Spark never sees one.
+    has_escape = rf"contains({text}, r'\ud') OR contains({text}, r'\uD')"
+    is_safe = f"{known_fault} IS NULL AND NOT (({has_escape}) AND {text} RLIKE r'{_HALF_A_PAIR}')"
+    parsed = _evaluate_once(rows, F.expr(f"try_parse_json(IF({is_safe}, {sealed}, NULL))"), "_json")
+
+    first = _first_opinion(schema, seal, allow_unknown_fields, read)
+    parsed = _evaluate_once(parsed, F.expr(f"IF(_json IS NULL, NULL, {first})"), "_first")
+    parsed = parsed.selectExpr(
+        f"* EXCEPT (_json, {text})",
+        f"explode(array(IF(_first IS NULL OR _first.fault IS NOT NULL, {text}, NULL))) AS {text}",
+    )
+    turned_down = F.expr(f"IF(_first IS NULL AND {known_fault} IS NULL, coalesce({text}, ''), NULL)")
+    second = _second_opinion(turned_down, schema, allow_unknown_fields)
+
+    readable = json_types.has_readable_times(lambda path: f"_second.content.{path}", schema)
+    fault = f"coalesce({known_fault}, _first.fault, _second.fault, IF({readable}, NULL, 'wrong_type'))"
+    is_wanted = f"_second.content.{read} IS NOT NULL" if isinstance(read, str) else read
+    content = f"coalesce(_first.content, IF({is_wanted} AND {readable}, _second.content, NULL))"
+    judged = _evaluate_once(parsed, second, "_second").selectExpr(
+        "* EXCEPT (_first, _second)", f"{fault} AS fault", f"{content} AS _written"
+    )
+    return judged.selectExpr(
+        f"* EXCEPT (_written, {text})",
         f"nvl2(fault, {text}, NULL) AS {text}",
-        f"{json_types.with_declared_types('_read', schema)} AS content",
+        f"{json_types.with_declared_types('_written', schema)} AS content",
     )
 
 
-def parse_json_column(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
-    """Turn the column ``text`` into typed ``content``, or else keep it and name its ``fault``."""
-    return with_content(with_fault(rows, text, schema), text, schema)
-
-
 def read_json_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The ``content`` of files that hold one JSON object each. An unsound file fails the read."""
     files = spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path", "value")
@@ -63,17 +82,53 @@ def read_json_files(spark: SparkSession, path: str, schema: StructType) -> DataF
     )
 
 
-def _sealed(text: str) -> str:
-    """The JSON that is checked in place of ``text``: an array of the text and its own hash.
+def _first_opinion(
+    schema: StructType, seal: str, allow_unknown_fields: bool, read: bool | str
+) -> str:
+    """A struct of the ``fault`` and the ``content`` of the sealed variant ``_json``."""
+    root = ("_json", "$[0]")
+
+    def at(path: str, type_name: str) -> str:
+        return f"try_variant_get(_json, '${path}', '{type_name}')"
 
-    Spark stops reading after the first value and would miss trailing text. In the array, anything
-    but a single value breaks the syntax or moves the hash. Surrogate escapes are swapped for
-    private-use ones, because a single key with half a pair would fail the whole job.
-    """
-    defused = rf"replace(replace({text}, r'\ud', r'\ue'), r'\uD', r'\ue')"
-    return f"""'[' || {defused} || ',{{"_seal":' || xxhash64({text}) || '}}]'"""
+    is_whole = f"{at('[1]._seal', 'string')} <=> '{seal}'"
+    is_typed = (
+        f"{json_types.surely_has_types('_json', ArrayType(schema))}"
+        f" OR {json_types.has_types(*root, schema)}"
+    )
+    readable = json_types.has_readable_times(lambda path: at(f"[0].{path}", "string"), schema)
+    has_extras = "false" if allow_unknown_fields else json_types.has_unknown_field(*root, schema)
+    is_wanted = f"{at(f'[0].{read}', 'string')} IS NOT NULL" if isinstance(read, str) else read
+    written = json_types.as_written(schema).simpleString()
+
+    def verdict(fault: str, content: str = f"CAST(NULL AS {written})") -> str:
+        return f"named_struct('fault', string({fault}), 'content', {content})"
+
+    return f"""CASE
+        WHEN NOT ({json_types.is_object(*root)} AND {is_whole}) THEN {verdict("'malformed'")}
+        WHEN {has_extras} THEN {verdict("'unknown_field'")}
+        WHEN NOT (({is_typed}) AND {readable}) THEN {verdict("'wrong_type'")}
+        WHEN {is_wanted} THEN {verdict("NULL", at("[0]", written))}
+        ELSE {verdict("NULL")}
+    END"""
+
+
+def _second_opinion(texts: Column, schema: StructType, allow_unknown_fields: bool) -> Column:
+    """A struct of the ``fault`` and the ``content`` of each text that is not null."""
+    written = json_types.as_written(schema)
+    verdict = schemas.record(fault=schemas.TEXT, content=written)
+
+    @F.arrow_udf(verdict)
+    def read_turned_down(batch: pa.Array) -> pa.Array:
+        verdicts = [
+            None if text is None else read_body(text, written, allow_unknown_fields)
+            for text in batch.to_pylist()
+        ]
+        return pa.array(verdicts, to_arrow_type(verdict))
+
+    return read_turned_down(texts)
 
 
-def _evaluate_once(rows: DataFrame, expression: str, name: str) -> DataFrame:
+def _evaluate_once(rows: DataFrame, value: Column, name: str) -> DataFrame:
     """Add a column that Spark will not copy, as an expression, into every filter that uses it."""
-    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+    return rows.withColumn(name, F.explode(F.array(value)))

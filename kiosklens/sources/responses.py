@@ -10,26 +10,23 @@ from pyspark.sql.types import StructType
 
 from kiosklens import schemas
 from kiosklens.operators.relational import aggregate, skew_safe_join
-from kiosklens.sources.json_bodies import read_json_files, with_content, with_fault
+from kiosklens.sources.json_bodies import parse_json_column, read_json_files
 
 
-def check_answers(answers: DataFrame, body: StructType) -> DataFrame:
-    """Add each answer's ``fault``: ``http_error``, a fault of its body, or null if it is usable."""
-    return with_fault(answers, "body", body).selectExpr(
-        "* EXCEPT (fault)", "IF(status_code = 200, fault, 'http_error') AS fault"
-    )
+def parse_answers(answers: DataFrame, body: StructType, *, read: bool = True) -> DataFrame:
+    """Add each answer's ``fault``, ``http_error`` or one of its body, or else its ``content``."""
+    failed = "IF(status_code = 200, NULL, 'http_error')"
+    return parse_json_column(answers, "body", body, known_fault=failed, read=read)
 
 
 def parse_session_responses(responses: DataFrame) -> DataFrame:
     """Add each answer's ``fault`` or, if it is usable, its typed ``content``."""
-    checked = check_answers(responses, schemas.SESSION_BODY)
-    return with_content(checked, "body", schemas.SESSION_BODY)
+    return parse_answers(responses, schemas.SESSION_BODY)
 
 
 def parse_image_pages(pages: DataFrame) -> DataFrame:
     """Add each page's ``fault`` or, if it is usable, its ``content`` and ``next_cursor``."""
-    checked = check_answers(pages, schemas.PAGE_BODY)
-    return with_content(checked, "body", schemas.PAGE_BODY).selectExpr("*", "content.next_cursor")
+    return parse_answers(pages, schemas.PAGE_BODY).selectExpr("*", "content.next_cursor")
 
 
 def session_documents(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

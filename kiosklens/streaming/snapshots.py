@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kiosklens.plans.snapshots import daily_envelope_rows
 from kiosklens.runtime import cached
 from kiosklens.sources.batch_tables import BatchTable
-from kiosklens.sources.envelopes import UNSOUND_ENVELOPE, parse_envelopes, unsound_envelopes
+from kiosklens.sources.envelopes import DAILY, UNSOUND_ENVELOPE, parse_envelopes, unsound_envelopes
 from kiosklens.sources.warehouse import Warehouse
 from kiosklens.streaming.job import StreamJob
 
@@ -30,7 +30,7 @@ class SnapshotLoadsStream(StreamJob):
         self.table = Warehouse(spark, warehouse or f"{folder}/warehouse")
 
     def transform(self, snapshots: DataFrame) -> DataFrame:
-        return parse_envelopes(snapshots)
+        return parse_envelopes(snapshots, DAILY)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         # A stream keeps its query id across restarts.

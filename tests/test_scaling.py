@@ -26,7 +26,6 @@ READ_ONLY_QUERIES = [
     summaries.daily_report,
     summaries.segment_daily_features,
     summaries.segment_imputed_metrics,
-    responses.read_image_pages,
     quality.join_rule_differences,
     quality.upload_reconciliation,
     quality.day_window_missed_images,
@@ -120,5 +119,6 @@ def test_a_date_window_reaches_the_parquet_scan(spark, awkward_tables, plan_of):
 
 def test_bodies_and_times_are_not_parsed_again_in_filters(spark, awkward_tables, plan_of):
     pages = plan_of(responses.read_image_pages(spark, awkward_tables))
-    assert (pages.count("parseJson"), pages.count("from_json")) == (1, 1)
+    assert [pages.count(step) for step in ("parseJson", "from_json", "ArrowEvalPython")] == [1, 0, 1]
+    assert not re.search("Join|BatchEvalPython", pages)
     assert plan_of(summaries.sales_summary(spark, awkward_tables)).count("try_cast") == 1
