@@ -1,6 +1,6 @@
 """Keep a warehouse of current truth while corrections, refunds and late images land in batches.
 
-Every table stores only the keys that a batch changes. A record counts only if it is newer than the
+A batch reads and writes only the keys that it changes. A record counts only if it is newer than the
 stored one, so batches may overlap, repeat or come out of order. Each step takes up all that the
 step before it has published since its own last batch, so nothing is lost when a run stops midway.
 """
@@ -16,16 +16,17 @@ from pyspark.sql.types import StructType
 from kiosklens import schemas
 from kiosklens.functions.measures import total
 from kiosklens.operators.prefix_join import PREFIX, join_image_stats
-from kiosklens.operators.relational import aggregate, skew_safe_join
+from kiosklens.operators.relational import aggregate
 from kiosklens.operators.sessions import IS_COMPLETED, flatten_sessions
-from kiosklens.runtime import run_together
+from kiosklens.runtime import cached, run_together
 from kiosklens.schemas import FLAG, INSTANT, TEXT, WHOLE
-from kiosklens.sources.batch_tables import KeyedTable
+from kiosklens.sources.keyed_tables import BucketedTable, KeyedTable
 
 _ASSET = schemas.record(
     asset_id=TEXT, session_id=TEXT, bytes=WHOLE, pixels=WHOLE, fetched_at=INSTANT
 )
 _DOCUMENT = schemas.record(schemas.FLAT_SESSION, completed=FLAG, fetched_at=INSTANT)
+_CODE_USE = schemas.record(session_id=TEXT, id=TEXT)
 
 # What one asset adds to the running totals of its prefix.
 _CONTRIBUTION = {
@@ -59,18 +60,18 @@ class LatestRecords(KeyedTable):
 
     def apply(self, records: DataFrame, batch: int) -> None:
         """Store the ``records`` that are newer than anything known about their key."""
-        columns = [self.key, *self._values]
-        known = self.versions_of(records).selectExpr(*columns, "true AS is_known")
+        columns = [*self.keys, *self._values]
+        known = self.versions.rows_of(records).selectExpr(*columns, "true AS is_known")
         compared = aggregate(
             known.union(records.selectExpr(*columns, "false")),
-            [self.key],
+            self.keys,
             f"max_by(struct({', '.join(self._values)}), fetched_at) AS newest",
             "max(fetched_at) FILTER (WHERE is_known) AS known_at",
             f"max_by(struct({', '.join(self._remembered)}), fetched_at)"
             " FILTER (WHERE is_known) AS replaced",
         )
         newer = compared.where("known_at IS NULL OR newest.fetched_at > known_at")
-        self.merge(newer.selectExpr(self.key, "newest.*", "replaced"), batch)
+        self.merge(newer.selectExpr(*self.keys, "newest.*", "replaced"), batch)
 
 
 class CurrentImageStats:
@@ -123,6 +124,7 @@ class CurrentWarehouse:
         self.spark = spark
         self.image_stats = CurrentImageStats(spark, folder)
         self.documents = LatestRecords(spark, f"{folder}/documents", _DOCUMENT, "id", ["completed"])
+        self.code_uses = BucketedTable(spark, f"{folder}/code_uses", _CODE_USE, ["session_id"])
         self.rows = KeyedTable(spark, f"{folder}/warehouse", schemas.WAREHOUSE_ROW, "id")
 
     def apply(self, sessions: DataFrame, images: DataFrame, batch: int | None = None) -> None:
@@ -138,20 +140,18 @@ class CurrentWarehouse:
         states = flatten_sessions(sessions, [f"{IS_COMPLETED} AS completed", "fetched_at"])
         run_together(
             self.spark,
-            partial(self.documents.apply, states, batch),
+            partial(self._store_documents, states, batch),
             partial(self.image_stats.apply, images, batch),
         )
-        documents = self.documents.versions
-        redelivered = documents.added_since(unfinished).where("completed OR replaced.completed")
-        recounted = skew_safe_join(
-            documents.read().where("completed"),
-            self.image_stats.totals.versions.added_since(unfinished),
-            ["session_id"],
-            "left_semi",
-        )
-        affected = self.documents.lookup(redelivered.unionByName(recounted))
-        rows = join_image_stats(affected, self.image_stats.read(affected))
-        self.rows.merge(rows, batch, delete_where="NOT completed")
+        redelivered = self.documents.versions.added_since(unfinished)
+        recounted = self.code_uses.rows_of(self.image_stats.totals.versions.added_since(unfinished))
+        ids = redelivered.where("completed OR replaced.completed").select("id")
+        with (
+            cached(ids.union(recounted.select("id"))) as ids,
+            cached(self.documents.lookup(ids)) as affected,
+        ):
+            rows = join_image_stats(affected, self.image_stats.read(affected))
+            self.rows.merge(rows, batch, delete_where="NOT completed")
 
     def apply_all(self, batches: Iterable[Sequence[DataFrame]]) -> None:
         """Apply ``(sessions, images)`` batches, numbered from 0, skipping the finished ones."""
@@ -161,3 +161,10 @@ class CurrentWarehouse:
     def read(self) -> DataFrame:
         """The warehouse after the last finished batch."""
         return self.rows.read()
+
+    def _store_documents(self, states: DataFrame, batch: int) -> None:
+        """Store newer states, and note each paid one's code so that a late image can find it."""
+        self.documents.apply(states, batch)
+        stored = self.documents.versions.added_since(self.code_uses.next_batch())
+        self.code_uses.append(stored.where("completed AND session_id IS NOT NULL"), batch)
+        self.code_uses.compact(batch, lambda uses: uses.distinct())

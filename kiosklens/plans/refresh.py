@@ -1,51 +1,193 @@
-"""Keep a stored daily summary right as new and late rows land, by redoing only their dates."""
+"""Keep a stored daily summary right as new and late rows land, at the cost of those rows alone.
+
+Rows are stored as sums per code, date and landing day; image sums have no date. For the codes in a
+batch, what they gave to each date so far is taken back and what they give now is added. No session
+is ever paired with an image, and neither the old feeds nor the other codes are read again.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType
 
 from kiosklens import schemas
-from kiosklens.functions.times import is_one_of
-from kiosklens.operators.feeds import START_DAY, Feeds, distinct_days
-from kiosklens.operators.prefix_join import PREFIX, joined_sessions
-from kiosklens.operators.relational import skew_safe_join
-from kiosklens.operators.sessions import paid_sessions
-from kiosklens.operators.summaries import daily_summary
-from kiosklens.sources.batch_tables import KeyedTable
+from kiosklens.functions.measures import total, whole_micros
+from kiosklens.functions.times import is_one_of, utc_date
+from kiosklens.operators.feeds import distinct_days
+from kiosklens.operators.prefix_join import PREFIX
+from kiosklens.operators.relational import aggregate
+from kiosklens.operators.sessions import flat_paid_sessions
+from kiosklens.runtime import cached
+from kiosklens.schemas import DAY, TEXT, WHOLE
+from kiosklens.sources.keyed_tables import COMPACT_AFTER, BucketedTable, KeyedTable
+
+# Sums that a date gets from its sessions alone.
+_SESSION_SUMS = {
+    "sessions": "count(date)",
+    "amount": "sum(transaction_amount)",
+    "with_amount": "count(transaction_amount)",
+    "discount": "sum(discount)",
+    "micros": f"sum({whole_micros('duration')})",
+    "with_duration": "count(duration)",
+    "copies": "sum(copies)",
+    "with_copies": "count(copies)",
+}
+# Sums over the images of a code, and what each session of that code gets from them.
+_IMAGE_SUMS = {
+    "bytes": "sum(bytes)",
+    "with_bytes": "count(bytes)",
+    "pixels": "sum(pixels)",
+    "with_pixels": "count(pixels)",
+}
+_IMAGE_SHARES = {
+    "bytes": "double(bytes)",
+    "mean_bytes": "try_divide(bytes, with_bytes)",
+    "pixels": "double(pixels)",
+    "mean_pixels": "try_divide(pixels, with_pixels)",
+}
+
+# Shares are decimals, so that taking one back cancels exactly what was once added.
+_SHARE = DecimalType(38, 10)
+_SESSION_TOTALS = schemas.record(
+    date=DAY, **{**dict.fromkeys(_SESSION_SUMS, WHOLE), "micros": DecimalType(38, 0)}
+)
+_ACTIVITY_KEYS = ["session_id", "date", "landed_on"]
+_ACTIVITY = schemas.record(
+    _SESSION_TOTALS, session_id=TEXT, landed_on=DAY, **dict.fromkeys(_IMAGE_SUMS, WHOLE)
+)
+_DAY_TOTALS = schemas.record(_SESSION_TOTALS, **dict.fromkeys(_IMAGE_SHARES, _SHARE))
+_STORED_DAY = schemas.record(schemas.DAILY_SUMMARY, totals=_DAY_TOTALS)
+
+# The summary's measures, from the totals of a day.
+_MEASURES = (
+    "amount AS transaction_amount",
+    "discount AS total_discount",
+    "with_amount AS total_transactions",
+    "micros / 1e6 AS total_duration",
+    "try_divide(micros / 1e6, with_duration) AS avg_duration",
+    "copies AS total_copies",
+    "try_divide(copies, with_copies) AS avg_copies",
+    "double(bytes) AS total_bytes",
+    "double(mean_bytes) / sessions AS avg_bytes",
+    "double(pixels) AS total_pixels",
+    "double(mean_pixels) / sessions AS avg_pixels",
+)
+
+
+def activity_rows(sessions: DataFrame, images: DataFrame) -> DataFrame:
+    """The dated paid sessions and the named images in one table. The inputs may be streams."""
+    landed_on = f"{utc_date('fetched_at')} AS landed_on"
+    starts = flat_paid_sessions(sessions, [landed_on]).selectExpr(
+        # Too long to be any image's prefix.
+        "coalesce(session_id, '(no code)') AS session_id",
+        f"{utc_date('start_time')} AS date",
+        "landed_on",
+        "transaction_amount",
+        "discount",
+        "duration",
+        "copies",
+    )
+    uploads = images.selectExpr(f"{PREFIX} AS session_id", landed_on, "bytes", "pixels")
+    return starts.where("date IS NOT NULL").unionByName(
+        uploads.where("session_id IS NOT NULL"), allowMissingColumns=True
+    )
 
 
 class StoredDailySummary:
-    """The daily summary as a table in which single dates can be replaced."""
+    """The daily summary as a table in which a batch rewrites only the dates that it touches.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, schemas.DAILY_SUMMARY, "date")
+    A date is touched by a new paid session, or by a new image of any of its paid sessions.
+    """
 
-    def store(self, sessions: DataFrame, images: DataFrame) -> None:
-        """Summarise whole days of ``sessions`` and store those dates."""
-        summary = daily_summary(joined_sessions(sessions, images))
-        self.table.merge(summary, self.table.next_batch())
+    def __init__(
+        self, spark: SparkSession, folder: str, compact_after: int = COMPACT_AFTER
+    ) -> None:
+        self.activity = BucketedTable(
+            spark, f"{folder}/activity", _ACTIVITY, ["session_id"], compact_after
+        )
+        self.table = KeyedTable(spark, f"{folder}/daily_summary", _STORED_DAY, "date")
 
-    def refresh(self, everything: Feeds, new: Feeds) -> DataFrame:
-        """Redo the dates that the ``new`` rows touch, from ``everything`` (old and new rows).
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Count further ``activity_rows``. A ``batch`` that is offered again counts once."""
+        self._apply(_sums(rows), batch)
 
-        A date is touched by a new paid session, or by a new image of any of its paid sessions.
-        Dates are recomputed, not added to, so refreshing twice is harmless. Returns the table with
-        the ``action`` taken for each date: ``inserted``, ``updated`` or ``kept``.
-        """
+    def store(self, sessions: DataFrame, images: DataFrame) -> None:
+        """Count all rows that have landed on some UTC days so far.
 
-        def dated(sessions: DataFrame) -> DataFrame:
-            return paid_sessions(sessions).selectExpr("id AS session_id", f"{START_DAY} AS date")
+        They replace what was counted for those landing days, so storing them again changes nothing.
+        """
+        with cached(_sums(activity_rows(sessions, images))) as sums:
+            stored = self.activity.buckets_of(sums)
+            same = [stored[key].eqNullSafe(sums[key]) for key in _ACTIVITY_KEYS]
+            counted = stored.join(sums, same, "left_semi")
+            negated = [f"-{name} AS {name}" for name in (*_SESSION_SUMS, *_IMAGE_SUMS)]
+            difference = sums.unionByName(counted.selectExpr(*_ACTIVITY_KEYS, *negated))
+            self._apply(_add_up(difference, _ACTIVITY_KEYS), self.activity.next_batch())
 
-        new_prefixes = new.images.selectExpr(f"{PREFIX} AS session_id").distinct()
-        all_paid = dated(everything.sessions).distinct()
-        owners = skew_safe_join(all_paid, new_prefixes, ["session_id"], "left_semi")
-        touched = distinct_days(owners.unionByName(dated(new.sessions)))
-        stored = distinct_days(self.table.read())
-        if touched:
-            self.store(everything.sessions.where(is_one_of(START_DAY, touched)), everything.images)
+    def refresh(self, sessions: DataFrame, images: DataFrame) -> DataFrame:
+        """``store``, and return each date with its ``action``: inserted, updated or kept."""
+        batch, known = self.table.next_batch(), distinct_days(self.table.versions.read())
+        self.store(sessions, images)
+        touched = distinct_days(self.table.versions.added_since(batch))
         action = f"""CASE
-            WHEN NOT {is_one_of("date", stored)} THEN 'inserted'
+            WHEN NOT {is_one_of("date", known)} THEN 'inserted'
             WHEN {is_one_of("date", touched)} THEN 'updated'
             ELSE 'kept'
         END"""
-        return self.table.read().selectExpr("*", f"{action} AS action")
+        return self.read().selectExpr("*", f"{action} AS action")
+
+    def read(self) -> DataFrame:
+        """The summary after the last finished batch."""
+        return self.table.read().drop("totals")
+
+    def _apply(self, sums: DataFrame, batch: int) -> None:
+        """Store ``sums``, then bring in all that the summary lacks, also from a stopped run."""
+        unfinished = self.table.next_batch()
+        self.activity.append(sums, batch)
+        self.activity.compact(batch, lambda rows: _add_up(rows, _ACTIVITY_KEYS))
+
+        new = self.activity.added_since(unfinished)
+        earlier = self.activity.rows_of(new, before=unfinished)
+        signed = earlier.selectExpr("*", "explode(array(1, -1)) AS sign", "0 AS news").unionByName(
+            new.selectExpr("*", "1 AS sign", "1 AS news")
+        )
+        changes = _shares(_add_up(signed.drop("landed_on"), ["sign", "session_id", "date"]))
+        stored = aggregate(self.table.versions.read(), ["date"], "max_by(totals, _batch) AS totals")
+        totals = _add_up(stored.selectExpr("totals.*", "0 AS news").unionByName(changes), ["date"])
+        touched = totals.where("news > 0").drop("news")
+        self.table.merge(touched.selectExpr("date", *_MEASURES, "struct(*) AS totals"), batch)
+
+
+def _sums(rows: DataFrame) -> DataFrame:
+    measures = [f"{measure} AS {name}" for name, measure in (_SESSION_SUMS | _IMAGE_SUMS).items()]
+    return aggregate(rows, _ACTIVITY_KEYS, *measures)
+
+
+def _add_up(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Sum every other column by ``keys``."""
+    sums = [f"{total(name)} AS {name}" for name in rows.columns if name not in keys]
+    return aggregate(rows, keys, *sums)
+
+
+def _shares(codes: DataFrame) -> DataFrame:
+    """What each code gives to each of its dates, times ``sign``. A code has one row per date.
+
+    ``news`` is positive where the date has new sessions of the code or the code has new images.
+    """
+    code = "OVER (PARTITION BY sign, session_id)"
+    with_images = codes.selectExpr(
+        "sign",
+        "date",
+        f"news + sum(IF(date IS NULL, news, 0)) {code} AS news",
+        *_SESSION_SUMS,
+        *[f"sum({name}) {code} AS {name}" for name in _IMAGE_SUMS],
+    )
+    return with_images.where("date IS NOT NULL").selectExpr(
+        "date",
+        "news",
+        *[f"sign * {name} AS {name}" for name in _SESSION_SUMS],
+        *[
+            f"CAST(sign * sessions * {share} AS {_SHARE.simpleString()}) AS {name}"
+            for name, share in _IMAGE_SHARES.items()
+        ],
+    )

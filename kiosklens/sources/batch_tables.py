@@ -1,46 +1,42 @@
 """Parquet tables that change one numbered batch at a time, each batch whole or not at all.
 
-A batch is written to a folder of its own and then published by an empty marker file. Readers see
-only marked folders, so a job that dies midway leaves the table as it was, and a batch that is
-offered again is recognised by its number. Nothing is ever overwritten or deleted. A table has one
-writer at a time.
+A batch is written to a folder of its own and then published by a marker file that names the folder.
+Readers see only marked folders, so a job that dies midway leaves the table as it was. A batch has
+one possible marker, so it is recognised when it is offered again, and of two writers that race for
+it one fails. Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Collection
 from datetime import date
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kiosklens import schemas
 from kiosklens.functions.times import is_one_of
-from kiosklens.operators.relational import latest, require_columns, skew_safe_join
+from kiosklens.operators.relational import require_columns
 from kiosklens.sources.files import Folder
 from kiosklens.sources.tables import empty_table
 
-COMPACT_AFTER = 16
-
 _ADDED = "added"
 _WHOLE = "whole"
-_MARKER = re.compile(r"_published/((\d+)-(added|whole)-(?:([\d-]{10})_([\d-]{10})-)?[0-9a-f-]+)")
+_MARKER = re.compile(r"_published/(\d+)-(added|whole)")
 
 
 class _Part(NamedTuple):
-    """A published folder: the rows ``added`` by a batch, or the ``whole`` table after it."""
+    """The rows ``added`` by a batch, or the ``whole`` of some batches up to and including it."""
 
     batch: int
     kind: str
-    name: str
-    first_day: str
-    last_day: str
 
-    def may_hold(self, days: Collection[date]) -> bool:
-        return not self.first_day or any(self.first_day <= str(d) <= self.last_day for d in days)
+    def __str__(self) -> str:
+        return f"{self.batch:010d}-{self.kind}"
 
 
 class BatchTable:
@@ -51,6 +47,7 @@ class BatchTable:
         self.path = path
         self.schema = schema
         self._markers = Folder(spark, f"{path}/_published")
+        self._marker = cache(lambda part: json.loads(self._markers.read(str(part))))
 
     def next_batch(self) -> int:
         """The number after the last published batch; 0 for a new table."""
@@ -61,139 +58,77 @@ class BatchTable:
 
         Naming the ``days`` that the rows belong to lets ``read_days`` pass the batch over.
         """
-        return self._publish(rows, batch, _ADDED, days)
+        return self._publish(rows, batch, _ADDED, days=[str(day) for day in days])
 
     def append_once(self, rows: DataFrame, token: str) -> None:
         """Add ``rows`` as the next batch, unless an earlier call with the same ``token`` did.
 
         This is for a writer that takes turns with others, and so cannot choose batch numbers.
         """
-        receipt = f"-{uuid.uuid5(uuid.NAMESPACE_OID, token).hex}"
-        if not any(part.name.endswith(receipt) for part in self._published()):
-            self._publish(rows, None, _ADDED, receipt=receipt)
+        if all(self._marker(part).get("token") != token for part in self._published()):
+            self._publish(rows, None, _ADDED, token=token)
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Make ``rows`` the table's contents. They may be computed from the table itself."""
-        self._publish(rows, batch, _WHOLE)
+    def replace(self, rows: DataFrame, batch: int | None = None, since: int = 0) -> None:
+        """Put ``rows`` in place of all batches from ``since`` on. They may come from the table."""
+        self._publish(rows, batch, _WHOLE, since=since)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was just ``before`` that batch."""
-        return self._scan(self._live(before))
+    def read(self, before: int | None = None, since: int = 0) -> DataFrame:
+        """The table as it is now or was just ``before`` that batch, from batch ``since`` on."""
+        return self._scan([part for part in self._live(before) if part.batch >= since])
 
-    def read_days(self, day: str, days: Collection[date], before: int | None = None) -> DataFrame:
+    def read_days(self, day: str, days: Collection[date]) -> DataFrame:
         """The rows whose column ``day`` is among ``days``. Batches of other days are not listed."""
-        parts = [part for part in self._live(before) if part.may_hold(days)]
+        wanted = set(map(str, days))
+        parts = [p for p in self._live() if wanted & set(self._marker(p).get("days") or wanted)]
         return self._scan(parts).where(is_one_of(day, days))
 
-    def base_and_rest(self) -> tuple[DataFrame, DataFrame]:
-        """The table in two parts: the rows of its oldest batch, and those appended after it."""
-        parts = self._live()
-        return self._scan(parts[:1]), self._scan(parts[1:])
-
     def added_since(self, batch: int) -> DataFrame:
         """The rows that ``batch`` and all later batches appended."""
         parts = [part for part in self._published() if part.batch >= batch and part.kind == _ADDED]
         return self._scan(parts)
 
-    def appends_since_replace(self) -> int:
-        """How many appended folders a reader has to open."""
-        return sum(part.kind == _ADDED for part in self._live())
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that neither readers nor a resumed batch need, for housekeeping to expire."""
-        parts = self._published()
-        needed = self._live(before=self.next_batch() - 1)
-        return [f"{self.path}/{part.name}" for part in parts if needed and part < needed[0]]
+    def superseded_paths(self) -> list[str]:
+        """Markers and folders that neither readers nor a resumed batch need, for housekeeping."""
+        last = self.next_batch() - 1
+        needed = self._live(before=last)
+        spent = [part for part in self._published() if part.batch < last and part not in needed]
+        markers = [f"_published/{part}" for part in spent if "token" not in self._marker(part)]
+        folders = [self._marker(part)["folder"] for part in spent]
+        return [f"{self.path}/{name}" for name in markers + folders]
 
     def _published(self) -> list[_Part]:
         markers = _MARKER.findall(self._markers.listing())
-        return sorted(_Part(int(batch), kind, name, *days) for name, batch, kind, *days in markers)
+        return sorted(_Part(int(batch), kind) for batch, kind in markers)
 
     def _live(self, before: int | None = None) -> list[_Part]:
-        parts = [part for part in self._published() if before is None or part.batch < before]
-        start = max((at for at, part in enumerate(parts) if part.kind == _WHOLE), default=0)
-        return parts[start:]
-
-    def _scan(self, parts: list[_Part]) -> DataFrame:
+        live = []
+        for part in reversed(self._published()):
+            if before is None or part.batch < before:
+                live.append(part)
+                before = self._marker(part).get("since", part.batch)
+        return live[::-1]
+
+    def _scan(self, parts: list[_Part], schema: StructType | None = None) -> DataFrame:
         if not parts:
-            return empty_table(self.spark, self.schema)
-        paths = [f"{self.path}/{part.name}" for part in parts]
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _publish(
-        self,
-        rows: DataFrame,
-        batch: int | None,
-        kind: str,
-        days: Collection[date] = (),
-        receipt: str = "",
-    ) -> int:
+            return empty_table(self.spark, schema or self.schema)
+        paths = [f"{self.path}/{self._marker(part)['folder']}" for part in parts]
+        return self.spark.read.schema(schema or self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
+    def _publish(self, rows: DataFrame, batch: int | None, kind: str, **details: object) -> int:
         require_columns(rows, self.schema.names, f"the input for {self.path}")
         seen = self._published()
         last = seen[-1].batch if seen else -1
-        batch = last + 1 if batch is None else batch
-        if any((part.batch, part.kind) == (batch, kind) for part in seen):
-            return batch
-        if seen and (batch, kind) < (last, seen[-1].kind):
-            raise ValueError(f"batch {batch} comes too late: {self.path} is at batch {last}")
-        span = f"{min(days)}_{max(days)}-" if days else ""
-        name = f"{batch:010d}-{kind}-{span}{uuid.uuid4().hex}{receipt}"
-        rows.to(self.schema).write.parquet(f"{self.path}/{name}")
-        if self._published() != seen:
+        part = _Part(last + 1 if batch is None else batch, kind)
+        if part in seen:
+            return part.batch
+        if seen and part < seen[-1]:
+            raise ValueError(f"batch {part.batch} comes too late: {self.path} is at batch {last}")
+        folder = f"{part}-{uuid.uuid4().hex}"
+        self._write(rows.to(self.schema), f"{self.path}/{folder}")
+        if self._published()[-1:] != seen[-1:]:
             raise RuntimeError(f"another writer changed {self.path}; this batch is not published")
-        self._markers.touch(name)
-        return batch
-
-
-class KeyedTable:
-    """A table with one current row per ``key``, where a batch stores only the rows it changes.
-
-    Readers take each key's newest version. After ``compact_after`` batches the versions are folded
-    into one copy, so reads do not slow down with the table's age.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: str,
-        compact_after: int = COMPACT_AFTER,
-    ) -> None:
-        self.key = key
-        self.compact_after = compact_after
-        versioned = schemas.record(schema, _batch=schemas.WHOLE, _deleted=schemas.FLAG)
-        self.versions = BatchTable(spark, path, versioned)
-
-    def next_batch(self) -> int:
-        """The number after the last published batch; 0 for a new table."""
-        return self.versions.next_batch()
-
-    def merge(self, changes: DataFrame, batch: int, delete_where: str = "false") -> None:
-        """Insert or update one row per key, or delete its key where ``delete_where`` holds."""
-        marks = (f"{batch} AS _batch", f"({delete_where}) IS TRUE AS _deleted")
-        self.versions.append(changes.selectExpr("*", *marks), batch)
-        if self.versions.appends_since_replace() >= self.compact_after:
-            self.versions.replace(self._all_current(), self.next_batch() - 1)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._all_current().drop("_batch", "_deleted")
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``wanted``."""
-        return self._current(self.versions_of(wanted)).drop("_batch", "_deleted")
-
-    def versions_of(self, wanted: DataFrame) -> DataFrame:
-        """Every stored version of the keys in ``wanted``."""
-        keys = wanted.select(self.key).distinct()
-        return skew_safe_join(self.versions.read(), keys, [self.key], "left_semi")
-
-    def _all_current(self) -> DataFrame:
-        """The base, most of a compacted table, is unique by key and needs no aggregation."""
-        base, changes = self.versions.base_and_rest()
-        unchanged = base.where("NOT _deleted").join(changes, self.key, "left_anti")
-        return unchanged.unionByName(self._current(changes))
-
-    def _current(self, versions: DataFrame) -> DataFrame:
-        return latest(versions, [self.key], "_batch").where("NOT _deleted")
+        self._markers.publish(str(part), json.dumps({"folder": folder, **details}))
+        return part.batch

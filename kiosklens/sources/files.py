@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -9,11 +12,12 @@ class Folder:
     """A folder that need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = hadoop.Path(path)
+        self._jvm, self._new_array = spark._jvm, spark.sparkContext._gateway.new_array
+        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._paths_of = hadoop.FileUtil.stat2Paths
-        self._as_text = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString
+        self._paths_of = self._hadoop.FileUtil.stat2Paths
+        self._as_text = self._jvm.org.apache.commons.lang3.ArrayUtils.toString
 
     def listing(self) -> str:
         """The paths of all entries as one text, so that a long listing costs no more calls."""
@@ -21,9 +25,19 @@ class Folder:
             return ""
         return self._as_text(self._paths_of(self._files.listStatus(self._path)))
 
-    def touch(self, name: str) -> None:
-        """Create the empty file ``name``, which must not exist."""
-        self._files.create(self._child(name), False).close()
+    def publish(self, name: str, text: str) -> None:
+        """Make the file ``name`` appear with all its ``text`` at once, or fail if it exists."""
+        draft = self._child(f".draft-{uuid.uuid4().hex}")
+        with closing(self._files.create(draft, False)) as file:
+            file.write(text.encode())
+        uri, settings = self._files.getUri(), self._files.getConf()
+        context = self._hadoop.FileContext.getFileContext(uri, settings)
+        context.rename(draft, self._child(name), self._new_array(self._hadoop.Options.Rename, 0))
+
+    def read(self, name: str) -> str:
+        """The text of the small file ``name``."""
+        with closing(self._files.open(self._child(name))) as file:
+            return file.readAllBytes().decode()
 
     def make(self, name: str) -> None:
         """Create the subfolder ``name`` unless it exists."""

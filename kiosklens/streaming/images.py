@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kiosklens import schemas
 from kiosklens.functions.times import duration_seconds, parse_timestamp, utc_date
-from kiosklens.operators.feeds import START_TEXT, UPLOAD_TEXT, distinct_days
+from kiosklens.operators.feeds import START_TEXT, UPLOAD_TEXT
 from kiosklens.operators.prefix_join import PREFIX
 from kiosklens.operators.relational import skew_safe_join
 from kiosklens.operators.sessions import paid_sessions
 from kiosklens.plans.current_state import CurrentImageStats
-from kiosklens.runtime import cached
 from kiosklens.schemas import DAY, FLAG, INSTANT, REAL, TEXT, WHOLE
 from kiosklens.sources.batch_tables import BatchTable
+from kiosklens.sources.keyed_tables import COMPACT_AFTER, BucketedTable
 from kiosklens.streaming.job import StreamJob
 
 _CODE_AND_DAY = ["session_id", "date"]
@@ -44,16 +44,19 @@ class SessionImagesStream(StreamJob):
     """Pair paid sessions with the images that were uploaded under their code on their day.
 
     Without a watermark, a stream-to-stream join would hold both feeds in its state for ever and
-    could not split a busy code. Arrivals go to a table instead, and each batch is joined with the
-    earlier arrivals of its own days only.
+    could not split a busy code. Arrivals go to a table instead, and each batch fetches from it only
+    the other feed's earlier rows of its own codes and days.
     """
 
     inputs = ("app_states", "image_assets")
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, compact_after: int = COMPACT_AFTER
+    ) -> None:
         super().__init__(spark, folder)
         arrival = schemas.record(_LINK, is_session=FLAG, happened_at=INSTANT)
-        self.arrivals = BatchTable(spark, f"{folder}/arrivals", arrival)
+        keys = ["is_session", *_CODE_AND_DAY]
+        self.arrivals = BucketedTable(spark, f"{folder}/arrivals", arrival, keys, compact_after)
         pair = schemas.record(_LINK, seconds_after_start=REAL)
         self.table = BatchTable(spark, f"{folder}/pairs", pair)
 
@@ -75,12 +78,15 @@ class SessionImagesStream(StreamJob):
         return arrivals.selectExpr("*", f"{utc_date('happened_at')} AS date")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows.where("date IS NOT NULL").sortWithinPartitions("date")) as dated:
-            days = distinct_days(dated)
-            self.arrivals.append(dated, batch, days)
+        self.arrivals.append(rows.where("date IS NOT NULL"), batch)
+        self.arrivals.compact(batch)
         new = self.arrivals.added_since(batch)
-        old = self.arrivals.read_days("date", days, before=batch)
-        self.table.append(_pair(new, old.union(new)).union(_pair(old, new)), batch)
+        counterparts = new.selectExpr("NOT is_session AS is_session", *_CODE_AND_DAY)
+        old_sessions, old_images = (
+            self.arrivals.buckets_of(counterparts.where(feed), before=batch)
+            for feed in ("is_session", "NOT is_session")
+        )
+        self.table.append(_pair(new, old_images.union(new)).union(_pair(old_sessions, new)), batch)
 
     def result(self) -> DataFrame:
         """All pairs so far, and once each session row that has none yet."""

@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from kiosklens import schemas
 from kiosklens.operators.feeds import landing_spans
 from kiosklens.runtime import parallelism, run_together
-from kiosklens.sources.batch_tables import BatchTable, KeyedTable
+from kiosklens.sources.batch_tables import BatchTable
 from kiosklens.sources.files import Folder
+from kiosklens.sources.keyed_tables import KeyedTable
 
 MAX_BATCH_BYTES = 256 * 1024**3
 
@@ -25,15 +26,22 @@ _STARTING = Lock()
 
 
 def read_arrivals(
-    spark: SparkSession, inbox: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    max_file_age_days: int = 36_500,
 ) -> DataFrame:
-    """Stream the Parquet files that appear below ``<inbox>/<table>``, a backlog in portions."""
+    """Stream the Parquet files that appear below ``<inbox>/<table>``, a backlog in portions.
+
+    Spark remembers the names of all files up to ``max_file_age_days`` older than the newest, and
+    skips older ones. Lower it only where files always carry the time of their arrival.
+    """
     return (
         spark.readStream.schema(schemas.TABLES[table])
         .option("recursiveFileLookup", True)
         .option("maxBytesPerTrigger", max_batch_bytes)
-        # By default Spark skips a file whose timestamp is a week older than the newest one's.
-        .option("maxFileAge", "36500d")
+        .option("maxFileAge", f"{max_file_age_days}d")
         .parquet(f"{inbox}/{table}")
     )
 

@@ -14,7 +14,8 @@ from kiosklens.operators.relational import aggregate
 from kiosklens.operators.sessions import IS_COMPLETED, flat_paid_sessions
 from kiosklens.runtime import cached
 from kiosklens.schemas import DAY, FLAG, INSTANT, TEXT, WHOLE
-from kiosklens.sources.batch_tables import BatchTable, KeyedTable
+from kiosklens.sources.batch_tables import BatchTable
+from kiosklens.sources.keyed_tables import KeyedTable
 from kiosklens.streaming.job import StreamJob
 
 # Rows that agree in these columns are copies of one delivery.

@@ -3,75 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DecimalType
 
-from kiosklens import schemas
-from kiosklens.functions.measures import total, whole_micros
-from kiosklens.functions.times import utc_date
-from kiosklens.operators.prefix_join import PREFIX
-from kiosklens.operators.relational import aggregate, skew_safe_join
-from kiosklens.operators.sessions import flat_paid_sessions
-from kiosklens.schemas import DAY, TEXT, WHOLE
-from kiosklens.sources.batch_tables import COMPACT_AFTER, BatchTable
+from kiosklens.plans.refresh import StoredDailySummary, activity_rows
+from kiosklens.sources.keyed_tables import COMPACT_AFTER
 from kiosklens.streaming.job import StreamJob
 
-# Sums that a date gets from its sessions alone.
-_SESSION_SUMS = {
-    "sessions": "count(date)",
-    "amount": "sum(transaction_amount)",
-    "with_amount": "count(transaction_amount)",
-    "discount": "sum(discount)",
-    "micros": f"sum({whole_micros('duration')})",
-    "with_duration": "count(duration)",
-    "copies": "sum(copies)",
-    "with_copies": "count(copies)",
-}
-# Sums over the images of a code, and what each session of that code gets from them.
-_IMAGE_SUMS = {
-    "bytes": "sum(bytes)",
-    "with_bytes": "count(bytes)",
-    "pixels": "sum(pixels)",
-    "with_pixels": "count(pixels)",
-}
-_IMAGE_SHARES = {
-    "bytes": "double(bytes)",
-    "mean_bytes": "try_divide(bytes, with_bytes)",
-    "pixels": "double(pixels)",
-    "mean_pixels": "try_divide(pixels, with_pixels)",
-}
-
-# Shares are decimals, so that taking one back cancels exactly what was once added.
-_SHARE = DecimalType(38, 10)
-_SESSION_TOTALS = schemas.record(
-    date=DAY, **{**dict.fromkeys(_SESSION_SUMS, WHOLE), "micros": DecimalType(38, 0)}
-)
-_ACTIVITY = schemas.record(_SESSION_TOTALS, session_id=TEXT, **dict.fromkeys(_IMAGE_SUMS, WHOLE))
-_DAY_TOTALS = schemas.record(_SESSION_TOTALS, **dict.fromkeys(_IMAGE_SHARES, _SHARE))
-_STORED_DAY = schemas.record(schemas.DAILY_SUMMARY, totals=_DAY_TOTALS)
-
-# The summary's measures, from the totals of a day.
-_MEASURES = (
-    "amount AS transaction_amount",
-    "discount AS total_discount",
-    "with_amount AS total_transactions",
-    "micros / 1e6 AS total_duration",
-    "try_divide(micros / 1e6, with_duration) AS avg_duration",
-    "copies AS total_copies",
-    "try_divide(copies, with_copies) AS avg_copies",
-    "double(bytes) AS total_bytes",
-    "double(mean_bytes) / sessions AS avg_bytes",
-    "double(pixels) AS total_pixels",
-    "double(mean_pixels) / sessions AS avg_pixels",
-)
-
 
 class DailySummaryStream(StreamJob):
-    """Keep the eleven daily measures current, counting an image for every session of its code.
-
-    Each batch is stored as sums per code and date; image sums have no date. For the codes in the
-    batch, what they gave to each date so far is taken back and what they give now is added. No
-    session is ever paired with an image, and the other codes are not aggregated again.
-    """
+    """Keep the eleven daily measures current, counting an image for every session of its code."""
 
     inputs = ("app_states", "image_assets")
 
@@ -79,64 +18,14 @@ class DailySummaryStream(StreamJob):
         self, spark: SparkSession, folder: str, compact_after: int = COMPACT_AFTER
     ) -> None:
         super().__init__(spark, folder)
-        self.compact_after = compact_after
-        self.activity = BatchTable(spark, f"{folder}/activity", _ACTIVITY)
-        self.table = BatchTable(spark, f"{folder}/daily_summary", _STORED_DAY)
+        self.summary = StoredDailySummary(spark, folder, compact_after)
+        self.table = self.summary.table
 
     def transform(self, sessions: DataFrame, images: DataFrame) -> DataFrame:
-        starts = flat_paid_sessions(sessions).selectExpr(
-            "session_id",
-            f"{utc_date('start_time')} AS date",
-            "transaction_amount",
-            "discount",
-            "duration",
-            "copies",
-        )
-        uploads = images.selectExpr(f"{PREFIX} AS session_id", "bytes", "pixels")
-        return starts.where("date IS NOT NULL").unionByName(
-            uploads.where("session_id IS NOT NULL"), allowMissingColumns=True
-        )
+        return activity_rows(sessions, images)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        sums = {**_SESSION_SUMS, **_IMAGE_SUMS}
-        keys = ["session_id", "date"]
-        measures = [f"{measure} AS {name}" for name, measure in sums.items()]
-        self.activity.append(aggregate(rows, keys, *measures), batch)
-
-        new = self.activity.added_since(batch)
-        earlier = self.activity.read(before=batch)
-        touched = skew_safe_join(earlier, new.select("session_id"), ["session_id"], "left_semi")
-        signed = touched.selectExpr("*", "explode(array(1, -1)) AS sign").unionByName(
-            new.selectExpr("*", "1 AS sign")
-        )
-        changes = _shares(_add_up(signed, ["sign", *keys]))
-        totals = _add_up(self.table.read().select("totals.*").unionByName(changes), ["date"])
-        self.table.replace(totals.selectExpr("date", *_MEASURES, "struct(*) AS totals"), batch)
-
-        if self.activity.appends_since_replace() >= self.compact_after:
-            self.activity.replace(_add_up(self.activity.read(), keys), batch)
+        self.summary.add(rows, batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("totals")
-
-
-def _add_up(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Sum every other column by ``keys``."""
-    sums = [f"{total(name)} AS {name}" for name in rows.columns if name not in keys]
-    return aggregate(rows, keys, *sums)
-
-
-def _shares(codes: DataFrame) -> DataFrame:
-    """What each code gives to each of its dates, times ``sign``. A code has one row per date."""
-    code = "OVER (PARTITION BY sign, session_id)"
-    with_images = codes.selectExpr(
-        "sign", "date", *_SESSION_SUMS, *[f"sum({name}) {code} AS {name}" for name in _IMAGE_SUMS]
-    )
-    return with_images.where("date IS NOT NULL").selectExpr(
-        "date",
-        *[f"sign * {name} AS {name}" for name in _SESSION_SUMS],
-        *[
-            f"CAST(sign * sessions * {share} AS {_SHARE.simpleString()}) AS {name}"
-            for name, share in _IMAGE_SHARES.items()
-        ],
-    )
+        return self.summary.read()

@@ -13,16 +13,16 @@ from kiosklens.sources.files import Folder
 @contextmanager
 def crash_when_publishing(number: int = 1, *, just_after: bool = False) -> Iterator[None]:
     """Expect the block to die just before, or ``just_after``, it publishes its n-th batch."""
-    touch, calls = Folder.touch, []
+    publish, calls = Folder.publish, []
 
-    def touch_or_crash(folder: Folder, name: str) -> None:
+    def publish_or_crash(folder: Folder, name: str, text: str) -> None:
         calls.append(name)
         crashes = len(calls) == number
         if just_after or not crashes:
-            touch(folder, name)
+            publish(folder, name, text)
         if crashes:
             raise OSError("the machine was lost")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="machine was lost"):
-        patch.setattr(Folder, "touch", touch_or_crash)
+        patch.setattr(Folder, "publish", publish_or_crash)
         yield

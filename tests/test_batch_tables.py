@@ -8,7 +8,9 @@ from pathlib import Path
 import pytest
 
 from kiosklens import schemas
-from kiosklens.sources.batch_tables import BatchTable, KeyedTable
+from kiosklens.sources.batch_tables import BatchTable
+from kiosklens.sources.files import Folder
+from kiosklens.sources.keyed_tables import BucketedTable, KeyedTable
 from tests.comparing import keyed, rows_of
 
 ROW = schemas.record(id=schemas.WHOLE, note=schemas.TEXT)
@@ -69,6 +71,35 @@ def test_reading_days_opens_only_the_batches_that_may_hold_them(spark, tmp_path)
     assert (ids(second_day), len(second_day.inputFiles())) == ([1, 7], 2)
 
 
+def test_of_two_writers_that_race_for_a_batch_one_fails(spark, table, monkeypatch):
+    publish = Folder.publish
+
+    def let_a_rival_in_first(folder, name, text):
+        monkeypatch.undo()
+        BatchTable(spark, table.path, ROW).append(notes(spark, range(7, 8)))
+        publish(folder, name, text)
+
+    monkeypatch.setattr(Folder, "publish", let_a_rival_in_first)
+    with pytest.raises(Exception, match="already exists"):
+        table.append(notes(spark, range(2)))
+    assert ids(table.read()) == [7]
+
+
+def test_compaction_rewrites_old_batches_ever_more_rarely(spark, tmp_path):
+    table, folded = BucketedTable(spark, str(tmp_path), ROW, ["id"], compact_after=2), []
+
+    def fold(rows):
+        folded.append(ids(rows))
+        return rows
+
+    for batch in range(7):
+        table.append(notes(spark, range(batch, batch + 1)), batch)
+        table.compact(batch, fold)
+    assert folded == [[0, 1], [0, 1, 2, 3], [4, 5]]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert [ids(table.read(before=n)) for n in range(8)] == [list(range(n)) for n in range(8)]
+
+
 def test_a_missing_column_is_refused(spark, table):
     with pytest.raises(ValueError, match="lacks the columns note"):
         table.append(spark.range(1))
@@ -82,11 +113,9 @@ def test_keyed_rows_survive_compaction_and_expiry(spark, tmp_path):
     table.merge(notes(spark, range(3, 4), "'back'"), 3)
     table.merge(notes(spark, range(9), "'replayed'"), 3)
 
-    superseded = table.versions.superseded_folders()
-    assert [Path(folder).name[:16] for folder in superseded] == [
-        "0000000000-added",
-        "0000000001-added",
-    ]
+    superseded = table.versions.superseded_paths()
+    first_two = ["0000000000-added", "0000000001-added"]
+    assert [Path(path).name[:16] for path in superseded] == first_two + first_two
     in_use = table.read().inputFiles() + table.versions.read(before=3).inputFiles()
     assert not [file for file in in_use for folder in superseded if folder in file]
     current = {key: row["note"] for key, row in keyed(table.read(), "id").items()}

@@ -31,7 +31,10 @@ JOBS = {
     "sales": (SalesWithCutoffStream, streams.STREAM_SALES_WITH_CUTOFF_SQL),
     "alerts": (RevenueAlertsStream, streams.STREAM_REVENUE_ALERTS_SQL),
     "image stats": (ImageStatsStream, streams.STREAM_IMAGE_STATS_SQL),
-    "session images": (SessionImagesStream, streams.STREAM_SESSION_IMAGES_SQL),
+    "session images": (
+        partial(SessionImagesStream, compact_after=2),
+        streams.STREAM_SESSION_IMAGES_SQL,
+    ),
 }
 
 
