@@ -21,8 +21,8 @@ def nest_images(matches: DataFrame) -> DataFrame:
     """Per code, the sorted list of its matched image records together with their statistics.
 
     The list is one value of the result, so it has to fit in memory. Only codes of paid sessions
-    are ever collected; where even those have millions of images, ``match_images`` gives the same
-    links as flat rows.
+    are ever collected; where even those have millions of images, ``image_links`` gives the same
+    records as flat rows.
     """
     image = f"struct({', '.join(schemas.IMAGE_RECORD.names)})"
     nested = f"sort_array(collect_list({image})) AS matched_images"
@@ -35,33 +35,35 @@ def attach_summary(sessions: DataFrame, summary: DataFrame) -> DataFrame:
     return skew_safe_join(flat, summary, ["session_id"], "left")
 
 
+def image_links(sessions: DataFrame, images: DataFrame) -> DataFrame:
+    """Each image record once per paid code in its name: the nested lists as flat rows."""
+    linked = images_by_code(images, paid_codes(sessions))
+    return linked.selectExpr("session_id", *schemas.IMAGE_RECORD.names)
+
+
 def sessions_with_nested_images(sessions: DataFrame, images: DataFrame) -> DataFrame:
     """One row per paid session with its image records nested in ``uploaded_images``."""
-    nested = nest_images(images_by_code(images, paid_codes(sessions)))
-    return attach_summary(sessions, nested).selectExpr(
-        *schemas.SESSION_ATTRIBUTES.names,
-        "coalesce(matched_images, array()) AS uploaded_images",
-        *_SIZES_OR_ZEROS,
-    )
+    return _with_nested_images(sessions, image_links(sessions, images))
 
 
 def fact_sessions(sessions: DataFrame, images: DataFrame) -> DataFrame:
     """The measures of every paid session. Image sizes are summed without listing any record."""
-    return attach_summary(sessions, matched_image_stats(images, paid_codes(sessions))).selectExpr(
-        "session_id",
-        "start_time",
-        "duration",
-        "transaction_amount",
-        "discount",
-        "retry_attempts",
-        "copies",
-        *_SIZES_OR_ZEROS,
-    )
+    return _facts(sessions, matched_image_stats(images, paid_codes(sessions)))
 
 
 def dim_sessions(sessions: DataFrame, images: DataFrame) -> DataFrame:
     """The attributes of every paid session, with all four times parsed and its images nested."""
-    return sessions_with_nested_images(sessions, images).selectExpr(
+    return dimension_from_links(sessions, image_links(sessions, images))
+
+
+def facts_from_links(sessions: DataFrame, links: DataFrame) -> DataFrame:
+    """``fact_sessions`` from stored ``image_links``, without another search."""
+    return _facts(sessions, aggregate(links, ["session_id"], *IMAGE_AGGREGATES))
+
+
+def dimension_from_links(sessions: DataFrame, links: DataFrame) -> DataFrame:
+    """``dim_sessions`` from stored ``image_links``, without another search."""
+    return _with_nested_images(sessions, links).selectExpr(
         "session_id",
         f"{parse_timestamp('app_start_time')} AS app_start_time",
         "start_time",
@@ -73,3 +75,24 @@ def dim_sessions(sessions: DataFrame, images: DataFrame) -> DataFrame:
         f"{parse_timestamp('expiry_time')} AS expiry_time",
         "uploaded_images",
     )
+
+
+def _with_nested_images(sessions: DataFrame, links: DataFrame) -> DataFrame:
+    return attach_summary(sessions, nest_images(links)).selectExpr(
+        *schemas.SESSION_ATTRIBUTES.names,
+        "coalesce(matched_images, array()) AS uploaded_images",
+        *_SIZES_OR_ZEROS,
+    )
+
+
+def _facts(sessions: DataFrame, image_stats: DataFrame) -> DataFrame:
+    return attach_summary(sessions, image_stats).selectExpr(
+        "session_id",
+        "start_time",
+        "duration",
+        "transaction_amount",
+        "discount",
+        "retry_attempts",
+        "copies",
+        *_SIZES_OR_ZEROS,
+    )

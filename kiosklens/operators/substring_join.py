@@ -19,14 +19,16 @@ from kiosklens.functions.text import session_key
 from kiosklens.operators.prefix_join import IMAGE_AGGREGATES
 from kiosklens.operators.relational import aggregate, skew_safe_join
 from kiosklens.operators.sessions import paid_sessions
+from kiosklens.runtime import checkpoint
 
 # The hashed end of an anchor. It has at most 2**20 values, so their set can always be broadcast.
 _ENDING = f"pmod(hash(right(_anchor, 3)), {2**20})"
 
 
 def paid_codes(sessions: DataFrame) -> DataFrame:
-    """The distinct non-empty codes of paid sessions, as ``session_id``."""
-    return paid_sessions(sessions).where("id <> ''").selectExpr("id AS session_id").distinct()
+    """The distinct non-empty codes of paid sessions, as ``session_id``, stored for a search."""
+    codes = paid_sessions(sessions).where("id <> ''").selectExpr("id AS session_id")
+    return checkpoint(codes.distinct())
 
 
 def candidate_codes(named: DataFrame, codes: DataFrame) -> DataFrame:
@@ -56,9 +58,15 @@ def candidate_codes(named: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def name_links(images: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each distinct ``public_id`` with every code that it contains. A name is searched once."""
+    candidates = candidate_codes(images.select("public_id").distinct(), codes)
+    return skew_safe_join(candidates, codes, ["session_id"], "left_semi")
+
+
 def images_by_code(images: DataFrame, codes: DataFrame) -> DataFrame:
     """Each image row once per code that its name contains."""
-    return skew_safe_join(candidate_codes(images, codes), codes, ["session_id"], "left_semi")
+    return skew_safe_join(images, name_links(images, codes), ["public_id"], "inner")
 
 
 def matched_image_stats(images: DataFrame, codes: DataFrame) -> DataFrame:
@@ -78,9 +86,10 @@ def match_images(sessions: DataFrame, images: DataFrame) -> DataFrame:
     """
     owners = paid_sessions(sessions).selectExpr("_id AS id", "id AS session_id")
     sizes = images.selectExpr("asset_id", "public_id", "bytes", "pixels")
-    candidates = candidate_codes(sizes, paid_codes(sessions))
-    pairs = skew_safe_join(owners, candidates, ["session_id"], "inner")
-    found = candidates.select("session_id").distinct()
+    links = checkpoint(name_links(images, paid_codes(sessions)))
+    linked = skew_safe_join(sizes, links, ["public_id"], "inner")
+    pairs = skew_safe_join(owners, linked, ["session_id"], "inner")
+    found = links.select("session_id").distinct()
     unmatched = skew_safe_join(owners, found, ["session_id"], "left_anti")
     return pairs.unionByName(unmatched, allowMissingColumns=True).selectExpr(
         *owners.columns, *sizes.columns
@@ -89,6 +98,6 @@ def match_images(sessions: DataFrame, images: DataFrame) -> DataFrame:
 
 def referenced_images(sessions: DataFrame, images: DataFrame) -> DataFrame:
     """The image records that at least one paid session claims, each as often as it is stored."""
-    claimed = images_by_code(images.select("public_id").distinct(), paid_codes(sessions))
+    claimed = name_links(images, paid_codes(sessions))
     kept = skew_safe_join(images, claimed, ["public_id"], "left_semi")
     return kept.selectExpr(*schemas.IMAGE_RECORD.names)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from kiosklens.operators.star import dim_sessions, fact_sessions
+from kiosklens.operators.star import dimension_from_links, facts_from_links, image_links
 from kiosklens.operators.summaries import daily_summary
 from kiosklens.periods import DayRange
 from kiosklens.plans.landing import write_snapshot
@@ -27,17 +27,19 @@ def build_star_schema(
 ) -> StarSchema:
     """Write ``fact_sessions``, ``dim_sessions`` and ``combined_summary`` from the rows of ``days``.
 
-    The feeds are read once, into a ``snapshot`` of those days. The sales, behaviour and operations
-    measures all come from one pass over the fact table.
+    The feeds are read once, into a ``snapshot`` of those days. Names are searched once, into the
+    flat table ``image_links``, which stays easy to read however many images a code has. The sales,
+    behaviour and operations measures all come from one pass over the fact table.
     """
     feeds = write_snapshot(sessions, images, days, f"{output}/snapshot")
+    links = write_table(image_links(*feeds), f"{output}/image_links")
 
     def write_measures() -> tuple[DataFrame, DataFrame]:
-        facts = write_table(fact_sessions(*feeds), f"{output}/fact_sessions")
+        facts = write_table(facts_from_links(feeds.sessions, links), f"{output}/fact_sessions")
         return facts, write_table(daily_summary(facts), f"{output}/combined_summary")
 
     def write_dimension() -> DataFrame:
-        return write_table(dim_sessions(*feeds), f"{output}/dim_sessions")
+        return write_table(dimension_from_links(feeds.sessions, links), f"{output}/dim_sessions")
 
     measures, dimension = run_together(sessions.sparkSession, write_measures, write_dimension)
     return StarSchema(facts=measures[0], dimension=dimension, summary=measures[1])

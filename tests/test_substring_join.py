@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from kiosklens.operators.star import fact_sessions
 from kiosklens.operators.substring_join import match_images, referenced_images
+from kiosklens.periods import DayRange
+from kiosklens.plans.star import build_star_schema
 from tests.building import frame, image, session
-from tests.comparing import rows_of
+from tests.comparing import keyed, rows_of
 
 
 @pytest.mark.parametrize("alphabet", ["ab", "aA.% 📷"])
@@ -41,3 +44,22 @@ def test_matches_equal_brute_force(spark, alphabet):
     assert Counter((row["session_id"], row["total_bytes"]) for row in facts) == Counter(
         (row["id"], sum(each["bytes"] for each in owned(row))) for row in sessions
     )
+
+
+def test_codes_that_match_most_images_keep_every_record(spark, tmp_path):
+    previews = [image(f"p{n}", "DEMO00_preview", 1) for n in range(3000)]
+    photos = [image(f"i{n}", f"{n:06}_1_", 1) for n in range(6000)]
+    expected = {"DEMO00": 3000, "_": 9000, "000007": 1}
+    sessions = frame(spark, "app_states", [session(code, code) for code in expected])
+    day = DayRange(date(2024, 11, 8), date(2024, 11, 8))
+    images = frame(spark, "image_assets", previews + photos)
+    built = build_star_schema(sessions, images, day, str(tmp_path))
+
+    links = spark.read.parquet(f"{tmp_path}/image_links").groupBy("session_id").count()
+    sizes = [
+        links.selectExpr("session_id", "count AS n"),
+        built.facts.selectExpr("session_id", "total_bytes AS n"),
+        built.dimension.selectExpr("session_id", "size(uploaded_images) AS n"),
+    ]
+    for rows in sizes:
+        assert {code: row["n"] for code, row in keyed(rows, "session_id").items()} == expected
