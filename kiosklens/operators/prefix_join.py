@@ -50,6 +50,11 @@ def image_stats(images: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def with_zero_filled_bytes(stats: DataFrame) -> DataFrame:
+    """``image_stats`` whose ``avg_bytes`` counts unknown sizes as 0."""
+    return stats.drop("avg_bytes").withColumnRenamed("avg_bytes_zero_filled", "avg_bytes")
+
+
 def join_image_stats(flat: DataFrame, stats: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Turn flattened sessions into warehouse rows; measures that ``stats`` lacks become 0.
 
@@ -74,7 +79,7 @@ def joined_sessions(
     """One warehouse row per paid session. Images match only within the same ``keys``."""
     stats = image_stats(images, keys)
     if zero_fill_bytes:
-        stats = stats.drop("avg_bytes").withColumnRenamed("avg_bytes_zero_filled", "avg_bytes")
+        stats = with_zero_filled_bytes(stats)
     return join_image_stats(flat_paid_sessions(sessions, keys), stats, keys)
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple, TypeVar
@@ -13,15 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from kiosklens.forecasting.forests import ForestBundle, train_forests
 from kiosklens.forecasting.horizon import forecast_week
 from kiosklens.operators.feeds import Feeds
-from kiosklens.operators.prefix_join import image_stats, joined_sessions
+from kiosklens.operators.prefix_join import image_stats, join_image_stats, with_zero_filled_bytes
 from kiosklens.operators.profiling import null_profile
 from kiosklens.operators.reports import forecast_report, performance_report
-from kiosklens.operators.series import last_week_totals, training_table
-from kiosklens.operators.sessions import paid_sessions
+from kiosklens.operators.series import last_week_totals, with_features
+from kiosklens.operators.sessions import flat_paid_sessions
 from kiosklens.operators.summaries import daily_metrics
 from kiosklens.periods import DayRange
 from kiosklens.plans.landing import write_snapshot
-from kiosklens.runtime import new_folder, run_together
+from kiosklens.runtime import cached, checkpoint, new_folder, run_together
 from kiosklens.sources.json_records import write_json_records
 
 Output = TypeVar("Output")
@@ -66,16 +67,14 @@ def run_weekly(sessions: DataFrame, images: DataFrame, run_date: date, output: s
 
 def write_training_table(feeds: Feeds, output: str) -> DataFrame:
     """Write the ``training_table`` of ``feeds`` with their ``row_counts`` and ``null_profile``."""
-    tables = {
-        "training_table": training_table,
-        "row_counts": row_counts,
-        "null_profile": stage_null_profile,
-    }
-
-    def write(name: str) -> DataFrame:
-        return write_json_records(tables[name](*feeds), f"{output}/{name}")
-
-    return run_together(feeds.sessions.sparkSession, *[partial(write, name) for name in tables])[0]
+    with _transform_stages(*feeds) as stages:
+        tables = {
+            "training_table": with_features(stages["daily_metrics"]),
+            "row_counts": _row_counts(stages),
+            "null_profile": _null_profile(stages),
+        }
+        writes = [partial(write_json_records, tables[name], f"{output}/{name}") for name in tables]
+        return run_together(feeds.sessions.sparkSession, *writes)[0]
 
 
 def train_and_save(table: DataFrame, path: str) -> str:
@@ -100,29 +99,37 @@ def write_reports(table: DataFrame, forecast: DataFrame, output: str) -> list[Da
     )
 
 
-def row_counts(sessions: DataFrame, images: DataFrame) -> DataFrame:
-    """How many rows the feeds have, how many sessions are paid and how many prefixes there are."""
-    datasets = {
-        "app_states": sessions,
-        "image_assets": images,
-        "paid_sessions": paid_sessions(sessions),
-        "image_prefixes": image_stats(images),
-    }
-    counts = [
-        rows.selectExpr(f"'{name}' AS dataset", "count(*) AS row_count")
-        for name, rows in datasets.items()
-    ]
-    return reduce(DataFrame.union, counts)
-
-
 def stage_null_profile(sessions: DataFrame, images: DataFrame) -> DataFrame:
     """Nulls per column in both feeds, the joined sessions and the daily metrics."""
-    joined = joined_sessions(sessions, images, zero_fill_bytes=True)
-    return null_profile(
-        {
+    with _transform_stages(sessions, images) as stages:
+        return checkpoint(_null_profile(stages))
+
+
+@contextmanager
+def _transform_stages(sessions: DataFrame, images: DataFrame) -> Iterator[dict[str, DataFrame]]:
+    """The datasets on the way to the daily metrics. Inside the block, the join is built once."""
+    with (
+        cached(with_zero_filled_bytes(image_stats(images))) as stats,
+        cached(join_image_stats(flat_paid_sessions(sessions), stats)) as joined,
+    ):
+        yield {
             "app_states": sessions,
             "image_assets": images,
+            "image_prefixes": stats,
             "joined": joined,
             "daily_metrics": daily_metrics(joined),
         }
-    )
+
+
+def _row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
+    """How many rows the feeds have, how many sessions are paid and how many prefixes there are."""
+    datasets = {**stages, "paid_sessions": stages["joined"]}
+    counts = [
+        datasets[name].selectExpr(f"'{name}' AS dataset", "count(*) AS row_count")
+        for name in ("app_states", "image_assets", "paid_sessions", "image_prefixes")
+    ]
+    return reduce(DataFrame.union, counts)
+
+
+def _null_profile(stages: Mapping[str, DataFrame]) -> DataFrame:
+    return null_profile({name: rows for name, rows in stages.items() if name != "image_prefixes"})

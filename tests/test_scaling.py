@@ -9,13 +9,14 @@ import pytest
 
 from kiosklens.operators.feeds import date_window
 from kiosklens.operators.prefix_join import joined_sessions
-from kiosklens.operators.substring_join import match_images
+from kiosklens.operators.substring_join import match_images, name_links, paid_codes
 from kiosklens.operators.summaries import daily_summary
 from kiosklens.periods import DayRange
-from kiosklens.queries import insights, quality, responses, sessions, star, summaries
+from kiosklens.queries import forecasts, insights, quality, responses, sessions, star, summaries
 from kiosklens.sources.tables import read_feeds
-from tests.building import frame, image, session
+from tests.building import frame, image, session, write_tables
 from tests.comparing import assert_same_rows
+from tests.measuring import plans_run_by, rows_read_by
 
 READ_ONLY_QUERIES = [
     sessions.sessions_with_image_stats,
@@ -54,6 +55,7 @@ def large_cluster(set_conf):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "200",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
         }
     )
@@ -73,7 +75,9 @@ def feeds_with_a_hot_code(spark, hot_sessions):
 
 @pytest.mark.parametrize("query", READ_ONLY_QUERIES, ids=lambda query: query.__name__)
 def test_no_pairwise_joins_and_no_python(spark, awkward_tables, plan_of, large_cluster, query):
-    plan = plan_of(query(spark, awkward_tables))
+    last_plans = []
+    plan = plans_run_by(spark, lambda: last_plans.append(plan_of(query(spark, awkward_tables))))
+    plan += last_plans.pop()
     assert not re.search("NestedLoop|Cartesian|EvalPython|InPandas|InArrow", plan)
 
 
@@ -85,11 +89,32 @@ def test_a_code_shared_by_a_third_of_the_sessions_is_split(spark, plan_of, large
 
 
 def test_a_code_in_a_third_of_the_image_names_is_split(spark, plan_of, large_cluster):
-    pairs = match_images(*feeds_with_a_hot_code(spark, hot_sessions=False))
-    assert sum(row.session_id == "HOT000" for row in pairs.collect()) == 6000
-    final_plan = plan_of(pairs)
-    for key in ("_anchor", "session_id"):
-        assert re.search(rf"skew=true\) \[_key_hash#\w+, {key}#.*Inner", final_plan)
+    states, assets = feeds_with_a_hot_code(spark, hot_sessions=False)
+    joins = {
+        "_anchor": name_links(assets, paid_codes(states)),
+        "session_id": match_images(states, assets),
+    }
+    for key, pairs in joins.items():
+        assert sum(row.session_id == "HOT000" for row in pairs.collect()) == 6000
+        assert re.search(rf"skew=true\) \[_key_hash#\w+, {key}#.*Inner", plan_of(pairs))
+
+
+@pytest.mark.parametrize("query", [star.match_images_by_substring, star.star_schema_build])
+def test_names_are_cut_into_pieces_once(spark, awkward_tables, set_conf, query):
+    set_conf({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = plans_run_by(spark, lambda: query(spark, awkward_tables).collect())
+    assert plans.count("explode(sequence(") == 1
+
+
+def test_the_weekly_tables_share_one_join(spark, tmp_path):
+    rows = 2000
+    tables = write_tables(
+        tmp_path,
+        app_states=[session(f"s{n}", f"{n:06}") for n in range(rows)],
+        image_assets=[image(f"i{n}", f"{n:06}_1") for n in range(rows)],
+    )
+    # Each feed is read for the snapshot, the join, its row count and its null counts.
+    assert rows_read_by(spark, forecasts.weekly_training_table, spark, tables) < 8.1 * rows
 
 
 @pytest.mark.parametrize("query", [quality.describe_sessions, responses.follow_image_cursors])
@@ -119,6 +144,6 @@ def test_a_date_window_reaches_the_parquet_scan(spark, awkward_tables, plan_of):
 
 def test_bodies_and_times_are_not_parsed_again_in_filters(spark, awkward_tables, plan_of):
     pages = plan_of(responses.read_image_pages(spark, awkward_tables))
-    assert [pages.count(step) for step in ("parseJson", "from_json", "ArrowEvalPython")] == [1, 0, 1]
+    assert list(map(pages.count, ["parseJson", "from_json", "ArrowEvalPython"])) == [1, 0, 1]
     assert not re.search("Join|BatchEvalPython", pages)
     assert plan_of(summaries.sales_summary(spark, awkward_tables)).count("try_cast") == 1
