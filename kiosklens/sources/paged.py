@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from kiosklens import schemas
 from kiosklens.periods import DayRange
+from kiosklens.runtime import parallelism
 
 PAGE_SIZE = 50
 _RECORDS_PER_BATCH = 5000
@@ -35,9 +36,12 @@ class PageRequest(NamedTuple):
 
 
 class Page(NamedTuple):
-    """The service's answer. The last page has no ``next_cursor``, or an empty one."""
+    """The service's answer. The last page has no ``next_cursor``, or an empty one.
 
-    records: Sequence[Mapping[str, Any]]
+    Records in an Arrow batch reach Spark without ever becoming Python objects.
+    """
+
+    records: pa.RecordBatch | Sequence[Mapping[str, Any]]
     next_cursor: str | None = None
 
 
@@ -50,7 +54,7 @@ def read_paged(
     days: DayRange,
     *,
     page_size: int = PAGE_SIZE,
-    slices_per_day: int = 1,
+    slices_per_day: int | None = None,
     on_error: Literal["raise", "stop"] = "raise",
     schema: StructType = schemas.IMAGE_RECORD,
 ) -> DataFrame:
@@ -58,10 +62,12 @@ def read_paged(
 
     ``fetch`` signals a failed request by raising. That fails the read, unless ``on_error`` is
     ``"stop"``: the slice then ends with the pages it already has. A cursor that comes again is a
-    failure too. Raise ``slices_per_day`` to spread a busy day over more tasks.
+    failure too. By default every day has enough slices to occupy the whole cluster on its own;
+    lower ``slices_per_day`` for a service that takes only whole days or limits its clients.
     """
     if on_error not in ("raise", "stop"):
         raise ValueError(f"on_error must be 'raise' or 'stop', not {on_error!r}")
+    slices_per_day = parallelism(spark) if slices_per_day is None else slices_per_day
     if page_size < 1 or slices_per_day < 1:
         raise ValueError("page_size and slices_per_day must be at least 1")
     origin = datetime.combine(days.start, time(), UTC)
@@ -74,20 +80,26 @@ def read_paged(
     def read_slices(assigned: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number in chain.from_iterable(batch.column(0).to_pylist() for batch in assigned):
             request = PageRequest(slice_start(number), slice_start(number + 1), page_size)
-            for records in batched(_follow(fetch, request, on_error), _RECORDS_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(list(records), arrow_schema)
+            pages = (_as_batch(page, arrow_schema) for page in _follow(fetch, request, on_error))
+            yield from map(pa.concat_batches, batched(pages, 1 + _RECORDS_PER_BATCH // page_size))
 
     return spark.range(slices, numPartitions=slices).mapInArrow(read_slices, schema)
 
 
-def _follow(fetch: Fetcher, request: PageRequest, on_error: str) -> Iterator[Mapping[str, Any]]:
-    """The records of one slice, page after page."""
+def _as_batch(page: Page, schema: pa.Schema) -> pa.RecordBatch:
+    if isinstance(page.records, pa.RecordBatch):
+        return page.records.select(schema.names).cast(schema)
+    return pa.RecordBatch.from_pylist(list(page.records), schema)
+
+
+def _follow(fetch: Fetcher, request: PageRequest, on_error: str) -> Iterator[Page]:
+    """The pages of one slice."""
     asked = set()
     try:
         while request.cursor not in asked:
             asked.add(request.cursor)
             page = fetch(request)
-            yield from page.records
+            yield page
             if not page.next_cursor:
                 return
             request = request._replace(cursor=page.next_cursor)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
+import pyarrow as pa
 import pytest
 
 from kiosklens.periods import DayRange
@@ -18,6 +20,8 @@ RECORDS = 2 * [
 ]
 IN_RANGE = [row for row in RECORDS if "2024-11-04" <= row["created_at"] < "2024-11-07"]
 
+read_by_day = partial(read_paged, slices_per_day=1)
+
 
 def search(trouble=lambda request: None):
     """A fetcher over the records above. ``trouble`` may raise, or answer in its place."""
@@ -54,21 +58,40 @@ def test_page_size_and_slicing_make_no_difference(spark, page_size, slices_per_d
     assert by_asset(rows_of(read)) == by_asset(IN_RANGE)
 
 
+def test_one_busy_day_is_spread_over_the_whole_cluster(spark, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": "12"})
+    read = read_paged(spark, search(), DayRange(DAYS.start, DAYS.start), page_size=3)
+    per_task = read.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert [row["count"] for row in rows_of(per_task)] == [4] * 12
+    assert by_asset(rows_of(read)) == by_asset(IN_RANGE)[:48]
+
+
+def test_pages_may_be_arrow_batches_with_further_columns(spark):
+    fetch_rows = search()
+
+    def fetch(request):
+        page = fetch_rows(request)
+        batch = pa.RecordBatch.from_pylist([{"etag": 1, **row} for row in page.records])
+        return page._replace(records=batch)
+
+    assert by_asset(rows_of(read_by_day(spark, fetch, DAYS, page_size=7))) == by_asset(IN_RANGE)
+
+
 def test_a_failed_request_fails_the_read(spark):
     with pytest.raises(Exception, match="the search is down"):
-        read_paged(spark, failing_second_page(), DAYS, page_size=10).collect()
+        read_by_day(spark, failing_second_page(), DAYS, page_size=10).collect()
 
 
 def test_stop_mode_keeps_the_pages_already_read(spark):
-    read = read_paged(spark, failing_second_page(), DAYS, page_size=10, on_error="stop")
+    read = read_by_day(spark, failing_second_page(), DAYS, page_size=10, on_error="stop")
     assert read.count() == 48 + 10 + 48
 
 
 def test_a_cursor_that_comes_again_ends_the_slice(spark):
     stuck = search(lambda request: Page(RECORDS[:1], "1"))
-    assert read_paged(spark, stuck, DAYS, on_error="stop").count() == 3 * 2
+    assert read_by_day(spark, stuck, DAYS, on_error="stop").count() == 3 * 2
     with pytest.raises(Exception, match="came again"):
-        read_paged(spark, stuck, DAYS).collect()
+        read_by_day(spark, stuck, DAYS).collect()
 
 
 def test_a_retried_task_yields_no_record_twice(spark, tmp_path):
@@ -79,7 +102,7 @@ def test_a_retried_task_yields_no_record_twice(spark, tmp_path):
             failed_once.touch()
             raise ConnectionError("the search is down")
 
-    read_paged(spark, search(trouble), DAYS, page_size=10).write.parquet(f"{tmp_path}/records")
+    read_by_day(spark, search(trouble), DAYS, page_size=10).write.parquet(f"{tmp_path}/records")
     assert failed_once.exists()
     assert by_asset(rows_of(spark.read.parquet(f"{tmp_path}/records"))) == by_asset(IN_RANGE)
 
