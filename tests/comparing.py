@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
+from decimal import Decimal
 
 import duckdb
 import pyarrow as pa
@@ -45,6 +47,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert not differing, f"expected {differing} in {row}"
 
 
+def assert_same_report(actual: pa.Table, expected: pa.Table, unrounded: pa.Table) -> None:
+    """The same cells per ``date``, except that a value exactly halfway may round either way."""
+    assert actual.schema.names == expected.schema.names
+    got, wanted = keyed(actual, "date"), keyed(expected, "date")
+    assert got.keys() == wanted.keys()
+    values = {str(day): row for day, row in keyed(unrounded, "date").items()}
+    for day, row in got.items():
+        for name in (name for name in row if row[name] != wanted[day][name]):
+            cells, problem = (row[name], wanted[day][name]), f"expected {wanted[day]} for {row}"
+            assert all(re.fullmatch(r"-?\d+\.\d\d", cell) for cell in cells), problem
+            low, high = sorted(map(Decimal, cells))
+            assert high - low == Decimal("0.01"), problem
+            assert math.isclose(values[day][name], (low + high) / 2, rel_tol=1e-14), problem
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo is not None:
         return value.astimezone(UTC).replace(tzinfo=None)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
+import pyarrow as pa
 import pytest
 
 from kiosklens.queries.catalog import all_queries, sql_of
-from tests.comparing import assert_same_rows, run_sql
+from kiosklens.queries.summaries import DAILY_SUMMARY_SQL, daily_report
+from tests.comparing import assert_same_report, assert_same_rows, run_sql
 
 EXACT_QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 FOLDERS = ("sample_tables", "awkward_tables", "empty_tables")
@@ -31,6 +34,28 @@ def runs(spark, request, query):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_query_matches_its_sql(request, query, runs, folder):
-    expected = run_sql(request.getfixturevalue(folder), sql_of(query))
+    tables = request.getfixturevalue(folder)
+    expected = run_sql(tables, sql_of(query))
     assert expected.num_rows > 0 or folder == "empty_tables"
-    assert_same_rows(runs[folder].result(), expected)
+    if query is daily_report:
+        assert_same_report(runs[folder].result(), expected, run_sql(tables, DAILY_SUMMARY_SQL))
+    else:
+        assert_same_rows(runs[folder].result(), expected)
+
+
+@pytest.mark.parametrize(
+    ("value", "cell", "accepted"),
+    [
+        (1066496.675, "1066496.67", True),
+        (1066496.675, "1066496.68", True),
+        (1066496.675, "1066496.66", False),
+        (1066496.675, "1066496.680", False),
+        (1066496.675, "1,066,496.68", False),
+        (1066496.674999, "1066496.68", False),
+        (1066496.67, "1066496.68", False),
+    ],
+)
+def test_a_report_cell_may_round_either_way_only_at_a_tie(value, cell, accepted):
+    tables = [pa.table({"date": ["d"], "mean": [each]}) for each in (cell, "1066496.67", value)]
+    with nullcontext() if accepted else pytest.raises(AssertionError):
+        assert_same_report(*tables)
