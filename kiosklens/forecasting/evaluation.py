@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from kiosklens.forecasting.forests import ForestBundle
-from kiosklens.forecasting.horizon import by_target, forecast_from_latest, future_frame
+from kiosklens.forecasting.horizon import by_target, future_frame
 from kiosklens.forecasting.per_series import forecast_each_series
 from kiosklens.operators.feeds import with_weekly_runs
 from kiosklens.operators.prefix_join import joined_sessions
@@ -52,16 +49,6 @@ def beside_own_forecast(bundle: ForestBundle, forecast: DataFrame) -> DataFrame:
     ).selectExpr("date", "target", "* EXCEPT (date, target)")
 
 
-def held_out_week(
-    bundle: ForestBundle, table: DataFrame, keys: Sequence[str], run_date: date
-) -> DataFrame:
-    """Forecast every series from its rows before ``run_date``, beside any ``actual`` values."""
-    on = [*keys, "date"]
-    scored = forecast_from_latest(bundle, table.where(f"date < DATE '{run_date}'"), keys, run_date)
-    outcomes = table.where(f"date >= DATE '{run_date}'").selectExpr(*on, *TARGETS)
-    return by_target(scored.join(outcomes, on, "left"), on, actual="{}", predicted="predicted_{}")
-
-
 def backtest(sessions: DataFrame, images: DataFrame, min_training_days: int = WEEK) -> DataFrame:
     """Replay the weekly forecast on every Monday with enough history.
 

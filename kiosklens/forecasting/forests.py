@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import pyarrow as pa
@@ -20,7 +21,14 @@ from kiosklens.runtime import cached, checkpoint, run_together
 ROWS_PER_TRAINING_TASK = 20_000
 TOP_FEATURES = 3
 
-_CONTENTS = "features array<string>, targets array<string>, lows array<double>, highs array<double>"
+# With fewer rows, MLlib may draw an empty bootstrap sample, and that tree would vote for 0.
+MIN_ROWS_FOR_BAGGING = 12
+
+# How far, relative to its size, a mean of training values can be rounded out of their range.
+ROUNDING_ERROR = 1e-12
+
+_CONTENTS = """features array<string>, targets array<string>, lows array<double>,
+    highs array<double>, settings string"""
 
 
 @dataclass(frozen=True)
@@ -33,13 +41,8 @@ class ForestSettings:
     max_bins: int = 256
     min_leaf_rows: int = 1
     features_per_split: str = "all"
-
-
-# For a table that holds many series, bounded trees keep the model's size independent of the data.
-# Sampling the features keeps them from just echoing the noisy rolling means of a rare series.
-POOLED_SETTINGS = ForestSettings(
-    max_depth=7, max_bins=128, min_leaf_rows=3, features_per_split="onethird"
-)
+    row_weight: str = "1"
+    """A SQL expression for how much a training row counts."""
 
 
 @dataclass(frozen=True)
@@ -50,6 +53,12 @@ class Forest:
     low: float
     high: float
 
+    def without_rounding_error(self, output: str) -> str:
+        """``output``, put back into the training range only if rounding took it out."""
+        nearest = f"least(greatest({output}, {self.low!r}D), {self.high!r}D)"
+        tolerance = ROUNDING_ERROR * max(abs(self.low), abs(self.high))
+        return f"IF(abs({output} - {nearest}) <= {tolerance!r}D, {nearest}, {output})"
+
 
 @dataclass(frozen=True)
 class ForestBundle:
@@ -57,6 +66,7 @@ class ForestBundle:
 
     features: Sequence[str]
     forests: Mapping[str, Forest]
+    settings: ForestSettings
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the unrounded ``predicted_<target>`` for every target."""
@@ -64,9 +74,8 @@ class ForestBundle:
         scored = _with_vector(rows, self.features)
         for forest in self.forests.values():
             scored = forest.model.transform(scored)
-        # A mean of leaf values lies within the training range, except for its rounding error.
         bounded = [
-            f"least(greatest(_{target}, {forest.low!r}D), {forest.high!r}D) AS predicted_{target}"
+            f"{forest.without_rounding_error(f'_{target}')} AS predicted_{target}"
             for target, forest in self.forests.items()
         ]
         return scored.selectExpr(*rows.columns, *bounded)
@@ -94,7 +103,7 @@ class ForestBundle:
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store models, importances and the feature and target lists under a new ``path``.
+        """Store models, importances, settings and the feature and target lists in a new ``path``.
 
         The lists go last, so a bundle that was only half saved cannot be loaded.
         """
@@ -111,16 +120,18 @@ class ForestBundle:
             "targets": list(self.forests),
             "lows": [forest.low for forest in self.forests.values()],
             "highs": [forest.high for forest in self.forests.values()],
+            "settings": asdict(self.settings),
         }
         spark.createDataFrame(pa.Table.from_pylist([contents])).write.json(f"{path}/contents")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ForestBundle:
         """The bundle that ``save`` stored under ``path``."""
-        features, targets, lows, highs = spark.read.json(f"{path}/contents", _CONTENTS).first()
+        contents = spark.read.json(f"{path}/contents", _CONTENTS).first()
+        features, targets, lows, highs, settings = contents
         loads = [partial(RandomForestRegressionModel.load, f"{path}/models/{t}") for t in targets]
-        forests = map(Forest, run_together(spark, *loads), lows, highs)
-        return cls(tuple(features), dict(zip(targets, forests)))
+        forests = dict(zip(targets, map(Forest, run_together(spark, *loads), lows, highs)))
+        return cls(tuple(features), forests, ForestSettings(**json.loads(settings)))
 
 
 def train_forests(
@@ -136,7 +147,7 @@ def train_forests(
     columns = [*features, *targets]
     require_columns(table, columns, "the training table")
     numbers = [f"nanvl(double({column}), NULL) AS {column}" for column in columns]
-    values = checkpoint(table.selectExpr(*numbers))
+    values = checkpoint(table.selectExpr(*numbers, f"double({settings.row_weight}) AS _weight"))
     # The mean is taken in decimals so that it does not depend on the order of the rows.
     spans = [
         f"struct(min({c}) AS low, max({c}) AS high, sum(CAST({c} AS DECIMAL(38, 12))) / "
@@ -152,17 +163,19 @@ def train_forests(
     # MLlib draws its bootstrap samples per partition and row. A layout that depends only on the
     # values makes the forests the same however the input was split or ordered.
     tasks = math.ceil(profile["_rows"] / ROWS_PER_TRAINING_TASK)
-    filled = values.selectExpr(*[f"coalesce({c}, {profile[c].mean!r}D) AS {c}" for c in columns])
-    whole_row = F.expr(f"array({', '.join(columns)})")
+    gapless = [f"coalesce({c}, {profile[c].mean!r}D) AS {c}" for c in columns]
+    filled = values.selectExpr(*gapless, "_weight")
+    whole_row = F.expr(f"array({', '.join(filled.columns)})")
     ordered = filled.repartition(tasks, whole_row).sortWithinPartitions(whole_row)
     with cached(_with_vector(ordered, features)) as examples:
-        fits = [partial(_regressor(target, settings).fit, examples) for target in targets]
+        bagged = profile["_rows"] >= MIN_ROWS_FOR_BAGGING
+        fits = [partial(_regressor(target, settings, bagged).fit, examples) for target in targets]
         models = run_together(table.sparkSession, *fits)
     forests = {
         target: Forest(model, profile[target].low, profile[target].high)
         for target, model in zip(targets, models)
     }
-    return ForestBundle(tuple(features), forests)
+    return ForestBundle(tuple(features), forests, settings)
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -170,7 +183,7 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("_features", array_to_vector(F.expr(f"array({numbers})")))
 
 
-def _regressor(target: str, settings: ForestSettings) -> RandomForestRegressor:
+def _regressor(target: str, settings: ForestSettings, bagged: bool) -> RandomForestRegressor:
     return RandomForestRegressor(
         featuresCol="_features",
         labelCol=target,
@@ -181,5 +194,6 @@ def _regressor(target: str, settings: ForestSettings) -> RandomForestRegressor:
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy=settings.features_per_split,
+        bootstrap=bagged,
         cacheNodeIds=True,
     )

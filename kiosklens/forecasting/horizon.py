@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from kiosklens.forecasting.forests import ForestBundle
 from kiosklens.functions.times import calendar_features, shift_date
 from kiosklens.operators.relational import aggregate, latest
-from kiosklens.operators.series import ROLLED_METRICS, ROLLING_FEATURES, TARGETS, WEEK, last_days
+from kiosklens.operators.series import (
+    CALENDAR_FEATURES,
+    ROLLED_METRICS,
+    ROLLING_FEATURES,
+    TARGETS,
+    WEEK,
+    last_days,
+)
 
 HORIZON_DAYS = 7
 
@@ -45,8 +52,9 @@ def forecast_week(spark: SparkSession, bundle: ForestBundle, run_date: date) ->
 def forecast_from_latest(
     bundle: ForestBundle, table: DataFrame, keys: Sequence[str], run_date: date
 ) -> DataFrame:
-    """Score the week from ``run_date`` for every series, with its latest row's rolling means."""
-    levels = latest(table.selectExpr(*keys, "date", *ROLLING_FEATURES), keys, "date")
+    """Score the week from ``run_date`` for every series; only its calendar features move on."""
+    carried = [name for name in bundle.features if name not in CALENDAR_FEATURES]
+    levels = latest(table.selectExpr(*keys, "date", *carried), keys, "date")
     starts = levels.selectExpr("* EXCEPT (date)", f"DATE '{run_date}' AS run_date")
     return bundle.predict(future_frame(starts))
 

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiosklens.forecasting.forests import ForestSettings
+from kiosklens.forecasting.forests import ROUNDING_ERROR, ForestSettings
 from kiosklens.operators.relational import aggregate
 from kiosklens.operators.series import FEATURES, TARGETS
 from kiosklens.runtime import parallelism
@@ -80,7 +80,9 @@ def forest_predictions(
     samples = np.random.default_rng(seed).multinomial(rows, np.full(rows, 1 / rows), size=trees)
     passes = np.array_split(samples, min(trees, 1 + trees * rows // _TREE_ROWS_PER_PASS))
     votes = sum(_sum_of_trees(known, centred, wanted, each.astype(float)) for each in passes)
-    return np.clip(mean + votes / trees, low, high)
+    predicted = mean + votes / trees
+    nearest, tolerance = np.clip(predicted, low, high), ROUNDING_ERROR * max(abs(low), abs(high))
+    return np.where(np.abs(predicted - nearest) <= tolerance, nearest, predicted)
 
 
 def _in_date_order(*columns: str) -> str:

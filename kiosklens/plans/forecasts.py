@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import date
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date, timedelta
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegerType
 
-from kiosklens.forecasting.evaluation import backtest, held_out_week, mean_absolute_errors
-from kiosklens.forecasting.forests import POOLED_SETTINGS, train_forests
+from kiosklens import schemas
+from kiosklens.forecasting.evaluation import backtest, mean_absolute_errors
+from kiosklens.forecasting.forests import ForestSettings
+from kiosklens.forecasting.horizon import HORIZON_DAYS, by_target
+from kiosklens.forecasting.segments import POOLED_SETTINGS, SegmentHistory
+from kiosklens.operators.relational import aggregate
 from kiosklens.operators.series import SEGMENT, segment_training_table
 from kiosklens.runtime import checkpoint, run_together
+from kiosklens.schemas import DAY, REAL, TEXT
 from kiosklens.sources.json_records import write_json_records
-from kiosklens.sources.tables import write_table
+from kiosklens.sources.tables import empty_table, write_table
 
 
 class Backtest(NamedTuple):
@@ -23,17 +31,43 @@ class Backtest(NamedTuple):
     errors: DataFrame
 
 
+class Candidate(NamedTuple):
+    """Limits on the trees of the shared forests."""
+
+    max_depth: int
+    min_leaf_rows: int
+
+
+CANDIDATES = (Candidate(30, 1), Candidate(30, 20), Candidate(5, 1))
+
+_TRIAL = schemas.record(
+    **dict.fromkeys(Candidate._fields, IntegerType()),
+    week_start=DAY,
+    **dict.fromkeys(SEGMENT, TEXT),
+    date=DAY,
+    actual=REAL,
+    baseline=REAL,
+    predicted=REAL,
+)
+
+
 def forecast_segments(
-    sessions: DataFrame, images: DataFrame, run_date: date, output: str
+    sessions: DataFrame,
+    images: DataFrame,
+    run_date: date,
+    output: str,
+    settings: ForestSettings = POOLED_SETTINGS,
 ) -> DataFrame:
     """Write the ``models`` that all language and filter series share, and their ``forecast``.
 
     Training sees only the days before ``run_date``. Returns the forecast.
     """
     spark = sessions.sparkSession
-    table = checkpoint(segment_training_table(sessions, images))
-    bundle = train_forests(table.where(f"date < DATE '{run_date}'"), settings=POOLED_SETTINGS)
-    forecast = held_out_week(bundle, table, SEGMENT, run_date)
+    history = SegmentHistory(checkpoint(segment_training_table(sessions, images)), run_date)
+    bundle = history.train(settings)
+    forecast = by_target(
+        history.forecast(bundle), [*SEGMENT, "date"], actual="{}", predicted="predicted_{}"
+    )
     written, _ = run_together(
         spark,
         partial(write_table, forecast, f"{output}/forecast"),
@@ -42,8 +76,68 @@ def forecast_segments(
     return written
 
 
+def select_segment_model(
+    sessions: DataFrame,
+    images: DataFrame,
+    weeks: Sequence[date],
+    output: str,
+    target: str = "daily_revenue",
+    candidates: Sequence[Candidate] = CANDIDATES,
+) -> DataFrame:
+    """Choose the shared forest's limits by forecasting the validation ``weeks`` with each.
+
+    Every week is forecast from the days before it alone, beside their mean as ``baseline``. Writes
+    these ``trials`` and each candidate's ``errors``. The least mean absolute error wins, or the
+    first listed of equals. The winner is trained on all days through the last week, if there are
+    any, and saved as ``model``. Returns the trials with ``candidate_mae`` and ``chosen``.
+    """
+    if not weeks or not candidates:
+        raise ValueError("give at least one validation week and one candidate")
+    spark, candidates = sessions.sparkSession, list(dict.fromkeys(map(Candidate._make, candidates)))
+    table = checkpoint(segment_training_table(sessions, images))
+    first_day = table.where(f"{target} IS NOT NULL").selectExpr("min(date)").first()[0] or date.max
+
+    def settings(candidate: Candidate) -> ForestSettings:
+        return replace(POOLED_SETTINGS, **candidate._asdict())
+
+    histories = [SegmentHistory(table, week) for week in sorted(set(weeks)) if week > first_day]
+    runs = [partial(_trial, past, target, settings(c)) for c in candidates for past in histories]
+    trials = reduce(DataFrame.union, run_together(spark, *runs), empty_table(spark, _TRIAL))
+    trials = write_table(trials, f"{output}/trials")
+    error = f"{_exact_mean('abs(predicted - actual)')} AS candidate_mae"
+    errors = write_json_records(aggregate(trials, Candidate._fields, error), f"{output}/errors")
+
+    error_of = {Candidate(*limits): mae for *limits, mae in errors.collect()}
+    winner = min(candidates, key=lambda candidate: error_of.get(candidate) or 0)
+    everything = SegmentHistory(table, max(weeks) + timedelta(days=HORIZON_DAYS))
+    if everything.run_date > first_day:
+        everything.train(settings(winner), [target]).save(spark, f"{output}/model")
+    return trials.join(errors, list(Candidate._fields)).selectExpr(
+        "*", f"(max_depth, min_leaf_rows) = {tuple(winner)} AS chosen"
+    )
+
+
 def run_backtest(sessions: DataFrame, images: DataFrame, output: str) -> Backtest:
     """Write the weekly ``forecasts`` of past Mondays, and their ``errors`` beside a baseline's."""
     replayed = write_table(backtest(sessions, images), f"{output}/forecasts")
     errors = write_json_records(mean_absolute_errors(replayed), f"{output}/errors")
     return Backtest(replayed, errors)
+
+
+def _trial(history: SegmentHistory, target: str, settings: ForestSettings) -> DataFrame:
+    baseline = history.past().selectExpr(_exact_mean(target)).first()[0]
+    return history.forecast(history.train(settings, [target]), "inner").selectExpr(
+        f"{settings.max_depth} AS max_depth",
+        f"{settings.min_leaf_rows} AS min_leaf_rows",
+        "run_date AS week_start",
+        *SEGMENT,
+        "date",
+        f"double({target}) AS actual",
+        f"{baseline!r}D AS baseline",
+        f"predicted_{target} AS predicted",
+    )
+
+
+def _exact_mean(value: str) -> str:
+    """A mean that does not depend on the order of the rows, so that equal errors really tie."""
+    return f"try_divide(double(sum(CAST({value} AS DECIMAL(38, 12)))), count({value}))"

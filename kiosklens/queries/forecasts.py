@@ -12,7 +12,7 @@ from kiosklens.operators.feeds import date_window
 from kiosklens.operators.series import training_table
 from kiosklens.periods import DayRange
 from kiosklens.plans import weekly
-from kiosklens.plans.forecasts import forecast_segments, run_backtest
+from kiosklens.plans.forecasts import forecast_segments, run_backtest, select_segment_model
 from kiosklens.plans.landing import write_snapshot
 from kiosklens.plans.snapshots import forecast_weekly_snapshots
 from kiosklens.queries import DEFAULT_RUN_DATE
@@ -95,6 +95,15 @@ def segment_forecast(
     return forecast_segments(*read_feeds(spark, tables), run_date, output)
 
 
+def forecast_model_selection(
+    spark: SparkSession, tables: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Choose the shared revenue forest's limits on the last two weeks, and save the winner."""
+    weeks = [run_date - timedelta(weeks=back) for back in (2, 1)]
+    output = scratch_folder(spark, "model-selection")
+    return select_segment_model(*read_feeds(spark, tables), weeks, output)
+
+
 def weekly_forecast_per_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """Forecast the week after every venue's 14-day envelope, each with forests of its own."""
     envelopes = read_table(spark, tables, "feed_snapshots")

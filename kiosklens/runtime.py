@@ -86,6 +86,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
     Every action runs to its end even if another fails; the first failure is then raised.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 from statistics import fmean
 
 import numpy as np
 import pytest
 
 from kiosklens.forecasting import evaluation, horizon
-from kiosklens.forecasting.forests import ForestSettings, train_forests
+from kiosklens.forecasting.forests import MIN_ROWS_FOR_BAGGING, ForestSettings, train_forests
 from kiosklens.forecasting.per_series import forest_predictions
 from kiosklens.operators.series import FEATURES, ROLLED_METRICS, TARGETS, training_table
 from kiosklens.plans import weekly
@@ -17,9 +19,11 @@ from kiosklens.plans.snapshots import forecast_weekly_snapshots
 from kiosklens.queries import forecasts, sql_parts
 from kiosklens.queries.snapshots import TRANSFORM_WEEKLY_SNAPSHOTS_SQL
 from kiosklens.queries.summaries import DAILY_METRICS_SQL, SEGMENT_DAILY_FEATURES_SQL
-from kiosklens.runtime import checkpoint
+from kiosklens.runtime import checkpoint, run_together
 from kiosklens.sources.tables import read_feeds, read_table
-from tests.comparing import keyed, rows_of, run_sql
+from tests import awkward
+from tests.building import image, session, write_tables
+from tests.comparing import assert_same_rows, keyed, rows_of, run_sql
 
 RUN_DATE = date(2024, 11, 18)
 
@@ -99,6 +103,61 @@ def test_a_single_training_day_is_predicted_for_the_whole_week(spark, table, his
         assert all(row[f"predicted_{target}"] == history[0][target] for target in TARGETS)
 
 
+@pytest.mark.parametrize("rows", [2, MIN_ROWS_FOR_BAGGING - 1, MIN_ROWS_FOR_BAGGING])
+def test_no_tree_of_a_small_forest_votes_without_having_seen_a_row(spark, rows):
+    table = spark.range(rows).selectExpr("id AS x", "1000 + id % 2 AS y")
+    predicted = known(rows_of(train_forests(table, ["x"], ["y"]).predict(table)), "predicted_y")
+    assert 1000 <= min(predicted) and max(predicted) <= 1001
+
+
+def test_only_rounding_errors_are_put_back_into_the_training_range(bundle, table):
+    target = TARGETS[0]
+    narrowed = replace(bundle, forests={target: replace(bundle.forests[target], low=0.0, high=1.0)})
+    predictions = [each.predict(table).select(f"predicted_{target}") for each in (narrowed, bundle)]
+    assert_same_rows(*predictions)
+
+
+def test_the_weekly_future_has_calendar_features_and_rolling_features_of_zero(spark):
+    future = rows_of(horizon.coming_week(spark, date(2024, 11, 29)).orderBy("date"))
+    calendar = [(4, 11, 29, 0), (5, 11, 30, 1), (6, 12, 1, 1)]
+    calendar += [(weekday, 12, weekday + 2, 0) for weekday in range(4)]
+    assert [tuple(row[name] for name in FEATURES) for row in future] == [
+        (*day, 0, 0, 0, 0) for day in calendar
+    ]
+
+
+def test_queries_over_the_whole_history_use_these_forests(spark, sample_tables, bundle, table):
+    expected = {
+        forecasts.train_forests: evaluation.fitted_values(bundle, table),
+        forecasts.feature_importances: bundle.importances(spark),
+        forecasts.forecast_recursive: horizon.forecast_recursively(bundle, table),
+    }
+    results = run_together(spark, *(partial(query, spark, sample_tables) for query in expected))
+    for result, wanted in zip(results, expected.values()):
+        assert_same_rows(result, wanted)
+
+
+def test_rows_outside_the_fourteen_days_have_no_influence(spark, awkward_tables, tmp_path):
+    def with_rows_at(name, *times):
+        sold = [session(time, "AAA111", time, amount=9_000_000) for time in times]
+        uploaded = [image(f"{time} {n}", "AAA111_9", 5, time) for time in times for n in range(50)]
+        return write_tables(
+            tmp_path / name,
+            app_states=[*awkward.TABLES["app_states"], *sold],
+            image_assets=[*awkward.TABLES["image_assets"], *uploaded],
+        )
+
+    folders = [
+        awkward_tables,
+        with_rows_at("outside", "2024-11-03T23:59:59.999Z", "2024-11-18T00:00:00Z"),
+        with_rows_at("inside", "2024-11-04T00:00:00Z", "2024-11-17T23:59:59.999Z"),
+    ]
+    jobs = [partial(forecasts.weekly_analytics_run, spark, folder) for folder in folders]
+    runs = run_together(spark, *jobs)
+    plain, outside, inside = (keyed(forecast, "date") for forecast in runs)
+    assert plain == outside != inside
+
+
 def test_unusable_input_is_refused_with_a_clear_error(bundle, table):
     with pytest.raises(ValueError, match="lacks the columns month, daily_images"):
         train_forests(table.drop("month", "daily_images"))
@@ -265,12 +324,34 @@ def test_backtest_replays_every_monday_with_a_week_of_history(spark, request, fo
 
 
 def test_backtest_replays_the_weekly_forecast_up_to_sampling_noise(spark, sample_tables):
-    shipped = keyed(forecasts.forecast_report(spark, sample_tables), "date")
+    shipped = keyed(forecasts.weekly_analytics_run(spark, sample_tables), "date")
     replayed = forecasts.forecast_backtest(spark, sample_tables).where(f"run_date = '{RUN_DATE}'")
-    for day, row in keyed(replayed.where("target = 'daily_revenue'"), "date").items():
-        expected = shipped.pop(str(day))["predicted_daily_revenue"]
-        assert row["predicted"] == pytest.approx(expected, rel=0.08)
-    assert not shipped
+    rows = keyed(replayed, "date", "target")
+    assert rows.keys() == {(day, target) for day in shipped for target in TARGETS}
+    for (day, target), row in rows.items():
+        assert row["predicted"] == pytest.approx(shipped[day][f"predicted_{target}"], rel=0.08)
+
+
+def test_mean_absolute_errors_of_worked_rows(spark):
+    replayed = spark.createDataFrame(
+        [
+            ("a", 10.0, 18.0, 1.0),
+            ("a", 20.0, 18.0, 2.0),
+            ("a", 30.0, None, 9.0),
+            ("b", 5.0, None, 7.0),
+        ],
+        "target string, actual double, baseline double, abs_error double",
+    )
+    errors = keyed(evaluation.mean_absolute_errors(replayed), "target")
+    assert errors["a"] == {
+        "target": "a",
+        "days": 3,
+        "forecast_mae": 4,
+        "baseline_days": 2,
+        "baseline_mae": 5,
+        "forecast_mae_on_baseline_days": 1.5,
+    }
+    assert list(errors["b"].values()) == ["b", 1, 7, 0, None, None]
 
 
 def plain_tree(xs, labels, cuts, x):
