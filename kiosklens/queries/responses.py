@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kiosklens import schemas
+from kiosklens.operators.schema_drift import schema_drift
 from kiosklens.plans import extract
 from kiosklens.plans.quarantine import quarantine_responses
 from kiosklens.queries import sql_json
@@ -77,6 +78,11 @@ RESPONSE_QUARANTINE_SQL = f"""
 """
 
 
+def feed_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Every field and type that the two services send, since when, and what is declared for it."""
+    return schema_drift(*read_answers(spark, tables))
+
+
 def follow_image_cursors(spark: SparkSession, tables: str) -> DataFrame:
     """Walk each pull's chain of pages, write what it reads and tell how it ended."""
     pages = read_table(spark, tables, "image_pages")

@@ -56,11 +56,12 @@ def parse_json_column(
         f"* EXCEPT (_json, {text})",
         f"explode(array(IF(_first IS NULL OR _first.fault IS NOT NULL, {text}, NULL))) AS {text}",
     )
-    turned_down = F.expr(f"IF(_first IS NULL AND {known_fault} IS NULL, coalesce({text}, ''), NULL)")
-    second = _second_opinion(turned_down, schema, allow_unknown_fields)
+    turned_down = f"IF(_first IS NULL AND {known_fault} IS NULL, coalesce({text}, ''), NULL)"
+    second = _second_opinion(F.expr(turned_down), schema, allow_unknown_fields)
 
     readable = json_types.has_readable_times(lambda path: f"_second.content.{path}", schema)
-    fault = f"coalesce({known_fault}, _first.fault, _second.fault, IF({readable}, NULL, 'wrong_type'))"
+    unreadable = f"IF({readable}, NULL, 'wrong_type')"
+    fault = f"coalesce({known_fault}, _first.fault, _second.fault, {unreadable})"
     is_wanted = f"_second.content.{read} IS NOT NULL" if isinstance(read, str) else read
     content = f"coalesce(_first.content, IF({is_wanted} AND {readable}, _second.content, NULL))"
     judged = _evaluate_once(parsed, second, "_second").selectExpr(
