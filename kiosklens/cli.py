@@ -5,17 +5,21 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kiosklens.forecasting.segments import POOLED_SETTINGS
 from kiosklens.operators.feeds import Feeds
+from kiosklens.operators.series import TARGETS
 from kiosklens.operators.validation import IMAGE_CHECKS, SESSION_CHECKS
 from kiosklens.periods import LAG_DAYS, DayRange
 from kiosklens.plans import extract, forecasts, landing, loading, snapshots
 from kiosklens.plans.backfill import DailyBackfill, backfill_weekly_reports
 from kiosklens.plans.current_state import CurrentWarehouse
 from kiosklens.plans.daily import run_daily
+from kiosklens.plans.history import SessionHistory
 from kiosklens.plans.quarantine import quarantine_responses, validate_feed
 from kiosklens.plans.refresh import StoredDailySummary
 from kiosklens.plans.star import build_star_schema
@@ -49,6 +53,10 @@ ENVELOPE_JOBS = {
 # A command takes the options that its function has parameters for; those without a default are
 # required.
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_LIMITS = {
+    "type": lambda text: forecasts.Candidate(*map(int, text.split(":"))),
+    "metavar": "DEPTH:LEAF_ROWS",
+}
 _OPTIONS = {
     "tables": {"help": "folder with the input tables, such as app_states.parquet"},
     "zone": {"help": "landing zone with both feeds in folders by day"},
@@ -62,6 +70,11 @@ _OPTIONS = {
     "end": {**_DAY, "help": "last day, included"},
     "landed_since": {**_DAY, "help": "take the rows that landed on or after this day as new"},
     "mondays": {**_DAY, "nargs": "+", "help": "run dates to rebuild; all if left out"},
+    "weeks": {**_DAY, "nargs": "+", "help": "first days of the validation weeks"},
+    "instant": {"type": datetime.fromisoformat, "help": "ISO 8601 time; UTC without an offset"},
+    "limits": {**_LIMITS, "help": "greatest depth of the trees and least rows of a leaf"},
+    "candidates": {**_LIMITS, "nargs": "+", "help": "limits on the trees to choose from"},
+    "target": {"help": f"what to forecast: {', '.join(TARGETS)}"},
     "lag_days": {"type": int, "help": "days between the loaded day and the run date"},
     "interval": {"help": "keep running with a batch this often, such as '5 minutes'"},
     "stream": {"choices": STREAMS, "metavar": "STREAM", "help": "one of the streams below"},
@@ -115,10 +128,30 @@ def forecast(
 
 
 def forecast_segments(
-    spark: SparkSession, tables: str, output: str, run_date: date | None = None
+    spark: SparkSession,
+    tables: str,
+    output: str,
+    run_date: date | None = None,
+    limits: forecasts.Candidate | None = None,
 ) -> DataFrame:
     """Forecast the week for every language and photo filter with shared forests."""
-    return forecasts.forecast_segments(*read_feeds(spark, tables), run_date or _today(), output)
+    settings = replace(POOLED_SETTINGS, **limits._asdict()) if limits else POOLED_SETTINGS
+    feeds = read_feeds(spark, tables)
+    return forecasts.forecast_segments(*feeds, run_date or _today(), output, settings)
+
+
+def select_model(
+    spark: SparkSession,
+    tables: str,
+    weeks: Sequence[date],
+    output: str,
+    target: str = TARGETS[0],
+    candidates: Sequence[forecasts.Candidate] = forecasts.CANDIDATES,
+) -> DataFrame:
+    """Validate limits for the shared forests on past weeks, then train and save the winner."""
+    feeds = read_feeds(spark, tables)
+    trials = forecasts.select_segment_model(*feeds, weeks, output, target, candidates)
+    return trials.select(*forecasts.Candidate._fields, "candidate_mae", "chosen").distinct()
 
 
 def backtest(spark: SparkSession, tables: str, output: str) -> DataFrame:
@@ -159,13 +192,28 @@ def upsert(spark: SparkSession, tables: str, store: str, landed_since: date = da
     CurrentWarehouse(spark, store).apply(*read_feeds(spark, tables).landed_since(landed_since))
 
 
+def record_history(
+    spark: SparkSession, tables: str, store: str, landed_since: date = date.min
+) -> None:
+    """Apply newly landed session deliveries to the versioned history of states."""
+    new = read_feeds(spark, tables).landed_since(landed_since)
+    SessionHistory(spark, store).apply(new.sessions)
+
+
+def state_at(
+    spark: SparkSession, store: str, instant: datetime, output: str | None = None
+) -> DataFrame:
+    """Look up every session's state at a past instant, and optionally store it as Parquet."""
+    states = SessionHistory(spark, store).as_of(instant)
+    return write_table(states, output) if output else states
+
+
 def refresh(
     spark: SparkSession, tables: str, store: str, landed_since: date = date.min
 ) -> DataFrame:
-    """Redo the dates of the stored daily summary that newly landed rows touch."""
-    feeds = read_feeds(spark, tables)
-    refreshed = StoredDailySummary(spark, store).refresh(feeds, feeds.landed_since(landed_since))
-    return refreshed.groupBy("action").count()
+    """Bring newly landed rows into the stored daily summary; the first run takes all rows."""
+    new = read_feeds(spark, tables).landed_since(landed_since)
+    return StoredDailySummary(spark, store).refresh(*new).groupBy("action").count()
 
 
 def extract_pulls(spark: SparkSession, tables: str, output: str) -> DataFrame:
@@ -232,11 +280,14 @@ COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
     weekly,
     forecast,
     forecast_segments,
+    select_model,
     backtest,
     star,
     backfill,
     backfill_weekly,
     upsert,
+    record_history,
+    state_at,
     refresh,
     extract_pulls,
     load_pulls,

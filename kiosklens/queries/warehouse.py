@@ -12,6 +12,7 @@ from kiosklens.plans import loading
 from kiosklens.plans.backfill import DailyBackfill, backfill_weekly_reports, summarise_loaded
 from kiosklens.plans.current_state import CurrentWarehouse
 from kiosklens.plans.daily import run_daily
+from kiosklens.plans.history import SessionHistory
 from kiosklens.plans.landing import land_by_day, landed_inventory
 from kiosklens.plans.refresh import StoredDailySummary
 from kiosklens.queries import DEFAULT_RUN_DATE, sql_json
@@ -151,6 +152,35 @@ _CURRENT_FEEDS = (sql.latest("app_states", "_id"), sql.latest("image_assets", "a
 WAREHOUSE_UPSERT_SQL = f"SELECT * FROM {sql.joined(*_CURRENT_FEEDS)}"
 
 
+def session_state_history(spark: SparkSession, tables: str, batches: int = 3) -> DataFrame:
+    """Apply the session feed batch by batch to a history of every session's states."""
+    history = SessionHistory(spark, scratch_folder(spark, "history"))
+    sessions = read_table(spark, tables, "app_states")
+    for span in landing_spans([sessions], batches):
+        history.apply(sessions.where(span))
+    return history.read()
+
+
+_STATE = "session_id, page, paid, amount, discount, start_time, end_time"
+SESSION_STATE_HISTORY_SQL = f"""
+    WITH states AS (
+        SELECT DISTINCT s._id AS id, fetched_at, s.id AS session_id, page, payment.paid,
+            payment.amount, payment.discount, {sql.START} AS start_time, {sql.END} AS end_time
+        FROM app_states s
+    ), steps AS (
+        SELECT *, row({_STATE}) IS DISTINCT FROM
+            lag(row({_STATE})) OVER (PARTITION BY id ORDER BY fetched_at) AS opens
+        FROM states
+    ), numbered AS (
+        SELECT *, sum(opens::INT) OVER (PARTITION BY id ORDER BY fetched_at) AS version FROM steps
+    )
+    SELECT id, version::INT AS version, {_STATE}, min(fetched_at) AS valid_from,
+        lead(min(fetched_at)) OVER (PARTITION BY id ORDER BY version) AS valid_to,
+        count(*) AS deliveries
+    FROM numbered GROUP BY id, version, {_STATE}
+"""
+
+
 def daily_summary_refresh(
     spark: SparkSession, tables: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -158,7 +188,7 @@ def daily_summary_refresh(
     feeds = read_feeds(spark, tables)
     summary = StoredDailySummary(spark, scratch_folder(spark, "daily-summary"))
     summary.store(*feeds.landed_before(run_date))
-    return summary.refresh(feeds, feeds.landed_since(run_date))
+    return summary.refresh(*feeds.landed_since(run_date))
 
 
 _IS_NEW = "fetched_at >= TIMESTAMPTZ '2024-11-18 00:00:00Z'"

@@ -41,6 +41,12 @@ def test_first_refresh_inserts_every_date(run):
     assert "inserted" in shown and "kept" not in shown
 
 
+def test_a_past_state_is_looked_up_from_the_recorded_history(run):
+    run("record-history --tables {tables} --store {tmp}")
+    before, after = (run(f"state-at --store {{tmp}} --instant {y}-01-01") for y in (2020, 2030))
+    assert "Result" in after and "Result" not in before
+
+
 def test_a_query_result_can_be_stored(spark, run, tmp_path):
     run("query --name sales_summary --tables {tables} --output {tmp}/sales")
     assert "total_discount" in spark.read.parquet(f"{tmp_path}/sales").columns
@@ -51,6 +57,7 @@ def test_a_query_result_can_be_stored(spark, run, tmp_path):
     [
         ("star --start 2024-11-04 --end 2024-11-17 --output {tmp}", "dim_sessions"),
         ("backtest --output {tmp}", "errors"),
+        ("select-model --weeks 2024-11-11 --candidates 3:1 2:5 --output {tmp}", "model"),
         ("backfill-weekly --mondays 2024-11-11 --store {tmp}", "run_date=2024-11-11"),
         ("upsert --landed-since 2024-11-08 --store {tmp}", "warehouse"),
         ("extract-pulls --output {tmp}", "images"),
