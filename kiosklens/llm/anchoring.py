@@ -80,7 +80,7 @@ class _AnchorFinder:
         self._place_mask = np.uint64((1 << length.bit_length()) - 1)
 
     def anchors(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each window's anchor starts, the leftmost of equals, and the hash at every start."""
+        """Where each window's anchor starts, the leftmost of equals, and the hash at each start."""
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(data * self._powers[: len(data)], out=sums[1:])
         hashes = sums[self._anchor_bytes :] - sums[: -self._anchor_bytes]

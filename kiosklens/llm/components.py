@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame, task_edges: int = 1 << 20, seed: int
         edges = edges.drop("node").withColumnRenamed("parent", end)
     above = connected_components(edges, task_edges, seed + 1).withColumnRenamed("node", "parent")
     labels = skew_safe_join(parents, above, ["parent"], "left")
-    return stored(labels.selectExpr("node", "coalesce(component, parent) AS component"), "components")
+    labels = labels.selectExpr("node", "coalesce(component, parent) AS component")
+    return stored(labels, "components")
 
 
 def _label_nodes(edges: pa.Table) -> pa.Table:

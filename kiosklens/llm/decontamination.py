@@ -1,6 +1,6 @@
 """Find the phrases of benchmark items in training documents, with an FM-index per shard.
 
-Each task turns its documents, a few megabytes at a time, into a sequence of word ids and indexes it.
+Each task turns its documents, a few megabytes at a time, into word ids and indexes their sequence.
 All benchmark phrases are searched backwards through the index together, their occurrences are
 located from sampled suffix positions, and these are merged into spans to remove. Documents are
 never shuffled. The benchmark travels to them in blocks of a measured size, one pass per block.
@@ -38,7 +38,7 @@ def find_contamination(
 ) -> DataFrame:
     """Add where each whole text repeats ``window`` consecutive words of a benchmark item.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are compared with A-Z lower-cased. An item with
+    ``benchmark`` has ``item_id`` and ``text``. Words are compared with A-Z lowered. An item with
     fewer words is one window, and one without words has none. Adds:
 
     ``n_words``, ``n_hit``  the text's words, and those inside any occurrence of a window

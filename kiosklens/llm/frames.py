@@ -70,7 +70,8 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFram
     sizes = dict(sliced.groupBy(F.expr(slice_number)).count().collect())
     slices = range(max(sizes, default=0))
     firsts = long_array(itertools.accumulate((sizes.get(s, 0) for s in slices), initial=0))
-    return sliced.withColumn(name, F.expr(f"{firsts}[{slice_number}] + {place}")), sum(sizes.values())
+    number = F.expr(f"{firsts}[{slice_number}] + {place}")
+    return sliced.withColumn(name, number), sum(sizes.values())
 
 
 def bounded_blocks(rows: DataFrame, size: str, max_size: int) -> Iterator[pa.Table]:

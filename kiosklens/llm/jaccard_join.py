@@ -1,7 +1,7 @@
 """Group near-duplicate documents by an exact Jaccard self-join on PartEnum signatures.
 
-1. *Screen.* Only signatures are shuffled. A document that shares fewer than a quorum of them with the
-   rest of the corpus has no partner, which settles most documents.
+1. *Screen.* Only signatures are shuffled. A document that shares fewer than a quorum of them with
+   the rest of the corpus has no partner, which settles most documents.
 2. *Cluster.* The distinct remaining texts are joined into clusters by shared signatures.
 3. *Verify.* Each cluster is dealt into blocks of bounded size. A task compares the sets that share
    signatures and are not yet connected, and returns a spanning forest instead of all pairs.
@@ -75,7 +75,7 @@ def drop_near_duplicates(
 
 
 def _linked_documents(docs: DataFrame, scheme: PartEnum, block_bytes: int) -> DataFrame:
-    """Each document that may have links: its ``rows``, ``component_id`` and whether it ``is_first``."""
+    """Each document that may have links, with its ``rows``, ``component_id`` and ``is_first``."""
     candidates = docs.selectExpr(
         "doc_id", f"{TEXT_KEY} AS text_key", f"{_ROW_HASH} AS row_hash", f"{TEXT_BYTES} AS text"
     ).join(_screen(docs, scheme), "row_hash", "left_semi")
@@ -88,7 +88,8 @@ def _linked_documents(docs: DataFrame, scheme: PartEnum, block_bytes: int) -> Da
     labels = labels.selectExpr("digest", "coalesce(component, node) AS component")
     members = aggregate(candidates, [*DOCUMENT_KEY, "digest"], "count(*) AS rows")
     members = skew_safe_join(members, labels, ["digest"], "inner")
-    members = stored(members.withColumn("place", F.expr("(isnull(doc_id), doc_id, digest)")), "members")
+    members = members.selectExpr("*", "(isnull(doc_id) AS no_id, doc_id, digest) AS place")
+    members = stored(members, "members")
     firsts = aggregate(members, ["component"], "min(place) AS first")
     return skew_safe_join(members, firsts, ["component"], "inner").selectExpr(
         *DOCUMENT_KEY, "rows", "first.doc_id AS component_id", "place = first AS is_first"
@@ -167,7 +168,7 @@ def _link_texts(texts: DataFrame, scheme: PartEnum, block_bytes: int) -> DataFra
                 yield pa.record_batch({"signature": signatures, "node": nodes})
 
     entries = stored(texts.mapInArrow(sign, "signature long, node long"), "signatures")
-    leaders = aggregate(entries, ["signature"], "min(node) AS a", "count(*) AS size").where("size > 1")
+    leaders = aggregate(entries, ["signature"], "min(node) AS a", "count(*) AS n").where("n > 1")
     stars = skew_safe_join(entries, leaders, ["signature"], "inner").selectExpr("a", "node AS b")
     homes = _deal_into_blocks(texts.join(connected_components(stars), "node"), block_bytes)
 
@@ -184,7 +185,7 @@ def _link_texts(texts: DataFrame, scheme: PartEnum, block_bytes: int) -> DataFra
 
 
 def _deal_into_blocks(clustered: DataFrame, block_bytes: int) -> DataFrame:
-    """Each ``node`` with its cluster's number of ``blocks``, its ``block`` and a ``visited`` one."""
+    """Each ``node`` with its cluster's count of ``blocks``, its ``block`` and one ``visited``."""
     sized = stored(clustered.selectExpr("node", "component", "length(text) AS size"), "clusters")
     clusters = aggregate(sized, ["component"], f"ceil(sum(size) / {block_bytes}) AS blocks")
 

@@ -79,7 +79,7 @@ def _normalised(sentence: str) -> str:
 def _identifiers(sentence: str, known: Mapping[str, str]) -> str:
     """The known sentences in ``sentence``, in order. Notices without stops hold several."""
     places = ", ".join(
-        f"struct(regexp_instr(_words, {literal(rf'\b(?:{wording})\b')}) AS at, {literal(name)} AS id)"
+        f"(regexp_instr(_words, {literal(rf'\b(?:{wording})\b')}) AS at, {literal(name)} AS id)"
         for name, wording in known.items()
     )
     return let(

@@ -51,7 +51,7 @@ def nearest_neighbours(
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine in double precision.
     Ties go to the smaller id, and no query finds its own id. With fewer than ``k`` candidates it
-    finds them all. Rows take no part if the id is null, or if the vector is null, zero, holds a null
+    finds them all. Rows take no part if the id is null, or if the vector is null, zero, has a null
     or non-finite value, or has another length than most ``vectors``. Repeated rows count once, and
     queries that share an id but not a vector are each answered. Other columns are ignored, and an
     empty side gives an empty result.
@@ -118,11 +118,13 @@ class _Index:
         def leaf_of(batch: pa.Array) -> pa.Array:
             return pa.array(shared_tree.value.leaves_of(_matrix(batch, dimensions)))
 
-        filed = stored(vectors.select("vec_id", "vector", leaf_of("vector").alias("leaf")), "leaves")
+        filed = vectors.select("vec_id", "vector", leaf_of("vector").alias("leaf"))
+        filed = stored(filed, "leaves")
         sizes = _counts(filed, "leaf", tree.leaves)
         cell_rows = max(1, settings.cell_values // dimensions)
         shelves = np.unique(arrays.offsets_of(sizes)[:-1] // cell_rows, return_inverse=True)[1]
-        return cls(filed, context.broadcast(_Layout(tree, sizes, shelves)), dimensions, cell_rows, k)
+        layout = context.broadcast(_Layout(tree, sizes, shelves))
+        return cls(filed, layout, dimensions, cell_rows, k)
 
     def calibrated_visits(self, queries: DataFrame, settings: SearchSettings) -> int:
         """How many leaves a query must visit for the wanted recall on a sample of the queries."""
@@ -164,7 +166,8 @@ class _Index:
             return _search_cell(asking, held, dimensions, k)
 
         cell = ("shelf", "line", "column")
-        found = probes.groupBy(*cell).cogroup(filed.groupBy(*cell)).applyInArrow(search_cell, _FOUND)
+        cells = probes.groupBy(*cell).cogroup(filed.groupBy(*cell))
+        found = cells.applyInArrow(search_cell, _FOUND)
         rank = "row_number() OVER (PARTITION BY query_id, query_key ORDER BY score DESC, vec_id)"
         return found.selectExpr("*", f"{rank} AS rank").where(f"rank <= {k}")
 
@@ -187,7 +190,8 @@ class _Index:
                     copies = batch.take(np.full(len(shelves), row))
                     yield copies.append_column("shelf", shelves).append_column("leaves", lists)
 
-        return queries.mapInArrow(route, f"{queries.schema.toDDL()}, shelf long, leaves array<long>")
+        routed = f"{queries.schema.toDDL()}, shelf long, leaves array<long>"
+        return queries.mapInArrow(route, routed)
 
 
 def _counts(rows: DataFrame, number: str, length: int) -> np.ndarray:

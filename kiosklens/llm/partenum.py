@@ -1,7 +1,7 @@
 """Shingle sets and their PartEnum signatures (after Arasu, Ganti and Kaushik, VLDB 2006).
 
 Sets are compared within bands of size. In a band, similar sets differ in a bounded number of
-elements. The domain of shingles is split into parts and each part into three cells, and every choice
+elements. The domain of shingles is split into parts and each part into three cells. Every choice
 of two cells of a part yields one signature: a digest of the set's elements in those cells. It takes
 two differences to spoil all three signatures of a part, and there are so many parts that similar
 sets are sure to share signatures.
@@ -30,7 +30,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class PartEnum:
-    """The scheme for shingles of ``width`` words and a Jaccard similarity of ``percent`` or more."""
+    """The scheme for shingles of ``width`` words and a similarity of ``percent`` or more."""
 
     width: int
     percent: int
@@ -53,7 +53,7 @@ class PartEnum:
             for word in range(self.width):
                 shingles = (shingles + padded[word : word + len(shingles)]) * _ODD
                 shingles ^= shingles >> np.uint64(32)
-            for text, (first, count) in enumerate(zip(words.offsets.tolist(), words.counts.tolist())):
+            for text, (first, count) in enumerate(zip(words.offsets, words.counts)):
                 first += text * self.width
                 own = np.sort(shingles[first : first + max(count - self.width + 1, min(count, 1))])
                 yield np.append(own[:1], own[1:][own[1:] != own[:-1]])
@@ -63,13 +63,14 @@ class PartEnum:
         return 100 * common >= self.percent * (sizes + size - common)
 
     def signatures(self, elements: np.ndarray) -> np.ndarray:
-        """A set's signatures, in its own band and in the larger ones that a partner could lie in."""
+        """A set's signatures, in its own band and in the larger ones that a partner may lie in."""
         size = len(elements)
         bands = range(max(size.bit_length(), 1), (100 * size // self.percent).bit_length() + 1)
-        return np.concatenate([elements[:0], *(self._sign(elements, b) for b in bands)]).view(np.int64)
+        signatures = [self._sign(elements, band) for band in bands]
+        return np.concatenate([elements[:0], *signatures]).view(np.int64)
 
     def quorum(self, band: int) -> int:
-        """How many signatures of its band a similar pair shares at least; it grows with the band."""
+        """How many signatures of its band a similar pair shares at least; more in larger bands."""
         largest = (1 << band) - 1
         return 1 + self._differences(largest, largest) // 8
 
@@ -85,7 +86,7 @@ class PartEnum:
         """
         largest, quorum = (1 << band) - 1, self.quorum(band)
         parts = (2 * (self._differences(largest, largest) + quorum) + 2) // 3
-        cell = ((elements >> np.uint64(32)) * np.uint64(parts * _CELLS) >> np.uint64(32)).view(np.int64)
+        cell = (elements >> np.uint64(32)).view(np.int64) * (parts * _CELLS) >> 32
         digests = np.zeros(parts * _CELLS, dtype=np.uint64)
         np.add.at(digests, cell, elements)
         digests = digests.reshape(parts, _CELLS)[:, _SUBSETS].sum(axis=2).ravel()

@@ -1,7 +1,7 @@
 """Score the quality of texts with an additive model that is learnt from labelled documents.
 
 Executors compute the features of whole texts. The model is fitted on the features of a bounded
-sample of labelled documents. It is a few thousand numbers, and scoring is one scan without a shuffle.
+sample of labelled documents. It is a few thousand numbers, and scoring is one scan with no shuffle.
 """
 
 from __future__ import annotations

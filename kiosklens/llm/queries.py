@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, as ``query(spark, tables)``.
 
 ``tables`` is a folder with ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as Parquet.
-Each query runs over whole tables and whole texts. Where plain SQL can state a result, that statement
+Each query runs over whole tables and whole texts. Where plain SQL can state a result, the statement
 stands beside the query as ``<QUERY>_SQL``, in DuckDB's dialect, and the tests hold the query to it.
 """
 
@@ -87,7 +87,7 @@ def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
     matches = listed("filter(secrets, s -> s.kind != 'random')")
     return find_secrets(_texts(spark, tables)).selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in PATTERNS),
+        *(f"bigint(size(filter(secrets, s -> s.kind = '{k}'))) AS n_{k}" for k in PATTERNS),
         f"sha2({matches}, 256) AS base_sha256",
         f"{listed('secrets')} AS spans",
     )
@@ -163,7 +163,9 @@ def packed_pieces(spark: SparkSession, tables: str, tokenizer_file: str | None =
     """The place of every piece of every document in sequences of 4096 tokens."""
     tokenizer_file = tokenizer_file or default_tokenizer_file()
     pieces = cut_pieces(_texts(spark, tables), tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    digests = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    digests = pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"
+    )
     return place_pieces(digests, SEQUENCE_TOKENS)
 
 

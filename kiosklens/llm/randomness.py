@@ -28,7 +28,7 @@ def battery(token: str) -> str:
     combines them soundly all the same. The token needs two or more characters of one encoding.
     """
     choices = " ".join(
-        f"WHEN btrim(_token, '{alphabet}') = '' THEN struct('{name}' AS name, '{alphabet}' AS signs)"
+        f"WHEN btrim(_token, '{alphabet}') = '' THEN ('{name}' AS name, '{alphabet}' AS signs)"
         for name, alphabet in ENCODINGS.items()
     )
     return let(

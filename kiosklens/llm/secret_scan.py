@@ -18,7 +18,7 @@ from kiosklens.llm.randomness import battery
 from kiosklens.llm.spans import let, running_sums
 from kiosklens.operators.relational import aggregate
 
-# For each kind of secret: its pattern, the group that holds the value, and the value's least length.
+# For each kind of secret: its pattern, the group that holds the value, and that one's least length.
 PATTERNS = {
     "assign": (
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""

@@ -141,7 +141,7 @@ def _repeats(shard: pa.RecordBatch, window: int) -> pa.Array:
 
     Equal windows hold their anchor at the same offset. With all anchors laid on a grid, they are
     thus cut by it in the same way, and a cell of the grid can serve as one symbol. The suffix array
-    groups windows by their inner cells; the one cell's worth of bytes at their rim is then compared.
+    groups windows by their inner cells; the few remaining bytes at their rim are then compared.
     """
     width = max(w for w in range(1, min(_MAX_SYMBOL_BYTES, window // 2) + 1) if window % w == 0)
     data, offsets = arrays.flat_bytes(shard["text"])

@@ -64,8 +64,9 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(definition)
-        self._wordwise = all(settings[step] == known for step, known in _WORDWISE_STEPS.items())
-        self._wordwise &= all(_ADDED_TOKEN.fullmatch(t["content"]) for t in settings["added_tokens"])
+        same_steps = all(settings[step] == known for step, known in _WORDWISE_STEPS.items())
+        added = [token["content"] for token in settings["added_tokens"]]
+        self._wordwise = same_steps and all(map(_ADDED_TOKEN.fullmatch, added))
         self._cache_words = cache_words
         self._clear_cache()
 

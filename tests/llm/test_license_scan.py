@@ -33,7 +33,7 @@ NOTICES = {
     MIT + "The above copyright notice and this permission notice shall be included.": ["MIT"],
     MIT + AS_IS: ["MIT-0"],
     MIT: [],
-    "# This is free software: you can redistribute it and/or modify\n# it under the terms of the GNU"
+    "# It is free software: you can redistribute it and/or modify\n# it under the terms of the GNU"
     " General Public Licence as published by\n# the Free Software Foundation, either version 2 of"
     " the License, or\n# (at your option) any later version.": ["GPL-2.0-or-later"],
     "Distributed under the GNU Lesser General Public License v2.1": ["LGPL-2.1"],

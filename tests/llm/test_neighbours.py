@@ -47,7 +47,7 @@ def assert_close_to_brute_force(found: list[dict], vectors: np.ndarray, every: i
     for query in range(0, len(vectors), every):
         cosines = (vectors * vectors[query]).sum(axis=1) / (lengths * lengths[query])
         cosines[query] = -2
-        own = sorted((row for row in found if row["query_id"] == query), key=lambda row: row["rank"])
+        own = sorted((row for row in found if row["query_id"] == query), key=lambda r: r["rank"])
         assert [row["rank"] for row in own] == [1, 2, 3, 4, 5]
         assert own == sorted(own, key=lambda row: (-row["score"], row["vec_id"]))
         assert all(row["score"] == pytest.approx(cosines[row["vec_id"]], abs=1e-14) for row in own)
@@ -65,7 +65,9 @@ def runs(spark, sample_tables):
     return corpora.results(
         spark,
         sample=lambda: queries.nearest_embeddings(spark, sample_tables),
-        clustered=lambda: nearest_neighbours(clustered, clustered.where("vec_id % 5 = 0"), 5, small),
+        clustered=lambda: nearest_neighbours(
+            clustered, clustered.where("vec_id % 5 = 0"), 5, small
+        ),
         odd=lambda: nearest_neighbours(odd, odd, 5),
         no_vectors=lambda: nearest_neighbours(table([]), odd, 5),
         no_queries=lambda: nearest_neighbours(odd, table([]), 5),

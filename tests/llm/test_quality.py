@@ -19,7 +19,8 @@ from tests.llm.corpora import bag, columns, documents, prose
 LABELS = "doc_id long, quality int"
 # Made-up prose with even ids, and made-up shouting with odd ones.
 TAUGHT = [(i, "BUY NOW!!! " * (10 + i) if i % 2 else prose(i, 20 + i)) for i in range(120)]
-ODD_LABELS = [(i, 1 - i % 2) for i in range(100)] + [(None, 0), (0, None), (2, 1), (777, 0), (9001, 0)]
+ODD_LABELS = [(i, 1 - i % 2) for i in range(100)]
+ODD_LABELS += [(None, 0), (0, None), (2, 1), (777, 0), (9001, 0)]
 
 
 @pytest.fixture(scope="module")

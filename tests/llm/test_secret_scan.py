@@ -83,7 +83,7 @@ def runs(spark, sample_tables):
     def among_words(tokens):
         return documents(spark, enumerate(f"é {token}." for token in tokens), clashing=False)
 
-    tokens = spark.createDataFrame([(key,) for key in random_keys() + STRUCTURED[2:]], "text string")
+    tokens = spark.createDataFrame(zip(random_keys() + STRUCTURED[2:]), "text string")
     return corpora.results(
         spark,
         sample=lambda: queries.secret_findings(spark, sample_tables),
@@ -122,7 +122,8 @@ def test_random_keys_are_reported_and_structured_tokens_are_not(runs):
         for run in ("keys", "mixed")
     )
     assert max(mixed) < len(keys)
-    assert all(s == [{"kind": "random", "start": 2, "end": 2 + len(keys[i])}] for i, s in mixed.items())
+    for number, secrets in mixed.items():
+        assert secrets == [{"kind": "random", "start": 2, "end": 2 + len(keys[number])}]
     assert len(alone) >= 0.99 * len(keys)
     assert len(keys) - len(mixed) <= 0.05 * (len(runs["mixed"]) - len(mixed))
 

@@ -1,4 +1,4 @@
-"""Shards are complete, ordered, gapless and even, also when one text fills a third of the corpus."""
+"""Shards are complete, ordered, gapless and even, also when one text is a third of the corpus."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ def test_slots_are_gapless(runs, run):
 
 def test_sample_corpus_is_dealt_whole_and_evenly(runs, sample_tables):
     texts = [(doc_id, text.encode()) for doc_id, text in corpora.sample_documents(sample_tables)]
-    expected = bag((doc_id, len(text) + 1, zlib.crc32(text), "bytes", None) for doc_id, text in texts)
+    expected = bag((i, len(text) + 1, zlib.crc32(text), "bytes", None) for i, text in texts)
     assert columns(runs["sample"], "doc_id", "size", "text_crc32", "law", "grown_shard") == expected
     assert shard_bytes(runs["sample"], 16) == pytest.approx([1] * 16, abs=0.15)
 

@@ -1,4 +1,4 @@
-"""Substring deduplication against a count of every window, and its suffix sorter against sorting."""
+"""Substring deduplication against a count of all windows, and its suffix sorter against sorting."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ def crowded_corpus() -> list[corpora.Document]:
     def noise() -> str:
         return "".join(chance.choices("abc", k=chance.randrange(60)))
 
-    return [(i, noise() + "the passage they all share" * (i % 3 == 0) + noise()) for i in range(150)]
+    return [(i, noise() + "the passage they all share" * (i % 3 < 1) + noise()) for i in range(150)]
 
 
 def by_counting(rows: list[corpora.Document], window: int) -> list[tuple]:
