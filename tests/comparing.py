@@ -7,19 +7,18 @@ import re
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kiosklens import schemas
-
 
 def run_sql(tables: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in the folder ``tables``."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{tables}/{name}.parquet'")
+        for file in Path(tables).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return pa.table(connection.sql(statement))
 
 
