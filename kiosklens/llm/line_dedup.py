@@ -44,10 +44,11 @@ def remove_repeated_lines(
     inner_runs = aggregate(maximal, ["sequence"], f"collect_list({span('start', 'end')}) AS runs")
     verdicts = distinct.join(inner_runs, "sequence", "left").select("symbols", "first", "runs")
 
-    # The first of equal stretches loses its repeated parts, and each later one is a repeat as a whole.
+    # The first of equal stretches loses its repeated parts; each later one is a repeat as a whole.
     runs = f"if(place = first, runs, array({span('0', 'size(symbols)')}))"
     run_chars = "aggregate(slice(chars, r.start + 1, r.end - r.start), 0L, (sum, n) -> sum + n)"
-    long_runs = f"filter({runs}, r -> r.end - r.start >= {min_lines} AND {run_chars} >= {min_chars})"
+    is_long = f"r.end - r.start >= {min_lines} AND {run_chars} >= {min_chars}"
+    long_runs = f"filter({runs}, r -> {is_long})"
     removals = skew_safe_join(stretches, verdicts, ["symbols"], "inner").selectExpr(
         "place.*", f"explode({long_runs}) AS run"
     )
@@ -65,7 +66,7 @@ def remove_repeated_lines(
 
 
 def _shared_stretches(docs: DataFrame) -> DataFrame:
-    """Maximal runs of repeated lines: their ``place``, line ids as ``symbols``, and line ``chars``."""
+    """Maximal runs of repeated lines: their ``place``, line ids as ``symbols``, and ``chars``."""
     described = "struct(unhex(md5(line)) AS digest, length(trim(line)) AS chars)"
     lines = docs.selectExpr("doc_id", f"{TEXT_KEY} AS text_key", "text").selectExpr(
         *DOCUMENT_KEY, f"posexplode(transform({_LINES}, line -> {described})) AS (line, about)"
@@ -74,7 +75,7 @@ def _shared_stretches(docs: DataFrame) -> DataFrame:
     repeated = aggregate(lines, ["digest"], "count(*) AS copies").where("copies > 1")
     ids = stored(repeated.selectExpr("digest", "monotonically_increasing_id() AS id"), "line-ids")
 
-    shared = skew_safe_join(lines, ids, ["digest"], "inner")
+    shared = lines.join(ids, "digest")
     shared = aggregate(shared, DOCUMENT_KEY, "collect_set(struct(line, id, chars)) AS lines")
     shared = shared.selectExpr(*DOCUMENT_KEY, "posexplode(sort_array(lines)) AS (nth, shared)")
     stretches = aggregate(

@@ -1,6 +1,6 @@
 """A distributed suffix array over many integer sequences, and the repeats that it reveals.
 
-Prefix doubling ranks every suffix by its first 2, 4, 8... symbols. Each step sorts only the distinct
+Prefix doubling ranks every suffix by its first 2, 4, 8... symbols. A step sorts only the distinct
 pairs of ranks, so a prefix that a third of all suffixes share is one row. The table of each step
 tells which two halves a rank stands for, and walking these tables downwards gives the longest
 common prefix of neighbours in the suffix array.
@@ -17,11 +17,12 @@ from kiosklens.llm.frames import numbered, stored
 from kiosklens.operators.relational import aggregate, skew_safe_join
 
 _END = "-1L"
+_IN_SEQUENCE = "OVER (PARTITION BY sequence ORDER BY offset)"
 _SCANNED = "rank long, sequence long, offset int, lcp long, match long, open boolean"
 
 
 def longest_previous_matches(sequences: DataFrame, slice_rows: int = 1 << 19) -> DataFrame:
-    """For each ``sequence`` and ``offset``, the longest ``match`` with a suffix that starts earlier.
+    """Each ``sequence`` and ``offset`` that matches an earlier suffix, with the longest ``match``.
 
     The input has a unique ``sequence`` number and non-negative ``symbols``. Earlier means a smaller
     number, or a smaller offset in the same sequence; matches may overlap but end with a sequence.
@@ -34,26 +35,38 @@ def longest_previous_matches(sequences: DataFrame, slice_rows: int = 1 << 19) ->
     matches = _scan_in_slices(entries, size, slice_rows).selectExpr(
         "rank", "struct(sequence, offset) AS first", "match"
     )
-    return skew_safe_join(suffixes, matches, ["rank"], "inner").selectExpr(
+    matched = suffixes.join(matches, "rank").selectExpr(
         "sequence", "offset", "int(if(struct(sequence, offset) = first, match, length)) AS match"
     )
+    return matched.where("match > 0")
+
+
+def _matchable_suffixes(sequences: DataFrame) -> DataFrame:
+    """Suffixes with their first symbol as ``rank``, and their ``length`` up to a unique symbol.
+
+    No match can hold a symbol that occurs once, so it starts no suffix and ends those before it.
+    """
+    symbols = sequences.selectExpr("sequence", "posexplode(symbols) AS (offset, rank)")
+    repeated = aggregate(symbols, ["rank"], "count(*) AS copies").where("copies > 1")
+    pieces = skew_safe_join(symbols, repeated, ["rank"], "left_semi").selectExpr(
+        "*", f"offset - row_number() {_IN_SEQUENCE} AS piece"
+    )
+    length = "max(offset) OVER (PARTITION BY sequence, piece) + 1 - offset AS length"
+    return stored(pieces.selectExpr("sequence", "offset", "rank", length), "symbols")
 
 
 def _rank_suffixes(sequences: DataFrame) -> tuple[DataFrame, list[DataFrame], int]:
-    """Every suffix with its dense ``rank``, each step's ``(rank, left, right)``, and the ranks' count."""
-    longest = sequences.selectExpr("max(size(symbols))").first()[0] or 0
-    suffix = ("sequence", "offset", "length")
-    suffixes = sequences.selectExpr(
-        "sequence", "size(symbols) AS size", "posexplode(symbols) AS (offset, rank)"
-    ).withColumn("length", F.expr("size - offset"))
+    """Each suffix's dense ``rank``, each step's ``(rank, left, right)``, and the count of ranks."""
+    suffixes, suffix = _matchable_suffixes(sequences), ("sequence", "offset", "length")
+    longest = suffixes.selectExpr("max(length)").first()[0] or 0
     levels, counts = [], [0]
     while True:
         depth = 1 << len(levels)
-        following = f"lead(rank, {depth}, {_END}) OVER (PARTITION BY sequence ORDER BY offset)"
-        pairs = suffixes.selectExpr(*suffix, "bigint(rank) AS left", f"bigint({following}) AS right")
+        following = f"if(length > {depth}, lead(rank, {depth}) {_IN_SEQUENCE}, {_END})"
+        pairs = suffixes.selectExpr(*suffix, "rank AS left", f"{following} AS right")
         pairs = stored(pairs, "rank-pairs")
         ranks, count = numbered(pairs.select("left", "right").distinct(), ["left", "right"], "rank")
-        suffixes = skew_safe_join(pairs, ranks, ["left", "right"], "inner").select(*suffix, "rank")
+        suffixes = pairs.join(ranks, ["left", "right"]).select(*suffix, "rank")
         levels.append(ranks)
         counts.append(count)
         # If a step tells no further suffixes apart, no later one will.
@@ -71,7 +84,7 @@ def _neighbour_lcps(levels: list[DataFrame]) -> DataFrame:
     for step, ranks in reversed(list(enumerate(levels))):
         for side in "ab":
             halves = ranks.selectExpr(f"rank AS {side}", f"struct(left, right) AS of_{side}")
-            pairs = skew_safe_join(pairs, halves, [side], "left")
+            pairs = pairs.join(halves, side, "left")
         agree = "of_a.left = of_b.left"
         pairs = pairs.selectExpr(
             "rank",

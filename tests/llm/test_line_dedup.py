@@ -78,7 +78,7 @@ def test_sample_corpus_matches_direct_comparison(runs, sample_tables):
 
 def test_matches_are_found_across_slices_of_the_suffix_array(runs):
     found = {(row["sequence"], row["offset"]): row["match"] for row in runs["sliced"]}
-    assert found == longest_matches(random_sequences())
+    assert found == {at: n for at, n in longest_matches(random_sequences()).items() if n}
 
 
 def test_short_lines_go_only_within_a_longer_run_and_first_copies_stay(runs):
