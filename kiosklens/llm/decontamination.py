@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kiosklens.llm import arrays
 from kiosklens.llm.arrays import Words
 from kiosklens.llm.fm_index import FMIndex
-from kiosklens.llm.frames import TEXT_BYTES, bounded_blocks, stored, unused_name
+from kiosklens.llm.frames import TEXT_BYTES, bounded_blocks, broadcast_object, stored, unused_name
 from kiosklens.llm.spans import SPANS_TYPE, bytes_outside, covered, merged_spans
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
@@ -59,7 +59,7 @@ def find_contamination(
     hits, more = unused_name(docs, "hits"), unused_name(docs, "more_hits")
 
     def search(block: pa.Table) -> Column:
-        windows = docs.sparkSession.sparkContext.broadcast(_Windows.of(block, window))
+        windows = broadcast_object(docs.sparkSession, _Windows.of(block, window))
 
         @F.arrow_udf(_HITS)
         def search_shards(texts: pa.Array) -> pa.Array:

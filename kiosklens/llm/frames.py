@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import pickle
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiosklens.runtime import scratch_folder
@@ -24,6 +26,11 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_object[Value](spark: SparkSession, value: Value) -> Broadcast[Value]:
+    """Broadcast ``value`` together with its classes, so that executors need not import them."""
+    return spark.sparkContext.broadcast(_PickledByValue(value))
+
+
 def unused_name(rows: DataFrame, wish: str) -> str:
     """``wish``, with as many leading underscores as it takes to differ from all columns."""
     taken = {column.lower() for column in rows.columns}
@@ -88,3 +95,13 @@ def bounded_blocks(rows: DataFrame, size: str, max_size: int) -> Iterator[pa.Tab
             pending += [(2 * modulus, remainder), (2 * modulus, remainder + modulus)]
         elif count or modulus == 1:
             yield block.toArrow()
+
+
+class _PickledByValue:
+    """Unpickles as the wrapped value. Broadcasts alone would only name the value's class."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)

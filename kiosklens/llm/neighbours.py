@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiosklens.llm import arrays
-from kiosklens.llm.frames import long_array, stored
+from kiosklens.llm.frames import broadcast_object, long_array, stored
 from kiosklens.llm.kmeans_tree import KMeansTree
 
 _FOUND = "query_id long, query_key long, vec_id long, leaf int, score double"
@@ -111,8 +111,7 @@ class _Index:
         sample = drawn.limit(max(1, settings.sample_values // dimensions)).toArrow()
         points = _unit(_matrix(sample["vector"], dimensions))
         tree = KMeansTree.fit(points, settings.branching, settings.leaf_size)
-        context = vectors.sparkSession.sparkContext
-        shared_tree = context.broadcast(tree)
+        shared_tree = broadcast_object(vectors.sparkSession, tree)
 
         @F.arrow_udf("int")
         def leaf_of(batch: pa.Array) -> pa.Array:
@@ -123,7 +122,7 @@ class _Index:
         sizes = _counts(filed, "leaf", tree.leaves)
         cell_rows = max(1, settings.cell_values // dimensions)
         shelves = np.unique(arrays.offsets_of(sizes)[:-1] // cell_rows, return_inverse=True)[1]
-        layout = context.broadcast(_Layout(tree, sizes, shelves))
+        layout = broadcast_object(vectors.sparkSession, _Layout(tree, sizes, shelves))
         return cls(filed, layout, dimensions, cell_rows, k)
 
     def calibrated_visits(self, queries: DataFrame, settings: SearchSettings) -> int:
