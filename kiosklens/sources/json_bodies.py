@@ -102,30 +102,30 @@ def _first_opinion(
     is_wanted = f"{at(f'[0].{read}', 'string')} IS NOT NULL" if isinstance(read, str) else read
     written = json_types.as_written(schema).simpleString()
 
-    def verdict(fault: str, content: str = f"CAST(NULL AS {written})") -> str:
+    def outcome(fault: str, content: str = f"CAST(NULL AS {written})") -> str:
         return f"named_struct('fault', string({fault}), 'content', {content})"
 
     return f"""CASE
-        WHEN NOT ({json_types.is_object(*root)} AND {is_whole}) THEN {verdict("'malformed'")}
-        WHEN {has_extras} THEN {verdict("'unknown_field'")}
-        WHEN NOT (({is_typed}) AND {readable}) THEN {verdict("'wrong_type'")}
-        WHEN {is_wanted} THEN {verdict("NULL", at("[0]", written))}
-        ELSE {verdict("NULL")}
+        WHEN NOT ({json_types.is_object(*root)} AND {is_whole}) THEN {outcome("'malformed'")}
+        WHEN {has_extras} THEN {outcome("'unknown_field'")}
+        WHEN NOT (({is_typed}) AND {readable}) THEN {outcome("'wrong_type'")}
+        WHEN {is_wanted} THEN {outcome("NULL", at("[0]", written))}
+        ELSE {outcome("NULL")}
     END"""
 
 
 def _second_opinion(texts: Column, schema: StructType, allow_unknown_fields: bool) -> Column:
     """A struct of the ``fault`` and the ``content`` of each text that is not null."""
     written = json_types.as_written(schema)
-    verdict = schemas.record(fault=schemas.TEXT, content=written)
+    outcome = schemas.record(fault=schemas.TEXT, content=written)
 
-    @F.arrow_udf(verdict)
+    @F.arrow_udf(outcome)
     def read_turned_down(batch: pa.Array) -> pa.Array:
-        verdicts = [
+        outcomes = [
             None if text is None else read_body(text, written, allow_unknown_fields)
             for text in batch.to_pylist()
         ]
-        return pa.array(verdicts, to_arrow_type(verdict))
+        return pa.array(outcomes, to_arrow_type(outcome))
 
     return read_turned_down(texts)
 
