@@ -42,14 +42,14 @@ def remove_repeated_lines(
         matches.where("match > 0"), ["sequence", "offset + match AS end"], "min(offset) AS start"
     )
     inner_runs = aggregate(maximal, ["sequence"], f"collect_list({span('start', 'end')}) AS runs")
-    verdicts = distinct.join(inner_runs, "sequence", "left").select("symbols", "first", "runs")
+    repeats = distinct.join(inner_runs, "sequence", "left").select("symbols", "first", "runs")
 
     # The first of equal stretches loses its repeated parts; each later one is a repeat as a whole.
     runs = f"if(place = first, runs, array({span('0', 'size(symbols)')}))"
     run_chars = "aggregate(slice(chars, r.start + 1, r.end - r.start), 0L, (sum, n) -> sum + n)"
     is_long = f"r.end - r.start >= {min_lines} AND {run_chars} >= {min_chars}"
     long_runs = f"filter({runs}, r -> {is_long})"
-    removals = skew_safe_join(stretches, verdicts, ["symbols"], "inner").selectExpr(
+    removals = skew_safe_join(stretches, repeats, ["symbols"], "inner").selectExpr(
         "place.*", f"explode({long_runs}) AS run"
     )
     in_document = span("line + run.start", "line + run.end")
