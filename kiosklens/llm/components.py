@@ -10,7 +10,7 @@ from kiosklens.llm.frames import stored
 from kiosklens.operators.relational import aggregate, skew_safe_join
 
 
-def connected_components(edges: DataFrame, task_edges: int = 1 << 20, seed: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = 1 << 14, seed: int = 0) -> DataFrame:
     """Label each ``node`` of the edges ``(a, b)`` with its ``component``, one of that one's nodes.
 
     Every node merges into its neighbour of the smallest random priority, which shrinks the graph
