@@ -5,8 +5,8 @@
 2. *Cluster.* The distinct remaining texts are joined into clusters by shared signatures.
 3. *Verify.* Each cluster is dealt into blocks of bounded size. A task compares the sets that share
    signatures and are not yet connected, and returns a spanning forest instead of all pairs.
-4. *Complete.* Two blocks of a cluster meet only where they share a signature between texts that are
-   still apart. A huge group of near copies is connected by then and costs nothing more.
+4. *Complete.* By now a huge group of near copies is connected, and its texts are not compared with
+   each other again. Blocks meet only where texts that are still apart share a signature.
 
 No link is lost at any step. Shingles are compared by 64-bit hashes.
 """
@@ -170,7 +170,9 @@ def _link_texts(texts: DataFrame, scheme: PartEnum, block_bytes: int) -> DataFra
     entries = stored(texts.mapInArrow(sign, "signature long, node long"), "signatures")
     leaders = aggregate(entries, ["signature"], "min(node) AS a", "count(*) AS n").where("n > 1")
     stars = skew_safe_join(entries, leaders, ["signature"], "inner").selectExpr("a", "node AS b")
-    homes = _deal_into_blocks(texts.join(connected_components(stars), "node"), block_bytes)
+    clustered = texts.join(connected_components(stars), "node")
+    clustered = clustered.selectExpr("node", "length(text) AS size", "component AS pool")
+    homes = _deal_into_blocks(clustered, block_bytes)
 
     visits = homes.selectExpr("node", "explode(array_distinct(array(block, visited))) AS tile")
     links = _verify(visits, texts, scheme)
@@ -178,31 +180,40 @@ def _link_texts(texts: DataFrame, scheme: PartEnum, block_bytes: int) -> DataFra
     divided = homes.where("blocks > 1")
     if divided.isEmpty():
         return components
-    divided = divided.join(components, "node", "left")
-    divided = divided.selectExpr("node", "block", "coalesce(component, node) AS component")
-    visits = _meetings(stored(entries.join(divided, "node"), "divided-buckets"))
+    regrouped = _deal_into_blocks(_pool_by_component(divided, components, block_bytes), block_bytes)
+    entries = entries.join(regrouped.select("node", "block", "component"), "node")
+    visits = _meetings(stored(entries, "divided-buckets"))
     return connected_components(links.union(_verify(visits, texts, scheme)))
 
 
-def _deal_into_blocks(clustered: DataFrame, block_bytes: int) -> DataFrame:
-    """Each ``node`` with its cluster's count of ``blocks``, its ``block`` and one ``visited``."""
-    sized = stored(clustered.selectExpr("node", "component", "length(text) AS size"), "clusters")
-    clusters = aggregate(sized, ["component"], f"ceil(sum(size) / {block_bytes}) AS blocks")
+def _deal_into_blocks(nodes: DataFrame, block_bytes: int) -> DataFrame:
+    """Add the count of ``blocks`` in each node's ``pool``, its ``block`` and one ``visited``."""
+    nodes = stored(nodes, "pools")
+    pools = aggregate(nodes, ["pool"], f"ceil(sum(size) / {block_bytes}) AS blocks")
 
     def block(draw: int) -> str:
-        return f"xxhash64(component, pmod(xxhash64(node, {draw}), blocks))"
+        return f"xxhash64(pool, pmod(xxhash64(node, {draw}), blocks))"
 
     visited = f"if(pmod(xxhash64(node), {_GUEST_RATE}) = 0, {block(1)}, {block(0)})"
-    homes = skew_safe_join(sized, clusters, ["component"], "inner")
-    homes = homes.selectExpr("node", "blocks", f"{block(0)} AS block", f"{visited} AS visited")
-    return stored(homes, "blocks")
+    homes = skew_safe_join(nodes, pools, ["pool"], "inner")
+    return stored(homes.selectExpr("*", f"{block(0)} AS block", f"{visited} AS visited"), "blocks")
+
+
+def _pool_by_component(nodes: DataFrame, components: DataFrame, block_bytes: int) -> DataFrame:
+    """Give each large ``component`` a pool of its own, so that the other texts fill few blocks."""
+    nodes = nodes.join(components, "node", "left")
+    nodes = nodes.selectExpr("node", "size", "pool", "coalesce(component, node) AS component")
+    sizes = aggregate(nodes, ["component"], f"sum(size) > {block_bytes} AS is_large")
+    return skew_safe_join(nodes, sizes, ["component"], "inner").selectExpr(
+        "node", "size", "component", "xxhash64(pool, if(is_large, component, NULL)) AS pool"
+    )
 
 
 def _meetings(entries: DataFrame) -> DataFrame:
     """The ``tile`` of two blocks that each ``node`` must join to meet its remaining candidates.
 
     Of two bucket mates in different components, one lies outside the bucket's main component. Only
-    blocks that hold such a text are paired with the bucket's other blocks.
+    blocks that hold such a text are paired with the bucket's blocks, their own included.
     """
     shares = aggregate(entries, ["signature", "component"], "count(*) AS size")
     mains = aggregate(shares, ["signature"], "max(struct(size, component)).component AS main")
@@ -212,7 +223,7 @@ def _meetings(entries: DataFrame) -> DataFrame:
     strays = skew_safe_join(cells, mains, ["signature"], "inner").where("NOT only <=> main")
     others = cells.toDF("signature", "other", "other_only")
     pairs = skew_safe_join(strays, others, ["signature"], "inner")
-    sides = pairs.where("block != other AND coalesce(only != other_only, true)").selectExpr(
+    sides = pairs.where("coalesce(only != other_only, true)").selectExpr(
         "signature",
         "xxhash64(least(block, other), greatest(block, other)) AS tile",
         "explode(array(block, other)) AS side",
