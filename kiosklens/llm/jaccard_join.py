@@ -270,7 +270,7 @@ def _search_links(sets: list[np.ndarray], scheme: PartEnum) -> np.ndarray:
         common = np.add.reduceat(hits, arrays.offsets_of(sizes[mates])[:-1], dtype=np.int64)
         return mates[scheme.similar(common, sizes[mates], sizes[one])]
 
-    roots = np.full(len(sets), -1)
+    roots, reached = np.full(len(sets), -1), 0
     for root in range(len(sets)):
         if roots[root] < 0:
             roots[root], frontier = root, [root]
@@ -278,4 +278,9 @@ def _search_links(sets: list[np.ndarray], scheme: PartEnum) -> np.ndarray:
                 found = partners(frontier.pop())
                 roots[found] = root
                 frontier += found.tolist()
+                reached += counts[found].sum()
+                # Reached sets are no candidates any more, and would only slow down their buckets.
+                if 2 * reached > len(index):
+                    unreached = roots[owners] < 0
+                    index, owners, reached = index[unreached], owners[unreached], 0
     return roots
