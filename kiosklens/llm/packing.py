@@ -72,12 +72,12 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     return texts.mapInArrow(tokenise, _PIECES)
 
 
-def place_pieces(pieces: DataFrame, capacity: int, bucket_tokens: int = 1 << 23) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int, bucket_pieces: int = 4096) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``doc_id``, ``start`` and ``length``.
 
     Sequences are numbered from 0 and filled from offset 0, both without gaps, and the result does
     not depend on how the input is partitioned. The pieces of a common length are numbered in
-    buckets of about ``bucket_tokens`` tokens, so that no task gets them all.
+    buckets, each of about ``bucket_pieces`` or a thousandth of all pieces, whichever is less.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     histogram = dict(pieces.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
@@ -85,7 +85,7 @@ def place_pieces(pieces: DataFrame, capacity: int, bucket_tokens: int = 1 << 23)
     columns = placements.reshape(-1, len(Placement._fields)).T
     plan = pieces.sparkSession.createDataFrame(pa.table(list(columns), names=Placement._fields))
 
-    ranked = _ranked_by_length(pieces, histogram, bucket_tokens)
+    ranked = _ranked_by_length(pieces, histogram, bucket_pieces)
     its_place = "piece.length = length AND rank >= first_rank AND rank < first_rank + count"
     return ranked.join(F.broadcast(plan), F.expr(its_place)).selectExpr(
         "piece.*", "first_sequence + rank - first_rank AS sequence_id", "offset"
@@ -154,14 +154,18 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
 
 
 def _ranked_by_length(
-    pieces: DataFrame, histogram: Mapping[int, int], bucket_tokens: int
+    pieces: DataFrame, histogram: Mapping[int, int], bucket_pieces: int
 ) -> DataFrame:
     """Each ``piece`` as a struct, with its gapless ``rank`` among the pieces of its length."""
     lengths = range(max(histogram, default=0) + 1)
-    buckets = [1 + length * histogram.get(length, 0) // bucket_tokens for length in lengths]
+    bucket_pieces = min(bucket_pieces, 1 + sum(histogram.values()) // 1000)
+    buckets = [1 + histogram.get(length, 0) // bucket_pieces for length in lengths]
     bucket_count = f"{long_array(buckets)}[int(length)]"
     bucketed = pieces.selectExpr(
-        "struct(*) AS piece", "length", "xxhash64(*) AS draw", f"pmod(draw, {bucket_count}) AS bucket"
+        "struct(*) AS piece",
+        "length",
+        "xxhash64(*) AS draw",
+        f"pmod(draw, {bucket_count}) AS bucket",
     )
     sizes = aggregate(bucketed, ["length", "bucket"], "count(*) AS size")
     firsts = sizes.selectExpr(
