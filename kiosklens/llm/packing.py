@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiosklens.llm.arrays import binary_array, offsets_of, ranges, text_portions
-from kiosklens.llm.frames import TEXT_BYTES, long_array, stored
+from kiosklens.llm.frames import TEXT_BYTES, broadcast_object, long_array, stored
 from kiosklens.llm.tokenizing import BatchEncoder
 from kiosklens.operators.relational import aggregate
 
@@ -55,16 +55,16 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    # A worker keeps its copy of a broadcast, so the encoder's cache serves all the worker's tasks.
+    definition = Path(tokenizer_file).read_text("utf-8")
+    encoder = broadcast_object(docs.sparkSession, BatchEncoder(definition))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = None
         for batch in batches:
-            encoder = encoder or BatchEncoder(definition.value)
             for part in text_portions(batch["text"]):
-                ids, offsets = encoder.encode(batch["text"][part])
+                ids, offsets = encoder.value.encode(batch["text"][part])
                 ids = np.insert(ids, offsets[1:], end_id)
                 yield _pieces(batch["doc_id"][part], ids, np.diff(offsets) + 1, capacity)
 

@@ -59,7 +59,7 @@ class BatchEncoder:
     Any other tokenizer encodes whole texts. Truncation and padding are always off.
     """
 
-    def __init__(self, definition: str, cache_words: int = 400_000) -> None:
+    def __init__(self, definition: str, cache_words: int = 1_000_000) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -92,9 +92,9 @@ class BatchEncoder:
             self._clear_cache()
         entries = np.fromiter(map(self._entry_of.get, words, itertools.repeat(-1)), np.int64)
         missing = np.flatnonzero(entries < 0)
+        ids, counts = self._encode_each(words[missing].tolist())
         entries[missing] = len(self._entry_of) + np.arange(len(missing))
         self._entry_of.update(zip(words[missing], entries[missing].tolist()))
-        ids, counts = self._encode_each(words[missing].tolist())
         self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(counts)])
         self._ids = np.concatenate([self._ids, ids])
         return entries
