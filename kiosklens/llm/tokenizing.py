@@ -6,11 +6,13 @@ import itertools
 import json
 import re
 import string
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from kiosklens.llm.arrays import Words, flat_bytes, offsets_of, ranges
 
@@ -49,6 +51,8 @@ _ADDED_TOKEN = re.compile(r"<\|[a-z]+\|>")
 _WHITE_TO_SPACE = bytes.maketrans(b"\t\n\r", b"   ")
 # Words are not cut before a bar, which may belong to an added token.
 _IS_SIGN = bytes(chr(byte) in string.punctuation and chr(byte) != "|" for byte in range(256))
+# Lower-case Latin letters: normalising leaves such a word as it is, and splitting leaves it whole.
+_PLAIN_LETTERS = string.ascii_lowercase + "".join(filter(str.isalpha, map(chr, range(0xDF, 0x100))))
 _TEXTS_PER_CALL = 4096
 
 
@@ -68,12 +72,14 @@ class BatchEncoder:
         added = [token["content"] for token in settings["added_tokens"]]
         self._wordwise = same_steps and all(map(_ADDED_TOKEN.fullmatch, added))
         self._cache_words = cache_words
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._byte_spelling = {ord(letter): spell(letter)[0][0] for letter in _PLAIN_LETTERS}
         self._clear_cache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all binary ``texts`` end to end, and the offsets of the texts in them."""
         if not self._wordwise:
-            ids, counts = self._encode_each(texts.to_pylist())
+            ids, counts = _flattened(self._encode_texts(texts.to_pylist()))
             return ids, offsets_of(counts)
         words = _independent_words(texts)
         entries = self._cache_entries(words.vocabulary.to_numpy(zero_copy_only=False))[words.ids]
@@ -92,21 +98,37 @@ class BatchEncoder:
             self._clear_cache()
         entries = np.fromiter(map(self._entry_of.get, words, itertools.repeat(-1)), np.int64)
         missing = np.flatnonzero(entries < 0)
-        ids, counts = self._encode_each(words[missing].tolist())
+        ids, counts = _flattened(self._encode_words(words[missing]))
         entries[missing] = len(self._entry_of) + np.arange(len(missing))
         self._entry_of.update(zip(words[missing], entries[missing].tolist()))
         self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(counts)])
         self._ids = np.concatenate([self._ids, ids])
         return entries
 
-    def _encode_each(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], []
+    def _encode_texts(self, texts: Iterable[bytes]) -> Iterator[list[int]]:
         for some in itertools.batched(texts, _TEXTS_PER_CALL):
             decoded = [text.decode(errors="replace") for text in some]
             for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
-                ids += encoding.ids
-                counts.append(len(encoding))
-        return np.array(ids, dtype=np.uint32), np.array(counts, dtype=np.int64)
+                yield encoding.ids
+
+    def _encode_words(self, words: Iterable[bytes]) -> Iterator[list[int]]:
+        """Plain words go straight to the model, past the steps that cost most of the time."""
+        tokenize = self._tokenizer.model.tokenize
+        for word in words:
+            text = word.decode(errors="replace")
+            if text.strip(_PLAIN_LETTERS):
+                yield from self._encode_texts([word])
+            else:
+                spelt = text if text.isascii() else text.translate(self._byte_spelling)
+                yield [token.id for token in tokenize(spelt)]
+
+
+def _flattened(id_lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, counts = [], []
+    for own in id_lists:
+        ids += own
+        counts.append(len(own))
+    return np.array(ids, dtype=np.uint32), np.array(counts, dtype=np.int64)
 
 
 def _independent_words(texts: pa.Array) -> Words:
