@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from kiosklens.llm import arrays
 from kiosklens.llm.frames import broadcast_object, long_array, stored
 from kiosklens.llm.kmeans_tree import KMeansTree
+from kiosklens.runtime import parallelism
 
 _FOUND = "query_id long, query_key long, vec_id long, leaf int, score double"
 _ROWS_PER_PRODUCT = 256
@@ -190,7 +191,9 @@ class _Index:
                     yield copies.append_column("shelf", shelves).append_column("leaves", lists)
 
         routed = f"{queries.schema.toDDL()}, shelf long, leaves array<long>"
-        return queries.mapInArrow(route, routed)
+        # A traversal is heavy for its few bytes, so Spark must not size these tasks by their input.
+        spread = queries.repartition(parallelism(queries.sparkSession), "query_id", "query_key")
+        return spread.mapInArrow(route, routed)
 
 
 def _counts(rows: DataFrame, number: str, length: int) -> np.ndarray:
