@@ -31,7 +31,9 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A shortened text gets a new ``n_chars``. Null and empty texts have nothing to lose and stay.
     """
-    cut = remove_repeated_lines(_boxed(docs), min_chars=50)
+    # The boxed text is about to be replaced, and would only be shuffled along.
+    boxed = _boxed(docs).withColumn("document", F.col("document").withField("text", F.lit("")))
+    cut = remove_repeated_lines(boxed, min_chars=50)
     cut = cut.where(r"n_removed_lines = 0 OR clean_text RLIKE r'\S'")
     document = F.col("document").withField("text", F.col("clean_text"))
     if kind := dict(docs.dtypes).get("n_chars"):
