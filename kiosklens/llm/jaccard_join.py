@@ -22,12 +22,23 @@ from pyspark.sql import functions as F
 
 from kiosklens.llm import arrays
 from kiosklens.llm.components import connected_components
-from kiosklens.llm.frames import DOCUMENT_KEY, TEXT_BYTES, TEXT_KEY, attach, stored, unused_name
+from kiosklens.llm.frames import (
+    DOCUMENT_KEY,
+    TEXT_BYTES,
+    TEXT_KEY,
+    attach,
+    broadcast_object,
+    stored,
+    unused_name,
+)
 from kiosklens.llm.partenum import BAND_MASK, PartEnum
+from kiosklens.llm.signature_shards import PACKED_SIGNATURES, route_signatures, shared_signatures
 from kiosklens.operators.relational import aggregate, skew_safe_join
 
 _ROW_HASH = "xxhash64(doc_id, text)"
 _SIGNING_BYTES = 8 << 20
+# A sample finds the signatures that would crowd a shard. It only balances the work.
+_SAMPLE_RATE, _MIN_SAMPLE_BYTES, _MAX_COMMON = 0.001, 1 << 20, 1 << 18
 # One text in this many also visits a second block, which ties the blocks of a large group together.
 _GUEST_RATE = 16
 
@@ -101,73 +112,61 @@ def _screen(docs: DataFrame, scheme: PartEnum) -> DataFrame:
 
     Signatures travel packed, in shards of about a million by their value.
     """
-    total_bytes = docs.selectExpr("sum(octet_length(text))").first()[0] or 0
+    total_bytes = docs.selectExpr("sum(octet_length(text))").first()[0] or 1
     shards = 1 + total_bytes * (101 - scheme.percent) // (scheme.percent * 2_000_000)
     quorums = np.array([scheme.quorum(band) for band in range(BAND_MASK - 8)])
+    texts = docs.selectExpr(f"{_ROW_HASH} AS node", f"{TEXT_BYTES} AS text")
+    sample = texts.sample(min(1.0, max(_SAMPLE_RATE, _MIN_SAMPLE_BYTES / total_bytes)), seed=0)
+    common = broadcast_object(docs.sparkSession, _common_signatures(sample, scheme))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in arrays.text_portions(batch["text"], _SIGNING_BYTES):
-                sets = scheme.shingle_sets(batch["text"][part])
-                signatures, counts = _concatenated([scheme.signatures(s) for s in sets])
-                rows = np.repeat(batch["row_hash"][part].to_numpy(), counts)
-                yield _packed_by_shard(_scatter_common(signatures), rows, shards)
+        for signatures, rows in _signed(batches, scheme):
+            yield from route_signatures(signatures, rows, common.value, shards)
 
     def shared_entries(shard: pa.Table) -> pa.Table:
-        signatures, rows = (
-            arrays.flat_bytes(shard[name].combine_chunks())[0].view(np.int64)
-            for name in ("signatures", "rows")
-        )
-        order = np.argsort(signatures)
-        heads = arrays.run_heads(signatures[order])
-        shared = order[~(heads & np.roll(heads, -1))]
-        bands = signatures[shared] & BAND_MASK
-        return pa.table({"row_hash": rows[shared], "band": bands, "quorum": quorums[bands]})
-
-    texts = docs.selectExpr(f"{_ROW_HASH} AS row_hash", f"{TEXT_BYTES} AS text")
-    packed = texts.mapInArrow(sign, "shard long, signatures binary, rows binary").groupBy("shard")
+        rows, bands = shared_signatures(shard)
+        return pa.table({"row_hash": rows, "band": bands, "quorum": quorums[bands]})
+
+    packed = texts.mapInArrow(sign, PACKED_SIGNATURES).groupBy("shard")
     shared = packed.applyInArrow(shared_entries, "row_hash long, band long, quorum long")
     return shared.groupBy(*shared.columns).count().where("count >= quorum").select("row_hash")
 
 
-def _concatenated(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.concatenate(parts), np.fromiter(map(len, parts), np.int64)
+def _common_signatures(texts: DataFrame, scheme: PartEnum) -> pa.Array:
+    """The most frequent signatures of those that at least four ``texts`` have, 2 MB at most."""
+    counts = _signatures(texts, scheme).groupBy("signature").count().where("count >= 4")
+    commonest = counts.orderBy(F.desc("count")).limit(_MAX_COMMON).select("signature")
+    return commonest.toArrow()["signature"].combine_chunks()
 
 
-def _scatter_common(signatures: np.ndarray) -> np.ndarray:
-    """Salt all but two copies of a signature that occurs four times or more.
+def _signatures(texts: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Every ``signature`` of each ``node``'s text."""
 
-    Every copy still has a twin, and the two unsalted ones still meet those of other batches.
-    """
-    order = np.argsort(signatures)
-    firsts = np.flatnonzero(arrays.run_heads(signatures[order]))
-    counts = np.diff(firsts, append=len(order))
-    surplus = order[arrays.ranges(firsts[counts >= 4] + 2, counts[counts >= 4] - 2)]
-    signatures[surplus] ^= signatures.sum() & ~BAND_MASK
-    return signatures
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for signatures, nodes in _signed(batches, scheme):
+            yield pa.record_batch({"signature": signatures, "node": nodes})
+
+    return texts.mapInArrow(sign, "signature long, node long")
 
 
-def _packed_by_shard(signatures: np.ndarray, rows: np.ndarray, shards: int) -> pa.RecordBatch:
-    shard = (signatures >> BAND_MASK.bit_length()) % shards
-    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-    firsts = np.flatnonzero(arrays.run_heads(shard[order]))
-    offsets = 8 * np.append(firsts, len(order))
-    packed = (arrays.binary_array(v[order], offsets).cast(pa.binary()) for v in (signatures, rows))
-    return pa.record_batch([shard[order[firsts]], *packed], names=["shard", "signatures", "rows"])
+def _signed(
+    batches: Iterator[pa.RecordBatch], scheme: PartEnum
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one portion of texts after another: their signatures, and the ``node`` of each."""
+    for batch in batches:
+        for part in arrays.text_portions(batch["text"], _SIGNING_BYTES):
+            sets = scheme.shingle_sets(batch["text"][part])
+            signatures, counts = _concatenated([scheme.signatures(s) for s in sets])
+            yield signatures, np.repeat(batch["node"][part].to_numpy(), counts)
+
+
+def _concatenated(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate(parts), np.fromiter(map(len, parts), np.int64)
 
 
 def _link_texts(texts: DataFrame, scheme: PartEnum, block_bytes: int) -> DataFrame:
     """The ``component`` of each ``node`` whose text is similar to another."""
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in arrays.text_portions(batch["text"]):
-                sets = scheme.shingle_sets(batch["text"][part])
-                signatures, counts = _concatenated([scheme.signatures(s) for s in sets])
-                nodes = np.repeat(batch["node"][part].to_numpy(), counts)
-                yield pa.record_batch({"signature": signatures, "node": nodes})
-
-    entries = stored(texts.mapInArrow(sign, "signature long, node long"), "signatures")
+    entries = stored(_signatures(texts, scheme), "signatures")
     leaders = aggregate(entries, ["signature"], "min(node) AS a", "count(*) AS n").where("n > 1")
     stars = skew_safe_join(entries, leaders, ["signature"], "inner").selectExpr("a", "node AS b")
     clustered = texts.join(connected_components(stars), "node")
