@@ -13,6 +13,7 @@ No link is lost at any step. Shingles are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,7 @@ from kiosklens.llm.frames import (
 from kiosklens.llm.partenum import BAND_MASK, PartEnum
 from kiosklens.llm.signature_shards import PACKED_SIGNATURES, route_signatures, shared_signatures
 from kiosklens.operators.relational import aggregate, skew_safe_join
+from kiosklens.runtime import parallelism
 
 _ROW_HASH = "xxhash64(doc_id, text)"
 _SIGNING_BYTES = 8 << 20
@@ -41,6 +43,7 @@ _SIGNING_BYTES = 8 << 20
 _SAMPLE_RATE, _MIN_SAMPLE_BYTES, _MAX_COMMON = 0.001, 1 << 20, 1 << 18
 # One text in this many also visits a second block, which ties the blocks of a large group together.
 _GUEST_RATE = 16
+_MIN_BLOCK_TEXTS = 4 * _GUEST_RATE
 
 
 def group_near_duplicates(
@@ -53,7 +56,8 @@ def group_near_duplicates(
     least ``percent`` of their union. A null or wordless text has no shingles and links to nothing.
     Ids only name components: a repeated id links nothing, and a component without any id is null.
     Repeated rows link like any copies. An empty input gives an empty result. A task verifies about
-    ``block_bytes`` of text at a time, or twice that; the result does not depend on it.
+    ``block_bytes`` of text at a time, or twice that, and less where that would leave other tasks
+    idle; the result does not depend on it.
     """
     scheme = PartEnum(width, percent)
 
@@ -171,24 +175,35 @@ def _link_texts(texts: DataFrame, scheme: PartEnum, block_bytes: int) -> DataFra
     stars = skew_safe_join(entries, leaders, ["signature"], "inner").selectExpr("a", "node AS b")
     clustered = texts.join(connected_components(stars), "node")
     clustered = clustered.selectExpr("node", "length(text) AS size", "component AS pool")
-    homes = _deal_into_blocks(clustered, block_bytes)
+    clustered, tasks = stored(clustered, "clusters"), parallelism(texts.sparkSession)
+    homes = _deal_into_blocks(clustered, _blocks_needed(block_bytes, clustered.count() // tasks))
 
     visits = homes.selectExpr("node", "explode(array_distinct(array(block, visited))) AS tile")
     links = _verify(visits, texts, scheme)
     components = connected_components(links)
     divided = homes.where("blocks > 1")
-    if divided.isEmpty():
+    if not (divided_texts := divided.count()):
         return components
-    regrouped = _deal_into_blocks(_pool_by_component(divided, components, block_bytes), block_bytes)
+    # Blocks now meet in pairs, so fewer of them keep all tasks busy.
+    blocks_needed = _blocks_needed(block_bytes, divided_texts // math.isqrt(2 * tasks))
+    pooled = _pool_by_component(divided, components, blocks_needed)
+    regrouped = _deal_into_blocks(stored(pooled, "pools"), blocks_needed)
     entries = entries.join(regrouped.select("node", "block", "component"), "node")
-    visits = _meetings(stored(entries, "divided-buckets"))
+    visits = stored(_meetings(stored(entries, "divided-buckets")), "meetings")
+    if visits.isEmpty():
+        return components
     return connected_components(links.union(_verify(visits, texts, scheme)))
 
 
-def _deal_into_blocks(nodes: DataFrame, block_bytes: int) -> DataFrame:
+def _blocks_needed(block_bytes: int, task_share: int) -> str:
+    """SQL for the blocks of a group of texts, each near ``block_bytes`` or one task's share."""
+    block_texts = max(task_share, _MIN_BLOCK_TEXTS)
+    return f"greatest(ceil(sum(size) / {block_bytes}), count(*) div {block_texts})"
+
+
+def _deal_into_blocks(nodes: DataFrame, blocks_needed: str) -> DataFrame:
     """Add the count of ``blocks`` in each node's ``pool``, its ``block`` and one ``visited``."""
-    nodes = stored(nodes, "pools")
-    pools = aggregate(nodes, ["pool"], f"ceil(sum(size) / {block_bytes}) AS blocks")
+    pools = aggregate(nodes, ["pool"], f"{blocks_needed} AS blocks")
 
     def block(draw: int) -> str:
         return f"xxhash64(pool, pmod(xxhash64(node, {draw}), blocks))"
@@ -198,11 +213,11 @@ def _deal_into_blocks(nodes: DataFrame, block_bytes: int) -> DataFrame:
     return stored(homes.selectExpr("*", f"{block(0)} AS block", f"{visited} AS visited"), "blocks")
 
 
-def _pool_by_component(nodes: DataFrame, components: DataFrame, block_bytes: int) -> DataFrame:
+def _pool_by_component(nodes: DataFrame, components: DataFrame, blocks_needed: str) -> DataFrame:
     """Give each large ``component`` a pool of its own, so that the other texts fill few blocks."""
     nodes = nodes.join(components, "node", "left")
     nodes = nodes.selectExpr("node", "size", "pool", "coalesce(component, node) AS component")
-    sizes = aggregate(nodes, ["component"], f"sum(size) > {block_bytes} AS is_large")
+    sizes = aggregate(nodes, ["component"], f"{blocks_needed} > 1 AS is_large")
     return skew_safe_join(nodes, sizes, ["component"], "inner").selectExpr(
         "node", "size", "component", "xxhash64(pool, if(is_large, component, NULL)) AS pool"
     )

@@ -82,7 +82,7 @@ def runs(spark, sample_tables):
         sample=lambda: queries.near_duplicate_groups(spark, sample_tables),
         odd=lambda: group_near_duplicates(odd),
         kept=lambda: drop_near_duplicates(odd),
-        one_block=lambda: group_near_duplicates(edited),
+        few_blocks=lambda: group_near_duplicates(edited),
         many_blocks=lambda: group_near_duplicates(edited, block_bytes=6000),
         contracted=lambda: connected_components(edges, task_edges=20),
         empty=lambda: group_near_duplicates(documents(spark, [])),
@@ -112,7 +112,7 @@ def test_sample_corpus_matches_all_pairs(runs, sample_tables):
     assert bag(row.values() for row in runs["sample"]) == expected
 
 
-@pytest.mark.parametrize("run", ["one_block", "many_blocks"])
+@pytest.mark.parametrize("run", ["few_blocks", "many_blocks"])
 def test_no_link_is_lost_however_a_cluster_is_divided(runs, run):
     expected = by_all_pairs(edited_corpus(), 5, 80)
     assert columns(runs[run], "doc_id", "n_shingles", "component_id") == expected
