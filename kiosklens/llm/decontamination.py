@@ -2,14 +2,16 @@
 
 Each task turns its documents, a few megabytes at a time, into word ids and indexes their sequence.
 All benchmark phrases are searched backwards through the index together, their occurrences are
-located from sampled suffix positions, and these are merged into spans to remove. Documents are
-never shuffled. The benchmark travels to them in blocks of a measured size, one pass per block.
+located from sampled suffix positions, and these are merged into spans to remove. The benchmark
+travels to the documents in blocks of a measured size, one pass per block. A single block needs no
+shuffle. Further blocks store only their hits, which are joined to the documents once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,18 @@ from pyspark.sql import functions as F
 from kiosklens.llm import arrays
 from kiosklens.llm.arrays import Words
 from kiosklens.llm.fm_index import FMIndex
-from kiosklens.llm.frames import TEXT_BYTES, bounded_blocks, broadcast_object, stored, unused_name
+from kiosklens.llm.frames import (
+    DOCUMENT_KEY,
+    TEXT_BYTES,
+    TEXT_KEY,
+    attach,
+    bounded_blocks,
+    broadcast_object,
+    stored,
+    unused_name,
+)
 from kiosklens.llm.spans import SPANS_TYPE, bytes_outside, covered, merged_spans
+from kiosklens.operators.relational import aggregate
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 _FOLDING = arrays.folding_table([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
@@ -56,7 +68,7 @@ def find_contamination(
         raise ValueError("window must be at least 1")
     items = benchmark.selectExpr("string(item_id) AS item_id", f"{TEXT_BYTES} AS text").distinct()
     blocks = bounded_blocks(items, "length(text) + 1", block_bytes)
-    hits, more = unused_name(docs, "hits"), unused_name(docs, "more_hits")
+    hits = unused_name(docs, "hits")
 
     def search(block: pa.Table) -> Column:
         windows = broadcast_object(docs.sparkSession, _Windows.of(block, window))
@@ -69,14 +81,8 @@ def find_contamination(
         return search_shards(F.expr(TEXT_BYTES))
 
     searched = docs.withColumn(hits, search(next(blocks)))
-    for block in blocks:
-        both = f"""named_struct(
-            'n_words', {hits}.n_words,
-            'words', {merged_spans(f"concat({hits}.words, {more}.words)")},
-            'bytes', {merged_spans(f"concat({hits}.bytes, {more}.bytes)")},
-            'items', array_union({hits}.items, {more}.items))"""
-        searched = stored(searched, "searched").withColumn(more, search(block))
-        searched = searched.withColumn(hits, F.expr(both)).drop(more)
+    if further := [_stored_hits(docs, search(block)) for block in blocks]:
+        searched = _with_further_hits(searched, hits, reduce(DataFrame.union, further))
 
     columns = {
         "n_words": f"{hits}.n_words",
@@ -88,6 +94,28 @@ def find_contamination(
     return searched.withColumns({name: F.expr(sql) for name, sql in columns.items()}).drop(hits)
 
 
+def _stored_hits(docs: DataFrame, found: Column) -> DataFrame:
+    """The ``hits`` of the documents in which anything is ``found``, without their texts."""
+    hits = docs.select("doc_id", F.expr(TEXT_KEY).alias("text_key"), found.alias("hits"))
+    return stored(hits.where("size(hits.words) > 0"), "hits")
+
+
+def _with_further_hits(searched: DataFrame, hits: str, further: DataFrame) -> DataFrame:
+    """Merge the ``further`` hits of each document into its column ``hits``."""
+    more = unused_name(searched, "more_hits")
+    by_document = aggregate(further, DOCUMENT_KEY, f"collect_set(hits) AS {more}")
+
+    def of_all_blocks(field: str) -> str:
+        return f"concat({hits}.{field}, coalesce(flatten({more}.{field}), array()))"
+
+    merged = f"""named_struct(
+        'n_words', {hits}.n_words,
+        'words', {merged_spans(of_all_blocks("words"))},
+        'bytes', {merged_spans(of_all_blocks("bytes"))},
+        'items', {of_all_blocks("items")})"""
+    return attach(searched, by_document).withColumn(hits, F.expr(merged)).drop(more)
+
+
 @dataclass(frozen=True)
 class _Phrases:
     """Distinct windows of one length as rows of word ids, and the items that hold each."""
