@@ -23,9 +23,12 @@ from kiosklens.llm.frames import DOCUMENT_KEY, TEXT_BYTES, TEXT_KEY, attach, sto
 from kiosklens.llm.lyndon_sort import lyndon_suffix_array
 from kiosklens.llm.spans import NO_SPANS, SPANS_TYPE, bytes_outside, let, merged_spans, span
 from kiosklens.operators.relational import aggregate, skew_safe_join
+from kiosklens.runtime import parallelism
 
 _PASSAGE_KEY = ("anchor", "variant")
 _MAX_SYMBOL_BYTES = 16
+# So few passages are searched sooner than they are divided, however many tasks are idle.
+_FEW_VARIANTS = 512
 
 
 def remove_repeated_substrings(
@@ -40,8 +43,8 @@ def remove_repeated_substrings(
 
     A null text counts as empty, and texts shorter than ``window`` stay whole. Every row is a
     document, whatever its id, so repeated rows remove each other. An empty input gives an empty
-    result. A shard takes at most ``max_variants`` passages of one anchor; where there are more,
-    they are divided again by longer anchors, with the same result.
+    result. A shard takes at most ``max_variants`` passages of one anchor, and fewer where that
+    would leave other tasks idle. More are divided again by longer anchors, with the same result.
     """
     if window < 2 or max_variants < 1:
         raise ValueError("window must be at least 2 and max_variants at least 1")
@@ -66,6 +69,8 @@ def _repeated_spans(
     variants = _distinct_passages(passages)
     fetched = _fetch(docs, variants)
 
+    task_share = variants.count() // parallelism(docs.sparkSession)
+    max_variants = min(max_variants, max(task_share, _FEW_VARIANTS))
     # Once the anchor is the whole window, its variants differ only in how often they repeat it.
     crowded = F.lit(anchor_bytes < window) & (F.col("variants") > max_variants)
     if variants.where(crowded).isEmpty():
