@@ -40,32 +40,32 @@ SPELLINGS = (
     (r"(?<=\d)\.0\b", ""),
 )
 
-_GRANT = (
-    "(?:(?<!not )(?:licensed|released|distributed|available|published|provided|modify it) under"
-    "|subject to|governed by|spdx license identifier|^license)"
-    "(?: the terms(?: and conditions)? of)?(?: the| an?)? "
-)
-
 # Licences that one sentence grants by name: identifier, family and the normalised name.
 _NAMED = (
     ("AGPL-3.0", "copyleft", "agpl 3"),
+    ("AGPL", "copyleft", "agpl(?! 3)"),
     ("GPL-3.0", "copyleft", "gpl 3"),
     ("GPL-2.0", "copyleft", "gpl 2"),
     ("GPL", "copyleft", "gpl(?! [23])"),
     ("LGPL-3.0", "weak_copyleft", "lgpl 3"),
     ("LGPL-2.1", "weak_copyleft", r"lgpl 2\.1"),
+    ("LGPL", "weak_copyleft", r"lgpl(?! 3| 2\.1)"),
     ("MPL-2.0", "weak_copyleft", "mpl 2"),
+    ("MPL", "weak_copyleft", "mpl(?! 2)"),
     ("EPL-2.0", "weak_copyleft", "epl 2"),
+    ("EPL", "weak_copyleft", "epl(?! 2)"),
     ("Apache-2.0", "permissive", "apache (?:software )?(?:license )?2"),
+    ("Apache", "permissive", "apache (?:software )?license(?! 2)"),
     ("MIT", "permissive", "mit"),
     ("ISC", "permissive", "isc"),
     ("BSD-3-Clause", "permissive", "(?:bsd 3 clause|(?:3 clause|new|modified) bsd)"),
     ("BSD-2-Clause", "permissive", "(?:bsd 2 clause|(?:2 clause|simplified) bsd)"),
+    ("BSD", "permissive", "bsd(?! [23] clause)"),
     ("BSL-1.0", "permissive", "(?:boost software license|bsl) 1"),
     ("CC0-1.0", "public_domain", "cc0"),
     ("Unlicense", "public_domain", "unlicense"),
     *(
-        (f"CC-{terms}-{version}.0", family, f"cc {terms.lower().replace('-', ' ')} {version}")
+        (f"CC-{terms}{version}", family, f"cc {terms.lower().replace('-', ' ')}{ending}")
         for terms, family in (
             ("BY", "permissive"),
             ("BY-SA", "copyleft"),
@@ -74,10 +74,19 @@ _NAMED = (
             ("BY-NC-SA", "restricted"),
             ("BY-NC-ND", "restricted"),
         )
-        for version in (3, 4)
+        for version, ending in (("-3.0", " 3"), ("-4.0", " 4"), ("", r"(?! (?:3|4|sa|nd|nc)\b)"))
     ),
 )
 
+# What comes before a name in a grant, including the names of other licences that it grants.
+_ANY_NAME = "|".join(name for _, _, name in _NAMED)
+_GRANT = (
+    "(?:(?<!not )(?:licensed|released|distributed|available|published|provided|modify it) under"
+    "|subject to|governed by|spdx license identifier|^license)"
+    "(?: the terms(?: and conditions)? of)?(?: the| an?)? "
+    f"(?:(?:{_ANY_NAME})(?: license| only| or later)? (?:and|or)(?: the| an?)? ){{0,4}}"
+)
+
 # Sentence identifiers and their wording after normalisation, from the licences' public texts.
 SENTENCES = {
     "copyright": r"copyright (?:c )?\d{4}",

@@ -36,7 +36,7 @@ def scan_licenses(
 
     ``license_sentences``  identifiers of its legal sentences, in order; ``unknown`` for one that
                            speaks of a licence or copyright in other words
-    ``licenses``           the distinct licences that the rules find, in order of appearance
+    ``licenses``           the distinct licences that the rules find, in the order of their sentences
     ``license``            the first of them in the most restrictive family, or null; a bare
                            reservation of rights counts only where no licence is granted
     ``license_family``     that licence's family, or null

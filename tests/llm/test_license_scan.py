@@ -43,6 +43,15 @@ NOTICES = {
     "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"
     " License.": ["CC-BY-NC-SA-4.0"],
     "All rights reserved\nLicensed under the Apache License, Version 2.0": ["Apache-2.0"],
+    "Released under the GNU Affero General Public License.": ["AGPL"],
+    "Available under the Mozilla Public License 1.1": ["MPL"],
+    "It is governed by a BSD-style license.": ["BSD"],
+    "Available under the Creative Commons Attribution-ShareAlike License.": ["CC-BY-SA"],
+    "Licensed under CC BY-NC-ND 2.5.": ["CC-BY-NC-ND"],
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": ["GPL-3.0", "MIT"],
+    "Licensed under the Apache License, Version 2.0 or the MIT license.": ["Apache-2.0", "MIT"],
+    "This software is published under the care of a college and MIT.": [],
+    "This is not licensed under the GPL or the MIT License.": [],
     "This is not licensed under the MIT License.": [],
     "They lost their driving licence under the MIT bridge.": [],
     f"{prose('long', 100_000)}. Released under the MIT License.": ["MIT"],
