@@ -188,8 +188,7 @@ def _link_texts(texts: DataFrame, scheme: PartEnum, block_bytes: int) -> DataFra
     blocks_needed = _blocks_needed(block_bytes, divided_texts // math.isqrt(2 * tasks))
     pooled = _pool_by_component(divided, components, blocks_needed)
     regrouped = _deal_into_blocks(stored(pooled, "pools"), blocks_needed)
-    entries = entries.join(regrouped.select("node", "block", "component"), "node")
-    visits = stored(_meetings(stored(entries, "divided-buckets")), "meetings")
+    visits = stored(_meetings(_buckets(regrouped.join(texts, "node"), scheme)), "meetings")
     if visits.isEmpty():
         return components
     return connected_components(links.union(_verify(visits, texts, scheme)))
@@ -223,16 +222,32 @@ def _pool_by_component(nodes: DataFrame, components: DataFrame, blocks_needed: s
     )
 
 
-def _meetings(entries: DataFrame) -> DataFrame:
+def _buckets(texts: DataFrame, scheme: PartEnum) -> DataFrame:
+    """The ``nodes`` that have a ``signature``, as one row for each ``block`` and ``component``."""
+
+    def sign_block(block: pa.Table) -> pa.Table:
+        sets = scheme.shingle_sets(block["text"].combine_chunks())
+        signatures, counts = _concatenated([scheme.signatures(s) for s in sets])
+        owners = block.drop_columns("text").take(np.repeat(np.arange(len(block)), counts))
+        entries = owners.append_column("signature", pa.array(signatures))
+        buckets = entries.group_by(["signature", "block", "component"], use_threads=False)
+        return buckets.aggregate([("node", "list")]).rename_columns({"node_list": "nodes"})
+
+    blocks = texts.select("node", "block", "component", "text").groupBy("block")
+    bucket = "signature long, block long, component long, nodes array<long>"
+    return stored(blocks.applyInArrow(sign_block, bucket), "buckets")
+
+
+def _meetings(buckets: DataFrame) -> DataFrame:
     """The ``tile`` of two blocks that each ``node`` must join to meet its remaining candidates.
 
     Of two bucket mates in different components, one lies outside the bucket's main component. Only
     blocks that hold such a text are paired with the bucket's blocks, their own included.
     """
-    shares = aggregate(entries, ["signature", "component"], "count(*) AS size")
+    shares = aggregate(buckets, ["signature", "component"], "sum(size(nodes)) AS size")
     mains = aggregate(shares, ["signature"], "max(struct(size, component)).component AS main")
     cells = aggregate(
-        entries, ["signature", "block"], "min(component) AS low", "max(component) AS high"
+        buckets, ["signature", "block"], "min(component) AS low", "max(component) AS high"
     ).selectExpr("signature", "block", "if(low = high, low, NULL) AS only")
     strays = skew_safe_join(cells, mains, ["signature"], "inner").where("NOT only <=> main")
     others = cells.toDF("signature", "other", "other_only")
@@ -243,8 +258,9 @@ def _meetings(entries: DataFrame) -> DataFrame:
         "explode(array(block, other)) AS side",
     )
     sides = sides.withColumnRenamed("side", "block").distinct()
-    visits = skew_safe_join(entries, sides, ["signature", "block"], "inner")
-    return visits.select("node", "tile").distinct()
+    called = skew_safe_join(buckets, sides, ["signature", "block"], "inner")
+    parties = aggregate(called, ["tile", "block"], "flatten(collect_set(nodes)) AS nodes")
+    return parties.selectExpr("explode(array_distinct(nodes)) AS node", "tile")
 
 
 def _verify(visits: DataFrame, texts: DataFrame, scheme: PartEnum) -> DataFrame:
