@@ -19,15 +19,20 @@ _LINES = r"split(text, '\n')"
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, slice_rows: int = 1 << 19
+    docs: DataFrame,
+    min_chars: int = 50,
+    min_lines: int = 1,
+    slice_rows: int = 1 << 19,
+    min_copies: int = 4,
 ) -> DataFrame:
     """Delete each run of lines that also starts at an earlier place in the corpus.
 
     A run must have ``min_lines`` lines and ``min_chars`` characters, not counting the spaces around
-    each line. Short and blank lines thus go only as part of a longer repeat. Lines end at a line
-    feed and must be equal exactly. Earlier means a smaller ``doc_id``, or further up in the same
-    text, so the first copy of every line stays. Adds ``n_lines``, ``removed_runs`` (spans of line
-    numbers), ``n_removed_lines`` and ``clean_text``.
+    each line. That floor only guards against chance repeats: ``min_lines`` lines that occur
+    ``min_copies`` times in the corpus go however short they are, unless all of them are blank.
+    Lines end at a line feed and must be equal exactly. Earlier means a smaller ``doc_id``, or
+    further up in the same text, so the first copy of every line stays. Adds ``n_lines``,
+    ``removed_runs`` (spans of line numbers), ``n_removed_lines`` and ``clean_text``.
 
     A null text has no lines and stays null; an empty text is one empty line. Null ids come last,
     and texts with the same id are ordered by their hash. Rows with the same id and text are one
@@ -52,6 +57,7 @@ def remove_repeated_lines(
     removals = skew_safe_join(stretches, repeats, ["symbols"], "inner").selectExpr(
         "place.*", f"explode({long_runs}) AS run"
     )
+    removals = removals.unionByName(_frequent_runs(stretches, max(1, min_lines), min_copies))
     in_document = span("line + run.start", "line + run.end")
     removals = aggregate(removals, DOCUMENT_KEY, f"collect_list({in_document}) AS removed_runs")
 
@@ -65,9 +71,28 @@ def remove_repeated_lines(
     return cut.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def _frequent_runs(stretches: DataFrame, width: int, min_copies: int) -> DataFrame:
+    """Each later copy of ``width`` frequent lines, not all blank, as a ``run`` in its stretch.
+
+    Every part of a frequent run is frequent too, so longer runs need no count of their own.
+    """
+    windows = f"""transform(symbols, (symbol, i) -> struct(
+        slice(symbols, i + 1, {width}) AS ids,
+        array_min(slice(blanks, i + 1, {width})) AS blank))"""
+    runs = stretches.selectExpr("place", f"posexplode({windows}) AS (start, about)")
+    runs = runs.where(f"size(about.ids) = {width} AND NOT about.blank").selectExpr(
+        "about.ids", f"struct(place, {span('start', f'start + {width}')} AS run) AS copy"
+    )
+    counted = aggregate(runs, ["ids"], "count(*) AS copies", "min(copy) AS first")
+    frequent = skew_safe_join(runs, counted.where(f"copies >= {min_copies}"), ["ids"], "inner")
+    return frequent.where("copy != first").select("copy.place.*", "copy.run")
+
+
 def _shared_stretches(docs: DataFrame) -> DataFrame:
-    """Maximal runs of repeated lines: their ``place``, line ids as ``symbols``, and ``chars``."""
-    described = "struct(unhex(md5(line)) AS digest, length(trim(line)) AS chars)"
+    """Maximal runs of repeated lines: ``place``, line ids as ``symbols``, ``chars``, ``blanks``."""
+    described = r"""struct(
+        unhex(md5(line)) AS digest, length(trim(line)) AS chars, line NOT RLIKE r'(?U)\S' AS blank
+    )"""
     lines = docs.selectExpr("doc_id", f"{TEXT_KEY} AS text_key", "text").selectExpr(
         *DOCUMENT_KEY, f"posexplode(transform({_LINES}, line -> {described})) AS (line, about)"
     )
@@ -76,7 +101,7 @@ def _shared_stretches(docs: DataFrame) -> DataFrame:
     ids = stored(repeated.selectExpr("digest", "monotonically_increasing_id() AS id"), "line-ids")
 
     shared = lines.join(ids, "digest")
-    shared = aggregate(shared, DOCUMENT_KEY, "collect_set(struct(line, id, chars)) AS lines")
+    shared = aggregate(shared, DOCUMENT_KEY, "collect_set(struct(line, id, chars, blank)) AS lines")
     shared = shared.selectExpr(*DOCUMENT_KEY, "posexplode(sort_array(lines)) AS (nth, shared)")
     stretches = aggregate(
         shared, [*DOCUMENT_KEY, "shared.line - nth"], "sort_array(collect_list(shared)) AS lines"
@@ -84,5 +109,6 @@ def _shared_stretches(docs: DataFrame) -> DataFrame:
         "struct(isnull(doc_id) AS no_id, doc_id, text_key, lines[0].line AS line) AS place",
         "lines.id AS symbols",
         "lines.chars AS chars",
+        "lines.blank AS blanks",
     )
     return stored(stretches, "stretches")

@@ -51,7 +51,7 @@ def train_without_held_out(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
 
 
 def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's text without the runs of lines, of 50 characters or more, seen before."""
+    """Each document's text without the runs of lines seen before that are long or frequent."""
     return remove_repeated_lines(_texts(spark, tables), min_chars=50).selectExpr(
         "doc_id", "clean_text AS text", "n_lines", "n_removed_lines", "removed_runs"
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -45,10 +45,12 @@ def deduplicated(rows: list[corpora.Document]) -> list[tuple]:
     distinct = {row for row in rows if row[1] is not None}
     ordered = sorted(distinct, key=lambda row: (row[0] is None, row[0] or 0))
     lines = [text.split("\n") for _, text in ordered]
-    removed = defaultdict(set)
+    removed, copies = defaultdict(set), Counter(line for text in lines for line in text)
     for (number, start), length in longest_matches(lines).items():
         if sum(len(line.strip(" ")) for line in lines[number][start : start + length]) >= 50:
             removed[number].update(range(start, start + length))
+        if length and lines[number][start].strip() and copies[lines[number][start]] >= 4:
+            removed[number].add(start)
     clean = {
         row: "\n".join(line for i, line in enumerate(lines[number]) if i not in removed[number])
         for number, row in enumerate(ordered)
@@ -81,7 +83,7 @@ def test_matches_are_found_across_slices_of_the_suffix_array(runs):
     assert found == {at: n for at, n in longest_matches(random_sequences()).items() if n}
 
 
-def test_short_lines_go_only_within_a_longer_run_and_first_copies_stay(runs):
+def test_rare_short_lines_go_only_within_a_longer_run_and_first_copies_stay(runs):
     by_row = {(row["doc_id"], row["text"]): row for row in runs["odd"]}
     first, second, third, without_id = (by_row[row] for row in WORKED)
     assert first["clean_text"] == first["text"]
@@ -91,6 +93,23 @@ def test_short_lines_go_only_within_a_longer_run_and_first_copies_stay(runs):
     assert without_id["clean_text"] == "last"
 
 
+def test_frequent_short_lines_go_but_blank_lines_and_repeated_rows_stay(spark):
+    ids = (1, 2, 3, None)
+    rows = [(i, f"top {i}\nShare\nbody {i}\n\n\t\r\nend {i}") for i in ids]
+    expected = [rows[0], *((i, text.replace("Share\n", "")) for i, text in rows[1:])]
+    one_document = [(7, "alone")] * 4
+    cut = remove_repeated_lines(documents(spark, [*rows, *one_document, (8, "ha\nha\nha\nha")]))
+    found = cut.select("doc_id", "clean_text").collect()
+    assert bag(found) == bag([*expected, *one_document, (8, "ha")])
+
+
+def test_a_frequent_run_still_needs_enough_lines(spark):
+    rows = [(i, f"Home\nHelp\nbody {i}\nShare") for i in range(4)]
+    cut = remove_repeated_lines(documents(spark, rows), min_lines=2)
+    expected = [rows[0], *((i, f"body {i}\nShare") for i in (1, 2, 3))]
+    assert bag(cut.select("doc_id", "clean_text").collect()) == expected
+
+
 def test_odd_rows(runs):
     assert columns(runs["odd"], "doc_id", "clean_text") == deduplicated(
         WORKED + corpora.odd_documents()
