@@ -16,12 +16,16 @@ class Rule(NamedTuple):
 # Families of licences, from the most to the least restrictive.
 FAMILIES = ("restricted", "copyleft", "weak_copyleft", "permissive", "public_domain", "reserved")
 
-# Every known sentence holds one of these stems. Other sentences are not normalised at all.
+# A sentence with one of these stems is legal text, even if its wording is not known.
 LEGAL_STEMS = (
     "licen[cs]|copyright|rights|permission|redistribut|warrant|software|endorse|domain|commons"
     r"|gpl|\bcc[-\s0]"
 )
 
+# Everyday words that mark the known sentences without a legal stem: grants, whichever licence they
+# name, and the offer of later versions. Sentences with neither kind of stem are not normalised.
+PLAIN_STEMS = "under|subject|governed|later"
+
 # Spellings that are made equal, applied in order to lower-case words between single spaces.
 SPELLINGS = (
     ("licenc", "licens"),

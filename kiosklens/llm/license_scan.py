@@ -1,9 +1,9 @@
 """Recognise licence notices sentence by sentence, with SQL functions only.
 
-A text is split into sentences. Those with a legal word are normalised and mapped to identifiers of
-known licence sentences. The sequence of identifiers is then matched against ordered rules, so the
-wording decides what a sentence says and the order decides which licence it is. Every document is
-judged on its own, in one scan without a shuffle.
+A text is split into sentences. Those with a telling word are normalised and mapped to identifiers
+of known licence sentences. The sequence of identifiers is then matched against ordered rules, so
+the wording decides what a sentence says and the order decides which licence it is. Every document
+is judged on its own, in one scan without a shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from kiosklens.functions.text import literal
 from kiosklens.llm.frames import with_fields
-from kiosklens.llm.license_rules import FAMILIES, LEGAL_STEMS, RULES, SENTENCES, SPELLINGS, Rule
+from kiosklens.llm.license_rules import (
+    FAMILIES,
+    LEGAL_STEMS,
+    PLAIN_STEMS,
+    RULES,
+    SENTENCES,
+    SPELLINGS,
+    Rule,
+)
 from kiosklens.llm.spans import let
 
 UNKNOWN = "unknown"
@@ -31,6 +39,7 @@ def scan_licenses(
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[Rule] = RULES,
     legal_stems: str = LEGAL_STEMS,
+    plain_stems: str = PLAIN_STEMS,
 ) -> DataFrame:
     """Add what each whole text says about its licence.
 
@@ -41,13 +50,20 @@ def scan_licenses(
                            reservation of rights counts only where no licence is granted
     ``license_family``     that licence's family, or null
 
+    Each of ``sentences`` must hold one of ``legal_stems`` or ``plain_stems``; with empty
+    ``plain_stems`` every sentence is read. Rules reach across a sentence without an identifier
+    only if it has a legal stem or no words.
+
     Null and empty texts give empty lists. Ids play no part, so null ids and repeated rows stay as
     they are. An empty input gives an empty result.
     """
-    identifiers = f"""CASE
-        WHEN sentence RLIKE {literal(legal_stems)} THEN {_identifiers('sentence', sentences)}
-        WHEN sentence RLIKE '[a-z]{{2}}' THEN array('{_PROSE}')
-        ELSE array() END"""
+    any_stem = literal(f"{legal_stems}|{plain_stems}")
+    prose = f"if(sentence RLIKE '[a-z]{{2}}', array('{_PROSE}'), array())"
+    read = let(
+        f"if(size(_known) > 0 OR sentence RLIKE {literal(legal_stems)}, _known, {prose})",
+        _known=_identifiers("sentence", sentences),
+    )
+    identifiers = f"if(sentence RLIKE {any_stem}, {read}, {prose})"
     split = f"split(_text, {literal(_SENTENCE_END)})"
     ranks = {rule.license: FAMILIES.index(rule.family) for rule in rules}
     rank_of = "map(" + ", ".join(f"{literal(name)}, {rank}" for name, rank in ranks.items()) + ")"
@@ -58,7 +74,7 @@ def scan_licenses(
             'license', _main.name,
             'license_family', get(array({', '.join(map(literal, FAMILIES))}), _main.rank))""",
         _text="lower(coalesce(text, ''))",
-        _sequence=f"""if(_text RLIKE {literal(legal_stems)},
+        _sequence=f"""if(_text RLIKE {any_stem},
             flatten(transform({split}, sentence -> {identifiers})), array())""",
         _licenses=f"if(size(_sequence) = 0, array(), {_apply_rules('_sequence', rules)})",
         _main=f"""array_min(transform(_licenses,

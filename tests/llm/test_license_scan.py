@@ -31,6 +31,9 @@ NOTICES = {
     PERMISSION + BINARY + SOURCE: ["All-Rights-Reserved"],
     PERMISSION + SOURCE + "The weather is fine. " + BINARY: ["All-Rights-Reserved"],
     MIT + "The above copyright notice and this permission notice shall be included.": ["MIT"],
+    PERMISSION + SOURCE + "The cat is under the bed. " + BINARY: ["All-Rights-Reserved"],
+    "All rights reserved. Released under BSD-3-Clause.": ["BSD-3-Clause"],
+    "Released under GPLv2. Or, at your option, any later version.": ["GPL-2.0-or-later"],
     MIT + AS_IS: ["MIT-0"],
     MIT: [],
     "# It is free software: you can redistribute it and/or modify\n# it under the terms of the GNU"
@@ -106,6 +109,24 @@ def test_the_most_restrictive_of_several_licences_is_named(runs):
     assert (row["license"], row["license_family"]) == ("CC-BY-NC-4.0", "restricted")
 
 
+def test_skipping_sentences_without_a_stem_loses_no_grant(spark):
+    verbs = "Licensed|Released|Distributed|Available|Published|Provided|Modify it".split("|")
+    openings = [f"{verb} under" for verb in verbs]
+    openings += ["Subject to", "Governed by", "SPDX-License-Identifier:", "License:"]
+    names = [name.removeprefix("grant-") for name in SENTENCES if name.startswith("grant-")]
+    expected = {
+        f"{opening} {'Apache License' if name == 'Apache' else name}.": [name]
+        for opening in openings
+        for name in names
+    }
+    expected |= {text: found for text, found in NOTICES.items() if len(text) < 1000}
+    docs = documents(spark, enumerate(expected), clashing=False)
+    skipping, reading_all = scan_licenses(docs), scan_licenses(docs, plain_stems="")
+    rows = skipping.collect()
+    assert {row["text"]: row["licenses"] for row in rows} == expected
+    assert bag(rows) == bag(reading_all.collect())
+
+
 def test_rules_use_only_known_sentences():
     used = {name.removesuffix("?") for rule in RULES for name in rule.sentences.split()}
     assert used <= SENTENCES.keys()
