@@ -37,6 +37,7 @@ class SearchSettings:
 
     recall: float = 0.97
     calibration_queries: int = 256
+    """The recall is calibrated on at most this many distinct query vectors."""
     sample_values: int = 1 << 21
     """The tree is fitted on at most this many vector components in all."""
     branching: int = 16
@@ -127,10 +128,14 @@ class _Index:
         return cls(filed, layout, dimensions, cell_rows, k)
 
     def calibrated_visits(self, queries: DataFrame, settings: SearchSettings) -> int:
-        """How many leaves a query must visit for the wanted recall on a sample of the queries."""
+        """How many leaves a query must visit for the wanted recall on a sample of the queries.
+
+        Equal vectors enter the sample once, so that copies cannot crowd out the other queries.
+        """
         tree = self.layout.value.tree
-        drawn = queries.orderBy("query_key", "query_id").limit(settings.calibration_queries)
-        drawn = stored(drawn, "calibration-queries")
+        distinct = queries.groupBy("query_key", "vector").agg(F.min("query_id").alias("query_id"))
+        drawn = distinct.orderBy("query_key", "query_id").limit(settings.calibration_queries)
+        drawn = stored(drawn.select(queries.columns), "calibration-queries")
         truth = self.search(drawn, tree.leaves).groupBy("query_id", "query_key")
         truth = truth.agg(F.collect_list("leaf").alias("leaves"))
         truth = truth.join(drawn, ["query_id", "query_key"]).toArrow()

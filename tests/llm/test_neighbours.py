@@ -85,6 +85,19 @@ def test_recall_with_bounded_samples_small_cells_and_a_hot_vector(runs):
     assert corpora.columns(of_a_copy, "rank", "vec_id") == list(enumerate([0, 3, 6, 9, 12], 1))
 
 
+def test_copies_of_the_query_that_is_drawn_first_do_not_lower_the_recall_of_others(spark):
+    def table(vectors):
+        rows = enumerate(vectors.tolist())
+        return spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+
+    distinct = np.random.default_rng(7).normal(size=(2000, 16))
+    first = table(distinct).selectExpr("min_by(vec_id, xxhash64(embedding))").first()[0]
+    vectors = np.vstack([distinct, np.tile(distinct[first], (1000, 1))])
+    rows = table(vectors)
+    found = nearest_neighbours(rows, rows.where("vec_id % 3 = 0"), 5).toArrow().to_pylist()
+    assert_close_to_brute_force(found, vectors, 3)
+
+
 def test_best_bin_first_starts_at_the_own_leaf_and_reaches_every_leaf_once():
     vectors = clustered_vectors()
     tree = KMeansTree.fit(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 4, 20)
