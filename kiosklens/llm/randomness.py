@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from statistics import fmean, pstdev
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from kiosklens.llm.spans import let
@@ -11,6 +13,7 @@ ENCODINGS = {
     "decimal": digits,
     "hex": digits + "abcdef",
     "upper_hex": digits + "ABCDEF",
+    "letters": ascii_lowercase,
     "base32": ascii_uppercase + "234567",
     "base36": digits + ascii_lowercase,
     "upper_base36": digits + ascii_uppercase,
@@ -19,6 +22,12 @@ ENCODINGS = {
     "base64url": "-_" + digits + ascii_uppercase + ascii_lowercase,
 }
 
+# Roughly how often a to z occur in a thousand letters of English, French, German and Spanish.
+_LETTER_RATES = (
+    *(82, 14, 32, 45, 145, 14, 19, 31, 68, 4, 6, 45, 28),
+    *(76, 61, 19, 6, 66, 74, 68, 41, 12, 11, 2, 8, 5),
+)
+
 
 def battery(token: str) -> str:
     """A struct of the token's ``encoding``, the p-value of each test and the combined ``p_value``.
@@ -48,6 +57,19 @@ def battery(token: str) -> str:
     )
 
 
+def language_test(letters: str) -> str:
+    """The chance that uniform lower-case ``letters`` favour those common in words this much.
+
+    Words are too short for the battery to see their structure. The rates of the letters decide only
+    how well this test sees it, not how often it mistakes a random token for a word.
+    """
+    logs = [math.log(rate) for rate in _LETTER_RATES]
+    scores = ", ".join(f"{(log - fmean(logs)) / pstdev(logs)!r}D" for log in logs)
+    score = f"get(array({scores}), ascii(c) - {ord('a')})"
+    total = f"aggregate(split({letters}, ''), 0D, (total, c) -> total + {score})"
+    return normal_tail(f"{total} / sqrt(length({letters}))")
+
+
 def normal_tail(z: str) -> str:
     """P(Z > z) for a standard normal Z, within 1e-7 (Abramowitz and Stegun, 26.2.17)."""
     series = "0D"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kiosklens.functions.text import literal
 from kiosklens.llm.frames import stored
-from kiosklens.llm.randomness import battery
+from kiosklens.llm.randomness import battery, language_test
 from kiosklens.llm.spans import let, running_sums
 from kiosklens.operators.relational import aggregate
 
@@ -31,7 +31,7 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "random")
 
-# Letters in one case or capitalised, perhaps joined by signs, are words and are not tested.
+# Letters in one case or capitalised, perhaps joined by signs, have the shape of words.
 _NOT_A_WORD = "[0-9]|[a-z][A-Z]|[A-Z]{2}[a-z]"
 # P-values are counted on a logarithmic scale, which keeps the corpus-wide histogram small.
 _LEVELS_PER_DECADE = 20
@@ -92,24 +92,38 @@ def _pattern_spans(kind: str) -> str:
 
 
 def _tested_tokens(min_length: int) -> str:
-    """Long tokens with their ``stratum`` and the ``level`` of the evidence for structure."""
+    """Long tokens with their ``stratum`` and the ``level`` of the evidence for structure.
+
+    A token in the shape of words is judged by its letters in lower case, and by the language test
+    too. If it is long enough only with its signs, it would have to be base64, and its shape is the
+    evidence: at most 4 in 2^n random tokens of n characters have it.
+    """
     tokens = _matches(f"[A-Za-z0-9+/_-]{{{min_length},}}")
     tested = let(
         f"""named_struct(
             'start', m.start, 'end', m.end,
-            'stratum', concat(_test.encoding, ':', floor(2 * log2(m.end - m.start))),
-            'level', int(-{_LEVELS_PER_DECADE} * log10(greatest(_test.p_value, {_SMALLEST_P}))))""",
+            'stratum', concat(_shape, ':', _test.encoding, ':', floor(2 * log2(m.end - m.start))),
+            'level', int(-{_LEVELS_PER_DECADE} * log10(greatest(_p_value, {_SMALLEST_P}))))""",
+        _letters="lower(translate(m.value, '+/_-', ''))",
+        _shape=f"""CASE WHEN m.value RLIKE '{_NOT_A_WORD}' THEN 'mixed'
+            WHEN length(_letters) >= {min_length} THEN 'letters' ELSE 'signs' END""",
         # A token with the signs of both base64 alphabets is read in the standard one.
-        _test=battery("if(m.value RLIKE '[+/]', translate(m.value, '-_', '+/'), m.value)"),
+        _test=battery(
+            """CASE WHEN _shape = 'letters' THEN _letters
+            WHEN m.value RLIKE '[+/]' THEN translate(m.value, '-_', '+/') ELSE m.value END"""
+        ),
+        _p_value=f"""CASE _shape WHEN 'mixed' THEN _test.p_value
+            WHEN 'letters' THEN least(1D, 2 * least(_test.p_value, {language_test('_letters')}))
+            ELSE pow(2, 2 - length(m.value)) END""",
     )
-    return f"transform(filter({tokens}, m -> m.value RLIKE '{_NOT_A_WORD}'), m -> {tested})"
+    return f"transform({tokens}, m -> {tested})"
 
 
 def _dismissal_levels(findings: DataFrame, rate: float) -> str:
     """A SQL map from each stratum to the lowest level that the Benjamini-Hochberg rule dismisses.
 
     Rounding p-values up to their level keeps the rule's guarantee. There are at most 62 classes of
-    length for each encoding.
+    length for each shape and encoding.
     """
     tokens = findings.selectExpr("inline(tokens)")
     histogram = aggregate(tokens, ["stratum", "level"], "count(*) AS tokens")

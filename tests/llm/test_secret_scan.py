@@ -10,6 +10,7 @@ import random
 import re
 from collections import Counter
 from statistics import NormalDist
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pytest
@@ -128,6 +129,28 @@ def test_random_keys_are_reported_and_structured_tokens_are_not(runs):
     assert len(keys) - len(mixed) <= 0.05 * (len(runs["mixed"]) - len(mixed))
 
 
+def test_keys_of_letters_in_one_case_are_reported_and_long_words_are_not(spark):
+    chance = random.Random(9)
+    keys = [
+        "".join(chance.choices(alphabet, k=n))
+        for alphabet in (ascii_lowercase, ascii_uppercase)
+        for n in (20, 32, 64) * 30
+    ]
+    words = [
+        "internationalization",
+        "Donaudampfschifffahrtsgesellschaft",
+        "anticonstitutionnellement",
+        "DEFAULT_CONNECTION_TIMEOUT_SECONDS",
+        "quick-brown-fox-jumps",
+        "-" * 40,
+    ]
+    tokens = keys + words
+    found = find_secrets(documents(spark, enumerate(tokens), clashing=False)).collect()
+    reported = {tokens[row["doc_id"]] for row in found if row["secrets"]}
+    assert reported <= set(keys)
+    assert len(reported) >= 0.97 * len(keys)
+
+
 def test_odd_rows(runs):
     found = [(row["doc_id"], [tuple(s.values()) for s in row["secrets"]]) for row in runs["odd"]]
     expected = [(doc_id, by_patterns(text)) for doc_id, text in ANNOUNCED + corpora.odd_documents()]
