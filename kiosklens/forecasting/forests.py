@@ -187,6 +187,7 @@ def _regressor(target: str, settings: ForestSettings, bagged: bool) -> RandomFor
     return RandomForestRegressor(
         featuresCol="_features",
         labelCol=target,
+        weightCol="_weight",
         predictionCol=f"_{target}",
         numTrees=settings.trees,
         seed=settings.seed,

@@ -9,7 +9,7 @@ from statistics import fmean
 
 import pytest
 
-from kiosklens.forecasting.forests import ForestBundle
+from kiosklens.forecasting.forests import ForestBundle, ForestSettings, train_forests
 from kiosklens.forecasting.segments import POOLED_SETTINGS, SegmentHistory
 from kiosklens.operators.series import FEATURES, segment_training_table
 from kiosklens.plans.forecasts import CANDIDATES, select_segment_model
@@ -41,6 +41,14 @@ def test_revenue_forecast_beats_the_overall_mean_on_every_small_subsample(spark,
     assert max(run_together(spark, *(partial(error_ratio, *sample) for sample in samples))) < 1
 
 
+@pytest.mark.parametrize("rows", [10, 400])
+def test_rows_count_by_their_weight_with_and_without_bagging(spark, rows):
+    table = spark.range(rows).selectExpr("id % 4 div 2 AS day", "id % 2 * 9 AS sales")
+    settings = ForestSettings(max_depth=0, row_weight="1 / (1 + sales)")
+    scored = train_forests(table, ["day"], ["sales"], settings).predict(table)
+    assert scored.first()["predicted_sales"] == pytest.approx(0.9 / 1.1, rel=0.05)
+
+
 def test_a_level_is_shrunk_towards_all_series_and_ignores_later_days(spark):
     days = [("id", 1, 10), ("id", 2, 20), ("en", 2, 60), ("en", 18, 9999)]
     table = spark.createDataFrame(
