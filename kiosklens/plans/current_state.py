@@ -54,22 +54,25 @@ class LatestRecords(KeyedTable):
         remembered: Sequence[str],
     ) -> None:
         replaced = StructType([record[name] for name in remembered])
-        super().__init__(spark, path, schemas.record(record, replaced=replaced), key)
+        row = schemas.record(record, replaced=replaced)
+        super().__init__(spark, path, row, key, rebalance=False)
         self._values = [name for name in record.names if name != key]
         self._remembered = remembered
 
     def apply(self, records: DataFrame, batch: int) -> None:
         """Store the ``records`` that are newer than anything known about their key."""
-        columns = [*self.keys, *self._values]
-        known = self.versions.rows_of(records).selectExpr(*columns, "true AS is_known")
+        offered = records.selectExpr(*self.keys, f"struct({', '.join(self._values)}) AS record")
+        stored = self.versions.buckets_of(records).dropna(subset=self.keys)
+        known = stored.selectExpr(
+            *self.keys, "fetched_at AS known_at", f"struct({', '.join(self._remembered)}) AS known"
+        )
         compared = aggregate(
-            known.union(records.selectExpr(*columns, "false")),
+            offered.unionByName(known, allowMissingColumns=True),
             self.keys,
-            f"max_by(struct({', '.join(self._values)}), fetched_at) AS newest",
-            "max(fetched_at) FILTER (WHERE is_known) AS known_at",
-            f"max_by(struct({', '.join(self._remembered)}), fetched_at)"
-            " FILTER (WHERE is_known) AS replaced",
-        )
+            "max_by(record, record.fetched_at) AS newest",
+            "max(known_at) AS known_at",
+            "max_by(known, known_at) AS replaced",
+        ).where("newest IS NOT NULL")
         newer = compared.where("known_at IS NULL OR newest.fetched_at > known_at")
         self.merge(newer.selectExpr(*self.keys, "newest.*", "replaced"), batch)
 
@@ -84,7 +87,9 @@ class CurrentImageStats:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         counted = ("session_id", "bytes", "pixels")
         self.assets = LatestRecords(spark, f"{folder}/assets", _ASSET, "asset_id", counted)
-        self.totals = KeyedTable(spark, f"{folder}/image_stats", _PREFIX_TOTALS, "session_id")
+        self.totals = KeyedTable(
+            spark, f"{folder}/image_stats", _PREFIX_TOTALS, "session_id", rebalance=False
+        )
 
     def apply(self, images: DataFrame, batch: int) -> None:
         """Bring the statistics up to date with one batch of image records."""
@@ -125,7 +130,9 @@ class CurrentWarehouse:
         self.image_stats = CurrentImageStats(spark, folder)
         self.documents = LatestRecords(spark, f"{folder}/documents", _DOCUMENT, "id", ["completed"])
         self.code_uses = BucketedTable(spark, f"{folder}/code_uses", _CODE_USE, ["session_id"])
-        self.rows = KeyedTable(spark, f"{folder}/warehouse", schemas.WAREHOUSE_ROW, "id")
+        self.rows = KeyedTable(
+            spark, f"{folder}/warehouse", schemas.WAREHOUSE_ROW, "id", rebalance=False
+        )
 
     def apply(self, sessions: DataFrame, images: DataFrame, batch: int | None = None) -> None:
         """Insert, update and delete the warehouse rows that one batch of both feeds affects.
@@ -143,13 +150,18 @@ class CurrentWarehouse:
             partial(self._store_documents, states, batch),
             partial(self.image_stats.apply, images, batch),
         )
-        redelivered = self.documents.versions.added_since(unfinished)
-        recounted = self.code_uses.rows_of(self.image_stats.totals.versions.added_since(unfinished))
-        ids = redelivered.where("completed OR replaced.completed").select("id")
+        # The states stored last are current and unique by id. Only the others need a lookup.
+        last = self.documents.next_batch() - 1
+        fresh = self._paid_changes(last).select(_DOCUMENT.names)
+        stopped = self._paid_changes(unfinished).where(f"_batch < {last}")
+        codes = self.image_stats.totals.versions.added_since(unfinished)
+        recounted = self.code_uses.rows_of(codes, before=unfinished)
+        ids = stopped.select("id").union(recounted.select("id")).join(fresh, "id", "left_anti")
         with (
-            cached(ids.union(recounted.select("id"))) as ids,
-            cached(self.documents.lookup(ids)) as affected,
+            cached(ids) as ids,
+            cached(self.documents.lookup(ids)) as older,
         ):
+            affected = fresh.unionByName(older.select(_DOCUMENT.names).hint("rebalance"))
             rows = join_image_stats(affected, self.image_stats.read(affected))
             self.rows.merge(rows, batch, delete_where="NOT completed")
 
@@ -162,6 +174,11 @@ class CurrentWarehouse:
         """The warehouse after the last finished batch."""
         return self.rows.read()
 
+    def _paid_changes(self, since: int) -> DataFrame:
+        """The states stored from batch ``since`` on that are paid, or that replaced a paid one."""
+        stored = self.documents.versions.added_since(since)
+        return stored.where("id IS NOT NULL AND (completed OR replaced.completed)")
+
     def _store_documents(self, states: DataFrame, batch: int) -> None:
         """Store newer states, and note each paid one's code so that a late image can find it."""
         self.documents.apply(states, batch)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from kiosklens import schemas
@@ -19,10 +20,15 @@ COMPACT_AFTER = 16
 
 _BUCKETS = 4096
 _PAGE_ROWS = 256
+# So many key hashes make a broadcast of a few megabytes, however long the keys are.
+_BROADCAST_KEYS = 1 << 17
 
 
 class BucketedTable(BatchTable):
-    """An append-only table whose rows can be fetched by ``keys`` without reading the others."""
+    """An append-only table whose rows can be fetched by ``keys`` without reading the others.
+
+    Rows that a join or an aggregate has just spread evenly need no ``rebalance`` into files.
+    """
 
     def __init__(
         self,
@@ -31,22 +37,31 @@ class BucketedTable(BatchTable):
         schema: StructType,
         keys: Sequence[str],
         compact_after: int = COMPACT_AFTER,
+        rebalance: bool = True,
     ) -> None:
         if compact_after < 2:
             raise ValueError("compact_after must be at least 2")
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.compact_after = compact_after
-        self._bucket = f"int(pmod(xxhash64({', '.join(keys)}), {_BUCKETS}))"
+        self._rebalance = rebalance
+        self._hash = f"xxhash64({', '.join(keys)})"
+        self._bucket = f"int(pmod({self._hash}, {_BUCKETS}))"
 
     def buckets_of(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that share a bucket with a key in ``wanted``, which should be cheap to read."""
+        """The rows of the keys in ``wanted``, which should be cheap to read, and maybe others.
+
+        Other keys' rows are left out as far as that is possible without a shuffle.
+        """
         parts = self._live(before)
         rows = self._scan(parts, schemas.record(self.schema, _bucket=IntegerType()))
         if parts:
-            buckets = wanted.selectExpr(f"collect_set({self._bucket})").first()[0]
+            buckets, count = wanted.selectExpr(f"collect_set({self._bucket})", "count(*)").first()
             if len(buckets) < _BUCKETS // 4:
                 rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+            elif count <= _BROADCAST_KEYS:
+                hashes = F.broadcast(wanted.selectExpr(f"{self._hash} AS _wanted"))
+                rows = rows.join(hashes, F.expr(f"{self._hash} = _wanted"), "left_semi")
         return rows.drop("_bucket")
 
     def rows_of(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
@@ -74,9 +89,11 @@ class BucketedTable(BatchTable):
             self.replace(fold(self.read(since=since)), batch, since)
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        bucketed = rows.selectExpr("*", f"{self._bucket} AS _bucket").hint("rebalance", "_bucket")
-        ordered = bucketed.sortWithinPartitions("_bucket")
-        ordered.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
+        bucketed = rows.selectExpr("*", f"{self._bucket} AS _bucket")
+        if self._rebalance:
+            bucketed = bucketed.hint("rebalance", "_bucket")
+        options = {"compression": "zstd", "parquet.page.row.count.limit": _PAGE_ROWS}
+        bucketed.sortWithinPartitions("_bucket").write.options(**options).parquet(path)
 
 
 class KeyedTable:
@@ -92,10 +109,11 @@ class KeyedTable:
         schema: StructType,
         *keys: str,
         compact_after: int = COMPACT_AFTER,
+        rebalance: bool = True,
     ) -> None:
         self.keys = list(keys)
         versioned = schemas.record(schema, _batch=schemas.WHOLE, _deleted=schemas.FLAG)
-        self.versions = BucketedTable(spark, path, versioned, keys[:1], compact_after)
+        self.versions = BucketedTable(spark, path, versioned, keys[:1], compact_after, rebalance)
 
     def next_batch(self) -> int:
         """The number after the last published batch; 0 for a new table."""

@@ -10,6 +10,17 @@ from pyspark.sql import SparkSession
 
 def rows_read_by(spark: SparkSession, action: Callable[..., object], *arguments: object) -> int:
     """How many rows all scans of ``action(*arguments)`` took from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action, *arguments))
+
+
+def bytes_shuffled_by(
+    spark: SparkSession, action: Callable[..., object], *arguments: object
+) -> int:
+    """How many bytes all shuffles of ``action(*arguments)`` wrote."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action, *arguments))
+
+
+def _stages_of(spark: SparkSession, action: Callable[..., object], *arguments: object) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -21,7 +32,7 @@ def rows_read_by(spark: SparkSession, action: Callable[..., object], *arguments:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     # Spark forgets the stages that it skipped first of all.
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
 
 
 def plans_run_by(spark: SparkSession, action: Callable[[], object]) -> str:

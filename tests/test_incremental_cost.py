@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from kiosklens import schemas
 from kiosklens.plans.current_state import CurrentWarehouse
 from kiosklens.plans.refresh import StoredDailySummary
+from kiosklens.sources.keyed_tables import BucketedTable
 from kiosklens.sources.tables import read_feeds
 from kiosklens.streaming.images import ImageStatsStream, SessionImagesStream
 from kiosklens.streaming.summary import DailySummaryStream
-from tests.building import image, session, write_tables
-from tests.measuring import rows_read_by
+from tests.building import frame, image, session, write_tables
+from tests.measuring import bytes_shuffled_by, rows_read_by
 
 CODES = 30_000
 LATER = "2024-11-12T12:00:00"
@@ -47,6 +50,26 @@ def test_upsert(spark, batches, tmp_path):
     assert summed(warehouse.read(), "total_bytes") == 100 * CODES + 105
 
 
+def test_upsert_shuffles_new_documents_twice_and_leaves_the_stored_ones(spark, set_conf, tmp_path):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse, size = CurrentWarehouse(spark, str(tmp_path)), 1500
+    # Made-up order ids of 4 KB that do not compress, so that they outweigh all other columns.
+    order_id = "array_join(transform(sequence(1, 32), n -> sha2(concat(_id, ':', n), 512)), '')"
+    for first in (0, size):
+        numbers = range(first, first + size)
+        states = frame(spark, "app_states", [session(f"s{n}", f"{n:06}") for n in numbers])
+        states = states.withColumn("payment", states.payment.withField("orderId", F.expr(order_id)))
+        assets = frame(spark, "image_assets", [image(f"i{n}", f"{n - 5:06}_1", 1) for n in numbers])
+        assert 0 < bytes_shuffled_by(spark, warehouse.apply, states, assets) < 2.5 * size * 4096
+    assert summed(warehouse.read(), "total_bytes") == 2 * size - 5
+
+
+def test_a_lookup_of_thousands_of_keys_shuffles_only_their_rows(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), schemas.record(id=schemas.WHOLE), ["id"])
+    table.append(spark.range(CODES))
+    assert table.buckets_of(spark.range(3000)).count() == 3000
+
+
 def test_refresh(spark, batches, tmp_path):
     summary = StoredDailySummary(spark, str(tmp_path))
     assert_second_batch_is_cheap(spark, batches, lambda feeds, _: summary.refresh(*feeds))
