@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -12,6 +13,7 @@ from kiosklens.llm.line_dedup import remove_repeated_lines
 from kiosklens.llm.prefix_doubling import longest_previous_matches
 from tests.llm import corpora
 from tests.llm.corpora import bag, columns, documents, prose
+from tests.measuring import plans_run_by
 
 LONG_A, LONG_B = prose("a", 15), prose("b", 15)
 WORKED = [
@@ -110,6 +112,22 @@ def test_a_frequent_run_still_needs_enough_lines(spark):
     assert bag(cut.select("doc_id", "clean_text").collect()) == expected
 
 
+def test_the_driver_builds_no_hash_table_and_no_plan_grows_with_a_repeat(spark):
+    lines = [prose(("line", number), 15) for number in range(20)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join([*lines[1:], "own line"]))]
+    found = []
+
+    def cut() -> None:
+        cleaned = remove_repeated_lines(documents(spark, rows, clashing=False))
+        found.extend(cleaned.select("doc_id", "clean_text").collect())
+
+    plans = plans_run_by(spark, cut)
+    assert bag(found) == [rows[0], (2, "own line")]
+    assert plans.count("BroadcastExchange") == 0
+    trees = re.findall(r"== Initial Plan ==(.*?)\n\n", plans, re.DOTALL)
+    assert max(tree.count("Join") for tree in trees) == 2
+
+
 def test_odd_rows(runs):
     assert columns(runs["odd"], "doc_id", "clean_text") == deduplicated(
         WORKED + corpora.odd_documents()
